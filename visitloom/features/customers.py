@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from visitloom.functions.arithmetic import flag, or_zero
 from visitloom.functions.money import sum_micros_as_units, sum_units, to_units
 from visitloom.functions.sessions import session_day, session_key
-from visitloom.operators.imputation import fill_missing, means
 from visitloom.operators.joins import Lookup
 from visitloom.operators.quantiles import approximate_boundaries, approximate_quantile
 from visitloom.operators.scaling import with_z_scores
@@ -114,6 +113,7 @@ def segment_features(sessions: DataFrame, customer: str | None = None) -> DataFr
 
 
 def with_mean_duration(features: DataFrame) -> DataFrame:
-    """Give customers without a duration the mean of the others, so that all have a position."""
+    """Give customers without a duration the mean of the others, or 0 if nobody has one."""
     points = materialize(features)
-    return fill_missing(points, means(points, ["avg_session_duration"]))
+    mean = points.agg(or_zero(F.avg("avg_session_duration"))).first()[0]
+    return points.fillna({"avg_session_duration": mean})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import clustering as mllib
 from pyspark.ml.functions import vector_to_array
@@ -37,6 +37,8 @@ class KMeans:
             maxIter=self.iterations,
             # A few far outliers can take up a whole sampling step, so there is one per cluster.
             initSteps=self.clusters,
+            # The block solver fails when there are fewer distinct points than clusters.
+            solver="row",
             featuresCol=VECTOR,
             weightCol=WEIGHT,
             predictionCol="_cluster",
@@ -50,7 +52,8 @@ class KMeans:
 
 
 def fit_clusters(points: DataFrame, features: Features, clusters: int = CLUSTERS) -> Predictor:
-    return KMeans(clusters).fit(TrainingSet.of(points, features, label=None, keys=[]))
+    training = TrainingSet.of(points, features, label=None, keys=[])
+    return KMeans(clusters).fit(replace(training, encoder=training.encoder.scaled_after_filling()))
 
 
 def centre_vectors(clustering: Predictor) -> dict[int, list[float]]:

@@ -34,7 +34,8 @@ class PrincipalComponents:
     def fit(
         cls, points: DataFrame, measures: Sequence[str], count: int = COMPONENTS
     ) -> PrincipalComponents:
-        encoder = InputEncoder.learn(points, Features(measures, standardize=True))
+        features = Features(measures, standardize=True)
+        encoder = InputEncoder.learn(points, features).scaled_after_filling()
         scores = encoder.numbers()
         products = [F.array(*[or_zero(F.sum(row * column)) for column in scores]) for row in scores]
         size, *scatter = points.agg(F.count("*"), *products).first()

@@ -83,25 +83,31 @@ class InputEncoder:
         )
         return cls(features, label, moments, codes)
 
+    def scaled_after_filling(self) -> InputEncoder:
+        """Count filled values toward the deviations, so that every number varies equally."""
+        filled = {name: found.filled_with(found.mean) for name, found in self.moments.items()}
+        return replace(self, moments=filled)
+
     @property
     def label_moments(self) -> Moments:
         return self.moments[self.label]
 
     def with_vectors(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """The rows with their vector in the column ``VECTOR``."""
-        if not self.features.categorical:
+        categorical = self.features.categorical
+        if not categorical:
             return rows.select("*", _dense(self.numbers(), VECTOR))
         if layout is Layout.EFFECTS:
             return self._with_effect_vectors(rows)
         if layout is Layout.HASHED:
-            parts = with_hashed_categories(rows, self.features.categorical, HASHED_WIDTH, "_hashed")
+            parts = ["_hashed"]
+            encoded = with_hashed_categories(rows, categorical, HASHED_WIDTH, *parts)
         else:
-            parts = self._with_indicators(rows)
-        assembler = VectorAssembler(
-            inputCols=["_numbers", *parts.columns[len(rows.columns) :]], outputCol=VECTOR
-        )
-        assembled = assembler.transform(parts.select("*", _dense(self.numbers(), "_numbers")))
-        return assembled.select(*rows.columns, VECTOR)
+            parts = [f"_{name}_indicators" for name in categorical]
+            encoded = self._with_indicators(rows, parts)
+        assembler = VectorAssembler(inputCols=["_numbers", *parts], outputCol=VECTOR)
+        assembled = assembler.transform(encoded.select("*", _dense(self.numbers(), "_numbers")))
+        return assembled.select(*rows.columns, _sized(F.col(VECTOR), VECTOR, self.width(layout)))
 
     def numbers(self) -> list[Column]:
         """The numeric entries of the vector."""
@@ -149,7 +155,7 @@ class InputEncoder:
     def _indicator_count(self, name: str) -> int:
         return self.codes.vocabularies[name].size + 1
 
-    def _with_indicators(self, rows: DataFrame) -> DataFrame:
+    def _with_indicators(self, rows: DataFrame, outputs: list[str]) -> DataFrame:
         """Null is index 0. Unseen values take a last index, which the encoder drops."""
         joined, indices = rows, {}
         for name in self.features.categorical:
@@ -157,8 +163,8 @@ class InputEncoder:
             joined = self.codes.lookup(name, (F.col("code") - NO_CODE).alias(index)).attach_to(joined)
             indices[index] = as_nominal(F.coalesce(index, F.lit(unseen)), index, unseen + 1)
         indexed = joined.select(*rows.columns, *indices.values())
-        encoder = OneHotEncoder(inputCols=list(indices), outputCols=[f"{i}_hot" for i in indices])
-        return encoder.fit(indexed).transform(indexed).drop(*indices)
+        encoder = OneHotEncoder(inputCols=list(indices), outputCols=outputs)
+        return encoder.fit(indexed).transform(indexed)
 
     def save(self, spark: SparkSession, path: str) -> None:
         if self.features.categorical:
@@ -177,8 +183,12 @@ class InputEncoder:
 
 
 def _dense(entries: Sequence[Column], name: str) -> Column:
-    vector = array_to_vector(F.array(*entries).cast("array<double>"))
-    return vector.alias(name, metadata={"ml_attr": {"num_attrs": len(entries)}})
+    return _sized(array_to_vector(F.array(*entries).cast("array<double>")), name, len(entries))
+
+
+def _sized(vector: Column, name: str, width: int) -> Column:
+    """Describe a vector by its width alone. MLlib's name for every entry would burden each task."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": width}})
 
 
 def as_nominal(index: Column, name: str, values: int) -> Column:
@@ -197,10 +207,8 @@ def with_hashed_categories(
     return hasher.transform(rows)
 
 
-def filled_positions(vector: str) -> Column:
-    """The positions of a vector's non-zero entries, in order, without making it dense."""
+def nonzero_entries(vector: str) -> Column:
+    """A map from position to value, in order of position, without making the vector dense."""
     stored = F.unwrap_udt(vector)
-    positions = F.transform(
-        stored["values"], lambda value, at: F.when(value != 0, F.coalesce(stored["indices"][at], at))
-    )
-    return F.array_compact(positions)
+    positions = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
+    return F.map_filter(F.map_from_arrays(positions, stored["values"]), lambda _, value: value != 0)

@@ -64,12 +64,13 @@ def unnest_hits(
 ) -> DataFrame:
     """One row per hit, with ``keep`` from its session. ``page.pagePath`` is ``page_pagePath``.
 
-    The fields are zipped before they are expanded, because expanding whole hits would make the
-    scan read all their fields.
+    Expanding whole hits would make the scan read all their fields. Instead one field's list is
+    expanded and the others are read at the same position.
     """
-    lists = [F.col(f"hits.{path}").alias(path.replace(".", "_")) for path in fields]
-    zipped = sessions.select(*keep, F.arrays_zip(*lists).alias("hits"))
-    return zipped.select(*zipped.columns[:-1], F.inline("hits"))
+    lists = sessions.select(*keep, *_leaves("hits", fields))
+    kept, (first, *others) = lists.columns[: len(keep)], lists.columns[len(keep) :]
+    placed = lists.select(*kept, F.posexplode(first).alias("_at", first), *others)
+    return placed.select(*kept, first, *[F.get(name, "_at").alias(name) for name in others])
 
 
 def hit_table(sessions: DataFrame, fields: Sequence[str] = HIT_TABLE_FIELDS) -> DataFrame:
@@ -88,8 +89,11 @@ def _unnest_json_hits(
     texts = sessions.select(*keep, "hits")
     kept = texts.columns[:-1]
     hit = F.explode(json_text.decode(F.col("hits"), T.ArrayType(hit_type))).alias("hit")
-    leaves = [F.col(f"hit.{path}").alias(path.replace(".", "_")) for path in fields]
-    return texts.select(*kept, hit).select(*kept, *leaves)
+    return texts.select(*kept, hit).select(*kept, *_leaves("hit", fields))
+
+
+def _leaves(column: str, paths: Sequence[str]) -> list[Column]:
+    return [F.col(f"{column}.{path}").alias(path.replace(".", "_")) for path in paths]
 
 
 def discover_fields(

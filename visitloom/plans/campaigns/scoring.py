@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def campaign_scoring_job(
     days = campaign_features(spark, data_dir, period=period, workspace=workspace)
     train, test = train_and_test(with_holdout(days, CAMPAIGN_DAY))
     models = CAMPAIGN_PURCHASE.train(LEARNERS, train, workspace)
-    plan = spark.range(1).select(*[F.lit(value).alias(name) for name, value in planned_day.items()])
+    plan = spark.createDataFrame(pa.Table.from_pylist([planned_day]))
     workspace.save_table("planned_day_score", models[classifiers.FOREST].classify(plan))
 
     comparison = CAMPAIGN_PURCHASE.judge(models, test, classification_metrics, workspace)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +13,14 @@ from visitloom.features.sessions import (
     session_extract,
     with_purchase_label,
 )
+from visitloom.functions.arithmetic import or_zero
 from visitloom.functions.draws import SEED
 from visitloom.models.inputs import (
     VECTOR,
     Features,
     InputEncoder,
     Layout,
-    filled_positions,
+    nonzero_entries,
     with_hashed_categories,
 )
 from visitloom.operators.codes import value_counts
@@ -90,18 +90,17 @@ def assemble_model_inputs(
     stored = workspace.save_tables(
         session_vectors=vectors, vector_positions=encoder.indicator_positions(spark)
     )
-    entries = vector_to_array("inputs")
-    slots = F.slice(filled_positions("inputs"), -len(TEXTS), len(TEXTS))
-    unpacked = stored["session_vectors"].withColumns({"entries": entries, "slots": slots})
+    unpacked = stored["session_vectors"].withColumn("entries", nonzero_entries("inputs"))
+    slots = F.slice(F.map_keys("entries"), -len(TEXTS), len(TEXTS))
     return unpacked.select(
         "session_id",
         *TEXTS,
-        F.col("entries")[0].alias("pageviews_input"),
-        F.col("entries")[1].alias("time_on_site_input"),
-        F.size("entries").alias("width"),
-        F.col("slots")[0].alias("source_slot"),
-        F.col("slots")[1].alias("device_slot"),
-        F.col("slots")[2].alias("country_slot"),
+        or_zero(F.col("entries")[0]).alias("pageviews_input"),
+        or_zero(F.col("entries")[1]).alias("time_on_site_input"),
+        F.lit(encoder.width(Layout.INDICATORS)).alias("width"),
+        slots[0].alias("source_slot"),
+        slots[1].alias("device_slot"),
+        slots[2].alias("country_slot"),
     )
 
 
@@ -128,7 +127,7 @@ def hash_session_categories(
             F.col("column_name").alias("feature"),
             "value",
             F.col("row_count").alias("sessions"),
-            filled_positions("inputs")[0].alias("slot"),
+            F.map_keys(nonzero_entries("inputs"))[0].alias("slot"),
         )
 
     return reduce(DataFrame.union, map(slots_of, TEXTS))
