@@ -13,8 +13,12 @@ from visitloom.operators import joins
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -37,6 +41,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on ordinary tables and on awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

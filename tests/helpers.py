@@ -8,8 +8,10 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -67,6 +69,39 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return database.sql(statement)
 
 
+def year_of_sessions(data_dir: str) -> pd.DataFrame:
+    """The training year as flat rows, read without Spark."""
+    statement = """
+        SELECT fullVisitorId, fullVisitorId || visitId AS session_id,
+               strptime(date, '%Y%m%d') AS date, totals.*, trafficSource.*, device.*, geoNetwork.*,
+               coalesce(totals.transactionRevenue, 0) / 1e6 AS revenue
+        FROM web_sessions
+        WHERE date BETWEEN '20160801' AND '20170731'
+    """
+    return run_sql(data_dir, statement).to_arrow_table().to_pandas()
+
+
+def z_scores(values: pd.DataFrame | pd.Series) -> pd.DataFrame | pd.Series:
+    return (values - values.mean()) / values.std()
+
+
+def assert_sound_confusion(models: pd.DataFrame, examples: int) -> None:
+    tp, fp, tn, fn = models.tp, models.fp, models.tn, models.fn
+    assert set(tp + fp + tn + fn) == {examples}
+    precision, recall = tp / (tp + fp), tp / (tp + fn)
+    rates = [precision, recall, (tp + tn) / examples, 2 / (1 / precision + 1 / recall)]
+    for name, rate in zip(["precision", "recall", "accuracy", "f1_score"], rates):
+        assert list(models[name]) == pytest.approx(list(rate.fillna(0))), name
+
+
+def assert_sound_classifiers(models: pd.DataFrame, examples: int, positives: int) -> None:
+    """Check a comparison of classifiers that were judged on all their examples."""
+    assert_sound_confusion(models, examples)
+    assert set(models.examples) == {examples}
+    assert set(models.positives) == set(models.tp + models.fn) == {positives}
+    assert models.roc_auc.between(0.5, 1).all()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
     types = [_SQL_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
