@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_shop import write_awkward_shop
 from visitloom import Workspace, build_session
-from visitloom.operators import joins
+from visitloom.operators import joins, ordering
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +57,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Make small inputs take the paths of large ones: many blocks, and salted joins."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY_AND_TASK", 10)
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_WINDOW", 10)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

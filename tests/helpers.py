@@ -30,10 +30,6 @@ def session(visitor: str = "1", visit: int = 1, date: str = "20170701", **fields
     return row
 
 
-def page_hit(number: int | None, path: str | None, **fields: Any) -> dict:
-    return {"hitNumber": number, "type": "PAGE", "page": {"pagePath": path}, **fields}
-
-
 def purchase_hit(*products: tuple[str | None, int | None]) -> dict:
     """A completed purchase of (SKU, quantity) pairs at two currency units each."""
     entries = [
@@ -105,7 +101,7 @@ def assert_sound_classifiers(models: pd.DataFrame, examples: int, positives: int
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
     types = [_SQL_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.description)
+    assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
     assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -72,12 +72,15 @@ def test_customers_can_be_visitors(spark, awkward_dir):
 
 
 def test_value_clusters_average_to_all_sessions(spark, data_dir):
-    rows, sessions = plans.customer_value_centroids(spark, data_dir).toPandas(), year_of_sessions(data_dir)
+    rows = plans.customer_value_centroids(spark, data_dir).toPandas()
+    sessions = year_of_sessions(data_dir)
     assert set(rows.centroid_id) == {1, 2, 3, 4, 5}
-    assert set(rows.examples) == {rows.groupby("centroid_id").members.first().sum()} == {len(sessions)}
+    assert set(rows.examples) == {len(sessions)}
+    assert rows.groupby("centroid_id").members.first().sum() == len(sessions)
     rows["total"] = rows.numerical_value * rows.members
-    countries = rows[rows.feature == "country"].fillna({"category": "?"}).groupby("category").total.sum()
-    assert countries.to_dict() == pytest.approx(sessions.country.fillna("?").value_counts().to_dict())
+    countries = rows[rows.feature == "country"].fillna({"category": "?"}).groupby("category")
+    counted = sessions.country.fillna("?").value_counts()
+    assert countries.total.sum().to_dict() == pytest.approx(counted.to_dict())
     totals = customer_totals(data_dir)
     revenue = rows[rows.feature == "normalized_avg_revenue"].total.sum()
     assert revenue == pytest.approx((z_scores(totals["mean"]) * totals["size"]).sum())
@@ -100,18 +103,20 @@ def test_the_high_value_job_stores_its_evaluations(spark, awkward_dir, workspace
 
 def test_segments_are_a_fixed_point_of_k_means(spark, data_dir, workspace):
     rows = plans.customer_segmentation_job(spark, data_dir, workspace=workspace).toPandas()
-    points = z_scores(rows[MEASURES].fillna(rows[MEASURES].mean()))
+    filled = rows[MEASURES].fillna(rows[MEASURES].mean())
+    points = z_scores(filled)
     centres = points.groupby(rows.cluster_id).mean()
     assert list(centres.index) == [1, 2, 3, 4, 5]
     assert np.mean(distances(points, centres).argmin(axis=1) + 1 == rows.cluster_id) > 0.999
 
     profiles = workspace.table("segments_profiles").toPandas().set_index("centroid_id")
     assert profiles.total_revenue.is_monotonic_decreasing
-    raw_centres = rows[MEASURES].fillna(rows[MEASURES].mean()).groupby(rows.cluster_id).mean()
-    assert profiles.sort_index().to_numpy() == pytest.approx(raw_centres.to_numpy(), rel=0.01, abs=0.01)
+    raw_centres = filled.groupby(rows.cluster_id).mean().to_numpy()
+    assert profiles.sort_index().to_numpy() == pytest.approx(raw_centres, rel=0.01, abs=0.01)
 
     known = rows.dropna(subset=MEASURES)
-    gaps, own = distances(known[MEASURES], profiles.sort_index()), np.eye(5)[known.cluster_id - 1] == 1
+    gaps = distances(known[MEASURES], profiles.sort_index())
+    own = np.eye(5)[known.cluster_id - 1] == 1
     inside, outside = gaps[own], np.where(own, np.inf, gaps).min(axis=1)
     expected = (len(known), np.mean((outside - inside) / np.maximum(inside, outside)))
     assert tuple(workspace.table("segments_silhouette").first()) == pytest.approx(expected)
@@ -129,11 +134,13 @@ def test_each_of_few_distinct_customers_gets_a_segment_of_its_own(spark, tmp_pat
 def test_components_are_eigenvectors_of_the_correlation_matrix(spark, data_dir):
     measures = filled_measures(spark, data_dir)
     rows = plans.customer_principal_components(spark, data_dir).toPandas()
-    axes = rows.pivot(index="feature", columns="component", values="loading").loc[MEASURES].to_numpy()
+    loadings = rows.pivot(index="feature", columns="component", values="loading")
+    axes = loadings.loc[MEASURES].to_numpy()
     variances = np.linalg.eigvalsh(measures.corr())[:0:-1]
     assert axes.T @ axes == pytest.approx(np.eye(3))
     assert measures.corr().to_numpy() @ axes == pytest.approx(axes * variances)
-    assert list(rows.groupby("component").explained_variance_ratio.first()) == pytest.approx(variances / 4)
+    shares = rows.groupby("component").explained_variance_ratio.first()
+    assert list(shares) == pytest.approx(variances / 4)
     assert set(rows.points) == {len(measures)}
 
 
@@ -153,7 +160,7 @@ def test_component_segments_can_be_repeated_from_the_stored_models(spark, data_d
 
 def test_refined_centres_equal_twenty_plain_iterations(spark, data_dir):
     given = pd.read_parquet(f"{data_dir}/segment_centres.parquet")
-    centres = given.pivot(index="centroid_id", columns="feature", values="numerical_value")[MEASURES]
+    centres = given.set_index(["centroid_id", "feature"]).numerical_value.unstack()[MEASURES]
     points = filled_measures(spark, data_dir)
     for _ in range(20):
         nearest = centres.index[distances(points, centres).argmin(axis=1)]
@@ -161,3 +168,10 @@ def test_refined_centres_equal_twenty_plain_iterations(spark, data_dir):
     refined = plans.refine_segment_centres(spark, data_dir).toPandas().set_index("centroid_id")
     assert refined[MEASURES].to_numpy() == pytest.approx(centres.to_numpy())
     assert list(refined.members) == [(nearest == centre).sum() for centre in centres.index]
+
+
+def test_customers_without_any_duration_are_still_placed(spark, awkward_dir, tmp_path):
+    add_file(tmp_path, "web_sessions", [session(), session(visit=2, transactionRevenue=4 * 10**9)])
+    centres = spark.read.parquet(f"{awkward_dir}/segment_centres.parquet").toArrow().to_pylist()
+    assigned = plans.assign_customer_segments(spark, add_file(tmp_path, "segment_centres", centres))
+    assert sorted(row[-2:] for row in assigned.collect()) == [(1, 0.0), (5, 0.0)]

@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, year_of_sessions
 from visitloom import plans
 from visitloom.models.arima import Arima, fit_series
 from visitloom.models.forecasting import Forecaster
@@ -78,12 +79,14 @@ def test_odd_series_get_finite_forecasts_of_their_own(spark):
         for key, values in histories.items()
         for day, value in enumerate(values)
     ]
-    series = small_table(spark, rows[::-1], "key string, transaction_date date, total_revenue double")
+    schema = "key string, transaction_date date, total_revenue double"
+    series = small_table(spark, rows[::-1], schema)
     forecasts = Forecaster.fit(series, ["key"]).forecast().toPandas()
     for key, values in histories.items():
         own = forecasts[[found == key for found in forecasts.key]].sort_values("step")
         assert_sound_intervals(own)
-        assert list(own.forecast_value) == pytest.approx(fit_series(np.array(values)).forecast(30)[0])
+        alone, _ = fit_series(np.array(values)).forecast(30)
+        assert list(own.forecast_value) == pytest.approx(alone)
     assert set(forecasts[forecasts.key == "constant"].upper_bound) == {0.1}
 
 
@@ -103,7 +106,22 @@ def test_the_shop_forecast_can_be_repeated_from_the_stored_model(spark, medium_d
 def test_every_country_is_forecast_from_its_own_revenue(spark, awkward_dir):
     forecasts = plans.country_revenue_forecast(spark, awkward_dir)
     totals = plans.country_revenue_arima_fit(spark, awkward_dir).select("country", "total_revenue")
-    assert_same_rows(forecasts.select("country", "history_revenue").distinct().collect(), totals.collect())
+    histories = forecasts.select("country", "history_revenue").distinct()
+    assert_same_rows(histories.collect(), totals.collect())
     for _, forecast in forecasts.toPandas().groupby("country", dropna=False):
         assert_sound_intervals(forecast)
         assert forecast.forecast_date.min() == date(2017, 8, 1)
+
+
+def test_the_backtest_judges_a_forecast_that_has_not_seen_its_days(spark, medium_dir):
+    sessions = year_of_sessions(medium_dir).query("country == 'United States'")
+    year = pd.date_range("2016-08-01", "2017-07-31")
+    series = sessions.groupby("date").revenue.sum().reindex(year, fill_value=0).to_numpy()
+    values, errors = fit_series(series[:-30]).forecast(30)
+    misses = np.abs(series[-30:] - values)
+    result = plans.revenue_forecast_backtest(spark, medium_dir)
+    row = result.where("country = 'United States'").first()
+    assert (row.days, row.mean_revenue) == pytest.approx((30, series[-30:].mean()))
+    assert row.mean_absolute_error == pytest.approx(misses.mean())
+    assert row.root_mean_squared_error**2 == pytest.approx(np.mean(misses**2))
+    assert row.coverage == pytest.approx(np.mean(misses <= 1.2816 * errors))

@@ -43,20 +43,21 @@ def test_sums_of_micros_do_not_overflow(spark):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     draws = spark.range(20_000).select(*[uniform_draw(name, ["id"]).alias(name) for name in "ab"])
-    mean, low, high, related = draws.agg(F.avg("a"), F.min("a"), F.max("a"), F.corr("a", "b")).first()
+    mean, low, high = draws.agg(F.avg("a"), F.min("a"), F.max("a")).first()
     assert 0 <= low < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
-    assert abs(related) < 0.03
+    assert abs(draws.corr("a", "b")) < 0.03
 
 
-@pytest.mark.parametrize("days", [("20170102", "20170101"), ("2017011", "20170131"), ("x" * 8,) * 2])
-def test_a_period_needs_two_valid_days_in_order(days):
+@pytest.mark.parametrize("start", ["20170201", "2017011", "20160230", "2016-8-1"])
+def test_a_period_needs_two_valid_days_in_order(start):
     with pytest.raises(ValueError):
-        Period(*days)
+        Period(start, "20170131")
 
 
 def test_only_whole_64_bit_integers_are_numbers(spark):
-    numbers = {"7": 7, '"-7"': -7, '"\\u0037"': 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    numbers = {"7": 7, '"-7"': -7, '"\\u0037"': 7}
+    numbers |= {str(extreme): extreme for extreme in (2**63 - 1, -(2**63))}
     junk = [str(2**63), "7.0", "1e3", '" 7"', '"7\\n"', '""', '"n/a"', "true", "[7]", "{}", "null"]
     got = decoded(spark, [f'{{"n": {value}, "s": "kept"}}' for value in [*numbers, *junk]])
     assert [row.n for row in got] == [*numbers.values(), *[None] * len(junk)]

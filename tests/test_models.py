@@ -1,6 +1,7 @@
 """Learners against closed forms, optimality conditions and signals planted in the data."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -55,9 +56,9 @@ def assert_survives_storage(predictor, rows, path):
 
 
 class TestInputs:
-    def test_each_value_sets_the_position_that_the_map_names(self, spark, examples, odd_rows):
+    def test_each_value_sets_the_position_that_the_map_names(self, examples, odd_rows):
         encoder = InputEncoder.learn(examples, FEATURES)
-        positions = {row[1:]: row.position for row in encoder.indicator_positions(spark).collect()}
+        positions = {row[1:]: row.position for row in encoder.indicator_positions().collect()}
         assert sorted(positions.values()) == list(range(encoder.width(Layout.INDICATORS)))
         for row in encoder.with_vectors(odd_rows, Layout.INDICATORS).collect():
             indicators = [at for at in range(3, len(positions)) if row[VECTOR][at]]
@@ -101,7 +102,8 @@ class TestClassifiers:
 
     @pytest.mark.parametrize("label", [0, 1])
     def test_a_lone_class_is_predicted(self, examples, odd_rows, label):
-        training = TrainingSet.of(examples.withColumn("rare", F.lit(label)), FEATURES, "rare", ["id"])
+        alike = examples.withColumn("rare", F.lit(label))
+        training = TrainingSet.of(alike, FEATURES, "rare", ["id"])
         logistic, *others = fit_all(dict(enumerate(CLASSIFIERS)), training).values()
         for predictor in (logistic, *others):
             assert {row.predicted_rare for row in predictor.classify(odd_rows).collect()} == {label}
@@ -109,7 +111,7 @@ class TestClassifiers:
 
     def test_logistic_weights_are_log_odds_ratios(self, spark):
         cells = {(0, 0): 60, (0, 1): 20, (1, 0): 10, (1, 1): 30}
-        rows = small_table(spark, [cell for cell, n in cells.items() for _ in range(n)], "x int, y int")
+        rows = small_table(spark, Counter(cells).elements(), "x int, y int")
         model = classifiers.Logistic().fit(TrainingSet.of(rows, Features(["x"]), "y", ["x"]))
         weights = {row.processed_input: row.weight for row in linear_weights(model).collect()}
         assert weights == pytest.approx({"Intercept": math.log(1 / 3), "x": math.log(9)}, abs=1e-4)
@@ -137,7 +139,8 @@ class TestRegressors:
         self, planted, examples, alpha, l1_ratio
     ):
         training = TrainingSet.of(examples, Features(FEATURES.numeric, ["kind"]), "y", ["id"])
-        intercept, *rows = linear_weights(regressors.ElasticNet(alpha, l1_ratio).fit(training)).collect()
+        predictor = regressors.ElasticNet(alpha, l1_ratio).fit(training)
+        intercept, *rows = linear_weights(predictor).collect()
         inputs = np.column_stack(
             [
                 [kind == category for kind in planted.kind] if name == "kind" else planted[name]
@@ -153,9 +156,11 @@ class TestRegressors:
         assert pull[used] == pytest.approx(alpha * l1_ratio * np.sign(weights[used]), abs=1e-5)
 
     def test_each_later_tree_removes_the_given_share_of_the_residual(self, spark):
-        rows = small_table(spark, [(a, b, 10 * a + b) for a in (0, 1) for b in (0, 1)], "a int, b int, y int")
+        corners = [(a, b, 10 * a + b) for a in (0, 1) for b in (0, 1)]
+        rows = small_table(spark, corners, "a int, b int, y int")
         training = TrainingSet.of(rows, Features(["a", "b"]), "y", ["y"])
-        stumps = regressors.LeafLimitedBoosting(trees=3, rate=0.1, leaves=2, min_leaf=1).fit(training)
+        learner = regressors.LeafLimitedBoosting(trees=3, rate=0.1, leaves=2, min_leaf=1)
+        stumps = learner.fit(training)
         errors = regressors.errors_by_tree(stumps.model, training.vectors(stumps.layout))
         assert errors == pytest.approx([0.25, 0.25 * 0.9**2, 0.25 * 0.9**4])
 

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from visitloom.operators.correlation import correlated_pairs
 from visitloom.operators.imputation import fill_missing, means, medians, modes
 from visitloom.operators.joins import Lookup
 from visitloom.operators.nested import discover_fields, flatten_records
-from visitloom.operators.ordering import running_totals
+from visitloom.operators.ordering import count_successions, running_totals
 from visitloom.operators.quantiles import exact_quantiles, with_quantile_segments
 from visitloom.operators.scaling import measure, with_z_scores
 from visitloom.runtime import small_table
@@ -44,9 +44,21 @@ class TestOrdering:
         tasks = running_totals(rows, ["key"], ["id"], ["one"]).groupBy(F.spark_partition_id())
         assert max(row[1] for row in tasks.agg(F.count("one_so_far")).collect()) < 4000
 
+    def test_successions_are_counted_across_blocks_and_between_copies(self, spark):
+        chance = random.Random(4)
+        rows = [
+            (chance.choice([1, 1, 1, 2, None]), chance.randrange(40), chance.choice([*"abc", None]))
+            for _ in range(900)
+        ]
+        in_order = sorted(rows, key=lambda row: (row[0] or 0, row[1], row[2] or ""))
+        expected = Counter((a[2], b[2]) for a, b in pairwise(in_order) if a[0] == b[0] and b[2])
+        table = small_table(spark, rows, "visit int, step int, page string")
+        found = count_successions(table, ["visit"], ["step"], "page").collect()
+        assert {row[:2]: row[2] for row in found} == expected
+
     def test_quantiles_equal_those_of_numpy(self, spark):
         chance = random.Random(3)
-        groups = {size: [chance.randint(-9, 40) / 2 for _ in range(size)] for size in (1, 2, 7, 900)}
+        groups = {n: [chance.randint(-9, 40) / 2 for _ in range(n)] for n in (1, 2, 7, 900)}
         rows = [(size, value) for size in groups for value in [*groups[size], None, math.nan]]
         table = small_table(spark, [*rows, (0, None)], "size int, value double")
         shares = [Fraction(0), Fraction(1, 3), Fraction(1, 2), Fraction(3, 4), Fraction(1)]
@@ -103,7 +115,8 @@ class TestCleaning:
         assert medians(rows, ["x", "no_number"]) == {"x": 2.5, "no_number": None}
         assert means(rows, ["x", "no_number"]) == {"x": 4.0, "no_number": None}
         assert modes(rows, ["text", "no_text"]) == {"text": "B", "no_text": None}
-        assert [row.x for row in fill_missing(rows, {"x": 2.5}).collect()] == [1, 2, 3, 10, 2.5, 2.5]
+        filled = fill_missing(rows, {"x": 2.5})
+        assert [row.x for row in filled.collect()] == [1, 2, 3, 10, 2.5, 2.5]
 
     def test_moments_of_a_filled_column_need_no_second_pass(self, rows):
         filled = measure(rows, ["x"])["x"].filled_with(2.5)
@@ -116,23 +129,25 @@ class TestCleaning:
 
     def test_a_stored_cleaner_treats_new_rows_by_what_it_learned(self, spark, rows, tmp_path):
         learned = Cleaner.learn(rows, ["x", "constant", "no_number"], ["text", "no_text"])
-        learned.save(spark, str(tmp_path))
-        arrived = [(None, None, 9.0, 9, "new"), (3.5, "b", None, None, None), (0.0, "c", 0.0, 0, "")]
-        cleaned = Cleaner.load(spark, str(tmp_path)).clean(spark.createDataFrame(arrived, rows.columns))
+        learned.save(str(tmp_path))
+        arrived = [(None, None, 9.0, 9, "z"), (3.5, "b", None, None, None), (0.0, "c", 0.0, 0, "")]
+        stored = Cleaner.load(spark, str(tmp_path))
+        cleaned = stored.clean(spark.createDataFrame(arrived, rows.columns))
         deviation = np.std([1, 2, 3, 10, 2.5, 2.5])
         expected = [(-1 / deviation, 0), (0.0, 1), (-3.5 / deviation, -1)]
         assert_same_rows(cleaned.collect(), [(*row, 0.0, 0.0, -1) for row in expected])
 
     def test_codes_follow_code_points_without_gaps(self, spark, as_if_large):
         values = [*map(str, range(300)), "", " ", "Z", "a", "é", "Ａ", "\U0001f6d2"]
-        rows = small_table(spark, [(value, value) for value in [*values, None] * 2], "a string, b string")
+        rows = small_table(spark, [(v, v) for v in [*values, None] * 2], "a string, b string")
         expected = {None: -1, **{value: code for code, value in enumerate(sorted(values))}}
         encoded = CodeBook.learn(rows, ["b"]).encode(rows).collect()
         assert_same_rows(encoded, list(expected.items()) * 2)
 
     def test_scaling_within_groups(self, spark):
         values = [(None, 1), (None, 3), (None, None), ("one", 5), ("one", None), ("none", None)]
-        scaled = standardize_within(small_table(spark, values, "day string, x long"), ["day"], ["x"])
+        rows = small_table(spark, values, "day string, x long")
+        scaled = standardize_within(rows, ["day"], ["x"])
         edge = math.sqrt(1.5)
         expected = [-edge, edge, 0.0, 0.0, 0.0, None]
         assert_same_rows(scaled.collect(), [(day, x) for (day, _), x in zip(values, expected)])
@@ -204,16 +219,17 @@ class TestSampling:
 
     def test_every_row_and_copy_has_the_same_chance(self, spark):
         values = [None, 1, 1, 2, 2, 2, 2, 2, 3, 4]
-        rows = small_table(spark, [(day, x) for day in range(2000) for x in values], "day int, x int")
+        rows = small_table(spark, product(range(2000), values), "day int, x int")
         drawn = Counter(row.x for row in sampling.sample_exact_share(rows, ["day"], 0.3).collect())
         for value, copies in Counter(values).items():
             assert drawn[value] / (2000 * copies) == pytest.approx(0.3, abs=0.04)
 
     def test_a_row_with_many_copies_is_repeated_by_several_tasks(self, spark):
         rows = small_table(spark, [(0,), (1,), (10_000,), (45_001,)], "times int")
-        copies = sampling.repeat_rows(rows, F.col("times"), 4).withColumn("task", F.spark_partition_id())
-        assert dict(copies.groupBy("times").count().collect()) == {n: n for n in (1, 10_000, 45_001)}
-        assert copies.where("times = 45001").select("task").distinct().count() == 4
+        copies = sampling.repeat_rows(rows, F.col("times"), 4)
+        placed = copies.withColumn("task", F.spark_partition_id()).collect()
+        assert Counter(row.times for row in placed) == {n: n for n in (1, 10_000, 45_001)}
+        assert len({row.task for row in placed if row.times == 45_001}) == 4
 
     def test_a_lone_class_has_weight_one(self, spark):
         rows = spark.range(3).select(F.lit(0).alias("label"))

@@ -24,7 +24,8 @@ def test_a_tenth_of_each_day_is_staged_unchanged(spark, data_dir, tmp_path):
     assert_same_rows(first, second)
     extract = session_extract(read_sessions(spark, data_dir, TRAINING_YEAR)).collect()
     days = Counter(row.date for row in extract)
-    assert Counter(row.date for row in first) == Counter({day: round(n / 10) for day, n in days.items()})
+    tenths = Counter({day: round(rows / 10) for day, rows in days.items()})
+    assert Counter(row.date for row in first) == tenths
     stored = ChunkFolder(spark, str(tmp_path), TRAINING_YEAR).read().drop("chunk").collect()
     assert Counter(map(repr, stored)) <= Counter(map(repr, extract))
 
@@ -67,7 +68,8 @@ def test_stored_purchase_models_repeat_their_evaluations(spark, medium_dir, work
     assert_sound_classifiers(result, len(sessions), (sessions.transactions > 0).sum())
     assert len(result) == 4
     assert result.roc_auc.min() > 0.8
-    raw = sales_sessions(read_sessions(spark, medium_dir, TRAINING_YEAR)).drop("transactions", "revenue")
+    sales = sales_sessions(read_sessions(spark, medium_dir, TRAINING_YEAR))
+    raw = sales.drop("transactions", "revenue")
     for name in map(PURCHASE.model_name, result.model):
         called = Predictor.load(spark, workspace.model_path(name)).classify(raw)
         evaluation = workspace.table(f"{name}_evaluation").first()

@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import physical_plan
 from visitloom import plans
-from visitloom.evaluation.ranking import top_items
+from visitloom.reports.recommendations import top_items
 from visitloom.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def leaves_read(plan):
         (plans.engagement_depth, "pageviews timeOnSite transactions", 1),
         (plans.content_engagement, "type pagePath time isExit", 1),
         (plans.event_engagement, "type eventCategory eventAction", 1),
-        (plans.user_flow, "fullVisitorId visitId type hitNumber pagePath", 3),
+        (plans.user_flow, "fullVisitorId visitId type hitNumber pagePath", 2),
         (plans.time_to_purchase, "fullVisitorId visitId transactions time", 2),
         (plans.cross_device_usage, "fullVisitorId deviceCategory", 3),
         (plans.approx_campaign_users, "fullVisitorId source medium campaign", 2),

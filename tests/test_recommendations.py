@@ -1,5 +1,7 @@
 """The recommender against brute force and against tastes planted in the data."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from visitloom import plans
 from visitloom.models import recommender
 from visitloom.models.recommender import Recommender
 from visitloom.runtime import small_table
+from visitloom.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +36,13 @@ def test_the_item_that_was_held_back_is_recommended(two_tastes):
 def test_tiles_find_the_same_best_items_as_scoring_every_pair(spark, monkeypatch):
     monkeypatch.setattr(recommender, "VISITORS_PER_TILE", 7)
     monkeypatch.setattr(recommender, "ITEMS_PER_TILE", 2)
-    tastes, traits = (np.random.default_rng(n).normal(size=(n, 4)).astype("float32") for n in (40, 23))
-    model = Recommender(
-        *[
-            small_table(spark, zip(map(str, range(99)), factors), f"{key} string, factors array<float>")
-            for key, factors in [("fullVisitorId", tastes), ("item_id", traits)]
-        ]
-    )
+    tastes, traits = np.split(np.random.default_rng(0).normal(size=(63, 4)).astype("float32"), [40])
+
+    def factor_table(key, factors):
+        rows = [(str(number), row) for number, row in enumerate(factors)]
+        return small_table(spark, rows, f"{key} string, factors array<float>")
+
+    model = Recommender(factor_table("fullVisitorId", tastes), factor_table("item_id", traits))
     scores = tastes.astype(float) @ traits.T.astype(float)
     expected = [
         (str(visitor), position, str(item), row[item])
@@ -51,10 +54,12 @@ def test_tiles_find_the_same_best_items_as_scoring_every_pair(spark, monkeypatch
 
 def test_the_job_stores_a_model_that_repeats_its_scores(spark, medium_dir, workspace):
     result = plans.product_recommendation_job(spark, medium_dir, workspace=workspace)
-    best, bought = result.toPandas(), workspace.table("interactions").toPandas().dropna(subset="item_id")
-    assert dict(zip(best.user_id, best.items_bought)) == bought.fullVisitorId.value_counts().to_dict()
+    best = result.toPandas()
+    bought = workspace.table("interactions").toPandas().dropna(subset="item_id")
+    assert dict(zip(best.user_id, best.items_bought)) == Counter(bought.fullVisitorId)
     hits = best.merge(bought.rename(columns={"fullVisitorId": "user_id"}))
-    assert len(hits) / len(best) > 5 * len(bought) / (best.user_id.nunique() * bought.item_id.nunique())
+    by_chance = len(bought) / (best.user_id.nunique() * bought.item_id.nunique())
+    assert len(hits) / len(best) > 5 * by_chance
 
     for row in workspace.table("recommendation_lists").collect():
         positions, items, scores = zip(*row.recommendations)
@@ -72,9 +77,12 @@ def test_pairs_are_scored_exactly_where_both_sides_are_known(spark, awkward_dir,
     interactions = plans.user_item_interactions(spark, awkward_dir).where("item_id IS NOT NULL")
     bought = {row[:2] for row in interactions.collect()}
     visitors, items = map(set, zip(*bought))
-    logged = {row[:2] for row in spark.read.parquet(f"{awkward_dir}/item_score_log.parquet").collect()}
+    logged = {row[:2] for row in read_table(spark, awkward_dir, "item_score_log").collect()}
     scored = plans.visitor_item_pair_scores(spark, awkward_dir)
-    expected = [(v, item, v in visitors and item in items, (v, item) in bought) for v, item in logged]
+    expected = [
+        (visitor, item, visitor in visitors and item in items, (visitor, item) in bought)
+        for visitor, item in logged
+    ]
     assert_same_rows([row[:4] for row in scored.collect()], expected)
     means = scored.where("known").toPandas().groupby("bought").predicted_confidence.mean()
     assert means[True] > means[False]
@@ -84,4 +92,5 @@ def test_without_purchases_nothing_is_recommended(spark, tmp_path):
     add_file(tmp_path, "web_sessions", [session()])
     data_dir = add_file(tmp_path, "item_score_log", [{"fullVisitorId": "1", "item_id": "P_x"}])
     assert plans.product_recommendation_job(spark, data_dir).isEmpty()
-    assert plans.visitor_item_pair_scores(spark, data_dir).collect() == [("1", "P_x", False, False, None)]
+    scores = plans.visitor_item_pair_scores(spark, data_dir)
+    assert scores.collect() == [("1", "P_x", False, False, None)]

@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, session, sessions_frame, year_of_sessions, z_scores
 from visitloom import plans
+from visitloom.features.engineered import CALENDAR
 from visitloom.features.log_revenue import (
     feature_columns,
     log_revenue_frame,
@@ -66,7 +67,7 @@ def test_a_frame_needs_revenue_and_some_feature(spark):
     with pytest.raises(ValueError, match="no feature"):
         log_revenue_frame(extract.select("session_id", "date", "transactionRevenue"))
     features = feature_columns(log_revenue_frame(without_unusable_columns(extract)))
-    assert features == ["pageviews", "transactions", "day_of_week", "is_weekend", "month", "quarter"]
+    assert features == ["pageviews", "transactions", *CALENDAR]
 
 
 def test_linear_weights_minimise_their_objectives(spark, data_dir):
@@ -83,24 +84,27 @@ def test_linear_weights_minimise_their_objectives(spark, data_dir):
             [value == category for value in sessions[name]] if name in TEXTS else sessions[name]
             for _, name, category, *_ in rows[1:]
         ]
-        weights, label = [row.weight for row in rows], sessions.revenue.to_numpy()
-        assert_at_the_minimum(np.column_stack(columns), label, weights, rows[0].objective, *penalties)
+        inputs, label = np.column_stack(columns), sessions.revenue.to_numpy()
+        weights = [row.weight for row in rows]
+        assert_at_the_minimum(inputs, label, weights, rows[0].objective, *penalties)
 
 
 def test_elastic_net_weights_minimise_their_objectives(spark, data_dir):
     frame = plain_frame(data_dir, fill_text=False).drop(columns="session_id")
     label = frame.pop("log_revenue").to_numpy()
+    inputs = frame.to_numpy(float)
     fits = plans.revenue_elastic_net_grid(spark, data_dir).toPandas().groupby(["alpha", "l1_ratio"])
     assert len(fits) == 9
     for (alpha, ratio), rows in fits:
         weights = list(rows.set_index("feature").weight[["Intercept", *frame.columns]])
         penalties = alpha * ratio, alpha * (1 - ratio)
-        assert_at_the_minimum(frame.to_numpy(float), label, weights, rows.objective.max(), *penalties)
+        assert_at_the_minimum(inputs, label, weights, rows.objective.max(), *penalties)
 
 
 def test_least_squares_has_the_lowest_error_of_the_linear_models(spark, data_dir, workspace):
     result = plans.revenue_regression_job(spark, data_dir, workspace=workspace).toPandas()
-    revenue, errors = year_of_sessions(data_dir).revenue, result.set_index("model").mean_squared_error
+    revenue = year_of_sessions(data_dir).revenue
+    errors = result.set_index("model").mean_squared_error
     assert list(result.examples) == [len(revenue)] * 4
     assert list(result.label_variance) == pytest.approx([revenue.var(ddof=0)] * 4)
     assert list(result.r2_score) == pytest.approx(list(1 - errors / revenue.var(ddof=0)))
@@ -121,7 +125,8 @@ def test_elimination_ends_with_the_transactions(spark, small_dir):
 def test_the_learning_curve_ends_with_five_trees_without_gain(spark, data_dir, workspace):
     curve = plans.revenue_boosting_early_stop(spark, data_dir, workspace=workspace).toPandas()
     label = plain_frame(data_dir, fill_text=True).log_revenue
-    assert (curve.sessions[0], curve.label_variance[0]) == pytest.approx((len(label), label.var(ddof=0)))
+    assert set(curve.sessions) == {len(label)}
+    assert curve.label_variance[0] == pytest.approx(label.var(ddof=0))
     assert (curve.train_mse.diff().dropna() <= 1e-9).all()
     gained = curve.validation_mse < curve.validation_mse.cummin().shift(fill_value=np.inf) - 1e-4
     history = "".join("+" if gain else "-" for gain in gained)

@@ -3,7 +3,13 @@ from types import SimpleNamespace
 import pytest
 
 from visitloom import Workspace
-from visitloom.runtime import map_together, materialize, run_together, session_settings, shared_folder
+from visitloom.runtime import (
+    map_together,
+    materialize,
+    run_together,
+    session_settings,
+    shared_folder,
+)
 
 
 def session_without_a_shared_folder(master):

@@ -1,5 +1,6 @@
 """Round trips through every kind of store, and what a second write does to the first."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -30,9 +31,9 @@ class TestWorkspace:
         assert [row.text for row in workspace.table("first").collect()] == ["x"]
         assert workspace.table("second").count() == 2
 
-    def test_tables_can_be_queried_by_name(self, spark, tmp_path):
+    def test_tables_can_be_queried_by_name_even_under_a_relative_root(self, spark, tmp_path):
         spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/catalog'")
-        workspace = Workspace(spark, str(tmp_path), database="shop")
+        workspace = Workspace(spark, os.path.relpath(tmp_path), database="shop")
         workspace.save_table("numbers", spark.range(5))
         workspace.save_table("numbers", spark.range(3).toDF("n"))
         assert spark.sql("SELECT sum(n) FROM shop.numbers").first()[0] == 3
@@ -46,7 +47,8 @@ class TestWorkspace:
 class TestCsv:
     def test_text_survives_unchanged(self, spark, tmp_path):
         texts = [*TEXTS, None, "007", '"', '""', "\r", "\n", "#x", "\\N", "a\x00b", "x" * 50_000]
-        rows = small_table(spark, [(text, 1 / 3, text) for text in texts], "a string, x double, z string")
+        values = [(text, 1 / 3, text) for text in texts]
+        rows = small_table(spark, values, "a string, x double, z string")
         write_csv(spark.range(9), str(tmp_path))
         write_csv(rows, str(tmp_path))
         assert_same_rows(read_csv(spark, str(tmp_path), rows.schema).collect(), rows.collect())
@@ -75,11 +77,13 @@ class TestSessionStore:
     def test_jobs_read_only_the_days_of_their_period(self, spark, awkward_dir, tmp_path):
         folder = tmp_path / "web_sessions.parquet"
         SessionStore(spark, str(folder)).deliver(read_sessions(spark, awkward_dir))
+        # This damage is made up for the test: a job that opened the day would fail.
         for file in data_files(folder / "date=20170731"):
-            file.write_bytes(b"made unreadable for this test")
+            file.write_bytes(b"not Parquet")
         report = plans.traffic_day_report_job(spark, str(tmp_path))
         assert "PartitionFilters" in physical_plan(report)
-        assert_same_rows(report.collect(), plans.traffic_day_report_job(spark, awkward_dir).collect())
+        expected = plans.traffic_day_report_job(spark, awkward_dir)
+        assert_same_rows(report.collect(), expected.collect())
 
 
 class TestChunks:
@@ -129,7 +133,8 @@ class TestChunks:
     def test_a_stopped_backfill_resumes_with_the_missing_chunks(self, spark, tmp_path):
         rows = [session(visit=day, date=f"201707{day:02}") for day in range(1, 16)]
         data_dir, folder = add_file(tmp_path, "web_sessions", rows), str(tmp_path / "chunks")
-        plans.weekly_extract_job(spark, data_dir, period=Period("20170701", "20170707"), folder=folder)
+        until_the_stop = Period("20170701", "20170707")
+        plans.weekly_extract_job(spark, data_dir, period=until_the_stop, folder=folder)
         first_week = data_files(folder)
         for _ in range(2):
             resumed = plans.weekly_extract_job(

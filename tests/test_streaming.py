@@ -9,6 +9,7 @@ from tests.awkward_shop import AwkwardShop
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, purchase_hit, session
 from visitloom import plans
 from visitloom.features.sessions import sales_sessions, with_purchase_label
+from visitloom.functions.sessions import session_day
 from visitloom.models.predictor import Predictor
 from visitloom.plans.equivalents import equivalent_sql
 from visitloom.runtime import small_table
@@ -47,7 +48,8 @@ def test_a_restart_with_a_replayed_batch_gives_the_batch_result(spark, tmp_path,
 
 def test_a_purchase_disappears_when_it_is_returned_and_can_come_back(spark, tmp_path, workspace):
     for quantity, expected in [(2, [2]), (-3, []), (2, [1])]:
-        data_dir = add_file(tmp_path, "web_sessions", [session(hits=[purchase_hit(("P", quantity))])])
+        order = session(hits=[purchase_hit(("P", quantity))])
+        data_dir = add_file(tmp_path, "web_sessions", [order])
         pairs = plans.stream_interaction_upsert(spark, data_dir, workspace=workspace).collect()
         assert [pair.interaction_count for pair in pairs] == expected
 
@@ -62,7 +64,7 @@ def test_arriving_sessions_are_scored_once_and_by_the_first_model(spark, tmp_pat
     add_file(tmp_path, "web_sessions", [session(source="never seen", transactions=1)] * 50)
     scores = plans.stream_purchase_scoring(spark, data_dir, workspace=workspace)
     model = Predictor.load(spark, workspace.model_path("purchase_logistic_regression"))
-    rows = with_purchase_label(sales_sessions(read_sessions(spark, data_dir), with_date=True))
+    rows = with_purchase_label(sales_sessions(read_sessions(spark, data_dir), keep=[session_day()]))
     assert_same_rows(scores.collect(), model.classify(rows).select(scores.columns).collect())
     assert set(first.probability) < {row.probability for row in scores.collect()}
 
@@ -88,3 +90,8 @@ def test_a_half_written_batch_is_invisible_and_later_replaced(spark, tmp_path):
     assert table.read().isEmpty()
     table.upsert(rows, 0)
     assert table.read().collect() == [("a", 1)]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="web_sessions"):
+        plans.stream_daily_traffic(spark, str(tmp_path))

@@ -5,30 +5,16 @@ Every function takes rows of ``model``, ``actual`` (0 or 1) and ``score``, the p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import flag, ratio_or_zero
+from visitloom.functions.arithmetic import ratio_or_zero
+from visitloom.functions.scores import log_loss, predicted_class
 from visitloom.operators.ordering import running_totals
 
-DECISION_THRESHOLD = 0.5
-
 CELLS = ("tp", "fp", "tn", "fn")
 RATES = ("precision", "recall", "accuracy", "f1_score")
 
-# The log loss reads any lower probability as this one, so that it stays finite.
-_LEAST_PROBABILITY = 1e-15
-
-
-def predicted_class(probability: str) -> Column:
-    return flag(F.col(probability) > DECISION_THRESHOLD)
-
-
-def log_loss(actual: Column, probability: Column) -> Column:
-    """The negative log of the probability that was given to the actual class."""
-    given = F.when(actual == 1, probability).otherwise(1 - probability)
-    return -F.log(F.greatest(given, F.lit(_LEAST_PROBABILITY)))
-
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """One row per model and cell that is not empty."""
@@ -62,7 +48,7 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
 
     An undefined rate is 0. The AUC counts ties as half and is null if a class is absent.
     """
-    ones, zeros, score, called = *map(F.col, ("ones", "zeros", "score")), predicted_class("score")
+    ones, zeros, called = F.col("ones"), F.col("zeros"), predicted_class("score")
     totals = (
         _by_falling_score(scored)
         .groupBy("model")
@@ -71,7 +57,7 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
             F.sum(zeros * called).alias("fp"),
             F.sum(zeros * (1 - called)).alias("tn"),
             F.sum(ones * (1 - called)).alias("fn"),
-            F.sum(ones * log_loss(F.lit(1), score) + zeros * log_loss(F.lit(0), score)).alias("loss"),
+            F.sum(ones * log_loss(1, "score") + zeros * log_loss(0, "score")).alias("loss"),
             F.sum(zeros * (F.col("ones_so_far") - ones / 2)).alias("ordered_pairs"),
         )
     )
@@ -92,6 +78,6 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
 
 
 def ranked_by_f1(metrics: DataFrame) -> DataFrame:
-    """Add each model's ``position`` from 1, best first and ties by name."""
+    """Add a ``position`` from 1 to a table of one row per model, best first and ties by name."""
     best_first = Window.orderBy(F.desc("f1_score"), "model")
     return metrics.withColumn("position", F.row_number().over(best_first))

@@ -9,6 +9,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.functions.arithmetic import mapped
 from visitloom.models.centres import Centres
 from visitloom.runtime import small_table
 
@@ -28,36 +29,37 @@ def cluster_quality(assigned: DataFrame, positions: Mapping[int, Sequence[float]
         )
         .collect()
     )
-    worst_overlaps = [
-        max(
-            (own.spread + other.spread)
-            / math.dist(positions[own.cluster_id], positions[other.cluster_id])
-            for other in clusters
-            if other is not own
-        )
-        for own in clusters
-        if len(clusters) > 1
-    ]
     points = sum(cluster.points for cluster in clusters)
     mean_square = math.fsum(cluster.squares for cluster in clusters) / points if points else None
+    spreads = {cluster.cluster_id: cluster.spread for cluster in clusters}
     return small_table(
         assigned.sparkSession,
-        [(points, len(clusters), mean_square, fmean(worst_overlaps) if worst_overlaps else None)],
+        [(points, len(clusters), mean_square, _davies_bouldin(spreads, positions))],
         "points bigint, clusters int, mean_squared_distance double, davies_bouldin_index double",
     )
 
 
+def _davies_bouldin(
+    spreads: Mapping[int, float], positions: Mapping[int, Sequence[float]]
+) -> float | None:
+    def overlap(own: int, other: int) -> float:
+        return (spreads[own] + spreads[other]) / math.dist(positions[own], positions[other])
+
+    if len(spreads) < 2:
+        return None
+    return fmean(max(overlap(own, other) for other in spreads if other != own) for own in spreads)
+
+
 def silhouette(assigned: DataFrame, centres: Centres) -> DataFrame:
     """How much nearer points are to their own centre than to the next one, from -1 to 1.
 
     Points with a missing coordinate, or that lie on both centres, are not scored.
     """
-    distances = {cluster: F.sqrt(square) for cluster, square in centres.squared_distances().items()}
-    measured = assigned.select("cluster_id", F.array(*distances.values()).alias("distances"))
-    own, others = [], []
-    for place, cluster in enumerate(distances):
-        own.append(F.when(F.col("cluster_id") == cluster, F.col("distances")[place]))
-        others.append(F.when(F.col("cluster_id") != cluster, F.col("distances")[place]))
-    inside, outside = F.coalesce(*own), F.array_min(F.array(*others))
-    score = F.try_divide(outside - inside, F.greatest(inside, outside))
+    squares = centres.squared_distances()
+    others = [F.when(F.col("cluster_id") != centre, square) for centre, square in squares.items()]
+    measured = assigned.select(
+        F.sqrt(mapped("cluster_id", squares)).alias("own"),
+        F.sqrt(F.array_min(F.array(*others))).alias("next"),
+    )
+    score = F.try_divide(F.col("next") - F.col("own"), F.greatest("own", "next"))
     return measured.agg(F.count(score).alias("points"), F.avg(score).alias("silhouette_score"))

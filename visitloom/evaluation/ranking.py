@@ -1,39 +1,14 @@
-"""Ordering scored candidates and judging the order against purchases.
-
-Candidates are rows of ``fullVisitorId``, ``item_id`` and ``confidence``.
-"""
+"""The order of a recommender's scored candidates, judged against purchases."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.features.interactions import PAIR, of_known_items
-from visitloom.functions.arithmetic import array_sum, is_finite, or_zero, ratio_or_zero
-from visitloom.operators.ordering import running_totals, top_per_group
-
-LIST_LENGTH = 5
-
-
-def _best_first() -> list[Column]:
-    return [F.desc("confidence"), F.asc("item_id")]
-
-
-def _usable_pairs(candidates: DataFrame) -> DataFrame:
-    usable = of_known_items(candidates).where(is_finite("confidence"))
-    return usable.groupBy(*PAIR).agg(F.max("confidence").alias("confidence"))
-
-
-def top_items(candidates: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
-    """Each visitor's best items by ``position``. A repeated pair counts once, at its best."""
-    best = top_per_group(_usable_pairs(candidates), ["fullVisitorId"], _best_first(), count)
-    return best.select(F.col("fullVisitorId").alias("user_id"), "position", "item_id", "confidence")
-
-
-def as_ordered_lists(top: DataFrame) -> DataFrame:
-    """The result of ``top_items`` as one row per visitor with a list, best item first."""
-    entries = F.collect_list(F.struct("position", "item_id", "confidence"))
-    return top.groupBy("user_id").agg(F.sort_array(entries).alias("recommendations"))
+from visitloom.features.interactions import PAIR
+from visitloom.functions.arithmetic import array_sum, or_zero, ratio_or_zero
+from visitloom.operators.ordering import running_totals
+from visitloom.reports.recommendations import best_first, usable_pairs
 
 
 def ranking_metrics(candidates: DataFrame, bought: DataFrame) -> DataFrame:
@@ -43,11 +18,11 @@ def ranking_metrics(candidates: DataFrame, bought: DataFrame) -> DataFrame:
     lowers average precision and NDCG. ``average_rank`` runs from 0, the top, to 1.
     """
     listed = (
-        _usable_pairs(candidates)
+        usable_pairs(candidates)
         .join(bought.select(*PAIR, F.lit(1).alias("hit")), list(PAIR), "left")
         .withColumns({"hit": or_zero("hit"), "listed": F.lit(1)})
     )
-    ranked = running_totals(listed, ["fullVisitorId"], _best_first(), ["listed", "hit"])
+    ranked = running_totals(listed, ["fullVisitorId"], best_first(), ["listed", "hit"])
     hit, rank = F.col("hit"), F.col("listed_so_far")
     lists = ranked.groupBy("fullVisitorId").agg(
         F.count("*").alias("listed"),

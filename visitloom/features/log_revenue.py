@@ -59,14 +59,14 @@ def log_revenue_frame(
     fills, codes = run_together(
         extract.sparkSession,
         lambda: number_fills(extract, [name for name in numbers if name not in counters]),
-        lambda: CodeBook.learn(extract, texts) if texts else None,
+        lambda: CodeBook.learn(extract, texts),
     )
     fills |= dict.fromkeys(counters, 0)
     if fill_text:
-        fills |= {name: codes.vocabularies[name].most_frequent for name in texts}
+        fills |= codes.modes
 
     frame = fill_missing(extract, fills).withColumn("date", session_day())
-    return with_calendar(codes.encode(frame) if codes else frame).select(
+    return with_calendar(codes.encode(frame)).select(
         "session_id",
         *[F.col(name) if name in counters else F.col(name).cast("double") for name in numbers],
         *texts,

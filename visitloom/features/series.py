@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.money import sum_units
+from visitloom.operators.columns import require_columns
 from visitloom.periods import Period
 from visitloom.runtime import materialize
 
@@ -22,6 +23,7 @@ def revenue_series(
 
     Every series spans ``period`` if one is given, and otherwise its own first to last day.
     """
+    require_columns(transactions, keys)
     days = materialize(
         transactions.groupBy(*keys, DAY).agg(
             F.count("*").alias("sessions"), sum_units("revenue").alias(REVENUE)

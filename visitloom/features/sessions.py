@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,11 +55,11 @@ def session_extract(sessions: DataFrame) -> DataFrame:
     )
 
 
-def sales_sessions(sessions: DataFrame, *, with_date: bool = False) -> DataFrame:
+def sales_sessions(sessions: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Channel, device, country, engagement and sales. Only revenue has its nulls filled."""
     return sessions.select(
         session_key(),
-        *([session_day()] if with_date else []),
+        *keep,
         F.col("trafficSource.source").alias("traffic_source"),
         F.col("trafficSource.medium").alias("traffic_medium"),
         F.col("device.deviceCategory").alias("device_type"),
@@ -77,10 +77,12 @@ def with_purchase_label(sales: DataFrame) -> DataFrame:
 
 def purchase_features(sessions: DataFrame) -> DataFrame:
     """The sales table with its categorical inputs, its z-scores and the purchase label."""
-    sales = sales_sessions(sessions).withColumns({f"{name}_cat": F.col(name) for name in CATEGORIES})
-    return with_purchase_label(
-        with_z_scores(sales, normalized_pageviews="pageviews", normalized_time_on_site="time_on_site")
+    normalized = with_z_scores(
+        sales_sessions(sessions).withColumns({f"{name}_cat": F.col(name) for name in CATEGORIES}),
+        normalized_pageviews="pageviews",
+        normalized_time_on_site="time_on_site",
     )
+    return with_purchase_label(normalized)
 
 
 def revenue_features(sessions: DataFrame) -> DataFrame:

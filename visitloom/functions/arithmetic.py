@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def mapped(column: str, results: Mapping[Any, Any]) -> Column:
+    """The result for the column's value, from a handful of cases; null for any other value."""
+    return F.coalesce(*[F.when(F.col(column) == case, result) for case, result in results.items()])
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

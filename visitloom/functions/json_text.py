@@ -67,7 +67,8 @@ def _is_sound(envelope: Column, data_type: T.DataType) -> Column:
 
 def _numbers_as_text(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(f.name, _numbers_as_text(f.dataType)) for f in data_type])
+        fields = [T.StructField(f.name, _numbers_as_text(f.dataType)) for f in data_type]
+        return T.StructType(fields)
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_numbers_as_text(data_type.elementType))
     return T.StringType() if isinstance(data_type, T.IntegralType) else data_type

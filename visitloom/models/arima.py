@@ -72,12 +72,17 @@ def fit_series(series: np.ndarray) -> Arima:
     for p, q in product(range(MAX_AR_ORDER + 1), range(MAX_MA_ORDER + 1)):
         inputs = np.hstack([_lags(values, p), _lags(rough_shocks, q)])
         ar, ma = np.split(np.linalg.lstsq(inputs, values)[0], [p])
-        if p + q <= affordable and _dies_out(ar) and _dies_out(-ma):
-            shocks = _shocks(values - inputs[:, :p] @ ar, ma.tolist())
-            ending = series[-1], values[::-1][:p], shocks[:q]
-            candidates.append(Arima(d, mean, ar, ma, np.square(shocks).mean(), len(values), *ending))
-    # The lowest n ln(variance) + 2 k, in a form that a perfect fit does not break.
-    return min(candidates, key=lambda m: m.variance * math.exp(2 * len([*m.ar, *m.ma]) / len(values)))
+        if p + q > affordable or not (_dies_out(ar) and _dies_out(-ma)):
+            continue
+        shocks = _shocks(values - inputs[:, :p] @ ar, ma.tolist())
+        variance, ending = np.square(shocks).mean(), (series[-1], values[::-1][:p], shocks[:q])
+        candidates.append(Arima(d, mean, ar, ma, variance, len(values), *ending))
+    return min(candidates, key=_penalised_variance)
+
+
+def _penalised_variance(model: Arima) -> float:
+    """Orders models as the AIC does, without taking the logarithm of a perfect fit's 0."""
+    return model.variance * math.exp(2 * (len(model.ar) + len(model.ma)) / model.observations)
 
 
 def _wanders(series: np.ndarray) -> bool:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import add_up
+from visitloom.functions.arithmetic import add_up, mapped
 from visitloom.runtime import materialize, small_table
 
 MAX_CENTRES = 200
@@ -25,7 +25,7 @@ class Centres:
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> Centres:
         """Read rows of ``centroid_id``, ``feature`` and ``numerical_value``."""
         wide = table.groupBy("centroid_id").pivot("feature", list(features)).max("numerical_value")
-        positions = {centre: tuple(place) for centre, *place in wide.take(MAX_CENTRES + 1)}
+        positions = {centre: place for centre, *place in wide.take(MAX_CENTRES + 1)}
         if not 0 < len(positions) <= MAX_CENTRES:
             raise ValueError(f"Expected from 1 to {MAX_CENTRES} centres")
         if incomplete := [centre for centre, place in positions.items() if None in place]:
@@ -36,7 +36,7 @@ class Centres:
         """One row per centre and one column per feature, highest first feature on top."""
         rows = [(centre, *place) for centre, place in self.positions.items()]
         schema = ", ".join(["centroid_id bigint", *(f"{name} double" for name in self.features)])
-        return small_table(spark, rows, schema).orderBy(F.desc(self.features[0])).coalesce(1)
+        return small_table(spark, rows, schema).orderBy(F.desc(self.features[0]))
 
     def squared_distances(self) -> dict[int, Column]:
         """A row's squared Euclidean distance from each centre, by rising id."""
@@ -51,9 +51,10 @@ class Centres:
         distances = self.squared_distances()
         ids = F.lit(list(distances)).cast("array<bigint>")
         nearest = F.array_min("_squares")
+        place = F.array_position("_squares", nearest).cast("int")
         return points.withColumn("_squares", F.array(*distances.values())).select(
             *points.columns,
-            F.element_at(ids, F.array_position("_squares", nearest).cast("int")).alias("cluster_id"),
+            F.element_at(ids, place).alias("cluster_id"),
             F.sqrt(nearest).alias("distance"),
         )
 
@@ -65,20 +66,17 @@ def refine_centres(points: DataFrame, start: Centres, iterations: int = 20) -> D
     without points stays where it is. Equal points are merged once, and every iteration is a
     single aggregate over them.
     """
-    features, spark = start.features, points.sparkSession
-    distinct = materialize(points.groupBy(*features).count())
-    means = [(F.sum(F.col(name) * F.col("count")) / F.sum("count")) for name in features]
-    centres, members = start, {}
+    distinct = materialize(points.groupBy(*start.features).count())
+    means = [F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in start.features]
+    centres, clusters = start, []
     for _ in range(iterations):
-        clusters = centres.assign(distinct).groupBy("cluster_id").agg(F.sum("count"), *means)
-        found = clusters.collect()
-        members = {centre: size for centre, size, *_ in found}
-        moved = {**centres.positions, **{centre: tuple(mean) for centre, _, *mean in found}}
+        by_centre = centres.assign(distinct).groupBy("cluster_id")
+        clusters = by_centre.agg(F.sum("count"), F.array(*means)).collect()
+        moved = {**centres.positions, **{centre: mean for centre, _, mean in clusters}}
         if moved == centres.positions:
             break
-        centres = Centres(features, moved)
-    return small_table(
-        spark,
-        [(centre, members.get(centre, 0), *at) for centre, at in sorted(centres.positions.items())],
-        ", ".join(["centroid_id bigint", "members bigint", *(f"{name} double" for name in features)]),
-    )
+        centres = Centres(start.features, moved)
+    sizes = dict.fromkeys(start.positions, 0) | {centre: size for centre, size, _ in clusters}
+    members = mapped("centroid_id", sizes).cast("long").alias("members")
+    profiles = centres.profiles(points.sparkSession).orderBy("centroid_id")
+    return profiles.select("centroid_id", members, *start.features)

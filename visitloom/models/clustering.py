@@ -6,10 +6,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import clustering as mllib
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import array_sum, as_number
+from visitloom.functions.arithmetic import array_sum, mapped
 from visitloom.functions.draws import SEED
 from visitloom.models.centres import Centres
 from visitloom.models.inputs import VECTOR, Features, Layout
@@ -48,7 +48,7 @@ class KMeans:
             sizes = model.summary.clusterSizes
             if sum(size > 0 for size in sizes) == min(self.clusters, sum(sizes)):
                 break
-        return training.predictor(Layout.INDICATORS, model)
+        return Predictor(training.encoder, Layout.INDICATORS, model)
 
 
 def fit_clusters(points: DataFrame, features: Features, clusters: int = CLUSTERS) -> Predictor:
@@ -89,27 +89,27 @@ def with_distances(clustering: Predictor, points: DataFrame) -> DataFrame:
 
 
 def describe_clusters(clustering: Predictor, points: DataFrame) -> DataFrame:
-    """Per cluster, the members' mean of each number and their share of each category."""
-    encoder = clustering.encoder
-    no_category = F.lit(None).cast("string")
-    cells = [
-        (name, no_category, F.coalesce(as_number(name), F.lit(encoder.moments[name].mean or 0.0)))
-        for name in encoder.features.numeric
-    ] + [(name, F.col(name), F.lit(1.0)) for name in encoder.features.categorical]
-    entries = [
-        F.struct(F.lit(name).alias("feature"), category.alias("category"), value.alias("value"))
-        for name, category, value in cells
-    ]
-    distinct = points.groupBy(*encoder.features.names).count()
+    """Per cluster, the members' mean of each numeric input and their share of each category."""
+    features = clustering.encoder.features
+    distinct = points.groupBy(*features.names).count()
     assigned = materialize(clustering.score(distinct, "centroid_id"))
     sizes = dict(assigned.groupBy("centroid_id").sum("count").collect())
-    members = F.coalesce(*[F.when(F.col("centroid_id") == key, size) for key, size in sizes.items()])
+    members = mapped("centroid_id", sizes).cast("long")
+
+    numbers = zip(features.numeric, clustering.encoder.numbers)
+    cells = [_cell(name, F.lit(None), value) for name, value in numbers]
+    cells += [_cell(name, F.col(name), F.lit(1.0)) for name in features.categorical]
     return (
-        assigned.select("centroid_id", "count", F.inline(F.array(*entries)))
+        assigned.select("centroid_id", "count", F.inline(F.array(*cells)))
         .groupBy("centroid_id", "feature", "category")
         .agg(
             (F.sum(F.col("value") * F.col("count")) / members).alias("numerical_value"),
-            members.cast("long").alias("members"),
+            members.alias("members"),
             F.lit(sum(sizes.values())).cast("long").alias("examples"),
         )
     )
+
+
+def _cell(feature: str, category: Column, value: Column) -> Column:
+    text = category.cast("string").alias("category")
+    return F.struct(F.lit(feature).alias("feature"), text, value.alias("value"))

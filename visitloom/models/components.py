@@ -24,7 +24,6 @@ class PrincipalComponents:
     Each axis points toward its largest loading, so that its sign is the same in every run.
     """
 
-    spark: SparkSession
     encoder: InputEncoder
     axes: Sequence[Sequence[float]]
     variance_shares: Sequence[float]
@@ -36,14 +35,14 @@ class PrincipalComponents:
     ) -> PrincipalComponents:
         features = Features(measures, standardize=True)
         encoder = InputEncoder.learn(points, features).scaled_after_filling()
-        scores = encoder.numbers()
+        scores = encoder.numbers
         products = [F.array(*[or_zero(F.sum(row * column)) for column in scores]) for row in scores]
         size, *scatter = points.agg(F.count("*"), *products).first()
         variances, vectors = np.linalg.eigh(scatter)
         variances, axes = variances.clip(0)[::-1], vectors.T[::-1]
         axes = [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in axes[:count]]
         shares = variances[:count] / (variances.sum() or 1.0)
-        return cls(points.sparkSession, encoder, axes, shares.tolist(), size)
+        return cls(encoder, axes, shares.tolist(), size)
 
     @property
     def columns(self) -> list[str]:
@@ -51,7 +50,7 @@ class PrincipalComponents:
 
     def project(self, points: DataFrame) -> DataFrame:
         """Add each point's coordinate on every axis."""
-        scores = self.encoder.numbers()
+        scores = self.encoder.numbers
         return points.withColumns(
             {
                 name: add_up(score * loading for score, loading in zip(scores, axis))
@@ -67,18 +66,18 @@ class PrincipalComponents:
             for measure, loading in zip(self.encoder.features.numeric, axis)
         ]
         return small_table(
-            self.spark,
+            self.encoder.spark,
             rows,
             "component int, feature string, loading double, abs_loading double,"
             " explained_variance_ratio double, points bigint",
         )
 
     def save(self, path: str) -> None:
-        self.encoder.save(self.spark, path)
+        self.encoder.save(path)
         note = {"axes": self.axes, "variance_shares": self.variance_shares, "points": self.points}
-        write_note(self.spark, f"{path}/components.json", note)
+        write_note(self.encoder.spark, f"{path}/components.json", note)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PrincipalComponents:
         note = read_note(spark, f"{path}/components.json")
-        return cls(spark, InputEncoder.load(spark, path), **note)
+        return cls(InputEncoder.load(spark, path), **note)

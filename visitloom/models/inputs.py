@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import as_number, or_zero
+from visitloom.functions.arithmetic import as_number, mapped, or_zero
 from visitloom.operators.codes import NO_CODE, CodeBook
 from visitloom.operators.columns import require_columns
 from visitloom.operators.scaling import Moments, measure, z_score
@@ -70,7 +71,7 @@ class InputEncoder:
     features: Features
     label: str | None
     moments: Mapping[str, Moments]
-    codes: CodeBook | None
+    codes: CodeBook
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Features, label: str | None = None) -> InputEncoder:
@@ -79,15 +80,22 @@ class InputEncoder:
         moments, codes = run_together(
             rows.sparkSession,
             lambda: measure(rows, [*features.numeric, *labels]),
-            lambda: CodeBook.learn(rows, features.categorical, label) if features.categorical else None,
+            lambda: CodeBook.learn(rows, features.categorical, label),
         )
         return cls(features, label, moments, codes)
 
+    def standardizing(self) -> InputEncoder:
+        return replace(self, features=replace(self.features, standardize=True))
+
     def scaled_after_filling(self) -> InputEncoder:
         """Count filled values toward the deviations, so that every number varies equally."""
         filled = {name: found.filled_with(found.mean) for name, found in self.moments.items()}
         return replace(self, moments=filled)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.codes.spark
+
     @property
     def label_moments(self) -> Moments:
         return self.moments[self.label]
@@ -96,7 +104,7 @@ class InputEncoder:
         """The rows with their vector in the column ``VECTOR``."""
         categorical = self.features.categorical
         if not categorical:
-            return rows.select("*", _dense(self.numbers(), VECTOR))
+            return rows.select("*", _dense(self.numbers, VECTOR))
         if layout is Layout.EFFECTS:
             return self._with_effect_vectors(rows)
         if layout is Layout.HASHED:
@@ -106,9 +114,10 @@ class InputEncoder:
             parts = [f"_{name}_indicators" for name in categorical]
             encoded = self._with_indicators(rows, parts)
         assembler = VectorAssembler(inputCols=["_numbers", *parts], outputCol=VECTOR)
-        assembled = assembler.transform(encoded.select("*", _dense(self.numbers(), "_numbers")))
+        assembled = assembler.transform(encoded.select("*", _dense(self.numbers, "_numbers")))
         return assembled.select(*rows.columns, _sized(F.col(VECTOR), VECTOR, self.width(layout)))
 
+    @cached_property
     def numbers(self) -> list[Column]:
         """The numeric entries of the vector."""
         return [self._number(name) for name in self.features.numeric]
@@ -121,21 +130,20 @@ class InputEncoder:
             return numbers + HASHED_WIDTH
         return numbers + len(categorical)
 
-    def indicator_positions(self, spark: SparkSession) -> DataFrame:
+    def indicator_positions(self) -> DataFrame:
         """The ``feature`` and ``category`` behind each ``position`` of the indicator layout."""
         numeric, categorical = self.features.numeric, self.features.categorical
         numbers = small_table(
-            spark,
+            self.spark,
             [(position, name, None) for position, name in enumerate(numeric)],
             "position bigint, feature string, category string",
         )
         if not categorical:
             return numbers
         starts = accumulate(map(self._indicator_count, categorical), initial=len(numeric))
-        column = F.col("column_name")
-        start = F.coalesce(*[F.when(column == name, at) for name, at in zip(categorical, starts)])
-        entries = self.codes.entries.where(column.isin(list(categorical)))
-        return numbers.union(entries.select(start + F.col("code") - NO_CODE, column, "value"))
+        position = mapped("column_name", dict(zip(categorical, starts))) + F.col("code") - NO_CODE
+        entries = self.codes.entries.where(position.isNotNull())
+        return numbers.union(entries.select(position, "column_name", "value"))
 
     def _number(self, name: str) -> Column:
         moments = self.moments[name]
@@ -146,7 +154,7 @@ class InputEncoder:
     def _with_effect_vectors(self, rows: DataFrame) -> DataFrame:
         excess = F.col("label_sum") - F.col("row_count") * self.label_moments.mean
         effect = excess / (F.col("row_count") + _PRIOR_ROWS)
-        joined, entries = rows, self.numbers()
+        joined, entries = rows, list(self.numbers)
         for name in self.features.categorical:
             joined = self.codes.lookup(name, effect.alias(f"_{name}_effect")).attach_to(joined)
             entries.append(or_zero(f"_{name}_effect"))
@@ -160,26 +168,25 @@ class InputEncoder:
         joined, indices = rows, {}
         for name in self.features.categorical:
             index, unseen = f"_{name}_index", self._indicator_count(name)
-            joined = self.codes.lookup(name, (F.col("code") - NO_CODE).alias(index)).attach_to(joined)
+            lookup = self.codes.lookup(name, (F.col("code") - NO_CODE).alias(index))
+            joined = lookup.attach_to(joined)
             indices[index] = as_nominal(F.coalesce(index, F.lit(unseen)), index, unseen + 1)
         indexed = joined.select(*rows.columns, *indices.values())
         encoder = OneHotEncoder(inputCols=list(indices), outputCols=outputs)
         return encoder.fit(indexed).transform(indexed)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        if self.features.categorical:
-            self.codes.save(f"{path}/codes")
+    def save(self, path: str) -> None:
+        self.codes.save(f"{path}/codes")
         moments = {name: asdict(found) for name, found in self.moments.items()}
         note = {"features": asdict(self.features), "label": self.label, "moments": moments}
-        write_note(spark, f"{path}/inputs.json", note)
+        write_note(self.spark, f"{path}/inputs.json", note)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> InputEncoder:
         note = read_note(spark, f"{path}/inputs.json")
         features = Features(**note["features"])
         moments = {name: Moments(**found) for name, found in note["moments"].items()}
-        codes = CodeBook.load(spark, f"{path}/codes") if features.categorical else None
-        return cls(features, note["label"], moments, codes)
+        return cls(features, note["label"], moments, CodeBook.load(spark, f"{path}/codes"))
 
 
 def _dense(entries: Sequence[Column], name: str) -> Column:

@@ -13,24 +13,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.evaluation.classification import predicted_class
 from visitloom.functions.arithmetic import add_up
+from visitloom.functions.scores import predicted_class
 from visitloom.models.inputs import InputEncoder, Layout
 from visitloom.runtime import run_together
 from visitloom.sources.folders import exists, read_note, write_note
 
 
 class Scorer(Protocol):
+    """Anything that adds a score to rows."""
+
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Predictor:
-    spark: SparkSession
+    """An MLlib model, and the encoder and layout that give it its vectors."""
+
     encoder: InputEncoder
     layout: Layout
     model: Model
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.encoder.spark
+
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame:
         """Add one column: the probability of a 1, the estimate, or the cluster from 1."""
         scored = self.model.transform(self.encoder.with_vectors(rows, self.layout))
@@ -52,7 +59,7 @@ class Predictor:
         run_together(
             self.spark,
             lambda: PipelineModel([self.model]).write().overwrite().save(f"{path}/mllib"),
-            lambda: self.encoder.save(self.spark, path),
+            lambda: self.encoder.save(path),
         )
         write_note(self.spark, f"{path}/predictor.json", {"layout": self.layout})
 
@@ -64,7 +71,7 @@ class Predictor:
     def load(cls, spark: SparkSession, path: str) -> Predictor:
         layout = Layout(read_note(spark, f"{path}/predictor.json")["layout"])
         (model,) = PipelineModel.load(f"{path}/mllib").stages
-        return cls(spark, InputEncoder.load(spark, path), layout, model)
+        return cls(InputEncoder.load(spark, path), layout, model)
 
 
 @dataclass(frozen=True)
@@ -84,7 +91,12 @@ class Ensemble:
 
 
 def scores_by_model(models: Mapping[str, Scorer], examples: DataFrame, label: str) -> DataFrame:
-    """Rows of ``model``, ``actual`` and ``score`` for all models from one pass over the examples."""
+    """Rows of ``model``, ``actual`` and ``score`` for all models, from one pass."""
+    outputs = {name: f"_score_{number}" for number, name in enumerate(models)}
     for name, model in models.items():
-        examples = model.score(examples, name)
-    return examples.unpivot(F.col(label).alias("actual"), list(models), "model", "score")
+        examples = model.score(examples, outputs[name])
+    scores = [
+        F.struct(F.lit(name).alias("model"), F.col(output).alias("score"))
+        for name, output in outputs.items()
+    ]
+    return examples.select(F.col(label).alias("actual"), F.inline(F.array(*scores)))

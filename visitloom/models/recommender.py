@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.evaluation.ranking import LIST_LENGTH, top_items
 from visitloom.features.interactions import PAIR
 from visitloom.functions.arithmetic import array_sum
 from visitloom.functions.draws import SEED
 from visitloom.operators.codes import CodeBook
 from visitloom.operators.joins import Lookup
+from visitloom.reports.recommendations import LIST_LENGTH, top_items
 from visitloom.runtime import map_together, materialize, run_together, small_table
 
 VISITOR, ITEM = PAIR
@@ -25,7 +26,7 @@ VISITORS_PER_TILE = 100_000
 ITEMS_PER_TILE = 20_000
 
 _IDS_PER_BLOCK = 20_000
-_SCORES_IN_MEMORY = 5_000_000
+_VISITORS_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class Recommender:
         def by_text_id(side: str) -> DataFrame:
             factors = model.userFactors if side == VISITOR else model.itemFactors
             ids = codes.lookup(side, F.col("code").alias("id")).table
-            return materialize(factors.join(ids, "id").select(side, factors.features.alias("factors")))
+            named = factors.join(ids, "id").withColumnRenamed("features", "factors")
+            return materialize(named.select(side, "factors"))
 
         return cls(*map_together(spark, by_text_id, PAIR))
 
@@ -89,30 +91,13 @@ class Recommender:
         """
         bands = max(1, math.ceil(self.visitors.count() / VISITORS_PER_TILE))
         shelves = max(1, math.ceil(self.items.count() / ITEMS_PER_TILE))
-        visitors = self.visitors.select("*", _one_of(VISITOR, bands, "band"), _all(shelves, "shelf"))
-        items = self.items.select("*", _all(bands, "band"), _one_of(ITEM, shelves, "shelf"))
-        step = max(1, _SCORES_IN_MEMORY // ITEMS_PER_TILE)
-
-        def best_in_tile(band: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
-            if band.empty or shelf.empty:
-                return pd.DataFrame()
-            tastes, traits = (np.stack(side["factors"]).astype(float) for side in (band, shelf))
-            kept, places, scores = min(count, len(shelf)), [], []
-            for first in range(0, len(band), step):
-                all_scores = tastes[first : first + step] @ traits.T
-                places.append(np.argpartition(all_scores, -kept)[:, -kept:].copy())
-                scores.append(np.take_along_axis(all_scores, places[-1], axis=1))
-            return pd.DataFrame(
-                {
-                    VISITOR: band[VISITOR].to_numpy().repeat(kept),
-                    ITEM: shelf[ITEM].to_numpy()[np.concatenate(places, axis=None)],
-                    "confidence": np.concatenate(scores, axis=None),
-                }
-            )
-
-        tiles = visitors.groupBy("band", "shelf").cogroup(items.groupBy("band", "shelf"))
+        visitors = self.visitors.withColumn("band", F.pmod(F.hash(VISITOR), bands))
+        items = self.items.withColumn("shelf", F.pmod(F.hash(ITEM), shelves))
+        tiles = _in_every(visitors, "shelf", shelves).cogroup(
+            _in_every(items.repartition(bands), "band", bands)
+        )
         schema = f"{VISITOR} string, {ITEM} string, confidence double"
-        return top_items(tiles.applyInPandas(best_in_tile, schema), count)
+        return top_items(tiles.applyInPandas(_best_in_tile(count), schema), count)
 
     def save(self, path: str) -> None:
         run_together(
@@ -130,9 +115,27 @@ def _exact_product(left: Column, right: Column) -> Column:
     return left.cast("double") * right
 
 
-def _one_of(key: str, parts: int, name: str) -> Column:
-    return F.pmod(F.hash(key), parts).alias(name)
-
+def _in_every(factors: DataFrame, part: str, parts: int) -> GroupedData:
+    copies = factors.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return copies.groupBy("band", "shelf")
+
+
+def _best_in_tile(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def best(band: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
+        if band.empty or shelf.empty:
+            return pd.DataFrame()
+        tastes, traits = (np.stack(side["factors"]).astype(float) for side in (band, shelf))
+        kept, places, scores = min(count, len(shelf)), [], []
+        for first in range(0, len(band), _VISITORS_PER_PRODUCT):
+            all_scores = tastes[first : first + _VISITORS_PER_PRODUCT] @ traits.T
+            places.append(np.argpartition(all_scores, -kept)[:, -kept:].copy())
+            scores.append(np.take_along_axis(all_scores, places[-1], axis=1))
+        return pd.DataFrame(
+            {
+                VISITOR: band[VISITOR].to_numpy().repeat(kept),
+                ITEM: shelf[ITEM].to_numpy()[np.concatenate(places, axis=None)],
+                "confidence": np.concatenate(scores, axis=None),
+            }
+        )
 
-def _all(parts: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias(name)
+    return best

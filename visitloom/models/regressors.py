@@ -17,10 +17,19 @@ from visitloom.models.training import COLUMNS, WEIGHT, TrainingSet
 # The deepest tree that MLlib grows stands for "unlimited".
 _DEEPEST = 30
 
+# Beyond this depth it is cheaper to remember each row's node than to walk the trees again.
+_SHALLOW = 10
+
 # A full set of indicators is collinear with the intercept. A trace of a penalty picks one of the
 # equally good solutions.
 _TRACE_PENALTY = 1e-9
 
+# Narrow inputs are summed into normal equations in one pass, after which iterations cost nothing.
+# For wider ones each iteration is a pass over the rows.
+_WIDEST_NORMAL_EQUATIONS = 1_500
+_NORMAL_EQUATIONS = {"solver": "normal", "maxIter": 10_000, "tol": 1e-14}
+_GRADIENT_PASSES = {"solver": "l-bfgs", "maxIter": 300, "tol": 1e-9}
+
 
 @dataclass(frozen=True)
 class ElasticNet:
@@ -40,18 +49,19 @@ class ElasticNet:
         l1 = self.alpha * self.l1_ratio
         l2 = self.alpha - l1 if self.alpha else _TRACE_PENALTY
         # MLlib divides the squared penalty by the deviation of the label, which this undoes.
-        strength = l1 + l2 * math.sqrt(training.label_variance())
+        strength = l1 + l2 * training.labels.population_deviation
+        narrow = training.encoder.width(Layout.INDICATORS) <= _WIDEST_NORMAL_EQUATIONS
         estimator = mllib.LinearRegression(
             regParam=strength,
             elasticNetParam=l1 / strength if strength else 0.0,
             standardization=not self.alpha,
-            maxIter=10_000,
-            tol=1e-14,
             weightCol=WEIGHT,
+            **(_NORMAL_EQUATIONS if narrow else _GRADIENT_PASSES),
             **COLUMNS,
         )
-        model = estimator.fit(training.vectors(Layout.INDICATORS))
-        return training.predictor(Layout.INDICATORS, model)
+        vectors = training.vectors if narrow else training.merged_vectors
+        model = estimator.fit(vectors(Layout.INDICATORS))
+        return Predictor(training.encoder, Layout.INDICATORS, model)
 
 
 def _smallest_leaf(min_split: int, min_leaf: int) -> int:
@@ -69,16 +79,18 @@ class Forest:
     min_leaf: int = 1
 
     def fit(self, training: TrainingSet) -> Predictor:
-        leaf = _smallest_leaf(self.min_split, self.min_leaf)
+        depth, leaf = self.max_depth or _DEEPEST, _smallest_leaf(self.min_split, self.min_leaf)
         estimator = mllib.RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy="all",
+            cacheNodeIds=depth > _SHALLOW,
             seed=SEED,
             weightCol=WEIGHT,
-            **training.tree_limits(self.max_depth or _DEEPEST, leaf),
+            **training.tree_limits(depth, leaf),
             **COLUMNS,
         )
-        return training.predictor(Layout.EFFECTS, estimator.fit(training.vectors(Layout.EFFECTS)))
+        model = estimator.fit(training.vectors(Layout.EFFECTS))
+        return Predictor(training.encoder, Layout.EFFECTS, model)
 
 
 def _booster(trees: int, rate: float, limits: dict[str, float]) -> mllib.GBTRegressor:
@@ -107,7 +119,7 @@ class LeafLimitedBoosting:
         depth = min(self.max_depth or _DEEPEST, math.floor(math.log2(self.leaves)))
         estimator = _booster(self.trees, self.rate, training.tree_limits(depth, self.min_leaf))
         model = estimator.fit(training.merged_vectors(Layout.EFFECTS))
-        return training.predictor(Layout.EFFECTS, model)
+        return Predictor(training.encoder, Layout.EFFECTS, model)
 
 
 @dataclass(frozen=True)
@@ -146,7 +158,7 @@ class Boosting:
             validation_errors = errors_by_tree(model, held_out)
             last = self.last_tree(validation_errors)
         model = _first_trees(training.spark, model, last)
-        predictor = training.predictor(Layout.EFFECTS, model)
+        predictor = Predictor(training.encoder, Layout.EFFECTS, model)
         return LearningCurve(predictor, errors_by_tree(model, vectors), validation_errors[:last])
 
     def last_tree(self, validation_errors: Sequence[float]) -> int | None:

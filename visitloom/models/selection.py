@@ -13,6 +13,7 @@ from visitloom.functions.draws import SEED
 from visitloom.models.inspection import importance_shares
 from visitloom.models.regressors import Forest
 from visitloom.models.training import Learner, TrainingSet
+from visitloom.operators.scaling import Moments
 from visitloom.runtime import map_together
 
 Fold = tuple[TrainingSet, TrainingSet]
@@ -38,14 +39,15 @@ def eliminate_features(
         predictor = forest.fit(train)
         return test.mean_squared_error(predictor), importance_shares(predictor)
 
-    steps, remaining = [], training.encoder.features.names
-    while remaining:
-        training = training.keeping(remaining)
+    steps = []
+    while True:
+        features = training.encoder.features.names
         errors, shares = zip(*map_together(training.spark, judge, training.folds(folds)))
-        weakest = min(remaining, key=lambda name: sum(share[name] for share in shares))
-        steps.append(EliminationStep(remaining, fmean(errors), weakest if remaining[1:] else None))
-        remaining = [name for name in remaining if name != weakest]
-    return steps
+        if len(features) == 1:
+            return [*steps, EliminationStep(features, fmean(errors), dropped=None)]
+        weakest = min(features, key=lambda name: sum(share[name] for share in shares))
+        steps.append(EliminationStep(features, fmean(errors), weakest))
+        training = training.keeping(set(features) - {weakest})
 
 
 def best_step(steps: Sequence[EliminationStep]) -> EliminationStep:
@@ -82,7 +84,7 @@ def random_search(
 ) -> list[Trial]:
     """Cross-validate randomly drawn settings, and return them by falling mean R2."""
     splits = training.folds(folds)
-    variances = map_together(training.spark, lambda fold: fold[1].label_variance(), splits)
+    labels = [test.labels for _, test in splits]
 
     def held_out_error(task: tuple[Learner, Fold]) -> float:
         learner, (train, test) = task
@@ -91,10 +93,10 @@ def random_search(
     drawn = space.draw(trials)
     learners = [space.learner(**settings) for settings in drawn]
     errors = map_together(training.spark, held_out_error, product(learners, splits))
-    scores = [fmean(map(_r2, by_fold, variances)) for by_fold in batched(errors, len(splits))]
+    scores = [fmean(map(_r2, by_fold, labels)) for by_fold in batched(errors, len(splits))]
     return sorted(map(Trial, drawn, learners, scores), key=lambda trial: -trial.cv_r2)
 
 
-def _r2(error: float, variance: float) -> float:
+def _r2(error: float, labels: Moments) -> float:
     """A fold with a constant label has nothing to explain and favours no setting."""
-    return 1 - error / variance if variance else 0.0
+    return 1 - error / labels.variance if labels.varies else 0.0

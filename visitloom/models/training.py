@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitloom.functions.arithmetic import or_zero
 from visitloom.functions.draws import SEED, uniform_draw
 from visitloom.models.inputs import VECTOR, Features, InputEncoder, Layout
 from visitloom.models.predictor import Predictor
 from visitloom.operators.columns import require_columns
+from visitloom.operators.scaling import Moments
 from visitloom.runtime import map_together, materialize, run_together
 
 LABEL = "_label"
@@ -25,6 +27,7 @@ COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": "_predicti
 LOTS = 50
 
 _LOT = "_lot"
+_ROWS_PER_TASK = (4_000, 2_000_000)
 
 # Rounding gives even a constant label a tiny gain, on which trees would split without end.
 _LEAST_GAIN = 1e-12
@@ -42,7 +45,7 @@ class TrainingSet:
 
     encoder: InputEncoder
     table: DataFrame
-    lot_sizes: Mapping[int, int]
+    labels_by_lot: Mapping[int, Moments]
 
     @classmethod
     def of(
@@ -60,45 +63,50 @@ class TrainingSet:
         encoder, table = run_together(
             examples.sparkSession,
             lambda: InputEncoder.learn(examples, features, label),
-            lambda: materialize(distinct),
+            lambda: _spread_out(distinct),
         )
-        lot_sizes = dict(table.groupBy(_LOT).sum(WEIGHT).collect())
-        if not lot_sizes:
+        labels_by_lot = _labels_by_lot(table)
+        if not labels_by_lot:
             raise ValueError("There are no examples to train on")
-        return cls(encoder, table, lot_sizes)
+        return cls(encoder, table, labels_by_lot)
 
     @property
     def spark(self) -> SparkSession:
         return self.table.sparkSession
 
+    @property
+    def labels(self) -> Moments:
+        return Moments.pooled(self.labels_by_lot.values())
+
     @property
     def size(self) -> int:
         """The number of examples."""
-        return sum(self.lot_sizes.values())
+        return self.labels.count
 
     def hold_out(self, part: int, parts: int) -> tuple[TrainingSet, TrainingSet]:
         """The examples outside and inside one of ``parts`` random parts of about equal size."""
-        if len(self.lot_sizes) < 2:
+        lots = sorted(self.labels_by_lot)
+        if len(lots) < 2:
             raise ValueError("There are too few examples to hold some out")
-        held = set(sorted(self.lot_sizes)[part::parts])
-        return self._of_lots(self.lot_sizes.keys() - held), self._of_lots(held)
+        held = lots[part::parts]
+        return self._of_lots(set(lots).difference(held)), self._of_lots(held)
 
     def folds(self, count: int) -> list[tuple[TrainingSet, TrainingSet]]:
-        return [self.hold_out(part, count) for part in range(min(count, len(self.lot_sizes)))]
+        return [self.hold_out(part, count) for part in range(min(count, len(self.labels_by_lot)))]
 
     def _of_lots(self, lots: Collection[int]) -> TrainingSet:
-        chosen = F.bit_get(F.lit(sum(1 << lot for lot in lots)).cast("long"), F.col(_LOT)) == 1
-        lot_sizes = {lot: self.lot_sizes[lot] for lot in lots}
-        return replace(self, table=self.table.where(chosen), lot_sizes=lot_sizes)
+        table = self.table.where(F.col(_LOT).isin(sorted(lots)))
+        return TrainingSet(self.encoder, table, {lot: self.labels_by_lot[lot] for lot in lots})
 
     def keeping(self, names: Collection[str]) -> TrainingSet:
         """The same examples with fewer features, and hence in fewer rows."""
         features = self.encoder.features.keeping(names)
         merged = self.table.groupBy(*features.names, LABEL, _LOT).agg(F.sum(WEIGHT).alias(WEIGHT))
         encoder = replace(self.encoder, features=features)
-        return replace(self, encoder=encoder, table=materialize(merged))
+        return TrainingSet(encoder, _spread_out(merged), self.labels_by_lot)
 
     def vectors(self, layout: Layout) -> DataFrame:
+        """Rows of ``VECTOR``, ``LABEL`` and ``WEIGHT``."""
         return self.encoder.with_vectors(self.table, layout).select(VECTOR, LABEL, WEIGHT)
 
     def merged_vectors(self, layout: Layout) -> DataFrame:
@@ -107,20 +115,10 @@ class TrainingSet:
         merged = self.table.groupBy(*names, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT))
         return materialize(replace(self, table=merged).vectors(layout))
 
-    def predictor(self, layout: Layout, model: Model) -> Predictor:
-        return Predictor(self.spark, self.encoder, layout, model)
-
     def mean_squared_error(self, predictor: Predictor) -> float:
         squares = F.col(WEIGHT) * (F.col(LABEL) - F.col("score")) ** 2
         return predictor.score(self.table).agg(F.sum(squares)).first()[0] / self.size
 
-    def label_variance(self) -> float:
-        """The population variance of the label, exactly 0 if it is constant."""
-        offset = F.col(LABEL) - self.encoder.label_moments.mean
-        mean, square = (F.sum(F.col(WEIGHT) * offset**power) / self.size for power in (1, 2))
-        variance = F.when(F.min(LABEL) < F.max(LABEL), square - mean * mean).otherwise(0.0)
-        return self.table.agg(variance).first()[0]
-
     def tree_limits(self, max_depth: int, min_leaf: int = 1) -> dict[str, float]:
         """MLlib's settings for trees whose leaves hold at least ``min_leaf`` examples, not rows."""
         if self.size < 2 * min_leaf:
@@ -132,6 +130,29 @@ class TrainingSet:
         }
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """A solver spends far longer on a row than a scan does, so its tasks are sized by rows."""
+    fewest, most = _ROWS_PER_TASK
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, rows // fewest), math.ceil(rows / most), 1)
+
+
+def _spread_out(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    placed = stored.select(F.spark_partition_id().alias("partition"))
+    count, partitions = placed.agg(F.count("*"), or_zero(F.max("partition")) + 1).first()
+    tasks = task_count(rows.sparkSession, count)
+    return materialize(stored.repartition(tasks)) if tasks > partitions else stored
+
+
+def _labels_by_lot(table: DataFrame) -> dict[int, Moments]:
+    weight, label = F.col(WEIGHT), F.col(LABEL)
+    mean = F.sum(weight * label) / F.sum(weight)
+    variance = F.greatest(F.sum(weight * label * label) / F.sum(weight) - mean * mean, F.lit(0.0))
+    summaries = table.groupBy(_LOT).agg(F.sum(weight), mean, variance, F.min(label), F.max(label))
+    return {lot: Moments(*summary) for lot, *summary in summaries.collect()}
+
+
 class Learner(Protocol):
     """A kind of model with its settings."""
 

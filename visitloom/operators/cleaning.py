@@ -28,7 +28,7 @@ class Cleaner:
 
     fills: Mapping[str, Fill]
     scales: Mapping[str, Moments]
-    codes: CodeBook | None
+    codes: CodeBook
 
     @classmethod
     def learn(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Cleaner:
@@ -36,30 +36,26 @@ class Cleaner:
             rows.sparkSession,
             lambda: medians(rows, numeric),
             lambda: measure(rows, numeric),
-            lambda: CodeBook.learn(rows, text) if text else None,
+            lambda: CodeBook.learn(rows, text),
         )
         scales = {name: moments[name].filled_with(fills[name]) for name in numeric}
-        text_fills = {name: codes.vocabularies[name].most_frequent for name in text}
-        return cls({**fills, **text_fills}, scales, codes)
+        return cls(fills | codes.modes, scales, codes)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         scaled = {name: standardized(name, moments) for name, moments in self.scales.items()}
-        cleaned = fill_missing(rows, self.fills).withColumns(scaled)
-        return self.codes.encode(cleaned) if self.codes else cleaned
+        return self.codes.encode(fill_missing(rows, self.fills).withColumns(scaled))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        if self.codes:
-            self.codes.save(f"{path}/codes")
+    def save(self, path: str) -> None:
+        self.codes.save(f"{path}/codes")
         scales = {name: asdict(moments) for name, moments in self.scales.items()}
-        note = {"fills": dict(self.fills), "scales": scales, "has_codes": bool(self.codes)}
-        write_note(spark, f"{path}/cleaner.json", note)
+        note = {"fills": self.fills, "scales": scales}
+        write_note(self.codes.spark, f"{path}/cleaner.json", note)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Cleaner:
         note = read_note(spark, f"{path}/cleaner.json")
         scales = {name: Moments(**moments) for name, moments in note["scales"].items()}
-        codes = CodeBook.load(spark, f"{path}/codes") if note["has_codes"] else None
-        return cls(note["fills"], scales, codes)
+        return cls(note["fills"], scales, CodeBook.load(spark, f"{path}/codes"))
 
 
 def standardize_within(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

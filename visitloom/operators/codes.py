@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.arithmetic import flag
 from visitloom.operators.joins import Lookup, row_bytes
 from visitloom.operators.ordering import running_totals
-from visitloom.runtime import materialize
+from visitloom.runtime import materialize, small_table
 from visitloom.sources.folders import read_note, write_note
 
 NO_CODE = -1
@@ -57,6 +57,8 @@ class CodeBook:
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str], label: str | None = None) -> CodeBook:
+        if not columns:
+            return cls._empty(rows.sparkSession)
         counts = value_counts(rows, columns, label)
         has_value = F.col("value").isNotNull()
         ranked = running_totals(
@@ -70,6 +72,19 @@ class CodeBook:
         found = {name: Vocabulary(*summary) for name, *summary in summaries.collect()}
         return cls(entries, {name: found.get(name, Vocabulary()) for name in columns})
 
+    @classmethod
+    def _empty(cls, spark: SparkSession) -> CodeBook:
+        schema = "column_name string, value string, row_count bigint, code bigint"
+        return cls(small_table(spark, [], schema), {})
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.entries.sparkSession
+
+    @property
+    def modes(self) -> dict[str, str | None]:
+        return {name: vocabulary.most_frequent for name, vocabulary in self.vocabularies.items()}
+
     def lookup(self, column: str, *details: Column) -> Lookup:
         """``details`` from the entries of one column, keyed by that column."""
         entries = self.entries.where(F.col("column_name") == column)
@@ -87,7 +102,7 @@ class CodeBook:
     def save(self, path: str) -> None:
         self.entries.write.mode("overwrite").parquet(f"{path}/entries")
         summaries = {name: asdict(vocabulary) for name, vocabulary in self.vocabularies.items()}
-        write_note(self.entries.sparkSession, f"{path}/vocabularies.json", summaries)
+        write_note(self.spark, f"{path}/vocabularies.json", summaries)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CodeBook:

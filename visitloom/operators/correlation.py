@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import as_number
 from visitloom.operators.scaling import measure
 
 HIGH_CORRELATION = 0.8
@@ -27,12 +26,8 @@ def correlated_pairs(
 
     A pair with a constant side has no correlation and is left out.
     """
-    moments = measure(rows, sorted(columns))
-    centred = rows.select(
-        *[(as_number(name) - (found.mean or 0.0)).alias(name) for name, found in moments.items()]
-    )
     sums = (
-        _sums_per_task(centred)
+        _centred_sums_per_task(rows, sorted(columns))
         .groupBy("feature_a", "feature_b")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
     )
@@ -52,22 +47,25 @@ def _scatter(side: str) -> Column:
     return F.when(scatter > squares * _ROUNDING_NOISE, scatter)
 
 
-def _sums_per_task(numbers: DataFrame) -> DataFrame:
+def _centred_sums_per_task(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Four matrix products per batch stand in for hundreds of separate aggregates."""
-    names = np.array(numbers.columns, dtype=object)
+    means = np.array([[moments.mean or 0.0] for moments in measure(rows, columns).values()])
 
-    def add_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, sums, squares, products = np.zeros((4, len(names), len(names)))
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums, squares, products = np.zeros((4, len(columns), len(columns)))
         for batch in batches:
-            present = batch.notna().to_numpy(float)
-            values = batch.fillna(0.0).to_numpy(float)
-            counts += present.T @ present
-            sums += values.T @ present
-            squares += np.square(values).T @ present
-            products += values.T @ values
-        a, b = np.triu_indices(len(names), 1)
+            centred = np.stack(batch.columns) - means
+            present = np.isfinite(centred).astype(float)
+            values = np.where(present, centred, 0.0)
+            counts += present @ present.T
+            sums += values @ present.T
+            squares += np.square(values) @ present.T
+            products += values @ values.T
+        a, b = np.triu_indices(len(columns), 1)
         per_pair = [matrix[a, b] for matrix in (counts, sums, sums.T, squares, squares.T, products)]
-        yield pd.DataFrame(dict(zip(_SUMS, per_pair), feature_a=names[a], feature_b=names[b]))
+        names = {"feature_a": np.take(columns, a), "feature_b": np.take(columns, b)}
+        yield pa.record_batch(names | dict(zip(_SUMS, per_pair)))
 
     sum_fields = ", ".join(f"{name} double" for name in _SUMS)
-    return numbers.mapInPandas(add_batches, f"{sum_fields}, feature_a string, feature_b string")
+    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    return numbers.mapInArrow(add_batches, f"feature_a string, feature_b string, {sum_fields}")

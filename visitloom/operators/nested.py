@@ -111,9 +111,10 @@ def discover_fields(
                 if isinstance(value, dict):
                     yield from walk(value, f"{prefix}{name}.")
                 else:
-                    yield prefix + name, value is not None
+                    # An escape may spell half a character, which Spark's text cannot hold.
+                    yield (prefix + name).encode(errors="replace").decode(), value is not None
 
-        return texts.map(lambda text: dict(sorted(walk(json.loads(text), ""))))
+        return texts.map(lambda text: dict(sorted(walk(json.loads(text, parse_int=str), ""))))
 
     text = F.col("text")
     # Text that repeats a field name is valid JSON but no variant; it is a shape of its own.

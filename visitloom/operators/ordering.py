@@ -1,4 +1,8 @@
-"""Ranks and running totals within groups of any size."""
+"""Ranks, running totals and neighbours within groups of any size.
+
+A window per group would hand a large group to one task. Instead, rows are cut into sorted blocks
+of even size, each block is processed on its own, and a few rows per block mend the cuts.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,8 @@ from visitloom.functions.arithmetic import or_zero
 from visitloom.operators.joins import left_join
 from visitloom.runtime import materialize
 
+MAX_ROWS_PER_WINDOW = 1_000_000
+
 _BLOCK = "_block"
 
 
@@ -37,13 +43,8 @@ def running_totals(
 
     The new columns are ``<amount>_so_far`` and ``<amount>_in_all``. Rows must differ in ``keys``
     and ``order``, as they do after counting equal values.
-
-    A window per group would hand a large group to one task. Instead the rows are cut into sorted
-    blocks of even size, summed within each block, and corrected by the totals of other blocks.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    )
+    blocks = _sorted_blocks(rows, [*keys, *order])
     piece = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -74,3 +75,45 @@ def _totals_of_other_blocks(
         .select(*keys, _BLOCK, *totals, F.count("*").over(group).alias("_pieces"))
         .where(F.col("_pieces") > 1)
     )
+
+
+def count_successions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """The ``count`` of each ``value`` with the non-null one ``following`` it in its group.
+
+    Rows that tie in ``order`` go by their value.
+    """
+    order = [*order, value]
+    largest_group = rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
+    if largest_group <= MAX_ROWS_PER_WINDOW:
+        pairs = _neighbours(rows, keys, order, value, value)
+    else:
+        pairs = _neighbours_by_blocks(rows, keys, order, value)
+    found = pairs.where(F.col("following").isNotNull() & (F.col("count") > 0))
+    return found.groupBy(value, "following").agg(F.sum("count").alias("count"))
+
+
+def _neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], leaving: str, entering: str
+) -> DataFrame:
+    following = F.lead(entering).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.select(leaving, following.alias("following"), F.lit(1).alias("count"))
+
+
+def _neighbours_by_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    steps = _sorted_blocks(rows.groupBy(*keys, *order).count(), [*keys, *order])
+    pieces = steps.groupBy(*keys, _BLOCK).agg(
+        F.min(F.struct(*order))[value].alias("first"), F.max(F.struct(*order))[value].alias("last")
+    )
+    within_blocks = _neighbours(steps, [*keys, _BLOCK], order, value, value)
+    between_blocks = _neighbours(pieces, keys, [_BLOCK], "last", "first")
+    between_copies = steps.select(value, value, F.col("count") - 1)
+    return within_blocks.union(between_blocks).union(between_copies)
+
+
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Spark samples the cuts anew for each action, so they are fixed by storing the result."""
+    return materialize(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))

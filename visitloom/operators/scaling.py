@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +30,8 @@ class Moments:
         if not parts:
             return cls()
         count = sum(part.count for part in parts)
-        mean = math.fsum(part.count * part.mean for part in parts) / count
-        squares = math.fsum(part.count * (part.variance + (part.mean - mean) ** 2) for part in parts)
+        mean = sum(part.count * part.mean for part in parts) / count
+        squares = sum(part.count * (part.variance + (part.mean - mean) ** 2) for part in parts)
         least, greatest = min(part.least for part in parts), max(part.greatest for part in parts)
         return cls(count, mean, squares / count, least, greatest)
 
@@ -59,19 +59,23 @@ def measure(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of all the columns, from one pass."""
     if not columns:
         return {}
-    summaries = [
-        F.struct(
-            F.count(name).alias("count"),
-            F.avg(name).alias("mean"),
-            F.var_pop(name).alias("variance"),
-            F.min(name).alias("least"),
-            F.max(name).alias("greatest"),
-            (F.count("*") - F.count(name)).alias("missing"),
-        ).alias(name)
-        for name in columns
-    ]
-    found = rows.select(*[as_number(name).alias(name) for name in columns]).agg(*summaries).first()
-    return {name: Moments(**found[name].asDict()) for name in columns}
+    # Grouping by position keeps the aggregate small enough to compile for any number of columns.
+    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
+    value = as_number("value")
+    summaries = (
+        rows.select(values.alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.count(value),
+            F.avg(value),
+            F.var_pop(value),
+            F.min(value),
+            F.max(value),
+            F.count_if(value.isNull()),
+        )
+    )
+    found = {position: Moments(*summary) for position, *summary in summaries.collect()}
+    return {name: found.get(position, Moments()) for position, name in enumerate(columns)}
 
 
 def z_score(column: str, moments: Moments) -> Column:

@@ -44,6 +44,7 @@ from visitloom.plans.customers.segments import (
 )
 from visitloom.plans.customers.value import (
     approx_customer_percentiles,
+    customer_transaction_table,
     customer_value_centroids,
     customer_value_features,
     high_value_customer_job,
@@ -75,11 +76,16 @@ from visitloom.plans.reporting.engagement import (
     time_to_purchase,
     user_flow,
 )
-from visitloom.plans.reporting.overview import sales_breakdown_job, traffic_day_report_job
+from visitloom.plans.reporting.overview import (
+    sales_breakdown_job,
+    sales_table,
+    traffic_day_report_job,
+)
 from visitloom.plans.revenue.forecasts import (
     country_revenue_arima_fit,
     country_revenue_forecast,
     daily_revenue,
+    revenue_forecast_backtest,
     revenue_forecast_job,
 )
 from visitloom.plans.revenue.log_models import (
@@ -90,7 +96,11 @@ from visitloom.plans.revenue.log_models import (
     revenue_model_frame,
     revenue_voting_ensemble,
 )
-from visitloom.plans.revenue.regression import revenue_linear_weights, revenue_regression_job
+from visitloom.plans.revenue.regression import (
+    revenue_dataset,
+    revenue_linear_weights,
+    revenue_regression_job,
+)
 from visitloom.plans.revenue.tuning import ensemble_revenue_job, tuned_revenue_job
 from visitloom.plans.score_logs.quality import (
     actual_vs_predicted_grid,
@@ -103,6 +113,7 @@ from visitloom.plans.score_logs.quality import (
 )
 from visitloom.plans.staging.extracts import sampled_extract_job, weekly_extract_job
 from visitloom.plans.staging.flat_tables import combine_drifting_chunks, compact_session_columns
+from visitloom.plans.staging.store import store_sessions_by_day
 from visitloom.plans.streams.updates import (
     stream_churn_upsert,
     stream_daily_traffic,
@@ -112,6 +123,7 @@ from visitloom.plans.streams.updates import (
 )
 from visitloom.plans.visitors.prediction import (
     churn_features,
+    churn_importance_report,
     churn_prediction_job,
     conversion_features,
     conversion_importance_report,
@@ -134,6 +146,7 @@ __all__ = [
     "category_code_book",
     "centroid_silhouette",
     "churn_features",
+    "churn_importance_report",
     "churn_prediction_job",
     "classifier_comparison",
     "classifier_confusion_cells",
@@ -152,6 +165,7 @@ __all__ = [
     "cross_device_usage",
     "customer_principal_components",
     "customer_segmentation_job",
+    "customer_transaction_table",
     "customer_value_centroids",
     "customer_value_features",
     "daily_cleaning_job",
@@ -178,8 +192,10 @@ __all__ = [
     "refine_segment_centres",
     "regressor_comparison",
     "revenue_boosting_early_stop",
+    "revenue_dataset",
     "revenue_elastic_net_grid",
     "revenue_feature_elimination",
+    "revenue_forecast_backtest",
     "revenue_forecast_job",
     "revenue_leaf_limited_boosting",
     "revenue_linear_weights",
@@ -188,6 +204,7 @@ __all__ = [
     "revenue_voting_ensemble",
     "sales_breakdown_job",
     "sales_count_prediction_job",
+    "sales_table",
     "sampled_extract_job",
     "saved_churn_model_scores",
     "scale_within_day",
@@ -197,6 +214,7 @@ __all__ = [
     "session_holdout_split",
     "session_key_audit",
     "session_profile",
+    "store_sessions_by_day",
     "stream_churn_upsert",
     "stream_daily_traffic",
     "stream_export_ingest",

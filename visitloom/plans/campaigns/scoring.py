@@ -23,9 +23,7 @@ CAMPAIGN_PURCHASE = Target(
     name="campaign",
     label="made_purchase",
     features=Features(
-        ("day_of_week", "month", "normalized_users", "normalized_pageviews"),
-        CAMPAIGN,
-        standardize=True,
+        ("day_of_week", "month", "normalized_users", "normalized_pageviews"), CAMPAIGN
     ),
     keys=CAMPAIGN_DAY,
 )

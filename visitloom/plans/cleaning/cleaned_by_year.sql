@@ -4,7 +4,7 @@ WITH flat AS (
 year AS (SELECT * FROM flat WHERE in_year),
 counts AS (
     SELECT field, value, count(*) AS rows
-    FROM (UNPIVOT year ON source, medium, campaign, deviceCategory, country INTO NAME field VALUE value)
+    FROM year UNPIVOT (value FOR field IN (source, medium, campaign, deviceCategory, country))
     GROUP BY ALL
 ),
 books AS (

@@ -7,10 +7,10 @@ SELECT session_id,
        coalesce(timeOnSite, median(timeOnSite) OVER ()) AS time_on_site_median,
        coalesce(timeOnSite, avg(timeOnSite) OVER ()) AS time_on_site_mean,
        coalesce(country, (
-           SELECT country FROM flat GROUP BY country ORDER BY count(country) DESC, country LIMIT 1
+           SELECT country FROM flat GROUP BY 1 ORDER BY count(country) DESC, country LIMIT 1
        )) AS country_mode,
        coalesce(campaign, (
-           SELECT campaign FROM flat GROUP BY campaign ORDER BY count(campaign) DESC, campaign LIMIT 1
+           SELECT campaign FROM flat GROUP BY 1 ORDER BY count(campaign) DESC, campaign LIMIT 1
        )) AS campaign_mode,
        coalesce(campaign, 'missing') AS campaign_constant
 FROM flat

@@ -38,7 +38,7 @@ def session_key_audit(
 
 
 def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field that the JSON records have ever held, with its fill and its first and last day."""
+    """Every field that the JSON records have held, with its fill and its first and last day."""
     return discover_fields(read_table(spark, data_dir, "session_exports"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitloom.features.cleaned import learn_session_cleaner
 from visitloom.features.sessions import flat_sessions, with_zero_counters
-from visitloom.operators.cleaning import standardize_within
+from visitloom.operators.cleaning import Cleaner, standardize_within
 from visitloom.operators.codes import CodeBook
 from visitloom.operators.imputation import filled, means, medians, modes
 from visitloom.operators.nested import flatten_records
@@ -25,6 +25,13 @@ TEXT_COLUMNS = (
     "geoNetwork_country",
 )
 ENGAGEMENT_COLUMNS = ("totals_hits", "totals_pageviews", "totals_timeOnSite")
+MODEL_INPUTS = (
+    "totals_pageviews",
+    "totals_timeOnSite",
+    "trafficSource_source",
+    "device_deviceCategory",
+    "geoNetwork_country",
+)
 
 
 def impute_session_values(
@@ -66,34 +73,35 @@ def category_code_book(
 ) -> DataFrame:
     """Number the values of every text column, visitor ids too, in sorted order without gaps.
 
-    Also stores ``encoded_sessions``, in which the codes stand for the values.
+    Also stores ``encoded_sessions``, the flat sessions with the codes in place of the values.
     """
     workspace = workspace or Workspace.scratch(spark)
     fields = {column: column.partition("_")[2] for column in TEXT_COLUMNS}
-    flat = flatten_records(read_sessions(spark, data_dir)).withColumnsRenamed(fields)
+    flat = flatten_records(read_sessions(spark, data_dir).drop("hits")).withColumnsRenamed(fields)
     codes = CodeBook.learn(flat, ["fullVisitorId", *fields.values()])
     workspace.save_table("encoded_sessions", codes.encode(flat))
     return codes.entries.select("column_name", "value", "code", "row_count")
 
 
 def clean_new_sessions(
-    spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TRAINING_YEAR,
+    cleaner: str | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Clean the sessions that came after a training period, with that period's statistics."""
-
-    def model_inputs(sessions: DataFrame) -> DataFrame:
-        return flat_sessions(sessions).select(
-            "session_id",
-            "totals_pageviews",
-            "totals_timeOnSite",
-            "trafficSource_source",
-            "device_deviceCategory",
-            "geoNetwork_country",
-        )
-
-    cleaner = learn_session_cleaner(model_inputs(read_sessions(spark, data_dir, period)))
-    arrived = read_sessions(spark, data_dir).where(F.col("date") > period.end)
-    return cleaner.clean(model_inputs(arrived))
+    """Clean the sessions that came after a training period, with that period's statistics.
+
+    ``cleaner`` is the folder of stored statistics. Without one, they are first learned and stored
+    as the model ``session_cleaner``.
+    """
+    if cleaner is None:
+        cleaner = (workspace or Workspace.scratch(spark)).model_path("session_cleaner")
+        training = flat_sessions(read_sessions(spark, data_dir, period)).select(*MODEL_INPUTS)
+        learn_session_cleaner(training).save(cleaner)
+    arrived = flat_sessions(read_sessions(spark, data_dir).where(F.col("date") > period.end))
+    return Cleaner.load(spark, cleaner).clean(arrived.select("session_id", *MODEL_INPUTS))
 
 
 def daily_cleaning_job(

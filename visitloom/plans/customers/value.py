@@ -56,6 +56,20 @@ def approx_customer_percentiles(
     return revenue_percentiles(customer_transactions(sessions, customer))
 
 
+def customer_transaction_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TRAINING_YEAR,
+    customer: str | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Each session's customer, revenue and day, stored as ``customer_transactions``."""
+    workspace = workspace or Workspace.scratch(spark)
+    sessions = read_sessions(spark, data_dir, period)
+    return workspace.save_table("customer_transactions", customer_transactions(sessions, customer))
+
+
 def high_value_customers(
     spark: SparkSession,
     data_dir: str,
@@ -70,9 +84,10 @@ def high_value_customers(
     Stores ``customer_transactions`` and ``customer_labels``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    transactions = customer_transactions(read_sessions(spark, data_dir, period), customer)
-    stored = workspace.save_table("customer_transactions", transactions)
-    return workspace.save_table("customer_labels", high_value_labels(stored, quantile))
+    transactions = customer_transaction_table(
+        spark, data_dir, period=period, customer=customer, workspace=workspace
+    )
+    return workspace.save_table("customer_labels", high_value_labels(transactions, quantile))
 
 
 def customer_value_features(

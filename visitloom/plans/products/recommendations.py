@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.evaluation.ranking import LIST_LENGTH, as_ordered_lists, ranking_metrics
+from visitloom.evaluation.ranking import ranking_metrics
 from visitloom.features.interactions import PAIR, interactions, of_known_items
 from visitloom.models.recommender import Recommender
 from visitloom.periods import PURCHASE_MONTH, Period
+from visitloom.reports.recommendations import LIST_LENGTH, as_ordered_lists
 from visitloom.runtime import materialize
 from visitloom.sources.tables import read_sessions, read_table
 from visitloom.sources.workspace import Workspace

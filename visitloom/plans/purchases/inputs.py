@@ -15,6 +15,7 @@ from visitloom.features.sessions import (
 )
 from visitloom.functions.arithmetic import or_zero
 from visitloom.functions.draws import SEED
+from visitloom.functions.sessions import session_day
 from visitloom.models.inputs import (
     VECTOR,
     Features,
@@ -56,7 +57,7 @@ def session_holdout_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Mark each session for training or testing, the same way in every run."""
-    sales = sales_sessions(read_sessions(spark, data_dir, period), with_date=True)
+    sales = sales_sessions(read_sessions(spark, data_dir, period), keep=[session_day()])
     labelled = with_purchase_label(sales).select("session_id", "date", "made_purchase")
     return with_holdout(labelled, ["session_id"], test_share, seed)
 
@@ -85,10 +86,10 @@ def assemble_model_inputs(
     extract = session_extract(read_sessions(spark, data_dir, period))
     rows = extract.select("session_id", *TEXTS, *NUMBERS)
     encoder = InputEncoder.learn(rows, Features(NUMBERS, TEXTS, standardize=True))
-    encoder.save(spark, workspace.model_path("session_inputs"))
+    encoder.save(workspace.model_path("session_inputs"))
     vectors = encoder.with_vectors(rows, Layout.INDICATORS).withColumnRenamed(VECTOR, "inputs")
     stored = workspace.save_tables(
-        session_vectors=vectors, vector_positions=encoder.indicator_positions(spark)
+        session_vectors=vectors, vector_positions=encoder.indicator_positions()
     )
     unpacked = stored["session_vectors"].withColumn("entries", nonzero_entries("inputs"))
     slots = F.slice(F.map_keys("entries"), -len(TEXTS), len(TEXTS))

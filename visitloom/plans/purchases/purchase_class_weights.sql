@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT fullVisitorId || visitId AS session_id, if(totals.transactions > 0, 1, 0) AS made_purchase
+    SELECT fullVisitorId || visitId AS session_id,
+           if(totals.transactions > 0, 1, 0) AS made_purchase
     FROM web_sessions
     WHERE date BETWEEN '20160801' AND '20170731'
 )

@@ -19,6 +19,19 @@ def traffic_day_report_job(
     return traffic_report(read_sessions(spark, data_dir, Period.of_day(day)))
 
 
+def sales_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TRAINING_YEAR,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Each session's channel, device, country and sales, stored flat as ``sales_sessions``."""
+    workspace = workspace or Workspace.scratch(spark)
+    sessions = read_sessions(spark, data_dir, period)
+    return workspace.save_table("sales_sessions", sales_sessions(sessions))
+
+
 def sales_breakdown_job(
     spark: SparkSession,
     data_dir: str,
@@ -28,8 +41,6 @@ def sales_breakdown_job(
 ) -> DataFrame:
     """Which sources, devices and countries bring the visits, transactions and revenue.
 
-    Stores the flat table ``sales_sessions`` and reports from it.
+    Stores ``sales_sessions`` and reports from it.
     """
-    workspace = workspace or Workspace.scratch(spark)
-    sales = sales_sessions(read_sessions(spark, data_dir, period))
-    return sales_breakdown(workspace.save_table("sales_sessions", sales))
+    return sales_breakdown(sales_table(spark, data_dir, period=period, workspace=workspace))

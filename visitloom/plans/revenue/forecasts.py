@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitloom.evaluation.forecasts import forecast_errors
 from visitloom.features.customers import customer_transactions
-from visitloom.features.series import revenue_series
+from visitloom.features.series import DAY, revenue_series
+from visitloom.features.sessions import sales_sessions
+from visitloom.functions.sessions import session_day
 from visitloom.models.forecasting import CONFIDENCE_LEVEL, HORIZON_DAYS, Forecaster, baseline_fit
 from visitloom.periods import TRAINING_YEAR, Period
 from visitloom.sources.tables import read_sessions
@@ -20,8 +26,8 @@ def daily_revenue(
 
 
 def _series_by(spark: SparkSession, data_dir: str, period: Period, key: str) -> DataFrame:
-    transactions = customer_transactions(read_sessions(spark, data_dir, period))
-    return revenue_series(transactions, [key], period)
+    sales = sales_sessions(read_sessions(spark, data_dir, period), keep=[session_day().alias(DAY)])
+    return revenue_series(sales, [key], period)
 
 
 def _store_forecast(
@@ -63,10 +69,10 @@ def country_revenue_forecast(
     level: float = CONFIDENCE_LEVEL,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """A separate revenue forecast for each country, or for each ``device_type``.
+    """A separate revenue forecast for each country, or for each value of another ``key``.
 
-    Stores the models and the table ``<key>_forecast``, and each series' order and AIC as
-    ``<key>_forecast_evaluation``.
+    The key may also be ``device_type``, ``traffic_source`` or ``traffic_medium``. Stores the models
+    and the table ``<key>_forecast``, and their orders and AIC as ``<key>_forecast_evaluation``.
     """
     workspace = workspace or Workspace.scratch(spark)
     forecaster = Forecaster.fit(_series_by(spark, data_dir, period, key), [key])
@@ -79,3 +85,18 @@ def country_revenue_arima_fit(
 ) -> DataFrame:
     """How well the simplest ARIMA explains each country's revenue, as a bar for better models."""
     return baseline_fit(_series_by(spark, data_dir, period, key), [key])
+
+
+def revenue_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TRAINING_YEAR,
+    key: str = "country",
+    horizon: int = HORIZON_DAYS,
+    level: float = CONFIDENCE_LEVEL,
+) -> DataFrame:
+    """How far off each country's forecast is on the period's last days, which it has not seen."""
+    series = _series_by(spark, data_dir, period, key)
+    known = series.where(F.col(DAY) <= period.last_day - timedelta(horizon))
+    return forecast_errors(Forecaster.fit(known, [key]).forecast(horizon, level), series, [key])

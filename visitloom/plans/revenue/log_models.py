@@ -6,6 +6,7 @@ far more than whether there is one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import count, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from visitloom.models.selection import best_step, eliminate_features
 from visitloom.models.training import TrainingSet, fit_all
 from visitloom.operators.sampling import train_and_test, with_holdout
 from visitloom.periods import TRAINING_YEAR, Period
-from visitloom.runtime import materialize, small_table
+from visitloom.runtime import small_table
 from visitloom.sources.tables import read_sessions
 from visitloom.sources.workspace import Workspace
 
@@ -47,6 +48,10 @@ def training_set(frame: DataFrame) -> TrainingSet:
     return TrainingSet.of(frame, Features(feature_columns(frame)), LABEL, KEYS)
 
 
+def listed(features: Iterable[str]) -> str:
+    return ",".join(sorted(features))
+
+
 def _frame(spark: SparkSession, data_dir: str, period: Period, fill_text: bool = True) -> DataFrame:
     extract = session_extract(read_sessions(spark, data_dir, period))
     return log_revenue_frame(extract, fill_text=fill_text)
@@ -66,7 +71,7 @@ def revenue_model_frame(
     period: Period = TRAINING_YEAR,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Sessions as eleven numeric features and their log revenue, stored as ``log_revenue_frame``."""
+    """Sessions as numeric features and their log revenue, stored as ``log_revenue_frame``."""
     workspace = workspace or Workspace.scratch(spark)
     return workspace.save_table("log_revenue_frame", _frame(spark, data_dir, period))
 
@@ -75,25 +80,24 @@ def revenue_feature_elimination(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
 ) -> DataFrame:
     """How the cross-validated error changes as the weakest feature is dropped, down to one."""
-    frame = materialize(_frame(spark, data_dir, period))
+    frame = _frame(spark, data_dir, period)
     train, _ = train_and_test(with_holdout(frame, KEYS))
     steps = eliminate_features(training_set(train))
-    best, sessions = best_step(steps), frame.count()
-    return small_table(
-        spark,
-        [
-            (len(s.features), ",".join(sorted(s.features)), s.dropped, s.cv_mse, s is best, sessions)
-            for s in steps
-        ],
-        "size int, features string, dropped string, cv_mse double, selected boolean, sessions bigint",
-    )
+    best = best_step(steps)
+    rows = [
+        (len(step.features), listed(step.features), step.dropped, step.cv_mse, step is best)
+        for step in steps
+    ]
+    schema = "size int, features string, dropped string, cv_mse double, selected boolean"
+    sessions = F.lit(frame.count()).cast("long")
+    return small_table(spark, rows, schema).withColumn("sessions", sessions)
 
 
 def revenue_elastic_net_grid(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
 ) -> DataFrame:
     """How the elastic net's weights shrink across nine strengths and mixes of its penalty."""
-    training = training_set(materialize(_frame(spark, data_dir, period, fill_text=False)))
+    training = training_set(_frame(spark, data_dir, period, fill_text=False))
     learners = {str(penalty): ElasticNet(*penalty) for penalty in product(*PENALTIES.values())}
     feature = F.col("processed_input").alias("feature")
     fits = penalised_fits(learners, training)
@@ -112,7 +116,7 @@ def revenue_boosting_early_stop(
     Stores the model with just those trees as ``log_revenue_boosting``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    training = training_set(materialize(_frame(spark, data_dir, period)))
+    training = training_set(_frame(spark, data_dir, period))
     curve = Boosting().learning_curve(training)
     curve.predictor.save(workspace.model_path("log_revenue_boosting"))
     errors = zip(count(1), curve.train_errors, curve.validation_errors)
@@ -124,7 +128,7 @@ def revenue_leaf_limited_boosting(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR, trees: int = 50
 ) -> DataFrame:
     """The size of each boosted tree under a budget of 31 leaves, and the error after it."""
-    training = training_set(materialize(_frame(spark, data_dir, period)))
+    training = training_set(_frame(spark, data_dir, period))
     predictor = LeafLimitedBoosting(trees=trees).fit(training)
     errors = errors_by_tree(predictor.model, training.vectors(predictor.layout))
     report = leaf_sizes(predictor, training).withColumn(
@@ -137,7 +141,7 @@ def revenue_voting_ensemble(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
 ) -> DataFrame:
     """Each session's log revenue as four untuned regressors estimate it, and their mean."""
-    frame = materialize(with_holdout(_frame(spark, data_dir, period), KEYS))
+    frame = with_holdout(_frame(spark, data_dir, period), KEYS)
     train, _ = train_and_test(frame)
     ensemble = Ensemble(fit_all(UNTUNED_LEARNERS, training_set(train)))
     scored = ensemble.score_with_members(frame, "ensemble")

@@ -27,6 +27,19 @@ LINEAR_LEARNERS = {
 FOREST = "Random Forest"
 
 
+def revenue_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TRAINING_YEAR,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """One example per session with its revenue, stored as ``revenue_features``."""
+    workspace = workspace or Workspace.scratch(spark)
+    sessions = read_sessions(spark, data_dir, period)
+    return workspace.save_table("revenue_features", revenue_features(sessions))
+
+
 def revenue_regression_job(
     spark: SparkSession,
     data_dir: str,
@@ -40,8 +53,7 @@ def revenue_regression_job(
     ``revenue_importances``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    sessions = read_sessions(spark, data_dir, period)
-    examples = workspace.save_table("revenue_features", revenue_features(sessions))
+    examples = revenue_dataset(spark, data_dir, period=period, workspace=workspace)
     models = REVENUE.train({**LINEAR_LEARNERS, FOREST: Forest()}, examples, workspace)
     workspace.save_table("revenue_importances", importance_report({FOREST: models[FOREST]}))
     metrics = partial(regression_metrics, exact_median=False)

@@ -5,6 +5,8 @@ A fifth of the sessions is held out of feature selection and tuning, and judges
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from visitloom.features.log_revenue import (
     without_unusable_columns,
 )
 from visitloom.features.sessions import session_extract
+from visitloom.functions.arithmetic import mapped
 from visitloom.models.predictor import Ensemble, scores_by_model
 from visitloom.models.regressors import Boosting, ElasticNet, Forest, LeafLimitedBoosting
 from visitloom.models.selection import SearchSpace, best_step, eliminate_features, random_search
@@ -23,8 +26,14 @@ from visitloom.models.training import TrainingSet, fit_all
 from visitloom.operators.imputation import means, medians
 from visitloom.operators.sampling import train_and_test, with_holdout
 from visitloom.periods import TRAINING_YEAR, Period
-from visitloom.plans.revenue.log_models import KEYS, PENALTIES, UNTUNED_LEARNERS, training_set
-from visitloom.runtime import materialize, small_table
+from visitloom.plans.revenue.log_models import (
+    KEYS,
+    PENALTIES,
+    UNTUNED_LEARNERS,
+    listed,
+    training_set,
+)
+from visitloom.runtime import small_table
 from visitloom.sources.chunks import ChunkFolder
 from visitloom.sources.tables import read_sessions
 from visitloom.sources.workspace import Workspace
@@ -58,7 +67,7 @@ def _staged_frame(
 ) -> DataFrame:
     chunks = ChunkFolder(workspace.spark, workspace.table_path("daily_extract"), period)
     chunks.write(session_extract(sessions))
-    extract = materialize(without_unusable_columns(chunks.read().where(period.covers("date"))))
+    extract = without_unusable_columns(chunks.read().where(period.covers("date")))
     return workspace.save_table("log_revenue_frame", log_revenue_frame(extract, number_fills))
 
 
@@ -88,18 +97,19 @@ def tuned_revenue_job(
     forest = ranking[0].learner.fit(training)
     forest.save(workspace.model_path("log_revenue_forest"))
 
-    errors = error_summary(scores_by_model({"forest": forest}, test, LABEL)).first()
+    errors = error_summary(scores_by_model({"best": forest}, test, LABEL)).select(*ERRORS).first()
+    unknown = [None] * len(ERRORS)
+    outcomes = [(listed(training.encoder.features.names), *(errors or unknown))]
+    outcomes += [(None, *unknown)] * (len(ranking) - 1)
     sessions = frame.count()
-    tried = small_table(
+    return small_table(
         spark,
-        [(at, sessions, *t.settings.values(), t.cv_r2) for at, t in enumerate(ranking, start=1)],
+        [
+            (position, sessions, *astuple(trial.learner), trial.cv_r2, *outcome)
+            for position, (trial, outcome) in enumerate(zip(ranking, outcomes), start=1)
+        ],
         "position int, sessions bigint, trees int, max_depth int, min_split int, min_leaf int,"
-        " cv_r2 double",
-    )
-    winner = {name: F.lit(errors and errors[name]).cast("double") for name in ERRORS}
-    winner = {"features": F.lit(",".join(sorted(training.encoder.features.names))), **winner}
-    return tried.withColumns(
-        {name: F.when(F.col("position") == 1, value) for name, value in winner.items()}
+        " cv_r2 double, features string, mse double, rmse double, mae double, r2 double",
     )
 
 
@@ -114,7 +124,8 @@ def ensemble_revenue_job(
 ) -> DataFrame:
     """Test errors of four tuned regressors, against simply averaging the four without tuning.
 
-    Stores ``daily_extract``, ``log_revenue_frame`` and ``log_revenue_comparison``.
+    Stores ``daily_extract``, ``log_revenue_frame``, the tuned models as ``tuned_<model>`` and
+    ``log_revenue_comparison``.
     """
     workspace = workspace or Workspace.scratch(spark)
     frame = _staged_frame(read_sessions(spark, data_dir, period), period, medians, workspace)
@@ -123,10 +134,13 @@ def ensemble_revenue_job(
         name: random_search(training, space, trials, folds)[0]
         for name, space in SEARCH_SPACES.items()
     }
-    models = fit_all({name: t.learner for name, t in best.items()} | UNTUNED_LEARNERS, training)
+    tuned = {name: trial.learner for name, trial in best.items()}
+    models = fit_all(tuned | UNTUNED_LEARNERS, training)
+    for name in tuned:
+        models[name].save(workspace.model_path(f"tuned_{name}"))
     ensemble = Ensemble({name: models.pop(name) for name in UNTUNED_LEARNERS})
 
-    settings = F.coalesce(*[F.when(F.col("model") == name, str(t)) for name, t in best.items()])
+    settings = mapped("model", {name: str(trial) for name, trial in best.items()})
     errors = error_summary(scores_by_model({**models, "Ensemble": ensemble}, test, LABEL))
     comparison = errors.select(
         "model",

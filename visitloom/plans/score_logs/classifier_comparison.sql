@@ -12,7 +12,8 @@ metrics AS (
            coalesce(avg(actual) FILTER (predicted = 1), 0) AS precision,
            coalesce(avg(predicted) FILTER (actual = 1), 0) AS recall,
            avg((actual = predicted)::INTEGER) AS accuracy,
-           coalesce(2 * sum(actual * predicted) / nullif(sum(actual + predicted), 0), 0) AS f1_score,
+           coalesce(2 * sum(actual * predicted) / nullif(sum(actual + predicted), 0), 0)
+               AS f1_score,
            -avg(ln(greatest(if(actual = 1, probability, 1 - probability), 1e-15))) AS log_loss,
            (avg(mid_rank) FILTER (actual = 1) - (positives + 1) / 2)
                / nullif(examples - positives, 0) AS roc_auc

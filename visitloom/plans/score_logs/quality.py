@@ -10,6 +10,7 @@ from visitloom.features.interactions import interactions, of_known_items
 from visitloom.functions.arithmetic import flag, is_finite
 from visitloom.functions.money import to_units
 from visitloom.periods import PURCHASE_MONTH, Period
+from visitloom.reports.recommendations import LIST_LENGTH, as_ordered_lists, top_items
 from visitloom.sources.tables import read_sessions, read_table
 from visitloom.sources.workspace import Workspace
 
@@ -69,13 +70,13 @@ def top_items_per_visitor(
     spark: SparkSession,
     data_dir: str,
     *,
-    count: int = ranking.LIST_LENGTH,
+    count: int = LIST_LENGTH,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Each visitor's best logged candidates, also stored as lists in ``logged_item_lists``."""
     workspace = workspace or Workspace.scratch(spark)
-    best = ranking.top_items(read_table(spark, data_dir, "item_score_log"), count)
-    lists = workspace.save_table("logged_item_lists", ranking.as_ordered_lists(best))
+    best = top_items(read_table(spark, data_dir, "item_score_log"), count)
+    lists = workspace.save_table("logged_item_lists", as_ordered_lists(best))
     return lists.select("user_id", F.inline("recommendations"))
 
 

@@ -12,7 +12,8 @@ buyers AS (
 ),
 judged AS (
     SELECT user_id, position, confidence, len(items) AS wanted, item_id IN items AS relevant,
-           avg((item_id IN items)::INTEGER) OVER (PARTITION BY user_id ORDER BY position) AS precision,
+           avg((item_id IN items)::INTEGER) OVER (PARTITION BY user_id ORDER BY position)
+               AS precision,
            percent_rank() OVER (PARTITION BY user_id ORDER BY position) AS depth
     FROM candidates
     JOIN buyers USING (user_id)

@@ -12,6 +12,7 @@ from visitloom.features.interactions import kept_purchases
 from visitloom.features.sessions import sales_sessions, with_purchase_label
 from visitloom.features.visitors import CHURN_GAP_DAYS
 from visitloom.functions.arithmetic import or_zero
+from visitloom.functions.sessions import session_day
 from visitloom.models.classifiers import LOGISTIC, Logistic
 from visitloom.models.predictor import Predictor
 from visitloom.periods import TRAINING_YEAR, Period
@@ -31,7 +32,7 @@ def stream_daily_traffic(
     files_per_batch: int = FILES_PER_BATCH,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Update ``daily_traffic``: each day's visits, engagement and revenue, however late rows are."""
+    """Update ``daily_traffic``: each day's visits, engagement and revenue, late rows included."""
     workspace = workspace or Workspace.scratch(spark)
     sessions = stream_table(spark, data_dir, "web_sessions", files_per_batch)
     writer, days = keep_daily_traffic(sessions, workspace.table_path("daily_traffic"))
@@ -77,7 +78,7 @@ def stream_export_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Decode new JSON sessions into ``decoded_exports``, and report each day's volume and damage."""
+    """Decode new JSON sessions into ``decoded_exports``, and report on each stored day."""
     workspace = workspace or Workspace.scratch(spark)
     folder = workspace.table_path("decoded_exports")
     decoded = decode_deliveries(stream_table(spark, data_dir, "session_exports", files_per_batch))
@@ -112,7 +113,7 @@ def stream_purchase_scoring(
         PURCHASE.train({LOGISTIC: Logistic()}, examples, workspace)
     sessions = stream_table(spark, data_dir, "web_sessions", files_per_batch)
     writer, scores = keep_scores(
-        with_purchase_label(sales_sessions(sessions, with_date=True)),
+        with_purchase_label(sales_sessions(sessions, keep=[session_day()])),
         Predictor.load(spark, model),
         workspace.table_path("purchase_scores"),
     )

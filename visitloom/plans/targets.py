@@ -48,7 +48,7 @@ class Target:
         return dict(zip(learners, map_together(workspace.spark, fit_and_save, learners)))
 
     def scores(self, models: Mapping[str, Predictor], examples: DataFrame) -> DataFrame:
-        return scores_by_model(models, examples.select(self.label, *self.features.names), self.label)
+        return scores_by_model(models, examples, self.label)
 
     def judge(
         self,

@@ -1 +1 @@
-"""Aggregate reports. Each takes a DataFrame and returns one without running an action."""
+"""Aggregate reports, as functions from a DataFrame to a DataFrame."""

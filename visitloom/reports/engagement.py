@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.arithmetic import percentage
 from visitloom.operators.nested import unnest_hits
-from visitloom.operators.ordering import top_rows
+from visitloom.operators.ordering import count_successions, top_rows
 
 # Bucket labels. The last one of each list also takes missing values.
 PAGEVIEW_BUCKETS = ("1 page", "2-5 pages", "6-10 pages", "10+ pages")
@@ -17,7 +17,7 @@ VISIT_BUCKETS = ("First Visit", "2-5 Visits", "6-10 Visits", "10+ Visits")
 DEVICE_BUCKETS = ("Single Device", "Two Devices", "Three or More Devices")
 TIME_BUCKETS = ("< 1 min", "1-5 mins", "5-15 mins", "15+ mins")
 
-# The inclusive ranges behind the pageview and visit buckets, and the seconds that end a time bucket.
+# The inclusive ranges of the pageview and visit buckets, and the seconds that end a time bucket.
 COUNT_RANGES = ((1, 1), (2, 5), (6, 10))
 TIME_EDGES = (60, 300, 900)
 
@@ -79,28 +79,11 @@ def top_pages(sessions: DataFrame, count: int = TOP) -> DataFrame:
 
 
 def top_moves(sessions: DataFrame, count: int = TOP) -> DataFrame:
-    """The most frequent moves from one page to the next within a visit.
-
-    Equal hits of a visit are counted before they are put in order, so the window sees one row
-    per distinct step however often the visit was delivered. A step seen n times stands for n - 1
-    moves to the same page and one move to the following step.
-    """
+    """The most frequent moves from one page to the next. The rows of one visit are pooled."""
     visit = ["fullVisitorId", "visitId"]
-    steps = (
-        _hits_of_type(sessions, "PAGE", ["hitNumber", "page.pagePath"], visit)
-        .groupBy(*visit, "hitNumber", F.col("page_pagePath").alias("current_page"))
-        .count()
-    )
-    in_order = Window.partitionBy(*visit).orderBy("hitNumber", "current_page")
-    stay = F.struct(F.col("current_page").alias("next_page"), (F.col("count") - 1).alias("moves"))
-    leave = F.struct(F.col("following").alias("next_page"), F.lit(1).cast("long").alias("moves"))
-    moves = (
-        steps.withColumn("following", F.lead("current_page").over(in_order))
-        .select("current_page", F.inline(F.array(stay, leave)))
-        .where(F.col("next_page").isNotNull() & (F.col("moves") > 0))
-        .groupBy("current_page", "next_page")
-        .agg(F.sum("moves").alias("frequency"))
-    )
+    pages = _hits_of_type(sessions, "PAGE", ["hitNumber", "page.pagePath"], visit)
+    successions = count_successions(pages, visit, ["hitNumber"], "page_pagePath")
+    moves = successions.toDF("current_page", "next_page", "frequency")
     return top_rows(moves, "frequency", ["current_page", "next_page"], count)
 
 

@@ -48,7 +48,7 @@ class ChunkFolder:
         return set(self.numbers) - self.written()
 
     def write(self, rows: DataFrame, only: Collection[int] | None = None) -> None:
-        """Replace all chunks, or ``only`` the given ones, with the rows whose ``date`` is in them."""
+        """Replace all chunks, or ``only`` the given ones, with the rows of their days."""
         self._record_layout(rows.schema)
         numbered = self._numbered(rows)
         if only is not None:
@@ -62,8 +62,6 @@ class ChunkFolder:
 
     def read(self, *, may_be_empty: bool = False) -> DataFrame:
         """All chunks as one table with a ``chunk`` column. A folder without any is an error."""
-        if not exists(self.spark, self._layout_path):
-            raise FileNotFoundError(f"There are no chunks in {self.folder}")
         schema = T.StructType.fromJson(read_note(self.spark, self._layout_path)["schema"])
         schema.add("chunk", T.IntegerType())
         if may_be_empty:

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if there is no such folder."""
     system, location = _resolve(spark, folder)
@@ -36,6 +42,8 @@ def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"Nothing is stored at {path}")
     with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitloom.operators.joins import Lookup
 from visitloom.runtime import materialize, session_settings
 from visitloom.sources.folders import list_names
 
@@ -36,9 +37,10 @@ def replace_partitions_without_empty_columns(
     """
     rows = materialize(rows)
     empty = F.array_compact(F.array(*[F.when(F.count(name) == 0, name) for name in optional]))
-    shapes = rows.groupBy(by).agg(empty.alias("empty")).groupBy("empty").agg(F.collect_list(by))
-    for empty_columns, divisions in shapes.collect():
-        replace_partitions(rows.where(F.col(by).isin(divisions)).drop(*empty_columns), folder, by)
+    shapes = Lookup.of(rows.groupBy(by).agg(empty.alias("_empty")), [by])
+    for (lacking,) in shapes.table.select("_empty").distinct().collect():
+        alike = shapes.attach_to(rows).where(F.col("_empty") == F.lit(lacking))
+        replace_partitions(alike.drop("_empty", *lacking), folder, by)
 
 
 def list_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:

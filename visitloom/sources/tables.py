@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.periods import Period
-from visitloom.sources.folders import is_folder
+from visitloom.sources.folders import exists, is_folder
 from visitloom.sources.schemas import TABLES
 
 
@@ -20,11 +20,11 @@ def read_sessions(spark: SparkSession, data_dir: str, period: Period | None = No
     return sessions.where(period.covers("date")) if period else sessions
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table's present and future files as a stream."""
     path = f"{data_dir}/{name}.parquet"
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}")
     if not is_folder(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"

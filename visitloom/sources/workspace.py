@@ -44,7 +44,8 @@ class Workspace:
         path = self.table_path(name)
         writer = rows.write.mode("overwrite").format("parquet")
         if self.database:
-            writer.option("path", path).saveAsTable(f"{self.database}.{name}")
+            # The catalog would look for a relative path in its own folder.
+            writer.option("path", qualified(self.spark, path)).saveAsTable(f"{self.database}.{name}")
         else:
             writer.save(path)
         return self.spark.read.schema(rows.schema).parquet(path)

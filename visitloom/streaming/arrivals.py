@@ -10,6 +10,7 @@ from visitloom.functions.arithmetic import add_up, flag
 from visitloom.functions.sessions import session_day
 from visitloom.models.predictor import Predictor
 from visitloom.operators.nested import decode_json_columns, flatten_records
+from visitloom.runtime import small_table
 from visitloom.sources.schemas import SESSION_RECORDS
 from visitloom.streaming.tables import AppendTable
 
@@ -34,7 +35,7 @@ def keep_scores(
 ) -> tuple[DataStreamWriter, AppendTable]:
     """A writer that classifies arriving rows, and the table to which it appends them."""
     spark = rows.sparkSession
-    schema = classifier.classify(spark.createDataFrame([], rows.schema)).schema
+    schema = classifier.classify(small_table(spark, [], rows.schema)).schema
     table = AppendTable(spark, folder, schema)
 
     def store(arrived: DataFrame, batch: int) -> None:

@@ -21,8 +21,9 @@ _STATE_SETTINGS = {
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_path: str) -> None:
     """Process all waiting input and stop. The next run resumes from ``progress_path``."""
+    writer = writer.option("checkpointLocation", progress_path).trigger(availableNow=True)
     with session_settings(spark, _STATE_SETTINGS | WRITE_SETTINGS):
-        query = writer.option("checkpointLocation", progress_path).trigger(availableNow=True).start()
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -1,4 +1,4 @@
-"""Parquet tables that a stream fills batch by batch, and that a repeated batch leaves as they are."""
+"""Parquet tables that a stream fills batch by batch. A repeated batch changes nothing."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from visitloom.runtime import small_table
 from visitloom.sources.folders import exists, list_names, write_note
 
 _BATCH = "batch"
@@ -42,7 +43,7 @@ class AppendTable:
         """The rows of these batches, each with its ``batch``."""
         schema = T.StructType([*self.schema, T.StructField(_BATCH, T.LongType())])
         if not batches:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, batches))
 
@@ -80,7 +81,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         snapshots, changes = self._live_batches()
-        versions = self._snapshots.read_batches(snapshots).union(self._changes.read_batches(changes))
+        settled = self._snapshots.read_batches(snapshots)
+        versions = settled.union(self._changes.read_batches(changes))
         if len(snapshots) + len(changes) <= 1:
             return versions.drop(_BATCH)
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
