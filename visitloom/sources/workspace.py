@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.runtime import map_together, shared_folder
+from visitloom.sources.folders import qualified
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Workspace:
         writer = rows.write.mode("overwrite").format("parquet")
         if self.database:
             # The catalog would look for a relative path in its own folder.
-            writer.option("path", qualified(self.spark, path)).saveAsTable(f"{self.database}.{name}")
+            writer.saveAsTable(f"{self.database}.{name}", path=qualified(self.spark, path))
         else:
             writer.save(path)
         return self.spark.read.schema(rows.schema).parquet(path)
