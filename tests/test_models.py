@@ -190,6 +190,15 @@ class TestRegressors:
         predictor = regressors.LeafLimitedBoosting(trees=1).fit(training)
         assert leaf_sizes(predictor, training).collect() == [expected]
 
+    @pytest.mark.parametrize(
+        "learner", [regressors.Forest(), regressors.LeafLimitedBoosting(trees=1)]
+    )
+    def test_trees_do_not_overlook_one_example_with_very_many_copies(self, spark, learner):
+        buyers = spark.range(300_000).selectExpr("id", "1 + id % 3 AS x", "17 + id / 1e6 AS y")
+        copies = spark.range(300_000).selectExpr("-1 AS id", "0 AS x", "0.0 AS y")
+        training = TrainingSet.of(buyers.union(copies), Features(["x"]), "y", ["id"])
+        assert training.mean_squared_error(learner.fit(training)) < 0.01
+
     def test_an_ensemble_is_the_mean_of_its_members(self, examples, odd_rows):
         learners = {"a": regressors.ElasticNet(), "b": regressors.Forest()}
         ensemble = Ensemble(fit_all(learners, TrainingSet.of(examples, FEATURES, "y", ["id"])))

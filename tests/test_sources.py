@@ -12,7 +12,7 @@ from tests.helpers import add_file, assert_same_rows, physical_plan, session, se
 from visitloom import Period, Workspace, plans
 from visitloom.runtime import small_table
 from visitloom.sources.chunks import ChunkFolder
-from visitloom.sources.csv_files import read_csv, read_csv_columns, write_csv
+from visitloom.sources.csv_files import read_csv, read_csv_columns
 from visitloom.sources.partitions import read_partitions, replace_partitions_without_empty_columns
 from visitloom.sources.session_store import SessionStore
 from visitloom.sources.tables import read_sessions
@@ -45,13 +45,12 @@ class TestWorkspace:
 
 
 class TestCsv:
-    def test_text_survives_unchanged(self, spark, tmp_path):
+    def test_text_survives_unchanged(self, spark, workspace):
         texts = [*TEXTS, None, "007", '"', '""', "\r", "\n", "#x", "\\N", "a\x00b", "x" * 50_000]
         values = [(text, 1 / 3, text) for text in texts]
         rows = small_table(spark, values, "a string, x double, z string")
-        write_csv(spark.range(9), str(tmp_path))
-        write_csv(rows, str(tmp_path))
-        assert_same_rows(read_csv(spark, str(tmp_path), rows.schema).collect(), rows.collect())
+        workspace.save_export("rows", spark.range(9))
+        assert_same_rows(workspace.save_export("rows", rows).collect(), rows.collect())
 
     def test_types_are_guessed_or_given_by_column_name(self, spark, tmp_path):
         (tmp_path / "rows.csv").write_text("id,x,y\n007,1.5,n/a\n")
@@ -149,5 +148,5 @@ class TestChunks:
         replace_partitions_without_empty_columns(rows, str(tmp_path), "day", ["a", "b"])
         assert spark.read.parquet(str(tmp_path / "day=1")).columns == ["a", "id"]
         for schema in (None, rows.schema):
-            combined = read_partitions(spark, str(tmp_path), "day", schema)
+            combined = read_partitions(spark, str(tmp_path), schema)
             assert_same_rows(combined.select("day", "a", "b").collect(), values)

@@ -49,6 +49,7 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
     An undefined rate is 0. The AUC counts ties as half and is null if a class is absent.
     """
     ones, zeros, called = F.col("ones"), F.col("zeros"), predicted_class("score")
+    loss = ones * log_loss(F.col("score")) + zeros * log_loss(1 - F.col("score"))
     totals = (
         _by_falling_score(scored)
         .groupBy("model")
@@ -57,7 +58,7 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
             F.sum(zeros * called).alias("fp"),
             F.sum(zeros * (1 - called)).alias("tn"),
             F.sum(ones * (1 - called)).alias("fn"),
-            F.sum(ones * log_loss(1, "score") + zeros * log_loss(0, "score")).alias("loss"),
+            F.sum(loss).alias("loss"),
             F.sum(zeros * (F.col("ones_so_far") - ones / 2)).alias("ordered_pairs"),
         )
     )

@@ -17,7 +17,6 @@ def predicted_class(probability: str) -> Column:
     return flag(F.col(probability) > DECISION_THRESHOLD)
 
 
-def log_loss(actual: Column | int, probability: str) -> Column:
-    """The negative log of the probability that was given to the actual class."""
-    given = F.when(F.lit(actual) == 1, F.col(probability)).otherwise(1 - F.col(probability))
-    return -F.log(F.greatest(given, F.lit(_LEAST_PROBABILITY)))
+def log_loss(probability: Column) -> Column:
+    """The loss for having given this probability to the actual class."""
+    return -F.log(F.greatest(probability, F.lit(_LEAST_PROBABILITY)))

@@ -31,7 +31,7 @@ class KMeans:
     iterations: int = 50
 
     def fit(self, training: TrainingSet) -> Predictor:
-        vectors = training.merged_vectors(Layout.INDICATORS)
+        vectors = training.distinct_vectors(Layout.INDICATORS)
         estimator = mllib.KMeans(
             k=self.clusters,
             maxIter=self.iterations,
@@ -52,7 +52,7 @@ class KMeans:
 
 
 def fit_clusters(points: DataFrame, features: Features, clusters: int = CLUSTERS) -> Predictor:
-    training = TrainingSet.of(points, features, label=None, keys=[])
+    training = TrainingSet.of(points, features)
     return KMeans(clusters).fit(replace(training, encoder=training.encoder.scaled_after_filling()))
 
 

@@ -59,7 +59,7 @@ class ElasticNet:
             **(_NORMAL_EQUATIONS if narrow else _GRADIENT_PASSES),
             **COLUMNS,
         )
-        vectors = training.vectors if narrow else training.merged_vectors
+        vectors = training.vectors if narrow else training.distinct_vectors
         model = estimator.fit(vectors(Layout.INDICATORS))
         return Predictor(training.encoder, Layout.INDICATORS, model)
 
@@ -89,7 +89,7 @@ class Forest:
             **training.tree_limits(depth, leaf),
             **COLUMNS,
         )
-        model = estimator.fit(training.vectors(Layout.EFFECTS))
+        model = estimator.fit(training.tree_vectors)
         return Predictor(training.encoder, Layout.EFFECTS, model)
 
 
@@ -118,7 +118,7 @@ class LeafLimitedBoosting:
     def fit(self, training: TrainingSet) -> Predictor:
         depth = min(self.max_depth or _DEEPEST, math.floor(math.log2(self.leaves)))
         estimator = _booster(self.trees, self.rate, training.tree_limits(depth, self.min_leaf))
-        model = estimator.fit(training.merged_vectors(Layout.EFFECTS))
+        model = estimator.fit(training.tree_vectors)
         return Predictor(training.encoder, Layout.EFFECTS, model)
 
 
@@ -150,7 +150,7 @@ class Boosting:
         """MLlib cannot add trees to a model, so a short fit is tried before ever longer ones."""
         train, validation = training.hold_out(0, parts=10)
         limits = train.tree_limits(self.max_depth, _smallest_leaf(self.min_split, self.min_leaf))
-        vectors, held_out = train.merged_vectors(Layout.EFFECTS), validation.vectors(Layout.EFFECTS)
+        vectors, held_out = train.tree_vectors, validation.vectors(Layout.EFFECTS)
         budget, last = self.patience, None
         while last is None:
             budget = min(3 * budget, self.trees)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import or_zero
 from visitloom.functions.draws import SEED, uniform_draw
 from visitloom.models.inputs import VECTOR, Features, InputEncoder, Layout
 from visitloom.models.predictor import Predictor
 from visitloom.operators.columns import require_columns
+from visitloom.operators.sampling import repeat_rows
 from visitloom.operators.scaling import Moments
 from visitloom.runtime import map_together, materialize, run_together
 
@@ -29,6 +30,9 @@ LOTS = 50
 _LOT = "_lot"
 _ROWS_PER_TASK = (4_000, 2_000_000)
 
+# Trees see up to this many examples one by one, even if they are copies.
+_UNMERGED_EXAMPLES = 5_000
+
 # Rounding gives even a constant label a tiny gain, on which trees would split without end.
 _LEAST_GAIN = 1e-12
 
@@ -37,10 +41,10 @@ _LEAST_GAIN = 1e-12
 class TrainingSet:
     """Examples reduced to distinct, weighted rows and checkpointed.
 
-    Sessions repeat the same few inputs endlessly, so every pass of a solver reads far fewer rows
-    than there are examples. Examples are first dealt into lots by a hash of their key, and only
-    those of one lot are merged. Folds and validation shares are sets of lots, which keeps copies
-    of an example on one side, and a forest's bootstrap still finds a frequent example in many rows.
+    Many sessions have the same inputs, so each pass of a solver reads far fewer rows than there
+    are examples. Where some are to be held out, examples are dealt into lots by a hash of their
+    ``keys`` before they are merged. Folds and validation shares are then sets of lots, which keeps
+    copies of an example on one side.
     """
 
     encoder: InputEncoder
@@ -52,8 +56,8 @@ class TrainingSet:
         cls,
         examples: DataFrame,
         features: Features,
-        label: str | None,
-        keys: Sequence[str],
+        label: str | None = None,
+        keys: Sequence[str] = (),
         seed: int = SEED,
     ) -> TrainingSet:
         require_columns(examples, [*keys, *features.names, *([label] if label else [])])
@@ -63,7 +67,7 @@ class TrainingSet:
         encoder, table = run_together(
             examples.sparkSession,
             lambda: InputEncoder.learn(examples, features, label),
-            lambda: _spread_out(distinct),
+            lambda: materialize(distinct),
         )
         labels_by_lot = _labels_by_lot(table)
         if not labels_by_lot:
@@ -103,17 +107,34 @@ class TrainingSet:
         features = self.encoder.features.keeping(names)
         merged = self.table.groupBy(*features.names, LABEL, _LOT).agg(F.sum(WEIGHT).alias(WEIGHT))
         encoder = replace(self.encoder, features=features)
-        return TrainingSet(encoder, _spread_out(merged), self.labels_by_lot)
+        return TrainingSet(encoder, materialize(merged), self.labels_by_lot)
 
     def vectors(self, layout: Layout) -> DataFrame:
         """Rows of ``VECTOR``, ``LABEL`` and ``WEIGHT``."""
         return self.encoder.with_vectors(self.table, layout).select(VECTOR, LABEL, WEIGHT)
 
-    def merged_vectors(self, layout: Layout) -> DataFrame:
-        """Vectors merged across lots too, for solvers that make many passes and draw no samples."""
+    def distinct_vectors(self, layout: Layout) -> DataFrame:
+        """Vectors in the fewest rows, for solvers that make many passes and heed only weights."""
+        return materialize(replace(self, table=self._merged_across_lots()).vectors(layout))
+
+    @cached_property
+    def tree_vectors(self) -> DataFrame:
+        """Vectors in few rows, of which none weighs more than the average distinct example.
+
+        Trees draw their bootstrap and their split points from rows without regard to weight, so
+        they would overlook a lone row that stands for much of the data. Cutting heavy rows into
+        pieces prevents that and at most doubles the rows.
+        """
+        distinct = materialize(self._merged_across_lots())
+        rows = min(max(distinct.count(), _UNMERGED_EXAMPLES), self.size)
+        pieces = F.ceil(F.col(WEIGHT) / (self.size / rows))
+        even = repeat_rows(distinct, pieces, task_count(self.spark, rows))
+        table = even.withColumn(WEIGHT, F.col(WEIGHT) / pieces)
+        return materialize(replace(self, table=table).vectors(Layout.EFFECTS))
+
+    def _merged_across_lots(self) -> DataFrame:
         names = self.encoder.features.names
-        merged = self.table.groupBy(*names, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT))
-        return materialize(replace(self, table=merged).vectors(layout))
+        return self.table.groupBy(*names, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT))
 
     def mean_squared_error(self, predictor: Predictor) -> float:
         squares = F.col(WEIGHT) * (F.col(LABEL) - F.col("score")) ** 2
@@ -137,14 +158,6 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(min(cores, rows // fewest), math.ceil(rows / most), 1)
 
 
-def _spread_out(rows: DataFrame) -> DataFrame:
-    stored = materialize(rows)
-    placed = stored.select(F.spark_partition_id().alias("partition"))
-    count, partitions = placed.agg(F.count("*"), or_zero(F.max("partition")) + 1).first()
-    tasks = task_count(rows.sparkSession, count)
-    return materialize(stored.repartition(tasks)) if tasks > partitions else stored
-
-
 def _labels_by_lot(table: DataFrame) -> dict[int, Moments]:
     weight, label = F.col(WEIGHT), F.col(LABEL)
     mean = F.sum(weight * label) / F.sum(weight)

@@ -25,7 +25,6 @@ CAMPAIGN_PURCHASE = Target(
     features=Features(
         ("day_of_week", "month", "normalized_users", "normalized_pageviews"), CAMPAIGN
     ),
-    keys=CAMPAIGN_DAY,
 )
 
 LEARNERS = {

@@ -19,7 +19,6 @@ from visitloom.operators.columns import Role, columns_with_role
 from visitloom.operators.correlation import correlated_pairs
 from visitloom.periods import TRAINING_YEAR, Period
 from visitloom.runtime import run_together
-from visitloom.sources.csv_files import read_csv, write_csv
 from visitloom.sources.tables import read_sessions
 from visitloom.sources.workspace import Workspace
 
@@ -37,12 +36,10 @@ def feature_export_job(
 
     Replaces the export ``session_features`` and returns the features as read back from it.
     """
-    folder = (workspace or Workspace.scratch(spark)).export_path(FEATURE_EXPORT)
+    workspace = workspace or Workspace.scratch(spark)
     flat = flat_sessions(read_sessions(spark, data_dir, period)).drop("hits")
-    engineered = engineer_features(with_zero_counters(flat))
-    write_csv(engineered, folder)
+    exported = workspace.save_export(FEATURE_EXPORT, engineer_features(with_zero_counters(flat)))
     source = F.col("trafficSource_source").alias("source")
-    exported = read_csv(spark, folder, engineered.schema)
     return exported.select("session_id", source, *CALENDAR, *FLAGS, *RATIOS, *SEGMENTS)
 
 
@@ -61,7 +58,7 @@ def session_cleaning_job(
     features = columns_with_role(engineered, Role.NUMERIC, exclude=KEYS)
     run_together(
         spark,
-        lambda: write_csv(engineered, workspace.export_path("engineered_sessions")),
+        lambda: workspace.save_export("engineered_sessions", engineered),
         lambda: workspace.save_table("correlated_features", correlated_pairs(engineered, features)),
     )
     ratios = ["conversion_rate", "avg_revenue_per_session"]

@@ -11,6 +11,7 @@ from visitloom.operators.correlation import HIGH_CORRELATION, correlated_pairs
 from visitloom.operators.nested import discover_fields, flatten_records
 from visitloom.periods import TRAINING_YEAR, Period
 from visitloom.reports.audits import shared_session_keys
+from visitloom.runtime import small_table
 from visitloom.sources.tables import read_sessions, read_table
 from visitloom.sources.workspace import Workspace
 
@@ -26,7 +27,9 @@ def session_profile(
     """
     workspace = workspace or Workspace.scratch(spark)
     flat = flatten_records(read_sessions(spark, data_dir))
-    workspace.save_table("session_preview", flat.limit(PREVIEW_ROWS))
+    # Writing a limited table would open every input file; taking the rows stops at the first.
+    preview = small_table(spark, flat.take(PREVIEW_ROWS), flat.schema)
+    workspace.save_table("session_preview", preview)
     return profile_columns(flat).drop("min_value", "max_value")
 
 

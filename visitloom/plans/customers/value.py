@@ -40,7 +40,6 @@ HIGH_VALUE = Target(
     features=Features(
         ("normalized_transaction_count", "normalized_avg_revenue"), ("device_type", "country")
     ),
-    keys=("customer_id",),
 )
 
 

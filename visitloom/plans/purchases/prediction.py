@@ -29,14 +29,12 @@ PURCHASE = Target(
     name="purchase",
     label="made_purchase",
     features=Features(("pageviews", "time_on_site"), CATEGORIES, standardize=True),
-    keys=("session_id",),
 )
 
 SALES_COUNT = Target(
     name="sales_count",
     label="totals_transactions",
     features=Features(("pageviews_per_session", "avg_pageviews_per_session", *CALENDAR, *FLAGS)),
-    keys=("session_id",),
 )
 
 PURCHASE_LEARNERS = {
@@ -96,7 +94,7 @@ def sales_count_prediction_job(
     types = {"session_id": "string", SALES_COUNT.label: "bigint"}
     types |= dict.fromkeys(SALES_COUNT.features.names, "double")
     exported = read_csv_columns(spark, export, types).fillna(0, [SALES_COUNT.label])
-    examples = materialize(with_holdout(exported, SALES_COUNT.keys))
+    examples = materialize(with_holdout(exported, ["session_id"]))
 
     train, _ = train_and_test(examples)
     models = SALES_COUNT.train({classifiers.FOREST: Forest(trees=100)}, train, workspace)

@@ -8,7 +8,11 @@ from visitloom.features.sessions import flat_sessions
 from visitloom.operators.columns import choose_compaction, compact, profile_columns
 from visitloom.operators.nested import flatten_records
 from visitloom.runtime import small_table
-from visitloom.sources.partitions import read_partitions, replace_partitions_without_empty_columns
+from visitloom.sources.partitions import (
+    read_partitions,
+    replace_partitions_without_empty_columns,
+    require_partitions,
+)
 from visitloom.sources.schemas import DRIFTING_RECORDS
 from visitloom.sources.tables import read_sessions, read_table
 from visitloom.sources.workspace import Workspace
@@ -24,7 +28,8 @@ def combine_drifting_chunks(
     exports = read_table(spark, data_dir, "session_exports")
     flat = flat_sessions(exports, DRIFTING_RECORDS).select("session_id", "date", *DRIFTING_COLUMNS)
     replace_partitions_without_empty_columns(flat, folder, "date", DRIFTING_COLUMNS)
-    return read_partitions(spark, folder, "date", flat.schema).select(*flat.columns)
+    require_partitions(spark, folder, "date")
+    return read_partitions(spark, folder, flat.schema).select(*flat.columns)
 
 
 def compact_session_columns(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,15 +20,14 @@ CLASSIFIER_RESULTS = (*CELLS, *RATES, "roc_auc")
 
 @dataclass(frozen=True)
 class Target:
-    """Something to predict. Examples that agree in ``keys`` are never split between folds."""
+    """A label to predict, the features to predict it from, and a name for what is stored."""
 
     name: str
     label: str
     features: Features
-    keys: Sequence[str]
 
     def training_set(self, examples: DataFrame) -> TrainingSet:
-        return TrainingSet.of(examples, self.features, self.label, self.keys)
+        return TrainingSet.of(examples, self.features, self.label)
 
     def model_name(self, title: str) -> str:
         """The name under which a model is stored, such as ``churn_random_forest``."""

@@ -19,7 +19,7 @@ def sales_by(sales: DataFrame, dimension: str) -> DataFrame:
         (F.sum("transactions") / F.count("*")).alias("conversion_rate"),
         sum_units("revenue").alias("total_revenue"),
     )
-    return totals.select(F.lit(dimension).alias("dimension"), "*")
+    return totals.select(F.lit(dimension).alias("dimension"), "*").orderBy(F.desc("total_visits"))
 
 
 def sales_breakdown(sales: DataFrame, countries: int = 10) -> DataFrame:

@@ -23,10 +23,11 @@ def overall_traffic(sessions: DataFrame) -> DataFrame:
 
 
 def traffic_by(sessions: DataFrame, field: str) -> DataFrame:
-    """Sessions and their engagement for each ``label``, a value of the field."""
-    return sessions.groupBy(F.col(field).alias("label")).agg(
+    """Sessions and their engagement for each ``label``, a value of the field, largest first."""
+    groups = sessions.groupBy(F.col(field).alias("label")).agg(
         F.count("*").alias("visits"), *_engagement()
     )
+    return groups.orderBy(F.desc("visits"))
 
 
 def traffic_report(sessions: DataFrame, countries: int = 10) -> DataFrame:

@@ -14,7 +14,12 @@ from visitloom.functions.arithmetic import whole_quotient
 from visitloom.functions.sessions import session_day
 from visitloom.periods import Period
 from visitloom.sources.folders import exists, read_note, write_note
-from visitloom.sources.partitions import list_partitions, read_partitions, replace_partitions
+from visitloom.sources.partitions import (
+    list_partitions,
+    read_partitions,
+    replace_partitions,
+    require_partitions,
+)
 
 
 @dataclass(frozen=True)
@@ -62,11 +67,10 @@ class ChunkFolder:
 
     def read(self, *, may_be_empty: bool = False) -> DataFrame:
         """All chunks as one table with a ``chunk`` column. A folder without any is an error."""
+        if not may_be_empty:
+            require_partitions(self.spark, self.folder, "chunk")
         schema = T.StructType.fromJson(read_note(self.spark, self._layout_path)["schema"])
-        schema.add("chunk", T.IntegerType())
-        if may_be_empty:
-            return self.spark.read.schema(schema).parquet(self.folder)
-        return read_partitions(self.spark, self.folder, "chunk", schema)
+        return read_partitions(self.spark, self.folder, schema.add("chunk", T.IntegerType()))
 
     @property
     def _layout_path(self) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,9 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Create or replace an export. Null is an empty field, and empty text is ``""``."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for which null is an empty field and empty text is ``""``."""
+    return rows.write.format("csv").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:

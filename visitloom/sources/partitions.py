@@ -15,6 +15,8 @@ from visitloom.sources.folders import list_names
 # Every division costs a file however few rows it has, so even a small write is spread out.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def replace_partitions(rows: DataFrame, folder: str, by: str) -> None:
     """Replace the divisions for which there are rows and leave all others untouched.
@@ -50,14 +52,20 @@ def list_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def require_partitions(spark: SparkSession, folder: str, by: str) -> None:
+    if not list_partitions(spark, folder, by):
+        raise FileNotFoundError(f"There are no chunks in {folder}")
+
+
 def read_partitions(
-    spark: SparkSession, folder: str, by: str, schema: StructType | None = None
+    spark: SparkSession, folder: str, schema: StructType | None = None
 ) -> DataFrame:
     """Read all divisions as one table, matching columns by name; absent columns are null.
 
     Without a schema, the columns are gathered from the files.
     """
-    if not list_partitions(spark, folder, by):
-        raise FileNotFoundError(f"There are no chunks in {folder}")
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return reader.parquet(folder)
+    # Spark would otherwise start a task for each folder that it lists.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LISTING_TASKS: tasks}):
+        return reader.parquet(folder)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.periods import Period
-from visitloom.sources.partitions import replace_partitions
+from visitloom.sources.partitions import read_partitions, replace_partitions
 from visitloom.sources.schemas import WEB_SESSIONS
 
 
@@ -24,6 +24,6 @@ class SessionStore:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The sessions of a period, for which no other day's files are opened, or all of them."""
-        stored = self.spark.read.schema(WEB_SESSIONS).parquet(self.folder)
+        stored = read_partitions(self.spark, self.folder, WEB_SESSIONS)
         sessions = stored.select(*WEB_SESSIONS.names)
         return sessions.where(period.covers("date")) if period else sessions

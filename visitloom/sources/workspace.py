@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.runtime import map_together, shared_folder
+from visitloom.sources.csv_files import csv_writer, read_csv
 from visitloom.sources.folders import qualified
 
 
@@ -56,6 +57,11 @@ class Workspace:
         stored = map_together(self.spark, lambda name: self.save_table(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
+    def save_export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create or replace a CSV export, and return it as read back."""
+        csv_writer(rows).mode("overwrite").save(self.export_path(name))
+        return read_csv(self.spark, self.export_path(name), rows.schema)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
