@@ -18,14 +18,13 @@ from visitloom.functions.draws import SEED
 from visitloom.operators.codes import CodeBook
 from visitloom.operators.joins import Lookup
 from visitloom.reports.recommendations import LIST_LENGTH, top_items
-from visitloom.runtime import map_together, materialize, run_together, small_table
+from visitloom.runtime import map_together, materialize, run_together, small_table, task_count
 
 VISITOR, ITEM = PAIR
 
 VISITORS_PER_TILE = 100_000
 ITEMS_PER_TILE = 20_000
 
-_IDS_PER_BLOCK = 20_000
 _VISITORS_PER_PRODUCT = 256
 
 
@@ -47,10 +46,10 @@ class Recommender:
     ) -> Recommender:
         """Learn from one row per pair. ``confidence`` is the weight that each unit bought adds."""
         spark = interactions.sparkSession
-        codes = CodeBook.learn(interactions, PAIR)
-        visitors, items = (codes.vocabularies[side].size for side in PAIR)
-        if not visitors:
+        pairs = interactions.count()
+        if not pairs:
             return cls(*[small_table(spark, [], f"{s} string, factors array<float>") for s in PAIR])
+        codes, blocks = CodeBook.learn(interactions, PAIR), task_count(spark, pairs)
         model = ALS(
             rank=rank,
             maxIter=iterations,
@@ -60,9 +59,8 @@ class Recommender:
             userCol=VISITOR,
             itemCol=ITEM,
             ratingCol="interaction_count",
-            numUserBlocks=math.ceil(visitors / _IDS_PER_BLOCK),
-            # An item block holds the interactions of all its buyers, so these count as well.
-            numItemBlocks=min(items, math.ceil(max(visitors, items) / _IDS_PER_BLOCK)),
+            numUserBlocks=blocks,
+            numItemBlocks=min(blocks, codes.vocabularies[ITEM].size),
             seed=SEED,
         ).fit(materialize(codes.encode(interactions)))
 
@@ -86,8 +84,9 @@ class Recommender:
     def recommend(self, count: int = LIST_LENGTH) -> DataFrame:
         """The best items of the whole catalogue for every visitor, bought ones included.
 
-        The factor tables are multiplied in tiles of bounded size. A tile returns only each of its
-        visitors' best items, so the visitor-item pairs never exist as rows.
+        The factor tables are multiplied in tiles of bounded size, each a band of visitors by a
+        shelf of items. A tile returns only its visitors' best items, so the pairs never exist as
+        rows.
         """
         bands = max(1, math.ceil(self.visitors.count() / VISITORS_PER_TILE))
         shelves = max(1, math.ceil(self.items.count() / ITEMS_PER_TILE))

@@ -20,6 +20,9 @@ _DEEPEST = 30
 # Beyond this depth it is cheaper to remember each row's node than to walk the trees again.
 _SHALLOW = 10
 
+# Early stopping watches one of this many parts of the examples.
+_VALIDATION_PARTS = 10
+
 # A full set of indicators is collinear with the intercept. A trace of a penalty picks one of the
 # equally good solutions.
 _TRACE_PENALTY = 1e-9
@@ -144,22 +147,28 @@ class Boosting:
     tolerance: float = 1e-4
 
     def fit(self, training: TrainingSet) -> Predictor:
-        return self.learning_curve(training).predictor
+        predictor, _ = self._fit_until_no_gain(*training.hold_out(0, _VALIDATION_PARTS))
+        return predictor
 
     def learning_curve(self, training: TrainingSet) -> LearningCurve:
+        train, validation = training.hold_out(0, _VALIDATION_PARTS)
+        predictor, validation_errors = self._fit_until_no_gain(train, validation)
+        train_errors = errors_by_tree(predictor.model, train.tree_vectors)
+        return LearningCurve(predictor, train_errors, validation_errors)
+
+    def _fit_until_no_gain(
+        self, train: TrainingSet, validation: TrainingSet
+    ) -> tuple[Predictor, list[float]]:
         """MLlib cannot add trees to a model, so a short fit is tried before ever longer ones."""
-        train, validation = training.hold_out(0, parts=10)
         limits = train.tree_limits(self.max_depth, _smallest_leaf(self.min_split, self.min_leaf))
-        vectors, held_out = train.tree_vectors, validation.vectors(Layout.EFFECTS)
         budget, last = self.patience, None
         while last is None:
             budget = min(3 * budget, self.trees)
-            model = _booster(budget, self.rate, limits).fit(vectors)
-            validation_errors = errors_by_tree(model, held_out)
-            last = self.last_tree(validation_errors)
-        model = _first_trees(training.spark, model, last)
-        predictor = Predictor(training.encoder, Layout.EFFECTS, model)
-        return LearningCurve(predictor, errors_by_tree(model, vectors), validation_errors[:last])
+            model = _booster(budget, self.rate, limits).fit(train.tree_vectors)
+            errors = errors_by_tree(model, validation.vectors(Layout.EFFECTS))
+            last = self.last_tree(errors)
+        model = _first_trees(train.spark, model, last)
+        return Predictor(train.encoder, Layout.EFFECTS, model), errors[:last]
 
     def last_tree(self, validation_errors: Sequence[float]) -> int | None:
         """The number of the tree that ends the training, if these errors reach that far."""

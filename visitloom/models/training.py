@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -17,7 +16,7 @@ from visitloom.models.predictor import Predictor
 from visitloom.operators.columns import require_columns
 from visitloom.operators.sampling import repeat_rows
 from visitloom.operators.scaling import Moments
-from visitloom.runtime import map_together, materialize, run_together
+from visitloom.runtime import map_together, materialize, run_together, task_count
 
 LABEL = "_label"
 WEIGHT = "_weight"
@@ -28,7 +27,6 @@ COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": "_predicti
 LOTS = 50
 
 _LOT = "_lot"
-_ROWS_PER_TASK = (4_000, 2_000_000)
 
 # Trees see up to this many examples one by one, even if they are copies.
 _UNMERGED_EXAMPLES = 5_000
@@ -151,13 +149,6 @@ class TrainingSet:
         }
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """A solver spends far longer on a row than a scan does, so its tasks are sized by rows."""
-    fewest, most = _ROWS_PER_TASK
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, rows // fewest), math.ceil(rows / most), 1)
-
-
 def _labels_by_lot(table: DataFrame) -> dict[int, Moments]:
     weight, label = F.col(WEIGHT), F.col(LABEL)
     mean = F.sum(weight * label) / F.sum(weight)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+MIN_SOLVER_ROWS_PER_TASK = 4_000
+MAX_SOLVER_ROWS_PER_TASK = 2_000_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -63,6 +67,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """A solver spends far longer on a row than a scan does, so its tasks are sized by rows."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_SOLVER_ROWS_PER_TASK)
+    return max(worthwhile, math.ceil(rows / MAX_SOLVER_ROWS_PER_TASK), 1)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
