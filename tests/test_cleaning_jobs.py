@@ -79,3 +79,10 @@ def test_the_profile_comes_with_five_whole_rows(spark, small_dir, workspace):
     preview = workspace.table("session_preview")
     assert preview.columns == [row.column_name for row in profile]
     assert preview.count() == 5
+
+
+def test_a_table_without_rows_can_be_cleaned_and_compacted(spark, tmp_path):
+    data_dir = add_file(tmp_path, "web_sessions", [])
+    assert plans.session_cleaning_job(spark, data_dir).isEmpty()
+    columns = plans.compact_session_columns(spark, data_dir).collect()
+    assert {column.action for column in columns} == {"drop_empty", "drop_list"}

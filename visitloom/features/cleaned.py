@@ -43,7 +43,7 @@ def cleaned_with_features(sessions: DataFrame) -> DataFrame:
     require_columns(sessions, ["fullVisitorId", "visitId", "date", "hits"])
     flat = flat_sessions(sessions).drop("hits")
     require_columns(flat, SESSION_FEATURE_INPUTS)
-    empty = empty_columns(flat)
+    empty = empty_columns(flat.drop("session_id", "date"))
 
     def engineer() -> DataFrame:
         visitors = Lookup.of(hit_summary(sessions), ["fullVisitorId"])

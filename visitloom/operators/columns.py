@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INT32 = range(-(2**31), 2**31)
+_PROFILE = (
+    "column_name string, data_type string, role string, row_count bigint, non_null bigint,"
+    " min_value bigint, max_value bigint"
+)
 
 
 class Role(StrEnum):
@@ -46,8 +50,8 @@ def columns_with_role(rows: DataFrame, role: Role, exclude: Collection[str] = ()
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its type, role and filled values, and the extremes of integers."""
-    profiles = rows.agg(F.array(*map(_profile, rows.schema)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    profiles = F.array(*map(_profile, rows.schema)).cast(f"array<struct<{_PROFILE}>>")
+    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def _profile(field: T.StructField) -> Column:
@@ -60,13 +64,13 @@ def _profile(field: T.StructField) -> Column:
             value = value[data_type.elementType.names[0]]
     integer = (value if isinstance(data_type, T.IntegralType) else F.lit(None)).cast("long")
     return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(type_name).alias("data_type"),
-        F.lit(role_of(field).value).alias("role"),
-        F.count("*").alias("row_count"),
-        F.count(value).alias("non_null"),
-        F.min(integer).alias("min_value"),
-        F.max(integer).alias("max_value"),
+        F.lit(field.name),
+        F.lit(type_name),
+        F.lit(role_of(field).value),
+        F.count("*"),
+        F.count(value),
+        F.min(integer),
+        F.max(integer),
     )
 
 

@@ -42,7 +42,8 @@ def compact_session_columns(
     workspace = workspace or Workspace.scratch(spark)
     flat = flatten_records(read_sessions(spark, data_dir))
     actions = choose_compaction(flat)
-    stored = workspace.save_table("compact_sessions", compact(flat, actions))
+    kept = compact(flat, actions)
+    stored = workspace.save_table("compact_sessions", kept) if kept.columns else kept
     return (
         small_table(spark, actions.items(), "column_name string, action string")
         .join(profile_columns(stored), "column_name", "left")
