@@ -1,4 +1,4 @@
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,15 +12,24 @@ from visitloom.runtime import (
 )
 
 
-def session_without_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
-    return SimpleNamespace(sparkContext=context, conf={})
+def stand_in_session(master, settings, checkpoints=None):
+    context = Mock(master=master, getCheckpointDir=lambda: checkpoints)
+    return Mock(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_a_shared_folder("yarn"))
-    assert shared_folder(session_without_a_shared_folder("local[2]"))
+        shared_folder(stand_in_session("yarn", {}))
+    assert shared_folder(stand_in_session("local[2]", {}))
+
+
+@pytest.mark.parametrize(
+    ("checkpoints", "moved"), [(None, True), ("file:/tmp/1", True), ("hdfs://host/shared/1", False)]
+)
+def test_checkpoints_go_to_the_folder_that_the_session_names(checkpoints, moved):
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, checkpoints)
+    assert shared_folder(session) == "hdfs:///shared"
+    assert session.sparkContext.setCheckpointDir.called == moved
 
 
 def test_scratch_workspaces_are_new_folders_in_the_shared_one(spark):

@@ -19,6 +19,7 @@ from visitloom.sources.workspace import Workspace
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="visitloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name in plans.__all__:
@@ -49,6 +50,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and store its result or show its first rows."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job = getattr(plans, options.pop("job"))

@@ -39,6 +39,7 @@ def customer_transactions(sessions: DataFrame, customer: str | None = None) -> D
 
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
+    """Each customer's revenue, rows and revenue per row. Rows count whether they buy or not."""
     return transactions.groupBy("customer_id").agg(
         sum_units("revenue").alias("total_revenue"),
         F.count("*").alias("transaction_count"),

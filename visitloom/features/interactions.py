@@ -38,6 +38,7 @@ def kept_purchases(totals: DataFrame) -> DataFrame:
 
 
 def interactions(sessions: DataFrame) -> DataFrame:
+    """One row per visitor and item that was bought and not all returned."""
     return kept_purchases(purchase_totals(sessions))
 
 

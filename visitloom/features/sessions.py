@@ -72,6 +72,7 @@ def sales_sessions(sessions: DataFrame, keep: Sequence[Column] = ()) -> DataFram
 
 
 def with_purchase_label(sales: DataFrame) -> DataFrame:
+    """Add ``made_purchase`` to the sales table."""
     return sales.select("*", made_purchase(F.col("transactions")))
 
 

@@ -14,6 +14,7 @@ _LEAST_PROBABILITY = 1e-15
 
 
 def predicted_class(probability: str) -> Column:
+    """1 strictly above the threshold, otherwise 0."""
     return flag(F.col(probability) > DECISION_THRESHOLD)
 
 

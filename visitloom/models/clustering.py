@@ -52,6 +52,7 @@ class KMeans:
 
 
 def fit_clusters(points: DataFrame, features: Features, clusters: int = CLUSTERS) -> Predictor:
+    """Cluster the points. Missing numbers take the mean before any standardising."""
     training = TrainingSet.of(points, features)
     return KMeans(clusters).fit(replace(training, encoder=training.encoder.scaled_after_filling()))
 

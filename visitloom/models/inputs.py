@@ -75,6 +75,7 @@ class InputEncoder:
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Features, label: str | None = None) -> InputEncoder:
+        """Measure the numbers and list the categories. Only ``Layout.EFFECTS`` needs the label."""
         labels = [label] if label else []
         require_columns(rows, [*features.names, *labels])
         moments, codes = run_together(
@@ -123,6 +124,7 @@ class InputEncoder:
         return [self._number(name) for name in self.features.numeric]
 
     def width(self, layout: Layout) -> int:
+        """The length of the vector."""
         numbers, categorical = len(self.features.numeric), self.features.categorical
         if layout is Layout.INDICATORS:
             return numbers + sum(map(self._indicator_count, categorical))

@@ -45,6 +45,7 @@ class ElasticNet:
     l1_ratio: float = 0.5
 
     def penalty(self, weights: Sequence[float]) -> float:
+        """``alpha`` times a mix of the absolute weights and half the squared ones."""
         absolute, squared = sum(map(abs, weights)), sum(weight**2 for weight in weights)
         return float(self.alpha * (self.l1_ratio * absolute + (1 - self.l1_ratio) * squared / 2))
 
@@ -151,6 +152,7 @@ class Boosting:
         return predictor
 
     def learning_curve(self, training: TrainingSet) -> LearningCurve:
+        """Fit, and also report the errors on the way to the last tree."""
         train, validation = training.hold_out(0, _VALIDATION_PARTS)
         predictor, validation_errors = self._fit_until_no_gain(train, validation)
         train_errors = errors_by_tree(predictor.model, train.tree_vectors)

@@ -21,6 +21,8 @@ Fold = tuple[TrainingSet, TrainingSet]
 
 @dataclass(frozen=True)
 class EliminationStep:
+    """A set of features, its cross-validated error and the feature that goes next."""
+
     features: Sequence[str]
     cv_mse: float
     dropped: str | None
@@ -70,6 +72,8 @@ class SearchSpace:
 
 @dataclass(frozen=True)
 class Trial:
+    """A learner, the settings that were drawn for it and its mean R2 over the folds."""
+
     settings: Mapping[str, Any]
     learner: Learner
     cv_r2: float

@@ -58,6 +58,7 @@ class TrainingSet:
         keys: Sequence[str] = (),
         seed: int = SEED,
     ) -> TrainingSet:
+        """Prepare examples. Without ``keys`` they form one lot, and none can be held out."""
         require_columns(examples, [*keys, *features.names, *([label] if label else [])])
         lot = F.floor(uniform_draw("lot", keys, seed) * LOTS).alias(_LOT)
         target = (F.col(label) if label else F.lit(0)).cast("double").alias(LABEL)
@@ -94,6 +95,7 @@ class TrainingSet:
         return self._of_lots(set(lots).difference(held)), self._of_lots(held)
 
     def folds(self, count: int) -> list[tuple[TrainingSet, TrainingSet]]:
+        """The training and the test side of each fold."""
         return [self.hold_out(part, count) for part in range(min(count, len(self.labels_by_lot)))]
 
     def _of_lots(self, lots: Collection[int]) -> TrainingSet:
@@ -135,6 +137,7 @@ class TrainingSet:
         return self.table.groupBy(*names, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT))
 
     def mean_squared_error(self, predictor: Predictor) -> float:
+        """A regressor's error on these examples."""
         squares = F.col(WEIGHT) * (F.col(LABEL) - F.col("score")) ** 2
         return predictor.score(self.table).agg(F.sum(squares)).first()[0] / self.size
 

@@ -32,6 +32,7 @@ class Cleaner:
 
     @classmethod
     def learn(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Cleaner:
+        """Take the statistics of the named columns from these rows."""
         fills, moments, codes = run_together(
             rows.sparkSession,
             lambda: medians(rows, numeric),
@@ -42,6 +43,7 @@ class Cleaner:
         return cls(fills | codes.modes, scales, codes)
 
     def clean(self, rows: DataFrame) -> DataFrame:
+        """Clean any rows. Each result depends on its own row alone."""
         scaled = {name: standardized(name, moments) for name, moments in self.scales.items()}
         return self.codes.encode(fill_missing(rows, self.fills).withColumns(scaled))
 

@@ -57,6 +57,7 @@ class CodeBook:
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str], label: str | None = None) -> CodeBook:
+        """Number each column's values; with a label, also sum it per value."""
         if not columns:
             return cls._empty(rows.sparkSession)
         counts = value_counts(rows, columns, label)

@@ -17,6 +17,8 @@ _PROFILE = (
 
 
 class Role(StrEnum):
+    """What a column is to cleaning and modelling."""
+
     DATE = "date"
     LIST = "list"
     NUMERIC = "numeric"
@@ -24,6 +26,8 @@ class Role(StrEnum):
 
 
 class Compaction(StrEnum):
+    """What compacting does to a column."""
+
     DROP_LIST = "drop_list"
     DROP_EMPTY = "drop_empty"
     NARROW = "narrow"
@@ -31,12 +35,14 @@ class Compaction(StrEnum):
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
+    """Fail with the names of all the columns that the table lacks."""
     missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise ValueError(f"Missing required columns: {', '.join(missing)}")
 
 
 def role_of(field: T.StructField) -> Role:
+    """The role follows from the type, except that ``date`` is a date even as text."""
     if field.name == "date" or isinstance(field.dataType, T.DateType | T.TimestampType):
         return Role.DATE
     if isinstance(field.dataType, T.ArrayType):
@@ -100,6 +106,7 @@ def _compaction(profile: Row) -> Compaction:
 
 
 def compact(rows: DataFrame, actions: Mapping[str, Compaction]) -> DataFrame:
+    """Drop and narrow columns as ``choose_compaction`` decided."""
     return rows.select(
         *[
             F.col(name).cast("int") if action is Compaction.NARROW else F.col(name)

@@ -24,6 +24,7 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fill]:
 
 
 def means(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fill]:
+    """Each column's mean over the values that it has."""
     return {name: moments.mean for name, moments in measure(rows, columns).items()}
 
 
@@ -39,4 +40,5 @@ def filled(column: str, fill: Fill) -> Column:
 
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, Fill]) -> DataFrame:
+    """Fill the named columns in place."""
     return rows.withColumns({name: filled(name, fill) for name, fill in fills.items()})

@@ -48,6 +48,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Checkpoint the table and measure it."""
         stored = materialize(table)
         return cls(stored, keys, stored.agg(or_zero(F.sum(row_bytes(stored.schema)))).first()[0])
 

@@ -22,6 +22,7 @@ def has_equivalent_sql(job: Callable[..., DataFrame]) -> bool:
 
 
 def equivalent_sql(job: Callable[..., DataFrame]) -> str:
+    """The job's statement, with its shared parts filled in."""
     return _expanded(_statement_path(job))
 
 

@@ -45,10 +45,12 @@ PENALTIES = {"alpha": (0.1, 0.5, 1.0), "l1_ratio": (0.1, 0.5, 0.9)}
 
 
 def training_set(frame: DataFrame) -> TrainingSet:
+    """All features of a log revenue frame, with folds that never split a session."""
     return TrainingSet.of(frame, Features(feature_columns(frame)), LABEL, KEYS)
 
 
 def listed(features: Iterable[str]) -> str:
+    """Feature names as one text, sorted and joined by commas."""
     return ",".join(sorted(features))
 
 

@@ -12,6 +12,7 @@ LIST_LENGTH = 5
 
 
 def best_first() -> list[Column]:
+    """The order of a visitor's items: by falling confidence, and ties by item."""
     return [F.desc("confidence"), F.asc("item_id")]
 
 

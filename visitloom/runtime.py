@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import SparkConf, inheritable_thread_target
@@ -56,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="visitloom-")
-    if context.getCheckpointDir() is None:
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

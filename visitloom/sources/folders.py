@@ -35,12 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Create or replace a small JSON file."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read what ``write_note`` stored."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"Nothing is stored at {path}")

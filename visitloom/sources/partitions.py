@@ -53,6 +53,7 @@ def list_partitions(spark: SparkSession, folder: str, by: str) -> list[str]:
 
 
 def require_partitions(spark: SparkSession, folder: str, by: str) -> None:
+    """Fail if the folder has no division, which would otherwise read as an empty table."""
     if not list_partitions(spark, folder, by):
         raise FileNotFoundError(f"There are no chunks in {folder}")
 

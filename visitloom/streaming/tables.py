@@ -25,6 +25,7 @@ class AppendTable:
     schema: T.StructType
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch, unless it is complete already."""
         marker = f"{self.folder}/_complete/{batch}"
         if exists(self.spark, marker):
             # A stream saves its state only as its output is consumed.
@@ -77,6 +78,7 @@ class UpsertTable:
             self._snapshots.append(self.read(), batch)
 
     def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch inserted or replaced."""
         return self._changes.read_batches([batch]).drop(_BATCH)
 
     def read(self) -> DataFrame:
