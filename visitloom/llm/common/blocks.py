@@ -3,7 +3,8 @@
 Most shingles and substrings of a corpus occur once and can match nothing. The census finds the
 others at a cost of about four shuffled bytes per fingerprint: each block counts its own, sends them
 packed to the buckets that own them, and gets back only those that occur more than once in all.
-A fingerprint in a third of all documents costs its bucket one entry per block, not one per document.
+A fingerprint in a third of all documents costs its bucket one entry per block, not one per
+document.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ class TextBlocks:
         return cls(texts.select(F.pmod(lot, F.lit(count)).alias("block"), "*"), count)
 
     def census(self, fingerprints: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Messages that tell each block which of its ``fingerprints`` repeat; see ``occurrences``."""
+        """Messages on which of each block's ``fingerprints`` repeat; see ``occurrences``."""
         report = partial(_report, fingerprints=fingerprints, buckets=self.count)
         return (
             self.rows.groupBy("block")

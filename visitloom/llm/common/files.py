@@ -1,8 +1,8 @@
 """Folders of binary files that tasks write and a manifest names.
 
 Every task attempt writes under names of its own, and only the names returned by successful attempts
-reach the manifest. So a lost or repeated task can leave a stray file, but never a damaged or doubled
-one among those that readers see. Tasks open the folder through Arrow's file systems.
+reach the manifest. So a lost or repeated task can leave a stray file, but never a damaged or
+doubled one among those that readers see. Tasks open the folder through Arrow's file systems.
 """
 
 from __future__ import annotations

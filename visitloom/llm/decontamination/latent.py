@@ -34,7 +34,9 @@ class LatentSpace:
     term_vectors: np.ndarray
     queries: np.ndarray
 
-    def candidates(self, term_sets: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    def candidates(
+        self, term_sets: np.ndarray, min_cosine: float
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of (passage, benchmark passage, cosine) with a cosine of at least ``min_cosine``.
 
         A passage that is shorter in this space than the benchmark's counts as equally long.
@@ -54,7 +56,9 @@ class LatentSpace:
             yield first + passages[near], queries[near], cosines[near]
 
 
-def inverse_frequencies(bundles: DataFrame, queries: np.ndarray, terms: int) -> tuple[np.ndarray, float]:
+def inverse_frequencies(
+    bundles: DataFrame, queries: np.ndarray, terms: int
+) -> tuple[np.ndarray, float]:
     """Each term's IDF over all passages, and the squared length of all the corpus's TF-IDF rows."""
     in_corpus = _sum_over_corpus(bundles, partial(_count_terms, terms=terms), (terms,), np.int64)
     counts = in_corpus + _count_terms(queries, terms)[1]
@@ -64,7 +68,12 @@ def inverse_frequencies(bundles: DataFrame, queries: np.ndarray, terms: int) ->
 
 
 def fit_latent_space(
-    bundles: DataFrame, queries: np.ndarray, idf: np.ndarray, corpus_mass: float, rank: int, seed: int
+    bundles: DataFrame,
+    queries: np.ndarray,
+    idf: np.ndarray,
+    corpus_mass: float,
+    rank: int,
+    seed: int,
 ) -> LatentSpace:
     """The leading ``rank`` right singular vectors, in one pass over the corpus.
 

@@ -26,7 +26,7 @@ _BUNDLE = "doc_ids array<long>, text_keys array<long>, lengths array<long>, term
 
 
 class Passages(NamedTuple):
-    """A row of ``terms`` per passage, filled up with 0, with its text and its first word's place."""
+    """A row of ``terms`` per passage, filled up with 0, with its text and its start in that."""
 
     terms: np.ndarray
     texts: np.ndarray
@@ -89,5 +89,6 @@ def _bundle(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterat
                 "text_keys": rows["text_key"],
                 "lengths": np.diff(words.bounds),
             }
-            bundle = {name: pa.ListArray.from_arrays([0, len(rows)], v) for name, v in lists.items()}
+            whole = [0, len(rows)]
+            bundle = {name: pa.ListArray.from_arrays(whole, row) for name, row in lists.items()}
             yield pa.record_batch(bundle | {"terms": [compressor.compress(planes.tobytes())]})

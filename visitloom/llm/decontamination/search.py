@@ -5,8 +5,9 @@
 3. Every passage of the corpus is compared by cosine with the benchmark's passages in that space.
 4. Around each candidate, the whole item is checked by longest common subsequence and its answer.
 
-The benchmark is the query set. It is taken in batches of bounded size, each with a space of its own,
-so that what tasks are sent does not grow with the corpus or the benchmark. No text is shuffled.
+The benchmark is the query set. It is taken in batches of bounded size, each with a space of its
+own, so that what tasks are sent does not grow with the corpus or the benchmark. No text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ _LEAK = pa.schema(
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The ``rank`` of a latent space, the cosine of a candidate, and the size of a batch of items."""
+    """A latent space's ``rank``, a candidate's least cosine, and the size of a batch of items."""
 
     rank: int = 128
     min_cosine: float = 0.3
@@ -174,8 +175,8 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     queries = items.texts.passages()
     for names, texts in from_bundles(batches):
-        leaks = {}
-        for text, item, first, last, cosine in _sightings(texts.passages(), queries, space, settings):
+        leaks, places = {}, _sightings(texts.passages(), queries, space, settings)
+        for text, item, first, last, cosine in places:
             words = items.texts.text(item)
             slack = PASSAGE_WORDS + len(words) // 4
             stretch = texts.text(text)[max(first - slack, 0) : last + len(words) + slack]

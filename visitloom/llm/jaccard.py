@@ -195,7 +195,8 @@ def suffix_distance_bound(left: np.ndarray, right: np.ndarray) -> int:
     """
     cuts = np.arange(0, len(left), len(left) // _SUFFIX_PARTS + 1)
     lead = cuts - np.searchsorted(right, left[cuts])
-    return abs(lead[0]) + np.abs(lead[1:] - lead[:-1]).sum() + abs(len(left) - len(right) - lead[-1])
+    outer = abs(lead[0]) + abs(len(left) - len(right) - lead[-1])
+    return outer + np.abs(lead[1:] - lead[:-1]).sum()
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:

@@ -134,8 +134,8 @@ def nearest_neighbours(
     there are no more than ``count``.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
-    take no part. Repeated vectors are separate candidates; of queries that share an id, the smallest
-    vector counts. If either table is empty there are no rows.
+    take no part. Repeated vectors are separate candidates; of queries that share an id, the
+    smallest vector counts. If either table is empty there are no rows.
     """
     if count < 1:
         raise ValueError("Ask for at least one neighbour")

@@ -1 +1 @@
-"""A quality classifier that is trained from heuristics instead of labels; start at ``classifier``."""
+"""A quality classifier trained from heuristics instead of labels; start at ``classifier``."""

@@ -23,6 +23,18 @@ from visitloom.llm.suffixes.dedup import remove_repeated_substrings
 from visitloom.llm.tokens.dataset import read_token_files, write_token_files
 from visitloom.sources.workspace import Workspace
 
+__all__ = [
+    "benchmark_leaks",
+    "embedding_neighbours",
+    "jaccard_components",
+    "quality_scores",
+    "repeated_substrings",
+    "secret_findings",
+    "shuffled_shards",
+    "source_mix",
+    "token_files",
+]
+
 # What ``jaccard_components`` returns, in DuckDB's dialect and without any filter.
 JACCARD_COMPONENTS_SQL = Path(__file__).with_name("jaccard_components.sql").read_text("utf-8")
 
@@ -92,7 +104,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(
     spark: SparkSession, data_dir: str, *, every: int = 20, count: int = 20
 ) -> DataFrame:
-    """The ``count`` largest inner products, among all vectors, for each id divisible by ``every``."""
+    """For each id divisible by ``every``, the ``count`` vectors with the largest inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), count)
 
@@ -107,7 +119,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(
     spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None
 ) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts and a digest of the base kinds.
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
 
     The ledger is the table ``secret_ledger``, so a later run in the same workspace scans only what
     is new.

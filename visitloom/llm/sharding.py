@@ -81,9 +81,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot`` to every row, replacing columns of those names.
 
     Shard sizes differ by at most one row, and slots run from 0 without gaps. The result depends on
-    the rows and the seed, not on partitioning. Texts, null or of any length, pass through unchanged.
-    Rows that share an id are ordered by a hash of their content, rows without an id come last, and
-    repeated rows each get a slot. An empty table gives no rows.
+    the rows and the seed, not on partitioning. Texts, null or of any length, pass through
+    unchanged. Rows that share an id are ordered by a hash of their content, rows without an id come
+    last, and repeated rows each get a slot. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

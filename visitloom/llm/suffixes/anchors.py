@@ -1,9 +1,9 @@
 """Choosing the few suffixes that are enough to find every repeated window of text.
 
-A window is a string of the minimum match length. Its anchor is the place, among its first few, whose
-eight bytes hash lowest. That depends on the window's bytes alone, so equal windows have anchors at
-equal offsets, followed by equal heads. Neighbouring windows mostly share their anchor, so about one
-suffix in 32 stands for them all.
+A window is a string of the minimum match length. Its anchor is the place, among its first few,
+whose eight bytes hash lowest. That depends on the window's bytes alone, so equal windows have
+anchors at equal offsets, followed by equal heads. Neighbouring windows mostly share their anchor,
+so about one suffix in 32 stands for them all.
 """
 
 from __future__ import annotations

@@ -41,9 +41,9 @@ def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[in
     """Merge decoded runs: for each string in order, its run and what it shares with the last one.
 
     Each node of the tree keeps the loser of its game and the prefix length that it shares with the
-    winner. A string that climbs the last winner's path knows its own shared length with that winner.
-    The longer of two such lengths wins without a look at the strings; only if they are equal are
-    bytes compared, and then from that length on.
+    winner. A string that climbs the last winner's path knows its own shared length with that
+    winner. The longer of two such lengths wins without a look at the strings; only if they are
+    equal are bytes compared, and then from that length on.
     """
     leaves = len(runs)
     heads, losers, shared = [b""] * leaves, [-1] * leaves, [0] * leaves
@@ -75,7 +75,7 @@ def merge_runs(runs: Sequence[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[in
 
 
 def _compare(one: bytes, other: bytes, known: int) -> tuple[int, bool]:
-    """The shared length of two strings that agree in ``known`` bytes, and whether one is smaller."""
+    """The shared length of strings that agree in ``known`` bytes, and if ``one`` is smaller."""
     one, other = one[known:], other[known:]
     if one[:1] != other[:1]:
         return known, one < other

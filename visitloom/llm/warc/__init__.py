@@ -1 +1 @@
-"""Web archives (WARC 1.1, ISO 28500) and the records derived from them; start at ``derivatives``."""
+"""Web archives (WARC 1.1, ISO 28500) and records derived from them; start at ``derivatives``."""

@@ -74,9 +74,9 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the plain or gzipped WARC files whose URIs are in the column ``file``.
 
-    Rows have ``file``, the whole ``record``, its ``headers`` (first values, by lower-case name), its
-    ``block``, and whether the block's ``digest_matches``. Where a file turns out damaged or cut off,
-    its records so far are followed by one row that has only ``file``.
+    Rows have ``file``, the whole ``record``, its ``headers`` (first values, by lower-case name),
+    its ``block``, and whether the block's ``digest_matches``. Where a file turns out damaged or cut
+    off, its records so far are followed by one row that has only ``file``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     ``problem`` is null, ``digest mismatch`` (the derivatives are still made) or ``undecodable
     payload`` (there is no conversion). A null or malformed record gives one row that has only the
     problem ``malformed record``. A response without an id is referred to by a digest of its bytes.
-    Repeated rows give repeated records, other columns are ignored, and an empty table gives no rows.
+    Repeated rows give repeated records, other columns are ignored, and an empty table gives no
+    rows.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +68,7 @@ def _derivatives(raw: bytes | None) -> Iterator[dict]:
     blocks = {"metadata": ("application/json", metadata)}
     if page:
         blocks["conversion"] = ("text/plain; charset=utf-8", page.text.encode(errors="replace"))
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks}
+    ids = {kind: _record_id(source_id, kind) for kind in blocks}
 
     for kind, (content_type, block) in blocks.items():
         headers = [
@@ -85,6 +86,10 @@ def _derivatives(raw: bytes | None) -> Iterator[dict]:
         yield {"warc_type": kind, "refers_to": source_id, "problem": problem, "record": record}
 
 
+def _record_id(source_id: str, kind: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>"
+
+
 def _examine(source: Record, fields: dict[str, str]) -> tuple[dict, Page | None, str | None]:
     """The content of the metadata record, the page if there is one, and any problem."""
     is_http = source.block.startswith(b"HTTP/")
