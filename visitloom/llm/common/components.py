@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links that they hold. Rounds of hooking and shortcutting (Liu and Tarjan, "Simple Concurrent
     Connected Components Algorithms", 2022) then run until the links form stars.
     """
-    pairs = _downward(links).repartition("node")
+    pairs = _downward(links).hint("rebalance", "node")
     pairs = settle(pairs.mapInArrow(_contract, "node long, root long"))
     while not _are_stars(pairs):
         pairs = settle(_hook_and_shortcut(pairs))
