@@ -1,8 +1,10 @@
 """Round trips through every kind of store, and what a second write does to the first."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -68,11 +70,21 @@ class TestSessionStore:
 
         other_days = data_files(tmp_path) - data_files(tmp_path / "date=20170801")
         again = sessions_frame(spark, [session(date="20170801", pageviews=99)])
-        store.deliver(again)
+        store.deliver(again, replacing=["20170801"])
         expected = sessions.where("date != '20170801'").union(again)
         assert_same_rows(store.read().collect(), expected.collect())
         assert other_days < data_files(tmp_path)
 
+    def test_late_rows_join_their_day_once_per_delivery(self, spark, medium_dir, tmp_path):
+        arrived = pq.read_table(f"{medium_dir}/web_sessions.parquet").to_pylist()
+        middle, folder = len(arrived) // 2, str(tmp_path / "store")
+        first = add_file(tmp_path / "first", "web_sessions", arrived[:middle])
+        second = add_file(tmp_path / "second", "web_sessions", arrived[middle:])
+        for delivery in (first, second, first):
+            days = plans.store_sessions_by_day(spark, delivery, folder=folder)
+        stored = dict(days.select("date", "sessions").collect())
+        assert stored == Counter(row["date"] for row in arrived)
+
     def test_jobs_read_only_the_days_of_their_period(self, spark, awkward_dir, tmp_path):
         folder = tmp_path / "web_sessions.parquet"
         SessionStore(spark, str(folder)).deliver(read_sessions(spark, awkward_dir))
@@ -129,18 +141,24 @@ class TestChunks:
             chunks.read()
         assert chunks.read(may_be_empty=True).isEmpty()
 
-    def test_a_stopped_backfill_resumes_with_the_missing_chunks(self, spark, tmp_path):
+    @pytest.mark.parametrize("stop", ["20170707", "20170710"])
+    def test_a_stopped_backfill_resumes_with_the_missing_chunks(self, spark, tmp_path, stop):
         rows = [session(visit=day, date=f"201707{day:02}") for day in range(1, 16)]
         data_dir, folder = add_file(tmp_path, "web_sessions", rows), str(tmp_path / "chunks")
-        until_the_stop = Period("20170701", "20170707")
+        until_the_stop = Period("20170701", stop)
         plans.weekly_extract_job(spark, data_dir, period=until_the_stop, folder=folder)
-        first_week = data_files(folder)
+        first_week = data_files(f"{folder}/chunk=1")
         for _ in range(2):
             resumed = plans.weekly_extract_job(
                 spark, data_dir, period=FORTNIGHT, folder=folder, resume=True
             )
             assert sorted(resumed.select("chunk", "sessions").collect()) == [(1, 7), (2, 7), (3, 1)]
             assert first_week < data_files(folder)
+        assert dict(spark.read.parquet(folder).dtypes)["date"] == "date"
+
+    def test_the_days_of_wanted_chunks_are_pushed_into_the_scan(self, spark, chunks, small_dir):
+        plan = physical_plan(read_sessions(spark, small_dir).where(chunks.covers({2, 3})))
+        assert "GreaterThanOrEqual(date,20170708), LessThanOrEqual(date,20170715)" in plan
 
     def test_chunks_with_different_columns_are_matched_by_name(self, spark, tmp_path):
         values = [(1, 5, None), (1, None, None), (2, None, "b"), (3, 6, "c")]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.features.sessions import session_extract
 from visitloom.functions.draws import SEED
+from visitloom.functions.sessions import session_day
 from visitloom.operators.sampling import sample_exact_share
 from visitloom.periods import TRAINING_YEAR, Period
 from visitloom.reports.audits import contents_by_chunk
@@ -25,12 +26,13 @@ def weekly_extract_job(
 ) -> DataFrame:
     """Backfill sessions into weekly chunks, and report what each stored chunk holds.
 
-    With ``resume``, chunks that the folder already has are kept and only the others are written.
+    With ``resume``, chunks that already have all their days are kept and their days are not read.
     """
     folder = folder or Workspace.scratch(spark).table_path("weekly_extract")
     chunks = ChunkFolder(spark, folder, period, chunk_days)
-    extract = session_extract(read_sessions(spark, data_dir, period))
-    chunks.write(extract, only=chunks.missing() if resume else None)
+    wanted = chunks.missing() if resume else chunks.numbers
+    extract = session_extract(read_sessions(spark, data_dir).where(chunks.covers(wanted)))
+    chunks.write(extract.withColumn("date", session_day()), only=wanted)
     return contents_by_chunk(chunks)
 
 

@@ -11,9 +11,19 @@ from visitloom.sources.workspace import Workspace
 
 
 def store_sessions_by_day(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    delivery: str | None = None,
+    replace_days: str | None = None,
 ) -> DataFrame:
-    """Add or replace the delivered days in a session store, and count what each day holds."""
+    """Add a delivery to a session store, at most once, and count what each stored day holds.
+
+    ``delivery`` is its id, by default a digest of its rows. ``replace_days`` lists, joined by
+    commas, the days that it holds in full and that lose their earlier rows.
+    """
     store = SessionStore(spark, folder or Workspace.scratch(spark).table_path("session_store"))
-    store.deliver(read_sessions(spark, data_dir))
+    replacing = replace_days.split(",") if replace_days else ()
+    store.deliver(read_sessions(spark, data_dir), delivery, replacing)
     return contents_by_day(store.read())

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,21 +53,36 @@ class ChunkFolder:
         return {int(number) for number in list_partitions(self.spark, self.folder, "chunk")}
 
     def missing(self) -> set[int]:
-        """The chunks that a stopped backfill still has to write."""
-        return set(self.numbers) - self.written()
+        """The chunks that a stopped backfill still has to write: absent ones and short ones."""
+        days = self._layout()["days"]
+        whole = {n for n in self.numbers if days.get(str(n), 0) >= self._days_of(n, n).days}
+        return set(self.numbers) - (whole & self.written())
+
+    def covers(self, chunks: Collection[int]) -> Column:
+        """Whether the text in ``date`` is a day of these chunks, as a test that a scan can use."""
+        ranges = [F.lit(False)]
+        for _, neighbours in groupby(enumerate(sorted(chunks)), lambda pair: pair[1] - pair[0]):
+            run = [number for _, number in neighbours]
+            ranges.append(self._days_of(run[0], run[-1]).covers("date"))
+        return reduce(operator.or_, ranges)
 
     def write(self, rows: DataFrame, only: Collection[int] | None = None) -> None:
-        """Replace all chunks, or ``only`` the given ones, with the rows of their days."""
-        self._record_layout(rows.schema)
+        """Replace all chunks, or ``only`` the given ones, with the rows of their days.
+
+        The number of days in each chunk is noted once its rows are safe, and is 0 until then.
+        """
+        chunks = [number for number in self.numbers if only is None or number in only]
+        self._record_layout(rows.schema, dict.fromkeys(chunks, 0))
         numbered = self._numbered(rows)
         if only is not None:
-            numbered = numbered.where(F.col("chunk").isin(sorted(only)))
-        replaced = self.written().intersection(self.numbers if only is None else only)
+            numbered = numbered.where(F.col("chunk").isin(chunks))
+        replaced = self.written().intersection(chunks)
         replace_partitions(numbered, self.folder, "chunk")
         if replaced:
             filled = {row.chunk for row in numbered.select("chunk").distinct().collect()}
             for number in replaced - filled:
                 rows.limit(0).write.mode("overwrite").parquet(f"{self.folder}/chunk={number}")
+        self._record_layout(rows.schema, {n: self._days_of(n, n).days for n in chunks})
 
     def read(self, *, may_be_empty: bool = False) -> DataFrame:
         """All chunks as one table with a ``chunk`` column. A folder without any is an error."""
@@ -76,14 +95,24 @@ class ChunkFolder:
     def _layout_path(self) -> str:
         return f"{self.folder}/_layout.json"
 
-    def _record_layout(self, schema: T.StructType) -> None:
+    def _days_of(self, first_chunk: int, last_chunk: int) -> Period:
+        end = min(last_chunk * self.chunk_days, self.period.days)
+        offsets = (first_chunk - 1) * self.chunk_days, end - 1
+        return Period(*(f"{self.period.first_day + timedelta(days):%Y%m%d}" for days in offsets))
+
+    def _layout(self) -> dict:
         """Refuse a second numbering in one folder, under which a day would be stored twice."""
         numbering = {"start": self.period.start, "chunk_days": self.chunk_days}
+        layout = {"numbering": numbering, "days": {}}
         if exists(self.spark, self._layout_path):
-            earlier = read_note(self.spark, self._layout_path)["numbering"]
-            if earlier != numbering:
-                raise ValueError(f"{self.folder} is numbered by {earlier}, not by {numbering}")
-        layout = {"numbering": numbering, "schema": schema.jsonValue()}
+            layout |= read_note(self.spark, self._layout_path)
+        if (earlier := layout["numbering"]) != numbering:
+            raise ValueError(f"{self.folder} is numbered by {earlier}, not by {numbering}")
+        return layout
+
+    def _record_layout(self, schema: T.StructType, days: dict[int, int]) -> None:
+        layout = self._layout() | {"schema": schema.jsonValue()}
+        layout["days"] |= {str(number): count for number, count in days.items()}
         write_note(self.spark, self._layout_path, layout)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:

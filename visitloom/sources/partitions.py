@@ -18,14 +18,14 @@ WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def replace_partitions(rows: DataFrame, folder: str, by: str) -> None:
+def replace_partitions(rows: DataFrame, folder: str, *by: str) -> None:
     """Replace the divisions for which there are rows and leave all others untouched.
 
     Divisions appear only once the whole write has succeeded, so a write that is repeated or
     was interrupted never doubles rows. Rebalancing gives a small division one file and splits a
     large one among many tasks.
     """
-    writer = rows.hint("rebalance", by).write.partitionBy(by)
+    writer = rows.hint("rebalance", by[0]).write.partitionBy(*by)
     with session_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 

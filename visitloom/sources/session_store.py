@@ -1,13 +1,19 @@
-"""Nested sessions kept with one division per day."""
+"""Nested sessions kept with one division per day, and within a day one per delivery."""
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from visitloom.periods import Period
-from visitloom.sources.partitions import read_partitions, replace_partitions
+from visitloom.periods import Period, parse_day
+from visitloom.runtime import small_table
+from visitloom.sources.folders import exists, write_note
+from visitloom.sources.partitions import list_partitions, read_partitions, replace_partitions
 from visitloom.sources.schemas import WEB_SESSIONS
 
 
@@ -18,12 +24,43 @@ class SessionStore:
     spark: SparkSession
     folder: str
 
-    def deliver(self, sessions: DataFrame) -> None:
-        """Store whole days. A day that was delivered before is replaced."""
-        replace_partitions(sessions.to(WEB_SESSIONS), self.folder, "date")
+    def deliver(
+        self, sessions: DataFrame, delivery: str | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """Add the rows to their days, once per ``delivery`` id.
+
+        Only the days named in ``replacing`` lose their earlier rows, so a late row costs its day
+        nothing. Without an id, a digest of the rows stands for one. A finished delivery that comes
+        again changes nothing, and an interrupted one is completed by running it again.
+        """
+        sessions, days = sessions.to(WEB_SESSIONS), sorted(set(replacing), key=parse_day)
+        delivery = delivery or _digest(sessions, days)
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
+            raise ValueError(f"A delivery id has letters, digits and _.- only, unlike {delivery!r}")
+        receipt = f"{self.folder}/_deliveries/{delivery}.json"
+        if exists(self.spark, receipt):
+            return
+        stamped = sessions.withColumn("delivery", F.lit(delivery))
+        replace_partitions(stamped, self.folder, "date", "delivery")
+        for day in days:
+            self._empty_other_deliveries(day, delivery)
+        write_note(self.spark, receipt, {"replaced": days})
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The sessions of a period, for which no other day's files are opened, or all of them."""
         stored = read_partitions(self.spark, self.folder, WEB_SESSIONS)
         sessions = stored.select(*WEB_SESSIONS.names)
         return sessions.where(period.covers("date")) if period else sessions
+
+    def _empty_other_deliveries(self, day: str, delivery: str) -> None:
+        folder = f"{self.folder}/date={day}"
+        nothing = small_table(self.spark, [], WEB_SESSIONS).drop("date")
+        for other in set(list_partitions(self.spark, folder, "delivery")) - {delivery}:
+            nothing.write.mode("overwrite").parquet(f"{folder}/delivery={other}")
+
+
+def _digest(sessions: DataFrame, replaced_days: list[str]) -> str:
+    """The same for the same rows in any order, and different for any other rows."""
+    row = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    count, total = sessions.agg(F.count("*"), F.sum(row)).first()
+    return "rows-" + hashlib.sha256(f"{count} {total} {replaced_days}".encode()).hexdigest()[:20]

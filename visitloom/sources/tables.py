@@ -11,7 +11,9 @@ from visitloom.sources.schemas import TABLES
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a look at the file footers."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    # Spark adds a column for every level of folders, declared or not.
+    return rows.select(*TABLES[name].names)
 
 
 def read_sessions(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
