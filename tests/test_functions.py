@@ -4,6 +4,7 @@ import json
 import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,7 @@ def test_anything_but_one_strict_object_is_unreadable(spark):
 def test_a_list_is_read_whole_or_not_at_all(spark):
     element = T.StructType().add("flag", "boolean").add("inner", RECORD)
     broken = ['{"flag": true}', '[{"flag": true}, {"fl', '[{"flag": true}, 3]', "[{}, null]"]
+    broken += ['[{"flag": true}]],"x":[[1]', '[{"flag": true}]],"end_of_body":true} junk']
     mistyped = '[{"flag": "true", "inner": 5}, {"flag": true, "inner": {"n": "2"}}]'
     *unread, empty, read = decoded(spark, [*broken, "[]", mistyped], T.ArrayType(element))
     assert unread == [None] * len(broken)
@@ -90,12 +92,18 @@ def test_decoding_agrees_with_python_on_randomly_damaged_text(spark):
         for _ in range(chance.randint(1, 3)):
             text[chance.randrange(len(text))] = chance.choice([*'{}[]",:\\ 0a\n', ""])
         texts.append("".join(text))
+    whole = '{"a": [{"n": 7}], "x": [{"n": 8, "y": [[1], 2]}], "body": [{"n": 9}]}'
+    texts += [whole[start:end] for end in range(len(whole) + 1) for start in range(end)]
+    tails = ["]", "}", ",", "[", '"x":', '"body":', '"end_of_body":true', '{"n": 2}', " ", '"']
+    texts += ['{"n": 1}]' + "".join(tail) for tail in product(tails, repeat=4)]
 
     def by_python(text):
         try:
             record = json.loads(text)
         except ValueError:
             return None
+        if not isinstance(record, dict):
+            return None
         number = str(record.get("n"))
         return [int(number) if re.fullmatch(r"-?[0-9]+", number) else None]
 

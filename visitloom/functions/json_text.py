@@ -3,6 +3,10 @@
 On its own ``from_json`` accepts text after the first value, keeps the readable start of a broken
 record and refuses quoted numbers. Here the text is parsed inside an envelope, whose last field is
 reached only if the text is exactly one value, and numbers are read as text and checked afterwards.
+
+Text could close the envelope's list itself and forge the rest. Such text is also parsed as the
+value of a field. After its first value, nothing can continue both a list and an object, so only a
+text that is exactly one value passes both.
 """
 
 from __future__ import annotations
@@ -28,8 +32,9 @@ def decode(text: Column, data_type: T.StructType | T.ArrayType) -> Column:
     def unpack(envelope: Column) -> Column:
         # A reported problem may be bad syntax or only a mistyped field. The second parse that
         # tells them apart runs for those few rows alone.
-        readable = _is_sound(envelope, data_type) | is_readable(text, data_type)
-        return F.when(readable, _typed(F.get(envelope["body"], 0), data_type))
+        readable = _is_sound(envelope, data_type) | _has_outline(text, data_type)
+        value = _typed(F.get(envelope["body"], 0), data_type)
+        return F.when(readable & _keeps_to_envelope(text), value)
 
     # Passing the envelope through a one-element array parses it once for all its uses.
     return F.transform(F.array(_parse(text, _numbers_as_text(data_type))), unpack)[0]
@@ -37,6 +42,18 @@ def decode(text: Column, data_type: T.StructType | T.ArrayType) -> Column:
 
 def is_readable(text: Column, data_type: T.StructType | T.ArrayType) -> Column:
     """Whether ``text`` is one valid object, or list of objects, whatever their fields hold."""
+    return _has_outline(text, data_type) & _keeps_to_envelope(text)
+
+
+def _keeps_to_envelope(text: Column) -> Column:
+    """Only text with a comma after a closing bracket can forge anything, and needs this parse."""
+    as_field = F.concat(F.lit('{"body":'), text, F.lit(',"end_of_body":true}'))
+    parsed = F.array(F.from_json(as_field, "end_of_body boolean, problem string", _STRICT))
+    whole = F.exists(parsed, lambda found: found["end_of_body"] & found["problem"].isNull())
+    return ~text.rlike(r"\]\s*,") | F.coalesce(whole, F.lit(False))
+
+
+def _has_outline(text: Column, data_type: T.StructType | T.ArrayType) -> Column:
     outline = T.ArrayType(T.StructType()) if isinstance(data_type, T.ArrayType) else T.StructType()
     return F.exists(F.array(_parse(text, outline)), lambda parsed: _is_sound(parsed, data_type))
 
