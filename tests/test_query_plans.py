@@ -6,8 +6,10 @@ import pytest
 
 from tests.helpers import physical_plan
 from visitloom import plans
+from visitloom.features.sessions import session_extract
+from visitloom.operators.sampling import sample_exact_share
 from visitloom.reports.recommendations import top_items
-from visitloom.sources.tables import read_table
+from visitloom.sources.tables import read_sessions, read_table
 
 
 def leaves_read(plan):
@@ -37,6 +39,24 @@ def test_reports_read_only_their_fields_and_days(spark, small_dir, job, leaves,
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [plans.traffic_day_report_job, plans.sales_breakdown_job])
+def test_headline_reports_scan_once_and_sort_nothing_globally(spark, small_dir, job):
+    plan = physical_plan(job(spark, small_dir))
+    assert plan.count("ReadSchema") == 1
+    assert "rangepartitioning" not in plan
+
+
+def test_undrawn_rows_are_dropped_before_their_hits_are_shuffled(
+    spark, medium_dir, as_if_large, monkeypatch
+):
+    # Room for a cut-off per day, but not for a list of the drawn rows.
+    monkeypatch.setattr("visitloom.operators.joins.MAX_BROADCAST_BYTES", 25_000)
+    sample = sample_exact_share(session_extract(read_sessions(spark, medium_dir)), ["date"], 0.1)
+    down_to_the_scan = physical_plan(sample).partition("Scan parquet")[0]
+    before_any_shuffle = down_to_the_scan.rpartition(" Exchange")[2]
+    assert re.search("Filter.*BroadcastHashJoin.*BroadcastHashJoin", before_any_shuffle, re.DOTALL)
+
+
 def test_the_hit_summary_skips_the_fields_it_does_not_use(spark, small_dir):
     read = leaves_read(physical_plan(plans.visitor_hit_features(spark, small_dir)))
     assert read.isdisjoint({"pagePath", "pageTitle", "eventLabel", "productSKU", "date"})

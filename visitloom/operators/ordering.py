@@ -36,6 +36,19 @@ def top_rows(rows: DataFrame, measure: str, ties: Sequence[str], count: int) ->
     return rows.orderBy(F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)).limit(count)
 
 
+def top_of_part(
+    rows: DataFrame, part: Column, measure: str, ties: Sequence[str], count: int
+) -> DataFrame:
+    """As ``top_rows`` for the rows where ``part`` holds; all other rows stay.
+
+    The other rows are groups of their own, so they must be few for any one value of ``ties``.
+    """
+    keys = [part, *[F.when(~part, F.col(name)) for name in ties]]
+    order = [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(~part | (F.col("_place") <= count)).drop("_place")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -78,14 +91,20 @@ def _totals_of_other_blocks(
 
 
 def count_successions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """The ``count`` of each ``value`` with the non-null one ``following`` it in its group.
 
-    Rows that tie in ``order`` go by their value.
+    Rows that tie in ``order`` go by their value. An estimate of the ``largest_group`` saves a pass
+    over the rows; it chooses the plan and never changes the result.
     """
     order = [*order, value]
-    largest_group = rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
+    if largest_group is None:
+        largest_group = rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
     if largest_group <= MAX_ROWS_PER_WINDOW:
         pairs = _neighbours(rows, keys, order, value, value)
     else:

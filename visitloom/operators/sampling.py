@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.arithmetic import whole_quotient
+from visitloom.functions.arithmetic import flag, or_zero
 from visitloom.functions.draws import SEED, uniform_draw
 from visitloom.operators.joins import Lookup
 from visitloom.operators.ordering import running_totals
+from visitloom.runtime import run_together
 
 TRAIN = "train"
 TEST = "test"
@@ -41,8 +43,13 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     return rows.withColumn("weight", F.try_divide(F.lit(total / classes), class_size))
 
 
-def repeat_rows(rows: DataFrame, times: Column, partitions: int | None = None) -> DataFrame:
-    """Each row ``times`` times. The copies of a very frequent row are made by many tasks."""
+def repeat_rows(
+    rows: DataFrame, times: Column, partitions: int | None = None, number: str | None = None
+) -> DataFrame:
+    """Each row ``times`` times. The copies of a very frequent row are made by many tasks.
+
+    ``number`` names a column to add, which counts each row's copies from 1.
+    """
     first_copies = F.sequence(F.lit(1), F.col("_times"), F.lit(_COPIES_PER_RUN))
     runs = (
         rows.withColumn("_times", times.cast("long"))
@@ -52,7 +59,7 @@ def repeat_rows(rows: DataFrame, times: Column, partitions: int | None = None) -
     spread = runs.repartition(partitions) if partitions else runs.hint("rebalance")
     last_copy = F.least("_times", F.col("_first") + (_COPIES_PER_RUN - 1))
     copies = spread.withColumn("_copy", F.explode(F.sequence("_first", last_copy)))
-    return copies.select(*rows.columns)
+    return copies.select(*rows.columns, *([F.col("_copy").alias(number)] if number else []))
 
 
 def sample_exact_share(
@@ -60,30 +67,27 @@ def sample_exact_share(
 ) -> DataFrame:
     """Draw ``share`` of each group's rows without replacement, rounded with halves to even.
 
-    A group's rows are lined up in the order of a seeded digest of their content and drawn at
-    even steps from a random start (systematic sampling from a shuffled list; Madow, 1949). Every
-    row, and every copy of a row, has the same chance. Only the digests are sorted.
+    Every row, and every further copy of a row, gets a lot from a seeded digest of its content, and
+    each group's lowest lots are drawn. Only the lots are sorted. Whole rows are then picked by one
+    cut-off per group and a short list of the drawn further copies, before any of them is shuffled.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies from 0 to 1, unlike {share}")
     content = F.concat(F.lit(str(seed)), F.to_json(F.struct(*rows.columns)))
     digested = rows.withColumn("_digest", F.unhex(F.md5(content)))
-    line = running_totals(digested.groupBy(*by, "_digest").count(), by, ["_digest"], ["count"])
-
-    size = F.col("count_in_all")
-    wanted = F.bround(size * F.lit(Decimal(str(share)))).cast("decimal(18, 0)")
-    start = F.floor(uniform_draw("sample", by, seed) * size)
-
-    def drawn_among(first_rows: Column) -> Column:
-        return whole_quotient(first_rows * wanted + start, size)
-
-    reached = F.col("count_so_far")
-    times = drawn_among(reached) - drawn_among(reached - F.col("count"))
-    draws = line.select("_digest", times.alias("_drawn")).where(F.col("_drawn") > 0)
-    chosen = (
-        Lookup.of(draws, ["_digest"])
-        .attach_to(digested)
-        .where(F.col("_drawn").isNotNull())
-        .dropDuplicates(["_digest"])
-    )
-    return repeat_rows(chosen, F.col("_drawn")).select(*rows.columns)
+    counts = digested.groupBy(*by, "_digest").count()
+    copies = repeat_rows(counts, F.col("count"), number="_number").withColumn("rows", F.lit(1))
+    is_first = F.col("_number") == 1
+    further_lot = F.unhex(F.md5(F.concat(F.hex("_digest"), "_number")))
+    lots = copies.withColumn("_lot", F.when(is_first, F.col("_digest")).otherwise(further_lot))
+    wanted = F.bround(F.col("rows_in_all") * F.lit(Decimal(str(share))))
+    drawn = running_totals(lots, by, ["_lot"], ["rows"]).where(F.col("rows_so_far") <= wanted)
+
+    cut_offs = drawn.groupBy(*by).agg(F.max("_lot").alias("_cut_off"))
+    further = drawn.where(~is_first).groupBy("_digest").agg(F.count("*").alias("_further"))
+    measured = partial(Lookup.of, cut_offs, by), partial(Lookup.of, further, ["_digest"])
+    for lookup in run_together(rows.sparkSession, *measured):
+        digested = lookup.attach_to(digested)
+    times = flag(F.col("_digest") <= F.col("_cut_off")) + or_zero("_further")
+    chosen = digested.where(times > 0).dropDuplicates(["_digest"])
+    return repeat_rows(chosen, times).select(*rows.columns)

@@ -23,6 +23,9 @@ TIME_EDGES = (60, 300, 900)
 
 TOP = 20
 
+# The tracker records about this many hits for a visit and day at the most.
+MOST_HITS_PER_ROW = 500
+
 
 def _bucket(tests: Sequence[Column], labels: Sequence[str]) -> Column:
     return F.coalesce(*map(F.when, tests, labels), F.lit(labels[-1]))
@@ -82,7 +85,9 @@ def top_moves(sessions: DataFrame, count: int = TOP) -> DataFrame:
     """The most frequent moves from one page to the next. The rows of one visit are pooled."""
     visit = ["fullVisitorId", "visitId"]
     pages = _hits_of_type(sessions, "PAGE", ["hitNumber", "page.pagePath"], visit)
-    successions = count_successions(pages, visit, ["hitNumber"], "page_pagePath")
+    most_rows = sessions.groupBy(*visit).count().agg(F.max("count")).first()[0] or 0
+    largest = most_rows * MOST_HITS_PER_ROW
+    successions = count_successions(pages, visit, ["hitNumber"], "page_pagePath", largest)
     moves = successions.toDF("current_page", "next_page", "frequency")
     return top_rows(moves, "frequency", ["current_page", "next_page"], count)
 

@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.money import sum_units
-from visitloom.operators.ordering import top_rows
+from visitloom.operators.ordering import top_of_part
 
 DIMENSIONS = {"source": "traffic_source", "device": "device_type", "country": "country"}
 
 
-def sales_by(sales: DataFrame, dimension: str) -> DataFrame:
-    """Visits, transactions, transactions per visit and revenue for each value of a dimension."""
-    totals = sales.groupBy(F.col(DIMENSIONS[dimension]).alias("label")).agg(
-        F.count("*").alias("total_visits"),
-        F.sum("transactions").alias("total_transactions"),
-        (F.sum("transactions") / F.count("*")).alias("conversion_rate"),
-        sum_units("revenue").alias("total_revenue"),
+def sales_by(sales: DataFrame, *dimensions: str) -> DataFrame:
+    """Visits, transactions, transactions per visit and revenue for each value of each dimension."""
+    labels = [F.col(DIMENSIONS[name]).alias(name) for name in dimensions]
+    return (
+        sales.unpivot(["transactions", "revenue"], labels, "dimension", "label")
+        .groupBy("dimension", "label")
+        .agg(
+            F.count("*").alias("total_visits"),
+            F.sum("transactions").alias("total_transactions"),
+            (F.sum("transactions") / F.count("*")).alias("conversion_rate"),
+            sum_units("revenue").alias("total_revenue"),
+        )
     )
-    return totals.select(F.lit(dimension).alias("dimension"), "*").orderBy(F.desc("total_visits"))
 
 
 def sales_breakdown(sales: DataFrame, countries: int = 10) -> DataFrame:
-    """Every source, every device and the countries with the highest revenue."""
-    top_countries = top_rows(sales_by(sales, "country"), "total_revenue", ["label"], countries)
-    return sales_by(sales, "source").union(sales_by(sales, "device")).union(top_countries)
+    """Every source, every device and the countries with the highest revenue, from one pass."""
+    totals, is_country = sales_by(sales, *DIMENSIONS), F.col("dimension") == "country"
+    return top_of_part(totals, is_country, "total_revenue", ["label"], countries)

@@ -5,42 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.operators.ordering import top_rows
+from visitloom.operators.ordering import top_of_part
+from visitloom.runtime import small_table
 
-
-def _engagement() -> list[Column]:
-    single_page = F.count_if(F.col("totals.pageviews") == 1)
-    return [
-        F.avg("totals.pageviews").alias("avg_pageviews"),
-        F.avg("totals.timeOnSite").alias("avg_time_on_site"),
-        F.try_divide(single_page, F.count("*")).alias("bounce_rate"),
-    ]
-
-
-def overall_traffic(sessions: DataFrame) -> DataFrame:
-    """One row. Visits are distinct visit ids, and a bounce is a session with one pageview."""
-    return sessions.agg(F.count_distinct("visitId").alias("visits"), *_engagement())
-
-
-def traffic_by(sessions: DataFrame, field: str) -> DataFrame:
-    """Sessions and their engagement for each ``label``, a value of the field, largest first."""
-    groups = sessions.groupBy(F.col(field).alias("label")).agg(
-        F.count("*").alias("visits"), *_engagement()
-    )
-    return groups.orderBy(F.desc("visits"))
+OVERALL = "overall"
+SECTIONS = {
+    "source": "trafficSource.source",
+    "device": "device.deviceCategory",
+    "country": "geoNetwork.country",
+}
 
 
 def traffic_report(sessions: DataFrame, countries: int = 10) -> DataFrame:
-    """The overall figures, those of every source and device, and the most engaged countries."""
-    by_country = traffic_by(sessions, "geoNetwork.country")
-    overall = overall_traffic(sessions).select(F.lit(None).cast("string").alias("label"), "*")
-    return (
-        _section("overall", overall)
-        .union(_section("source", traffic_by(sessions, "trafficSource.source")))
-        .union(_section("device", traffic_by(sessions, "device.deviceCategory")))
-        .union(_section("country", top_rows(by_country, "avg_pageviews", ["label"], countries)))
+    """The overall figures, those of every source and device, and the most engaged countries.
+
+    Overall, visits are distinct visit ids; elsewhere they are sessions. A bounce is a session with
+    one pageview. All sections come from one pass.
+    """
+    parts = [_part(name, F.col(field), F.lit(None)) for name, field in SECTIONS.items()]
+    counted = sessions.select(
+        F.inline(F.array(_part(OVERALL, F.lit(None), F.col("visitId")), *parts)),
+        F.lit(1).alias("session"),
+        "totals.pageviews",
+        "totals.timeOnSite",
+    )
+    # A row that counts for nothing gives a day without sessions its overall line.
+    blank = small_table(sessions.sparkSession, [(OVERALL,)], "section string")
+    rows = F.count("session")
+    visits = F.when(F.col("section") == OVERALL, F.count_distinct("visit")).otherwise(rows)
+    report = (
+        counted.unionByName(blank, allowMissingColumns=True)
+        .groupBy("section", "label")
+        .agg(
+            visits.alias("visits"),
+            F.avg("pageviews").alias("avg_pageviews"),
+            F.avg("timeOnSite").alias("avg_time_on_site"),
+            F.try_divide(F.count_if(F.col("pageviews") == 1), rows).alias("bounce_rate"),
+        )
     )
+    return top_of_part(report, F.col("section") == "country", "avg_pageviews", ["label"], countries)
 
 
-def _section(name: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(name).alias("section"), "*")
+def _part(section: str, label: Column, visit: Column) -> Column:
+    return F.struct(F.lit(section).alias("section"), label.alias("label"), visit.alias("visit"))
