@@ -6,12 +6,15 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from visitloom.evaluation.classification import classification_metrics
 from visitloom.evaluation.regression import error_summary
-from visitloom.models import classifiers, regressors
+from visitloom.models import boosting, classifiers, regressors
 from visitloom.models.inputs import VECTOR, Features, InputEncoder, Layout
 from visitloom.models.inspection import importance_shares, leaf_sizes, linear_weights
 from visitloom.models.predictor import Ensemble, Predictor, scores_by_model
@@ -76,6 +79,10 @@ class TestInputs:
             held_out += ids
         assert sorted(held_out) == [(key, 100) for key in range(300)]
 
+    def test_too_few_keys_for_the_folds_are_an_error(self, spark):
+        with pytest.raises(ValueError, match="5 folds"):
+            TrainingSet.of(spark.range(3), Features(["id"]), keys=["id"]).folds(5)
+
     def test_training_needs_examples_and_their_columns(self, examples):
         with pytest.raises(ValueError, match="no examples"):
             TrainingSet.of(examples.where("false"), FEATURES, "y", ["id"])
@@ -155,14 +162,66 @@ class TestRegressors:
         used = weights != 0
         assert pull[used] == pytest.approx(alpha * l1_ratio * np.sign(weights[used]), abs=1e-5)
 
-    def test_each_later_tree_removes_the_given_share_of_the_residual(self, spark):
-        corners = [(a, b, 10 * a + b) for a in (0, 1) for b in (0, 1)]
-        rows = small_table(spark, corners, "a int, b int, y int")
-        training = TrainingSet.of(rows, Features(["a", "b"]), "y", ["y"])
-        learner = regressors.LeafLimitedBoosting(trees=3, rate=0.1, leaves=2, min_leaf=1)
-        stumps = learner.fit(training)
-        errors = regressors.errors_by_tree(stumps.model, training.vectors(stumps.layout))
-        assert errors == pytest.approx([0.25, 0.25 * 0.9**2, 0.25 * 0.9**4])
+    def test_a_wide_ridge_meets_the_conditions_of_the_minimum(self, spark):
+        rows = spark.range(4800).selectExpr(
+            "string(id % 1600) AS kind", "id % 1600 % 7 + id % 3 AS y"
+        )
+        training = TrainingSet.of(rows, Features([], ["kind"]), "y")
+        ridge = regressors.ElasticNet(0.001, 0).fit(training)
+        intercept, *weights = linear_weights(ridge).collect()
+        table, effects = rows.toPandas(), pd.Series({row.category: row.weight for row in weights})
+        residuals = table.y - intercept.weight - table.kind.map(effects)
+        pull = residuals.groupby(table.kind).sum() / len(table) - 0.001 * effects
+        assert len(effects) == 1600
+        assert max(pull.abs().max(), abs(residuals.mean())) < 1e-7
+
+    def test_a_linear_fit_that_does_not_converge_is_an_error(self, examples):
+        training = TrainingSet.of(examples, FEATURES, "y")
+        with pytest.raises(RuntimeError, match="did not converge"):
+            regressors.ElasticNet(0.1, 1, max_iterations=2).fit(training)
+
+    def test_a_forest_draws_its_bootstrap_from_single_examples(self, spark):
+        rows = spark.range(100_000).selectExpr("id % 2 AS x", "10 * (id % 2) + id % 7 AS label")
+        ours = regressors.Forest(trees=60).fit(TrainingSet.of(rows, Features(["x"]), "label")).model
+        vectors = rows.withColumn("features", array_to_vector(F.array("x")))
+        plain = RandomForestRegressor(numTrees=60, seed=1).fit(vectors)
+        spreads = [np.std([t.predict(Vectors.dense(0)) for t in m.trees]) for m in (ours, plain)]
+        assert spreads[0] == pytest.approx(spreads[1], rel=0.4)
+
+    def test_every_tree_removes_the_given_share_of_the_residual(self, spark):
+        rows = spark.range(2).selectExpr("id", "10 * id AS y")
+        training = TrainingSet.of(rows, Features(["id"]), "y")
+        curve = regressors.LeafLimitedBoosting(trees=4, min_leaf=1).learning_curve(training)
+        assert curve.train_errors == pytest.approx([25 * 0.81**number for number in range(1, 5)])
+
+    def test_a_leaf_budget_is_spent_on_the_largest_gains_at_any_depth(self, spark):
+        rows = spark.range(32).selectExpr("id AS x", "pow(1.5, id) AS y")
+        training = TrainingSet.of(rows, Features(["x"]), "y")
+
+        def tree(**limits):
+            learner = regressors.LeafLimitedBoosting(trees=1, min_leaf=1, **limits)
+            return learner.fit(training).model.trees[0]
+
+        assert tree(leaves=31).leaves == 31
+        assert tree(leaves=31).depth() > tree(leaves=31, max_depth=7).depth() == 7
+
+        def squared_error(cuts):
+            parts = np.split(1.5 ** np.arange(32), sorted(cuts))
+            return sum(len(part) * part.var() for part in parts)
+
+        cuts = set()
+        for _ in range(5):
+            cuts.add(min(set(range(1, 32)) - cuts, key=lambda cut: squared_error({*cuts, cut})))
+        leaves = tree(leaves=6).leaves_of(np.arange(32)[:, None])
+        assert set(np.flatnonzero(np.diff(leaves)) + 1) == cuts
+
+    def test_passes_over_spread_cells_grow_the_same_trees(self, examples, monkeypatch):
+        learner, curves = regressors.LeafLimitedBoosting(trees=11, leaves=3), []
+        monkeypatch.setattr("visitloom.runtime.MIN_SOLVER_ROWS_PER_TASK", 1000)
+        for most_fetched in (10**6, 0):
+            monkeypatch.setattr(boosting, "MAX_FETCHED_CELLS", most_fetched)
+            curves.append(learner.learning_curve(TrainingSet.of(examples, FEATURES, "y")))
+        assert curves[1].train_errors == pytest.approx(curves[0].train_errors)
 
     @pytest.mark.parametrize(
         ("errors", "last"),
@@ -179,7 +238,7 @@ class TestRegressors:
     def test_the_delivered_booster_ends_where_its_curve_does(self, examples):
         training = TrainingSet.of(examples, Features(["noise"]), "y", ["id"])
         curve = regressors.Boosting().learning_curve(training)
-        assert curve.predictor.model.getNumTrees == len(curve.validation_errors) < 100
+        assert len(curve.predictor.model.trees) == len(curve.validation_errors) < 100
         errors = [side.mean_squared_error(curve.predictor) for side in training.hold_out(0, 10)]
         assert errors == pytest.approx([curve.train_errors[-1], curve.validation_errors[-1]])
 
@@ -191,7 +250,7 @@ class TestRegressors:
         assert leaf_sizes(predictor, training).collect() == [expected]
 
     @pytest.mark.parametrize(
-        "learner", [regressors.Forest(), regressors.LeafLimitedBoosting(trees=1)]
+        "learner", [regressors.Forest(), regressors.LeafLimitedBoosting(trees=1, rate=1.0)]
     )
     def test_trees_do_not_overlook_one_example_with_very_many_copies(self, spark, learner):
         buyers = spark.range(300_000).selectExpr("id", "1 + id % 3 AS x", "17 + id / 1e6 AS y")

@@ -130,9 +130,11 @@ def test_the_learning_curve_ends_with_five_trees_without_gain(spark, data_dir, w
     assert (curve.train_mse.diff().dropna() <= 1e-9).all()
     gained = curve.validation_mse < curve.validation_mse.cummin().shift(fill_value=np.inf) - 1e-4
     history = "".join("+" if gain else "-" for gain in gained)
-    assert history.index("-----") == len(history) - 5
+    assert "-----" not in history[:-1]
+    assert history.endswith("-----") or len(history) == 100
+    assert curve.train_mse[0] > 0.7 * label.var(ddof=0)
     stored = Predictor.load(spark, workspace.model_path("log_revenue_boosting"))
-    assert stored.model.getNumTrees == len(curve)
+    assert len(stored.model.trees) == len(curve)
 
 
 def test_boosted_trees_keep_to_their_leaf_budget(spark, awkward_dir):
@@ -167,11 +169,33 @@ def test_the_tuned_forest_is_stored_and_repeats_its_test_error(spark, small_dir,
     assert tried.mse[0] == pytest.approx(np.mean((scored.log_revenue - scored.score) ** 2))
 
 
-def test_five_regressors_are_judged_on_the_same_held_out_sessions(spark, small_dir):
-    result = plans.ensemble_revenue_job(spark, small_dir).toPandas().set_index("model")
+def test_five_regressors_are_judged_on_the_same_held_out_sessions(spark, small_dir, workspace):
+    compared = plans.ensemble_revenue_job(spark, small_dir, workspace=workspace)
+    result = compared.toPandas().set_index("model")
     assert len(result) == 5
     assert list(result.index[result.settings.isna()]) == ["Ensemble"]
     assert set(result.sessions) == {len(year_of_sessions(small_dir))}
     assert (result.test_rows / result.sessions).between(0.15, 0.25).all()
     assert np.ptp(result.mse / (1 - result.r2)) < 1e-9
     assert result.r2.min() > 0.5
+
+    for name in ("RandomForest", "GradientBoosting", "LeafLimitedBoosting"):
+        listed = (pair.split("=") for pair in result.settings[name].split(", "))
+        settings = {key: float(value.replace("unlimited", "30")) for key, value in listed}
+        model = Predictor.load(spark, workspace.model_path(f"tuned_{name}")).model
+        if name == "RandomForest":
+            assert model.getNumTrees == settings["trees"]
+            assert model.getMaxDepth() == settings["max_depth"]
+            continue
+        assert len(model.trees) <= settings["trees"]
+        assert max(tree.depth() for tree in model.trees) <= settings["max_depth"]
+        # Sessions without a purchase have a label of almost 0, which the first tree moves toward.
+        assert -min(model.trees[0].values) == pytest.approx(settings["rate"] * model.mean, rel=0.05)
+
+
+def test_held_out_rows_do_not_shape_fills_or_codes(spark):
+    train = [session(pageviews=2, source="b"), session()]
+    held_out = [session(visit=2, pageviews=90, source="a")] * 2
+    extract = session_extract(sessions_frame(spark, train + held_out))
+    frame = log_revenue_frame(extract, learn_from=extract.where("session_id = '11'"))
+    assert frame.where("session_id = '11'").select("pageviews", "source").collect() == [(2, 0)] * 2

@@ -43,11 +43,15 @@ def without_unusable_columns(extract: DataFrame) -> DataFrame:
 
 
 def log_revenue_frame(
-    extract: DataFrame, number_fills: FillRule = means, fill_text: bool = True
+    extract: DataFrame,
+    number_fills: FillRule = means,
+    fill_text: bool = True,
+    learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Fill and encode a session extract, and add its calendar features and the label.
 
     Missing text takes the most frequent value, or else, without ``fill_text``, the code -1.
+    Fills and codes come from the rows ``learn_from``, by default from all of the extract.
     """
     require_columns(extract, ["session_id", "date", _REVENUE])
     numbers = feature_columns(extract)
@@ -56,10 +60,11 @@ def log_revenue_frame(
         raise ValueError("The table has no feature columns")
 
     counters = [name for name in numbers if name in _ZERO_WHEN_MISSING]
+    known = extract if learn_from is None else learn_from
     fills, codes = run_together(
         extract.sparkSession,
-        lambda: number_fills(extract, [name for name in numbers if name not in counters]),
-        lambda: CodeBook.learn(extract, texts),
+        lambda: number_fills(known, [name for name in numbers if name not in counters]),
+        lambda: CodeBook.learn(known, texts),
     )
     fills |= dict.fromkeys(counters, 0)
     if fill_text:

@@ -25,7 +25,11 @@ _STARTS = 5
 
 @dataclass(frozen=True)
 class KMeans:
-    """Lloyd's method can lose a cluster on the way; it is then run again from another start."""
+    """Lloyd's method can lose a cluster on the way; it is then run again from another start.
+
+    There are fewer clusters only if there are fewer distinct points. Otherwise, losing one from
+    every start is an error.
+    """
 
     clusters: int = CLUSTERS
     iterations: int = 50
@@ -45,10 +49,11 @@ class KMeans:
         )
         for seed in range(SEED, SEED + _STARTS):
             model = estimator.setSeed(seed).fit(vectors)
-            sizes = model.summary.clusterSizes
-            if sum(size > 0 for size in sizes) == min(self.clusters, sum(sizes)):
-                break
-        return Predictor(training.encoder, Layout.INDICATORS, model)
+            filled = sum(size > 0 for size in model.summary.clusterSizes)
+            points = vectors.select(vector_to_array(VECTOR)).distinct()
+            if filled == self.clusters or filled == points.count():
+                return Predictor(training.encoder, Layout.INDICATORS, model)
+        raise RuntimeError(f"k-means left a cluster empty from each of {_STARTS} starts")
 
 
 def fit_clusters(points: DataFrame, features: Features, clusters: int = CLUSTERS) -> Predictor:
@@ -70,7 +75,11 @@ def centres_in_input_units(clustering: Predictor) -> Centres:
     def restore(name: str, value: float) -> float:
         if not features.standardize:
             return value
-        return (moments[name].mean or 0.0) + value * moments[name].sample_deviation
+        known = moments[name]
+        if not known.count:
+            return 0.0
+        # Rounding must not carry a centre beyond the values that it is the mean of.
+        return min(max(known.mean + value * known.sample_deviation, known.least), known.greatest)
 
     vectors = centre_vectors(clustering).items()
     positions = {cluster: tuple(map(restore, features.numeric, at)) for cluster, at in vectors}
@@ -78,7 +87,7 @@ def centres_in_input_units(clustering: Predictor) -> Centres:
 
 
 def with_distances(clustering: Predictor, points: DataFrame) -> DataFrame:
-    """Each point's ``cluster_id`` and its ``distance`` from that centre, as the model sees it."""
+    """Add each point's ``cluster_id`` and ``distance`` from that centre, as the model sees it."""
     centres = small_table(
         clustering.spark, centre_vectors(clustering).items(), "cluster_id int, centre array<double>"
     )
@@ -86,7 +95,8 @@ def with_distances(clustering: Predictor, points: DataFrame) -> DataFrame:
     assigned = clustering.model.transform(vectors).withColumn("cluster_id", F.col("_cluster") + 1)
     squares = F.zip_with(vector_to_array(VECTOR), "centre", lambda a, b: (a - b) * (a - b))
     joined = Lookup.of(centres, ["cluster_id"]).attach_to(assigned)
-    return joined.select("cluster_id", F.sqrt(array_sum(squares)).alias("distance"))
+    distance = F.sqrt(array_sum(squares)).alias("distance")
+    return joined.select(*points.columns, "cluster_id", distance)
 
 
 def describe_clusters(clustering: Predictor, points: DataFrame) -> DataFrame:

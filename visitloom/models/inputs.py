@@ -74,14 +74,23 @@ class InputEncoder:
     codes: CodeBook
 
     @classmethod
-    def learn(cls, rows: DataFrame, features: Features, label: str | None = None) -> InputEncoder:
-        """Measure the numbers and list the categories. Only ``Layout.EFFECTS`` needs the label."""
+    def learn(
+        cls,
+        rows: DataFrame,
+        features: Features,
+        label: str | None = None,
+        copies: str | None = None,
+    ) -> InputEncoder:
+        """Measure the numbers and list the categories. Only ``Layout.EFFECTS`` needs the label.
+
+        ``copies`` names a column that says how many examples each row stands for.
+        """
         labels = [label] if label else []
         require_columns(rows, [*features.names, *labels])
         moments, codes = run_together(
             rows.sparkSession,
-            lambda: measure(rows, [*features.numeric, *labels]),
-            lambda: CodeBook.learn(rows, features.categorical, label),
+            lambda: measure(rows, [*features.numeric, *labels], copies),
+            lambda: CodeBook.learn(rows, features.categorical, label, copies),
         )
         return cls(features, label, moments, codes)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.arithmetic import add_up
 from visitloom.functions.scores import predicted_class
-from visitloom.models.inputs import InputEncoder, Layout
+from visitloom.models.boosting import BoostedTrees
+from visitloom.models.inputs import VECTOR, InputEncoder, Layout
 from visitloom.runtime import run_together
 from visitloom.sources.folders import exists, read_note, write_note
 
@@ -28,11 +30,11 @@ class Scorer(Protocol):
 
 @dataclass(frozen=True)
 class Predictor:
-    """An MLlib model, and the encoder and layout that give it its vectors."""
+    """A model, and the encoder and layout that give it its vectors."""
 
     encoder: InputEncoder
     layout: Layout
-    model: Model
+    model: Model | BoostedTrees
 
     @property
     def spark(self) -> SparkSession:
@@ -40,8 +42,13 @@ class Predictor:
 
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame:
         """Add one column: the probability of a 1, the estimate, or the cluster from 1."""
-        scored = self.model.transform(self.encoder.with_vectors(rows, self.layout))
-        return scored.select(*rows.columns, self._result().alias(output))
+        return score_together({output: self}, rows)
+
+    def score_vectors(self, vectors: DataFrame, output: str) -> DataFrame:
+        """As ``score``, for rows that the encoder has already given their vectors."""
+        if isinstance(self.model, BoostedTrees):
+            return vectors.withColumn(output, self.model.prediction())
+        return self.model.transform(vectors).select(*vectors.columns, self._result().alias(output))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add a classifier's ``probability`` and its call, ``predicted_<label>``."""
@@ -56,12 +63,14 @@ class Predictor:
 
     def save(self, path: str) -> None:
         """Store the model with its fills and encodings, replacing an earlier one."""
-        run_together(
-            self.spark,
-            lambda: PipelineModel([self.model]).write().overwrite().save(f"{path}/mllib"),
-            lambda: self.encoder.save(path),
-        )
-        write_note(self.spark, f"{path}/predictor.json", {"layout": self.layout})
+        note, writes = {"layout": self.layout}, [lambda: self.encoder.save(path)]
+        if isinstance(self.model, BoostedTrees):
+            note["boosted_trees"] = self.model.as_note()
+        else:
+            pipeline = PipelineModel([self.model])
+            writes.append(lambda: pipeline.write().overwrite().save(f"{path}/mllib"))
+        run_together(self.spark, *writes)
+        write_note(self.spark, f"{path}/predictor.json", note)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -69,9 +78,12 @@ class Predictor:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Predictor:
-        layout = Layout(read_note(spark, f"{path}/predictor.json")["layout"])
-        (model,) = PipelineModel.load(f"{path}/mllib").stages
-        return cls(InputEncoder.load(spark, path), layout, model)
+        note = read_note(spark, f"{path}/predictor.json")
+        if "boosted_trees" in note:
+            model = BoostedTrees.from_note(note["boosted_trees"])
+        else:
+            (model,) = PipelineModel.load(f"{path}/mllib").stages
+        return cls(InputEncoder.load(spark, path), Layout(note["layout"]), model)
 
 
 @dataclass(frozen=True)
@@ -82,21 +94,38 @@ class Ensemble:
 
     def score_with_members(self, rows: DataFrame, output: str = "score") -> DataFrame:
         """Add one column per member, named after it, and their mean."""
-        for name, member in self.members.items():
-            rows = member.score(rows, name)
-        return rows.withColumn(output, add_up(map(F.col, self.members)) / len(self.members))
+        mean = add_up(map(F.col, self.members)) / len(self.members)
+        return score_together(self.members, rows).withColumn(output, mean)
 
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame:
         return self.score_with_members(rows, output).drop(*self.members)
 
 
-def scores_by_model(models: Mapping[str, Scorer], examples: DataFrame, label: str) -> DataFrame:
-    """Rows of ``model``, ``actual`` and ``score`` for all models, from one pass."""
+def score_together(models: Mapping[str, Scorer], rows: DataFrame) -> DataFrame:
+    """Add a column per model, named by its key. Models that read the same vectors share them."""
+    names, sharing = rows.columns, defaultdict(dict)
+    for output, model in models.items():
+        if isinstance(model, Predictor):
+            sharing[id(model.encoder), model.layout][output] = model
+        else:
+            rows = model.score(rows, output)
+    for group in sharing.values():
+        first = next(iter(group.values()))
+        rows = first.encoder.with_vectors(rows, first.layout)
+        for output, model in group.items():
+            rows = model.score_vectors(rows, output)
+        rows = rows.drop(VECTOR)
+    return rows.select(*names, *models)
+
+
+def scores_by_model(
+    models: Mapping[str, Scorer], examples: DataFrame, label: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of ``keep``, ``actual``, ``model`` and ``score`` for all models, from one pass."""
     outputs = {name: f"_score_{number}" for number, name in enumerate(models)}
-    for name, model in models.items():
-        examples = model.score(examples, outputs[name])
+    examples = score_together({outputs[name]: model for name, model in models.items()}, examples)
     scores = [
         F.struct(F.lit(name).alias("model"), F.col(output).alias("score"))
         for name, output in outputs.items()
     ]
-    return examples.select(F.col(label).alias("actual"), F.inline(F.array(*scores)))
+    return examples.select(*keep, F.col(label).alias("actual"), F.inline(F.array(*scores)))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.ml import regression as mllib
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitloom.functions.draws import SEED
+from visitloom.models.boosting import BoostedTrees
 from visitloom.models.inputs import Layout
 from visitloom.models.predictor import Predictor
-from visitloom.models.training import COLUMNS, WEIGHT, TrainingSet
+from visitloom.models.training import COLUMNS, LABEL, WEIGHT, TrainingSet, tree_limits
+from visitloom.models.trees import Limits
 
 # The deepest tree that MLlib grows stands for "unlimited".
 _DEEPEST = 30
@@ -28,21 +34,22 @@ _VALIDATION_PARTS = 10
 _TRACE_PENALTY = 1e-9
 
 # Narrow inputs are summed into normal equations in one pass, after which iterations cost nothing.
-# For wider ones each iteration is a pass over the rows.
+# For wider ones each iteration is a pass over the rows. Both stop by the same rule.
 _WIDEST_NORMAL_EQUATIONS = 1_500
-_NORMAL_EQUATIONS = {"solver": "normal", "maxIter": 10_000, "tol": 1e-14}
-_GRADIENT_PASSES = {"solver": "l-bfgs", "maxIter": 300, "tol": 1e-9}
+_TOLERANCE = 1e-14
 
 
 @dataclass(frozen=True)
 class ElasticNet:
     """Minimises half the mean squared error plus ``penalty``; the intercept is free.
 
-    ``alpha=0`` is least squares, ``l1_ratio=0`` is ridge and ``l1_ratio=1`` is the lasso.
+    ``alpha=0`` is least squares, ``l1_ratio=0`` is ridge and ``l1_ratio=1`` is the lasso. A fit
+    that has not converged after ``max_iterations`` is an error.
     """
 
     alpha: float = 1.0
     l1_ratio: float = 0.5
+    max_iterations: int = 10_000
 
     def penalty(self, weights: Sequence[float]) -> float:
         """``alpha`` times a mix of the absolute weights and half the squared ones."""
@@ -52,25 +59,31 @@ class ElasticNet:
     def fit(self, training: TrainingSet) -> Predictor:
         l1 = self.alpha * self.l1_ratio
         l2 = self.alpha - l1 if self.alpha else _TRACE_PENALTY
-        # MLlib divides the squared penalty by the deviation of the label, which this undoes.
-        strength = l1 + l2 * training.labels.population_deviation
         narrow = training.encoder.width(Layout.INDICATORS) <= _WIDEST_NORMAL_EQUATIONS
+        vectors = (training.vectors if narrow else training.distinct_vectors)(Layout.INDICATORS)
+        # MLlib divides the squared penalty by the deviation of the label, which this undoes.
+        deviation = training.labels.population_deviation if narrow else _unbiased_deviation(vectors)
+        strength = l1 + l2 * deviation
         estimator = mllib.LinearRegression(
             regParam=strength,
             elasticNetParam=l1 / strength if strength else 0.0,
             standardization=not self.alpha,
             weightCol=WEIGHT,
-            **(_NORMAL_EQUATIONS if narrow else _GRADIENT_PASSES),
+            solver="normal" if narrow else "l-bfgs",
+            maxIter=self.max_iterations,
+            tol=_TOLERANCE,
             **COLUMNS,
         )
-        vectors = training.vectors if narrow else training.distinct_vectors
-        model = estimator.fit(vectors(Layout.INDICATORS))
+        model = estimator.fit(vectors)
+        if model.summary.totalIterations >= self.max_iterations:
+            raise RuntimeError(f"{self} did not converge")
         return Predictor(training.encoder, Layout.INDICATORS, model)
 
 
-def _smallest_leaf(min_split: int, min_leaf: int) -> int:
-    """MLlib limits only leaves. Two of half ``min_split`` keep any smaller node from splitting."""
-    return max(min_leaf, math.ceil(min_split / 2))
+def _unbiased_deviation(vectors: DataFrame) -> float:
+    """The form of the label's deviation that MLlib's iterative solver works with."""
+    deviation = Summarizer.std(array_to_vector(F.array(LABEL)), F.col(WEIGHT).cast("double"))
+    return float(vectors.agg(deviation).first()[0][0])
 
 
 @dataclass(frozen=True)
@@ -82,36 +95,41 @@ class Forest:
     min_split: int = 2
     min_leaf: int = 1
 
+    @property
+    def fitted_min_leaf(self) -> int:
+        """MLlib limits only leaves. Two of half ``min_split`` keep smaller nodes whole."""
+        return max(self.min_leaf, math.ceil(self.min_split / 2))
+
+    @property
+    def is_deep(self) -> bool:
+        """Whether the model can grow with the examples instead of being bounded by its depth."""
+        return (self.max_depth or _DEEPEST) > _SHALLOW
+
     def fit(self, training: TrainingSet) -> Predictor:
-        depth, leaf = self.max_depth or _DEEPEST, _smallest_leaf(self.min_split, self.min_leaf)
         estimator = mllib.RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy="all",
-            cacheNodeIds=depth > _SHALLOW,
+            cacheNodeIds=self.is_deep,
             seed=SEED,
-            weightCol=WEIGHT,
-            **training.tree_limits(depth, leaf),
+            **tree_limits(self.max_depth or _DEEPEST, self.fitted_min_leaf),
             **COLUMNS,
         )
-        model = estimator.fit(training.tree_vectors)
+        model = estimator.fit(training.example_vectors())
         return Predictor(training.encoder, Layout.EFFECTS, model)
 
 
-def _booster(trees: int, rate: float, limits: dict[str, float]) -> mllib.GBTRegressor:
-    """MLlib starts from a whole first tree and fits the others to twice the residual."""
-    return mllib.GBTRegressor(
-        maxIter=trees, stepSize=rate / 2, seed=SEED, weightCol=WEIGHT, **limits, **COLUMNS
-    )
-
+@dataclass(frozen=True)
+class LearningCurve:
+    """A boosted model and its mean squared errors after each of its trees."""
 
-def errors_by_tree(model: mllib.GBTRegressionModel, vectors: DataFrame) -> list[float]:
-    """The mean squared error after each tree of a boosted model, from one pass."""
-    return list(model.evaluateEachIteration(vectors, "squared"))
+    predictor: Predictor
+    train_errors: Sequence[float]
+    validation_errors: Sequence[float] = ()
 
 
 @dataclass(frozen=True)
 class LeafLimitedBoosting:
-    """Boosted trees, each grown level by level for as long as a full level fits in ``leaves``."""
+    """Boosted trees that spend a budget of ``leaves`` on the splits with the largest gains."""
 
     trees: int = 20
     max_depth: int | None = None
@@ -120,19 +138,12 @@ class LeafLimitedBoosting:
     min_leaf: int = 20
 
     def fit(self, training: TrainingSet) -> Predictor:
-        depth = min(self.max_depth or _DEEPEST, math.floor(math.log2(self.leaves)))
-        estimator = _booster(self.trees, self.rate, training.tree_limits(depth, self.min_leaf))
-        model = estimator.fit(training.tree_vectors)
-        return Predictor(training.encoder, Layout.EFFECTS, model)
-
-
-@dataclass(frozen=True)
-class LearningCurve:
-    """A boosted model and its mean squared errors after each of its trees."""
+        return self.learning_curve(training).predictor
 
-    predictor: Predictor
-    train_errors: Sequence[float]
-    validation_errors: Sequence[float]
+    def learning_curve(self, training: TrainingSet) -> LearningCurve:
+        """Fit, and also report the error after each tree."""
+        limits = Limits(self.max_depth or math.inf, self.leaves, 2, self.min_leaf)
+        return _curve(training, list(islice(_rounds(limits, self.rate, training), self.trees)))
 
 
 @dataclass(frozen=True)
@@ -148,29 +159,16 @@ class Boosting:
     tolerance: float = 1e-4
 
     def fit(self, training: TrainingSet) -> Predictor:
-        predictor, _ = self._fit_until_no_gain(*training.hold_out(0, _VALIDATION_PARTS))
-        return predictor
+        return self.learning_curve(training).predictor
 
     def learning_curve(self, training: TrainingSet) -> LearningCurve:
         """Fit, and also report the errors on the way to the last tree."""
         train, validation = training.hold_out(0, _VALIDATION_PARTS)
-        predictor, validation_errors = self._fit_until_no_gain(train, validation)
-        train_errors = errors_by_tree(predictor.model, train.tree_vectors)
-        return LearningCurve(predictor, train_errors, validation_errors)
-
-    def _fit_until_no_gain(
-        self, train: TrainingSet, validation: TrainingSet
-    ) -> tuple[Predictor, list[float]]:
-        """MLlib cannot add trees to a model, so a short fit is tried before ever longer ones."""
-        limits = train.tree_limits(self.max_depth, _smallest_leaf(self.min_split, self.min_leaf))
-        budget, last = self.patience, None
-        while last is None:
-            budget = min(3 * budget, self.trees)
-            model = _booster(budget, self.rate, limits).fit(train.tree_vectors)
-            errors = errors_by_tree(model, validation.vectors(Layout.EFFECTS))
-            last = self.last_tree(errors)
-        model = _first_trees(train.spark, model, last)
-        return Predictor(train.encoder, Layout.EFFECTS, model), errors[:last]
+        limits = Limits(self.max_depth, math.inf, self.min_split, self.min_leaf)
+        coming, rounds = _rounds(limits, self.rate, train, validation), []
+        while not self.last_tree([validation_error for *_, validation_error in rounds]):
+            rounds.append(next(coming))
+        return _curve(train, rounds)
 
     def last_tree(self, validation_errors: Sequence[float]) -> int | None:
         """The number of the tree that ends the training, if these errors reach that far."""
@@ -184,12 +182,28 @@ class Boosting:
         return None
 
 
-def _first_trees(
-    spark: SparkSession, model: mllib.GBTRegressionModel, count: int
-) -> mllib.GBTRegressionModel:
-    """Cut a model short. MLlib offers the constructor for this on the JVM only."""
-    whole = model._java_obj
-    shortened = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures
-    )
-    return mllib.GBTRegressionModel._from_java(shortened.copy(whole.extractParamMap()))
+def _rounds(
+    limits: Limits, rate: float, train: TrainingSet, *watched: TrainingSet
+) -> Iterator[tuple]:
+    """Tree after tree, each with the mean squared error that it leaves in each set of examples."""
+    sets = [train, *watched]
+    residuals = [examples.residuals(train) for examples in sets]
+    # The part of the error that lies inside cells, which no tree can change.
+    fixed = [
+        examples.labels.variance
+        + (examples.labels.mean - train.labels.mean) ** 2
+        - left.squared_means() / examples.size
+        for examples, left in zip(sets, residuals)
+    ]
+    sizes = [examples.size for examples in sets]
+    for number in count(1):
+        tree = residuals[0].next_tree(limits, rate)
+        residuals = [left.after(tree, number) for left in residuals]
+        errors = (part + left.squared_means() / n for part, left, n in zip(fixed, residuals, sizes))
+        yield tree, *(max(error, 0.0) for error in errors)
+
+
+def _curve(train: TrainingSet, rounds: Sequence[tuple]) -> LearningCurve:
+    trees, *errors = map(list, zip(*rounds))
+    model = BoostedTrees(train.bin_edges(), train.labels.mean, trees)
+    return LearningCurve(Predictor(train.encoder, Layout.EFFECTS, model), *errors)

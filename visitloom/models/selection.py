@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, product
 from statistics import fmean
 from typing import Any
@@ -14,7 +17,7 @@ from visitloom.models.inspection import importance_shares
 from visitloom.models.regressors import Forest
 from visitloom.models.training import Learner, TrainingSet
 from visitloom.operators.scaling import Moments
-from visitloom.runtime import map_together
+from visitloom.runtime import map_together, run_together
 
 Fold = tuple[TrainingSet, TrainingSet]
 
@@ -33,23 +36,24 @@ def eliminate_features(
 ) -> list[EliminationStep]:
     """Drop the least important feature again and again (Guyon et al., 2002), scoring each size.
 
-    The forests that score a size also rank its features, which saves a fit per size.
+    A round's features are ranked by a forest on all its examples, and scored by one per fold.
     """
 
-    def judge(fold: Fold) -> tuple[float, dict[str, float]]:
-        train, test = fold
-        predictor = forest.fit(train)
-        return test.mean_squared_error(predictor), importance_shares(predictor)
+    def weakest(examples: TrainingSet) -> str | None:
+        if len(examples.encoder.features.names) == 1:
+            return None
+        shares = importance_shares(forest.fit(examples))
+        return min(shares, key=shares.get)
 
     steps = []
     while True:
         features = training.encoder.features.names
-        errors, shares = zip(*map_together(training.spark, judge, training.folds(folds)))
-        if len(features) == 1:
-            return [*steps, EliminationStep(features, fmean(errors), dropped=None)]
-        weakest = min(features, key=lambda name: sum(share[name] for share in shares))
-        steps.append(EliminationStep(features, fmean(errors), weakest))
-        training = training.keeping(set(features) - {weakest})
+        scoring = [partial(_held_out_error, forest, fold) for fold in training.folds(folds)]
+        dropped, *errors = run_together(training.spark, partial(weakest, training), *scoring)
+        steps.append(EliminationStep(features, fmean(errors), dropped))
+        if dropped is None:
+            return steps
+        training = training.keeping(set(features) - {dropped})
 
 
 def best_step(steps: Sequence[EliminationStep]) -> EliminationStep:
@@ -86,13 +90,17 @@ class Trial:
 def random_search(
     training: TrainingSet, space: SearchSpace, trials: int = 10, folds: int = 5
 ) -> list[Trial]:
-    """Cross-validate randomly drawn settings, and return them by falling mean R2."""
-    splits = training.folds(folds)
+    """Cross-validate randomly drawn settings, and return them by falling mean R2.
+
+    Deep forests grow with the examples, so only one of them is in memory at a time.
+    """
+    splits, one_at_a_time = training.folds(folds), threading.Lock()
     labels = [test.labels for _, test in splits]
 
     def held_out_error(task: tuple[Learner, Fold]) -> float:
-        learner, (train, test) = task
-        return test.mean_squared_error(learner.fit(train))
+        learner, fold = task
+        with one_at_a_time if isinstance(learner, Forest) and learner.is_deep else nullcontext():
+            return _held_out_error(learner, fold)
 
     drawn = space.draw(trials)
     learners = [space.learner(**settings) for settings in drawn]
@@ -101,6 +109,11 @@ def random_search(
     return sorted(map(Trial, drawn, learners, scores), key=lambda trial: -trial.cv_r2)
 
 
+def _held_out_error(learner: Learner, fold: Fold) -> float:
+    train, test = fold
+    return test.mean_squared_error(learner.fit(train))
+
+
 def _r2(error: float, labels: Moments) -> float:
     """A fold with a constant label has nothing to explain and favours no setting."""
     return 1 - error / labels.variance if labels.varies else 0.0

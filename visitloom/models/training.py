@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import Protocol
+import threading
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any, Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.draws import SEED, uniform_draw
+from visitloom.models.boosting import Residuals, bin_edges, binned
 from visitloom.models.inputs import VECTOR, Features, InputEncoder, Layout
 from visitloom.models.predictor import Predictor
 from visitloom.operators.columns import require_columns
@@ -18,6 +19,8 @@ from visitloom.operators.sampling import repeat_rows
 from visitloom.operators.scaling import Moments
 from visitloom.runtime import map_together, materialize, run_together, task_count
 
+Derived = TypeVar("Derived")
+
 LABEL = "_label"
 WEIGHT = "_weight"
 
@@ -28,9 +31,6 @@ LOTS = 50
 
 _LOT = "_lot"
 
-# Trees see up to this many examples one by one, even if they are copies.
-_UNMERGED_EXAMPLES = 5_000
-
 # Rounding gives even a constant label a tiny gain, on which trees would split without end.
 _LEAST_GAIN = 1e-12
 
@@ -48,6 +48,8 @@ class TrainingSet:
     encoder: InputEncoder
     table: DataFrame
     labels_by_lot: Mapping[int, Moments]
+    _derived: dict[Hashable, Any] = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
     @classmethod
     def of(
@@ -63,12 +65,13 @@ class TrainingSet:
         lot = F.floor(uniform_draw("lot", keys, seed) * LOTS).alias(_LOT)
         target = (F.col(label) if label else F.lit(0)).cast("double").alias(LABEL)
         distinct = examples.groupBy(*features.names, target, lot).agg(F.count("*").alias(WEIGHT))
-        encoder, table = run_together(
+        table = materialize(distinct)
+        weighted = table.withColumn(label, F.col(LABEL)) if label else table
+        encoder, labels_by_lot = run_together(
             examples.sparkSession,
-            lambda: InputEncoder.learn(examples, features, label),
-            lambda: materialize(distinct),
+            lambda: InputEncoder.learn(weighted, features, label, WEIGHT),
+            lambda: _labels_by_lot(table),
         )
-        labels_by_lot = _labels_by_lot(table)
         if not labels_by_lot:
             raise ValueError("There are no examples to train on")
         return cls(encoder, table, labels_by_lot)
@@ -92,11 +95,14 @@ class TrainingSet:
         if len(lots) < 2:
             raise ValueError("There are too few examples to hold some out")
         held = lots[part::parts]
-        return self._of_lots(set(lots).difference(held)), self._of_lots(held)
+        sides = set(lots).difference(held), held
+        return self._once(("held out", part, parts), lambda: tuple(map(self._of_lots, sides)))
 
     def folds(self, count: int) -> list[tuple[TrainingSet, TrainingSet]]:
         """The training and the test side of each fold."""
-        return [self.hold_out(part, count) for part in range(min(count, len(self.labels_by_lot)))]
+        if len(self.labels_by_lot) < count:
+            raise ValueError(f"There are too few examples for {count} folds")
+        return [self.hold_out(part, count) for part in range(count)]
 
     def _of_lots(self, lots: Collection[int]) -> TrainingSet:
         table = self.table.where(F.col(_LOT).isin(sorted(lots)))
@@ -117,20 +123,38 @@ class TrainingSet:
         """Vectors in the fewest rows, for solvers that make many passes and heed only weights."""
         return materialize(replace(self, table=self._merged_across_lots()).vectors(layout))
 
-    @cached_property
-    def tree_vectors(self) -> DataFrame:
-        """Vectors in few rows, of which none weighs more than the average distinct example.
-
-        Trees draw their bootstrap and their split points from rows without regard to weight, so
-        they would overlook a lone row that stands for much of the data. Cutting heavy rows into
-        pieces prevents that and at most doubles the rows.
-        """
-        distinct = materialize(self._merged_across_lots())
-        rows = min(max(distinct.count(), _UNMERGED_EXAMPLES), self.size)
-        pieces = F.ceil(F.col(WEIGHT) / (self.size / rows))
-        even = repeat_rows(distinct, pieces, task_count(self.spark, rows))
-        table = even.withColumn(WEIGHT, F.col(WEIGHT) / pieces)
-        return materialize(replace(self, table=table).vectors(Layout.EFFECTS))
+    def example_vectors(self) -> DataFrame:
+        """A row for every single example, since a forest draws its bootstrap from rows."""
+
+        def expand() -> DataFrame:
+            vectors = self.vectors(Layout.EFFECTS)
+            copies = repeat_rows(vectors, F.col(WEIGHT), task_count(self.spark, self.size))
+            return materialize(copies.drop(WEIGHT))
+
+        return self._once("example vectors", expand)
+
+    def bin_edges(self) -> list[list[float]]:
+        """Where boosted trees may split each feature."""
+        width = self.encoder.width(Layout.EFFECTS)
+        return self._once("bin edges", lambda: bin_edges(self.vectors(Layout.EFFECTS), width))
+
+    def residuals(self, train: TrainingSet) -> Residuals:
+        """These examples in the bins of ``train``, less its mean label."""
+
+        def merge() -> Residuals:
+            edges, weight = train.bin_edges(), F.col(WEIGHT)
+            in_bins = self.vectors(Layout.EFFECTS).withColumn("bins", binned(edges))
+            cells = in_bins.groupBy("bins").agg(F.sum(weight), F.sum(weight * F.col(LABEL)))
+            return Residuals(materialize(cells), train.labels.mean)
+
+        return self._once(("residuals", *sorted(train.labels_by_lot)), merge)
+
+    def _once(self, name: Hashable, derive: Callable[[], Derived]) -> Derived:
+        """Fits that run side by side wait for the first of them to derive what they all read."""
+        with self._lock:
+            if name not in self._derived:
+                self._derived[name] = derive()
+            return self._derived[name]
 
     def _merged_across_lots(self) -> DataFrame:
         names = self.encoder.features.names
@@ -141,15 +165,10 @@ class TrainingSet:
         squares = F.col(WEIGHT) * (F.col(LABEL) - F.col("score")) ** 2
         return predictor.score(self.table).agg(F.sum(squares)).first()[0] / self.size
 
-    def tree_limits(self, max_depth: int, min_leaf: int = 1) -> dict[str, float]:
-        """MLlib's settings for trees whose leaves hold at least ``min_leaf`` examples, not rows."""
-        if self.size < 2 * min_leaf:
-            return {"maxDepth": 0}
-        return {
-            "maxDepth": max_depth,
-            "minWeightFractionPerNode": (min_leaf - 0.5) / self.size,
-            "minInfoGain": _LEAST_GAIN,
-        }
+
+def tree_limits(max_depth: int, min_leaf: int = 1) -> dict[str, float]:
+    """MLlib's settings for trees of this depth whose leaves hold at least ``min_leaf`` examples."""
+    return {"maxDepth": max_depth, "minInstancesPerNode": min_leaf, "minInfoGain": _LEAST_GAIN}
 
 
 def _labels_by_lot(table: DataFrame) -> dict[int, Moments]:

@@ -17,12 +17,19 @@ from visitloom.sources.folders import read_note, write_note
 NO_CODE = -1
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
-    """``row_count`` per ``column_name`` and ``value``; with a label, also its ``label_sum``."""
-    totals = [F.count("*").alias("row_count")]
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], label: str | None = None, copies: str | None = None
+) -> DataFrame:
+    """``row_count`` per ``column_name`` and ``value``; with a label, also its ``label_sum``.
+
+    ``copies`` names a column that says how many times each row counts.
+    """
+    times = F.col(copies) if copies else F.lit(1)
+    totals = [F.sum(times).alias("row_count")]
     if label:
-        totals.append(F.sum(label).alias("label_sum"))
-    values = rows.unpivot([label] if label else [], list(columns), "column_name", "value")
+        totals.append(F.sum(F.col(label) * times).alias("label_sum"))
+    kept = [name for name in (label, copies) if name]
+    values = rows.unpivot(kept, list(columns), "column_name", "value")
     return values.groupBy("column_name", "value").agg(*totals)
 
 
@@ -56,11 +63,17 @@ class CodeBook:
     vocabularies: Mapping[str, Vocabulary]
 
     @classmethod
-    def learn(cls, rows: DataFrame, columns: Sequence[str], label: str | None = None) -> CodeBook:
+    def learn(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        label: str | None = None,
+        copies: str | None = None,
+    ) -> CodeBook:
         """Number each column's values; with a label, also sum it per value."""
         if not columns:
             return cls._empty(rows.sparkSession)
-        counts = value_counts(rows, columns, label)
+        counts = value_counts(rows, columns, label, copies)
         has_value = F.col("value").isNotNull()
         ranked = running_totals(
             counts.withColumn("values", flag(has_value)), ["column_name"], ["value"], ["values"]

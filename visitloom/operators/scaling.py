@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ class Moments:
     def pooled(cls, parts: Iterable[Moments]) -> Moments:
         """The moments of the values of all parts together."""
         parts = [part for part in parts if part.count]
-        if not parts:
-            return cls()
+        if len(parts) < 2:
+            return replace(parts[0], missing=0) if parts else cls()
         count = sum(part.count for part in parts)
         mean = sum(part.count * part.mean for part in parts) / count
         squares = sum(part.count * (part.variance + (part.mean - mean) ** 2) for part in parts)
@@ -55,27 +55,39 @@ class Moments:
         return Moments.pooled([self, Moments(self.missing, value, 0.0, value, value)])
 
 
-def measure(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of all the columns, from one pass."""
+def measure(
+    rows: DataFrame, columns: Sequence[str], copies: str | None = None
+) -> dict[str, Moments]:
+    """The moments of all the columns, from one pass.
+
+    ``copies`` names a column that says how many times each row counts. Rows are measured per such
+    number and then pooled; n examples have fewer than sqrt(2n) different numbers.
+    """
     if not columns:
         return {}
     # Grouping by position keeps the aggregate small enough to compile for any number of columns.
     values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
     value = as_number("value")
+    times = F.col("times")
     summaries = (
-        rows.select(values.alias("position", "value"))
-        .groupBy("position")
+        rows.select(values.alias("position", "value"), F.expr(copies or "1").alias("times"))
+        .groupBy("position", times)
         .agg(
-            F.count(value),
+            F.count(value) * times,
             F.avg(value),
             F.var_pop(value),
             F.min(value),
             F.max(value),
-            F.count_if(value.isNull()),
+            F.count_if(value.isNull()) * times,
         )
     )
-    found = {position: Moments(*summary) for position, *summary in summaries.collect()}
-    return {name: found.get(position, Moments()) for position, name in enumerate(columns)}
+    parts = [[] for _ in columns]
+    for position, _, *summary in sorted(summaries.collect()):
+        parts[position].append(Moments(*summary))
+    return {
+        name: replace(Moments.pooled(own), missing=sum(part.missing for part in own))
+        for name, own in zip(columns, parts)
+    }
 
 
 def z_score(column: str, moments: Moments) -> Column:

@@ -17,13 +17,7 @@ from visitloom.features.sessions import session_extract
 from visitloom.models.inputs import Features
 from visitloom.models.inspection import leaf_sizes, penalised_fits
 from visitloom.models.predictor import Ensemble
-from visitloom.models.regressors import (
-    Boosting,
-    ElasticNet,
-    Forest,
-    LeafLimitedBoosting,
-    errors_by_tree,
-)
+from visitloom.models.regressors import Boosting, ElasticNet, Forest, LeafLimitedBoosting
 from visitloom.models.selection import best_step, eliminate_features
 from visitloom.models.training import TrainingSet, fit_all
 from visitloom.operators.sampling import train_and_test, with_holdout
@@ -82,16 +76,16 @@ def revenue_feature_elimination(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
 ) -> DataFrame:
     """How the cross-validated error changes as the weakest feature is dropped, down to one."""
-    frame = _frame(spark, data_dir, period)
-    train, _ = train_and_test(with_holdout(frame, KEYS))
-    steps = eliminate_features(training_set(train))
+    extract = session_extract(read_sessions(spark, data_dir, period))
+    train, _ = train_and_test(with_holdout(extract, KEYS))
+    steps = eliminate_features(training_set(log_revenue_frame(train)))
     best = best_step(steps)
     rows = [
         (len(step.features), listed(step.features), step.dropped, step.cv_mse, step is best)
         for step in steps
     ]
     schema = "size int, features string, dropped string, cv_mse double, selected boolean"
-    sessions = F.lit(frame.count()).cast("long")
+    sessions = F.lit(extract.count()).cast("long")
     return small_table(spark, rows, schema).withColumn("sessions", sessions)
 
 
@@ -131,10 +125,9 @@ def revenue_leaf_limited_boosting(
 ) -> DataFrame:
     """The size of each boosted tree under a budget of 31 leaves, and the error after it."""
     training = training_set(_frame(spark, data_dir, period))
-    predictor = LeafLimitedBoosting(trees=trees).fit(training)
-    errors = errors_by_tree(predictor.model, training.vectors(predictor.layout))
-    report = leaf_sizes(predictor, training).withColumn(
-        "train_mse", F.element_at(F.lit(errors), F.col("tree"))
+    curve = LeafLimitedBoosting(trees=trees).learning_curve(training)
+    report = leaf_sizes(curve.predictor, training).withColumn(
+        "train_mse", F.element_at(F.lit(curve.train_errors), F.col("tree"))
     )
     return _with_label_summary(report, training).orderBy("tree")
 

@@ -1,6 +1,6 @@
 """From raw sessions to tuned models of log revenue.
 
-A fifth of the sessions is held out of feature selection and tuning, and judges the results.
+A fifth of the sessions is held out of filling, selection and tuning, and judges the results.
 """
 
 from __future__ import annotations
@@ -68,7 +68,9 @@ def _staged_frame(
     chunks = ChunkFolder(workspace.spark, workspace.table_path("daily_extract"), period)
     chunks.write(session_extract(sessions))
     extract = without_unusable_columns(chunks.read().where(period.covers("date")))
-    return workspace.save_table("log_revenue_frame", log_revenue_frame(extract, number_fills))
+    train, _ = train_and_test(with_holdout(extract, KEYS))
+    frame = log_revenue_frame(extract, number_fills, learn_from=train)
+    return workspace.save_table("log_revenue_frame", frame)
 
 
 def _selected_training_and_test(frame: DataFrame) -> tuple[TrainingSet, DataFrame]:
@@ -88,7 +90,8 @@ def tuned_revenue_job(
 ) -> DataFrame:
     """Select features, tune a forest, and list the settings tried with the winner's test errors.
 
-    Stores ``daily_extract``, ``log_revenue_frame`` and the model ``log_revenue_forest``.
+    Stores ``daily_extract``, ``log_revenue_frame``, the model ``log_revenue_forest``, and in
+    ``log_revenue_trials`` the smallest leaf that each setting's two minimums amounted to.
     """
     workspace = workspace or Workspace.scratch(spark)
     frame = _staged_frame(read_sessions(spark, data_dir, period), period, means, workspace)
@@ -96,6 +99,9 @@ def tuned_revenue_job(
     ranking = random_search(training, SEARCH_SPACES["RandomForest"], trials, folds)
     forest = ranking[0].learner.fit(training)
     forest.save(workspace.model_path("log_revenue_forest"))
+    tried = [(str(trial), trial.learner.fitted_min_leaf, trial.cv_r2) for trial in ranking]
+    schema = "settings string, fitted_min_leaf int, cv_r2 double"
+    workspace.save_table("log_revenue_trials", small_table(spark, tried, schema))
 
     errors = error_summary(scores_by_model({"best": forest}, test, LABEL)).select(*ERRORS).first()
     unknown = [None] * len(ERRORS)
