@@ -16,9 +16,10 @@ from visitloom.operators import columns, sampling
 from visitloom.operators.cleaning import Cleaner, standardize_within
 from visitloom.operators.codes import CodeBook
 from visitloom.operators.correlation import correlated_pairs
+from visitloom.operators.discovery import discover_fields
 from visitloom.operators.imputation import fill_missing, means, medians, modes
 from visitloom.operators.joins import Lookup
-from visitloom.operators.nested import discover_fields, flatten_records
+from visitloom.operators.nested import flatten_records
 from visitloom.operators.ordering import count_successions, running_totals
 from visitloom.operators.quantiles import exact_quantiles, with_quantile_segments
 from visitloom.operators.scaling import measure, with_z_scores

@@ -3,11 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.helpers import add_file, assert_same_rows, session
 from visitloom import plans
-from visitloom.models import recommender
+from visitloom.models import factorisation, recommender
 from visitloom.models.recommender import Recommender
 from visitloom.runtime import small_table
 from visitloom.sources.tables import read_table
@@ -70,7 +71,50 @@ def test_the_job_stores_a_model_that_repeats_its_scores(spark, medium_dir, works
     stored = Recommender.load(spark, workspace.model_path("recommender"))
     rescored = stored.score(result.withColumnRenamed("user_id", "fullVisitorId")).toPandas()
     assert list(rescored.score) == pytest.approx(list(rescored.confidence))
-    assert 0 < workspace.table("recommender_evaluation").first().ndcg <= 1
+
+    tastes, traits = (dict(side.collect()) for side in (stored.visitors, stored.items))
+    catalogue, ranks, errors, precisions = sorted(traits), {}, [], []
+    for visitor, items in bought.groupby("fullVisitorId").item_id:
+        products = np.array([traits[item] for item in catalogue]) * tastes[visitor]
+        scores = pd.Series(products.cumsum(axis=1)[:, -1], catalogue)
+        shares = (scores.rank(ascending=False)[items] - 1) / (len(catalogue) - 1)
+        ranks |= {(visitor, item): share for item, share in shares.items()}
+        errors += list((1 - scores[items]) ** 2)
+        positions = np.sort(scores.rank(method="first", ascending=False)[items])
+        precisions.append(np.mean(np.arange(1, len(items) + 1) / positions))
+    quality = workspace.table("recommender_evaluation").first()
+    assert (quality.interactions, quality.unknown) == (len(bought), 0)
+    measures = quality.average_rank, quality.mean_squared_error, quality.mean_average_precision
+    assert measures == pytest.approx(list(map(np.mean, (list(ranks.values()), errors, precisions))))
+
+    ranked = plans.stored_recommender_job(spark, medium_dir, trained=True, workspace=workspace)
+    for period, visitor, item, _, known, _, rank in ranked.collect():
+        assert known == (visitor in tastes and item in traits) == (rank is not None)
+        assert period == "later" or rank == pytest.approx(ranks.pop((visitor, item)))
+    assert not ranks
+
+
+def test_a_best_seller_is_solved_from_the_sums_of_many_bands(spark, monkeypatch):
+    monkeypatch.setattr(factorisation, "PAIRS_PER_BAND", 40)
+    monkeypatch.setattr(factorisation, "SUMS_PER_SHELF", 20)
+    units = np.random.default_rng(0).poisson(0.2, (60, 12))
+    units[:, 0] += 1
+    rows = [(f"{v:02}", f"{i:02}", int(units[v, i])) for v, i in zip(*units.nonzero())]
+    table = small_table(spark, rows, "fullVisitorId string, item_id string, interaction_count long")
+    first, second = (Recommender.fit(table, rank=3, iterations=count) for count in (1, 2))
+
+    def matrix(factors):
+        return np.array([row.factors for row in sorted(factors.collect())])
+
+    def solved(others, bought):
+        weighted = others.T * (1 + 10 * bought)
+        ridge = 0.1 * np.count_nonzero(bought) * np.eye(3)
+        return np.linalg.solve(weighted @ others + ridge, weighted @ (bought > 0))
+
+    tastes, traits = matrix(first.visitors), matrix(first.items)
+    assert tastes == pytest.approx(np.array([solved(traits, row) for row in units]), abs=1e-4)
+    expected = np.array([solved(tastes, column) for column in units.T])
+    assert matrix(second.items) == pytest.approx(expected, abs=1e-4)
 
 
 def test_pairs_are_scored_exactly_where_both_sides_are_known(spark, awkward_dir, as_if_large):

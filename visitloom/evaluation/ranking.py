@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.features.interactions import PAIR
@@ -33,15 +35,50 @@ def ranking_metrics(candidates: DataFrame, bought: DataFrame) -> DataFrame:
         F.sum((F.col("confidence") - hit) ** 2).alias("squared_error"),
     )
     relevant = bought.groupBy("fullVisitorId").agg(F.count("*").alias("relevant"))
-    best_gain = array_sum(F.transform(F.sequence(F.lit(1), "relevant"), _gain))
     return lists.join(relevant, "fullVisitorId").agg(
         F.count("*").alias("visitors"),
         F.avg(F.col("precisions") / F.col("relevant")).alias("mean_average_precision"),
-        F.avg(F.col("gain") / best_gain).alias("ndcg"),
+        F.avg(F.col("gain") / _best_gain("relevant")).alias("ndcg"),
         F.try_divide(F.sum("ranks"), F.sum("hits")).alias("average_rank"),
         F.try_divide(F.sum("squared_error"), F.sum("listed")).alias("mean_squared_error"),
     )
 
 
+def catalogue_metrics(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Ranking quality over every purchase, from its standing in the whole catalogue.
+
+    ``ranked`` has a row per purchased pair with the columns of ``Recommender.rank``. Pairs where
+    those are null are ``unknown`` to the model; they are counted, and left out of the measures.
+    A visitor has no more known pairs than the catalogue has items.
+    """
+    visitor, position = [*by, "fullVisitorId"], F.col("position")
+    so_far = F.row_number().over(Window.partitionBy(*visitor).orderBy(position.asc_nulls_last()))
+    visitors = (
+        ranked.withColumn("so_far", so_far)
+        .groupBy(*visitor)
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count(position).alias("hits"),
+            F.avg(F.col("so_far") / position).alias("precision"),
+            F.sum(_gain(position)).alias("gain"),
+            F.sum("percentile_rank").alias("ranks"),
+            F.sum((1 - F.col("score")) ** 2).alias("squared_error"),
+        )
+    )
+    return visitors.groupBy(*by).agg(
+        or_zero(F.sum("pairs")).alias("interactions"),
+        or_zero(F.sum(F.col("pairs") - F.col("hits"))).alias("unknown"),
+        F.count("precision").alias("visitors"),
+        F.avg("precision").alias("mean_average_precision"),
+        F.avg(F.when(F.col("hits") > 0, F.col("gain") / _best_gain("hits"))).alias("ndcg"),
+        F.try_divide(F.sum("ranks"), F.sum("hits")).alias("average_rank"),
+        F.try_divide(F.sum("squared_error"), F.sum("hits")).alias("mean_squared_error"),
+    )
+
+
+def _best_gain(relevant: str) -> Column:
+    return array_sum(F.transform(F.sequence(F.lit(1), relevant), _gain))
+
+
 def _gain(rank: Column) -> Column:
     return 1 / F.log2(rank + 1)

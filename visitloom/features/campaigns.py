@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.operators.scaling import with_z_scores
+from visitloom.operators.scaling import Moments, measure, z_score
 from visitloom.reports.campaigns import CAMPAIGN, campaign_days
 from visitloom.runtime import materialize
 
 CAMPAIGN_DAY = ("date", *CAMPAIGN)
+SIZES = ("users", "pageviews", "revenue")
+
+
+def measured_campaign_days(sessions: DataFrame) -> tuple[DataFrame, dict[str, Moments]]:
+    """The campaign days and the moments of their sizes, traffic without a campaign included."""
+    days = materialize(campaign_days(sessions))
+    return days, measure(days, SIZES)
 
 
-def campaign_day_features(sessions: DataFrame) -> DataFrame:
+def campaign_day_features(days: DataFrame, sizes: Mapping[str, Moments]) -> DataFrame:
     """Each campaign day's size as z-scores, its label, its weekday (Sunday is 1) and its month.
 
-    Traffic without a campaign counts toward the z-scores but is no example.
+    Traffic without a campaign is no example.
     """
-    z_scores = {f"normalized_{name}": name for name in ("users", "pageviews", "revenue")}
-    days = with_z_scores(materialize(campaign_days(sessions)), **z_scores)
     return days.where(F.col("campaign").isNotNull()).select(
         *CAMPAIGN_DAY,
-        *z_scores,
+        *[z_score(name, sizes[name]).alias(f"normalized_{name}") for name in SIZES],
         "made_purchase",
         F.dayofweek("date").alias("day_of_week"),
         F.month("date").alias("month"),

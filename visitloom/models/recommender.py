@@ -1,24 +1,23 @@
-"""Implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008) on text ids."""
+"""A matrix factorisation on text ids, and the scores, ranks and best items that follow from it."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.features.interactions import PAIR
-from visitloom.functions.arithmetic import array_sum
-from visitloom.functions.draws import SEED
-from visitloom.operators.codes import CodeBook
+from visitloom.functions.arithmetic import array_sum, ratio_or_zero
+from visitloom.models.factorisation import Factorisation
 from visitloom.operators.joins import Lookup
 from visitloom.reports.recommendations import LIST_LENGTH, top_items
-from visitloom.runtime import map_together, materialize, run_together, small_table, task_count
+from visitloom.runtime import map_together, materialize, run_together, task_count
 
 VISITOR, ITEM = PAIR
 
@@ -45,41 +44,38 @@ class Recommender:
         penalty: float = 0.1,
     ) -> Recommender:
         """Learn from one row per pair. ``confidence`` is the weight that each unit bought adds."""
-        spark = interactions.sparkSession
-        pairs = interactions.count()
-        if not pairs:
-            return cls(*[small_table(spark, [], f"{s} string, factors array<float>") for s in PAIR])
-        codes, blocks = CodeBook.learn(interactions, PAIR), task_count(spark, pairs)
-        model = ALS(
-            rank=rank,
-            maxIter=iterations,
-            implicitPrefs=True,
-            alpha=confidence,
-            regParam=penalty,
-            userCol=VISITOR,
-            itemCol=ITEM,
-            ratingCol="interaction_count",
-            numUserBlocks=blocks,
-            numItemBlocks=min(blocks, codes.vocabularies[ITEM].size),
-            seed=SEED,
-        ).fit(materialize(codes.encode(interactions)))
-
-        def by_text_id(side: str) -> DataFrame:
-            factors = model.userFactors if side == VISITOR else model.itemFactors
-            ids = codes.lookup(side, F.col("code").alias("id")).table
-            named = factors.join(ids, "id").withColumnRenamed("features", "factors")
-            return materialize(named.select(side, "factors"))
-
-        return cls(*map_together(spark, by_text_id, PAIR))
+        pairs = interactions.select(*PAIR, "interaction_count")
+        fitted = Factorisation(rank, iterations, confidence, penalty).fit(pairs)
+        named = [factors.toDF(side, "factors") for side, factors in zip(PAIR, fitted)]
+        return cls(*map_together(interactions.sparkSession, materialize, named))
 
     def score(self, pairs: DataFrame, output: str = "score") -> DataFrame:
         """Add each pair's confidence; it is null unless the model knows both of its sides."""
-        scored = pairs
-        for side, factors in zip(PAIR, (self.visitors, self.items)):
-            named = factors.withColumnRenamed("factors", f"_{side}_factors")
-            scored = Lookup.of(named, [side]).attach_to(scored)
-        products = F.zip_with(*[f"_{side}_factors" for side in PAIR], _exact_product)
-        return scored.select(*pairs.columns, array_sum(products).alias(output))
+        return self._with_factors(pairs).select(*pairs.columns, F.col("_score").alias(output))
+
+    def rank(self, pairs: DataFrame) -> DataFrame:
+        """Each distinct known pair's ``score`` and its standing among all items for that visitor.
+
+        ``position`` runs from 1, with ties in the order of the ids. ``percentile_rank`` is the
+        share of the other items that score higher, with ties counting half. Tiles return only
+        counts.
+        """
+        scored = self._with_factors(pairs.select(*PAIR).distinct())
+        known = scored.where(F.col("_score").isNotNull())
+        asked = known.select(*PAIR, f"_{VISITOR}_factors", "_score").toDF(*PAIR, "factors", "score")
+        counts = ("higher", "tied", "tied_before", "items")
+        schema = ", ".join(
+            [f"{VISITOR} string, {ITEM} string, score double", *(f"{n} long" for n in counts)]
+        )
+        in_tiles = self._tiles(materialize(asked), PAIR).applyInPandas(_standing_in_tile(), schema)
+        totals = in_tiles.groupBy(*PAIR, "score").agg(*[F.sum(n).alias(n) for n in counts])
+        higher, tied, tied_before, items = map(F.col, counts)
+        return totals.select(
+            *PAIR,
+            "score",
+            (higher + tied_before + 1).alias("position"),
+            ratio_or_zero(higher + (tied - 1) / 2, items - 1).alias("percentile_rank"),
+        )
 
     def recommend(self, count: int = LIST_LENGTH) -> DataFrame:
         """The best items of the whole catalogue for every visitor, bought ones included.
@@ -88,16 +84,30 @@ class Recommender:
         shelf of items. A tile returns only its visitors' best items, so the pairs never exist as
         rows.
         """
-        bands = max(1, math.ceil(self.visitors.count() / VISITORS_PER_TILE))
-        shelves = max(1, math.ceil(self.items.count() / ITEMS_PER_TILE))
-        visitors = self.visitors.withColumn("band", F.pmod(F.hash(VISITOR), bands))
-        items = self.items.withColumn("shelf", F.pmod(F.hash(ITEM), shelves))
-        tiles = _in_every(visitors, "shelf", shelves).cogroup(
-            _in_every(items.repartition(bands), "band", bands)
-        )
         schema = f"{VISITOR} string, {ITEM} string, confidence double"
+        tiles = self._tiles(self.visitors, [VISITOR])
         return top_items(tiles.applyInPandas(_best_in_tile(count), schema), count)
 
+    def _with_factors(self, pairs: DataFrame) -> DataFrame:
+        sides = zip(PAIR, (self.visitors, self.items))
+        lookups = [partial(Lookup.of, rows.toDF(s, f"_{s}_factors"), [s]) for s, rows in sides]
+        for lookup in run_together(pairs.sparkSession, *lookups):
+            pairs = lookup.attach_to(pairs)
+        products = F.zip_with(*[f"_{side}_factors" for side in PAIR], _exact_product)
+        return pairs.withColumn("_score", array_sum(products))
+
+    def _tiles(self, tastes: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+        """Bands of rows with visitors' ``factors``, each paired with every shelf of items."""
+        spark = tastes.sparkSession
+        rows, items = run_together(spark, tastes.count, self.items.count)
+        bands = max(task_count(spark, rows), math.ceil(rows / VISITORS_PER_TILE))
+        shelves = max(1, math.ceil(items / ITEMS_PER_TILE))
+        in_bands = tastes.withColumn("band", F.pmod(F.hash(*keys), bands))
+        on_shelves = self.items.withColumn("shelf", F.pmod(F.hash(ITEM), shelves))
+        return _in_every(in_bands, "shelf", shelves).cogroup(
+            _in_every(on_shelves.repartition(bands), "band", bands)
+        )
+
     def save(self, path: str) -> None:
         run_together(
             self.visitors.sparkSession,
@@ -138,3 +148,28 @@ def _best_in_tile(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
         )
 
     return best
+
+
+def _standing_in_tile() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def standing(band: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
+        if band.empty or shelf.empty:
+            return pd.DataFrame()
+        shelf = shelf.sort_values(ITEM)
+        tastes, traits = (np.stack(side["factors"]).astype(float) for side in (band, shelf))
+        asked, before = band["score"].to_numpy(), shelf[ITEM].searchsorted(band[ITEM])
+        margins = 1e-12 * np.abs(tastes).sum(axis=1) * np.abs(traits).max()
+        counts = []
+        for first in range(0, len(band), _VISITORS_PER_PRODUCT):
+            some = slice(first, first + _VISITORS_PER_PRODUCT)
+            leads = tastes[some] @ traits.T - asked[some, None]
+            # Close calls are added up again from left to right, as the pair's own score was.
+            rows, items = np.nonzero(np.abs(leads) <= margins[some, None])
+            terms = (taste[rows] * trait[items] for taste, trait in zip(tastes[some].T, traits.T))
+            leads[rows, items] = sum(terms) - asked[some][rows]
+            earlier = np.arange(len(shelf)) < before[some, None]
+            counts.append(np.sum([leads > 0, leads == 0, (leads == 0) & earlier], axis=2))
+        higher, tied, tied_before = np.concatenate(counts, axis=1)
+        pairs = band[[VISITOR, ITEM, "score"]]
+        return pairs.assign(higher=higher, tied=tied, tied_before=tied_before, items=len(shelf))
+
+    return standing

@@ -54,3 +54,7 @@ TRAINING_YEAR = Period("20160801", "20170731")
 FIRST_QUARTER = Period("20170101", "20170331")
 PURCHASE_MONTH = Period("20170701", "20170731")
 VISITOR_WINDOW = Period("20170701", "20170801")
+
+# All the days on which models of those windows meet sessions that they were not trained on.
+AFTER_TRAINING_YEAR = AFTER_PURCHASE_MONTH = Period("20170801", "99991231")
+AFTER_FIRST_QUARTER = Period("20170401", "99991231")

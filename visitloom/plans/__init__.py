@@ -9,9 +9,11 @@ from visitloom.plans.campaigns.scoring import (
     campaign_features,
     campaign_scenario_scores,
     campaign_scoring_job,
+    stored_campaign_model_job,
 )
 from visitloom.plans.cleaning.exports import feature_export_job, session_cleaning_job
 from visitloom.plans.cleaning.flattening import (
+    flatten_discovered_fields_job,
     flatten_session_json,
     hit_level_table,
     hit_table_from_json,
@@ -41,6 +43,7 @@ from visitloom.plans.customers.segments import (
     customer_segmentation_job,
     pca_segmentation_job,
     segmentation_features,
+    stored_segment_model_job,
 )
 from visitloom.plans.customers.value import (
     approx_customer_percentiles,
@@ -52,6 +55,7 @@ from visitloom.plans.customers.value import (
 )
 from visitloom.plans.products.recommendations import (
     product_recommendation_job,
+    stored_recommender_job,
     user_item_interactions,
     visitor_item_pair_scores,
 )
@@ -66,6 +70,7 @@ from visitloom.plans.purchases.prediction import (
     balanced_neural_purchase_scores,
     purchase_prediction_job,
     sales_count_prediction_job,
+    stored_purchase_models_job,
 )
 from visitloom.plans.reporting.engagement import (
     content_engagement,
@@ -100,6 +105,7 @@ from visitloom.plans.revenue.regression import (
     revenue_dataset,
     revenue_linear_weights,
     revenue_regression_job,
+    stored_revenue_models_job,
 )
 from visitloom.plans.revenue.tuning import ensemble_revenue_job, tuned_revenue_job
 from visitloom.plans.score_logs.quality import (
@@ -176,6 +182,7 @@ __all__ = [
     "ensemble_revenue_job",
     "event_engagement",
     "feature_export_job",
+    "flatten_discovered_fields_job",
     "flatten_session_json",
     "hash_session_categories",
     "high_value_customer_job",
@@ -215,6 +222,11 @@ __all__ = [
     "session_key_audit",
     "session_profile",
     "store_sessions_by_day",
+    "stored_campaign_model_job",
+    "stored_purchase_models_job",
+    "stored_recommender_job",
+    "stored_revenue_models_job",
+    "stored_segment_model_job",
     "stream_churn_upsert",
     "stream_daily_traffic",
     "stream_export_ingest",

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.evaluation.classification import classification_metrics, ranked_by_f1
-from visitloom.features.campaigns import CAMPAIGN_DAY, campaign_day_features
+from visitloom.features.campaigns import CAMPAIGN_DAY, campaign_day_features, measured_campaign_days
 from visitloom.models import classifiers
 from visitloom.models.inputs import Features
+from visitloom.models.predictor import Predictor
 from visitloom.operators.sampling import train_and_test, with_holdout
-from visitloom.periods import FIRST_QUARTER, Period
+from visitloom.operators.scaling import Moments
+from visitloom.periods import AFTER_FIRST_QUARTER, FIRST_QUARTER, Period
 from visitloom.plans.targets import CLASSIFIER_RESULTS, Target
-from visitloom.reports.campaigns import CAMPAIGN
+from visitloom.reports.campaigns import CAMPAIGN, campaign_days
+from visitloom.sources.folders import read_note, write_note
 from visitloom.sources.tables import read_sessions, read_table
 from visitloom.sources.workspace import Workspace
 
@@ -34,6 +38,8 @@ LEARNERS = {
     classifiers.NEURAL: classifiers.NeuralClassifier(),
 }
 
+STORED_FOREST = "campaign_forest"
+
 # A paid spring campaign on a Thursday in April, one deviation larger than the usual campaign day.
 SPRING_SALE = {
     "day_of_week": 5,
@@ -55,8 +61,8 @@ def campaign_features(
 ) -> DataFrame:
     """One labelled example per campaign and day, stored as ``campaign_features``."""
     workspace = workspace or Workspace.scratch(spark)
-    days = campaign_day_features(read_sessions(spark, data_dir, period))
-    return workspace.save_table("campaign_features", days)
+    days, sizes = measured_campaign_days(read_sessions(spark, data_dir, period))
+    return workspace.save_table("campaign_features", campaign_day_features(days, sizes))
 
 
 def campaign_scoring_job(
@@ -76,10 +82,10 @@ def campaign_scoring_job(
     days = campaign_features(spark, data_dir, period=period, workspace=workspace)
     train, test = train_and_test(with_holdout(days, CAMPAIGN_DAY))
     models = CAMPAIGN_PURCHASE.train(LEARNERS, train, workspace)
-    plan = spark.createDataFrame(pa.Table.from_pylist([planned_day]))
-    workspace.save_table("planned_day_score", models[classifiers.FOREST].classify(plan))
+    _score_planned_day(models[classifiers.FOREST], planned_day, workspace)
 
-    comparison = CAMPAIGN_PURCHASE.judge(models, test, classification_metrics, workspace)
+    scores = CAMPAIGN_PURCHASE.scores(models, test)
+    comparison = CAMPAIGN_PURCHASE.judge(models, scores, classification_metrics, workspace)
     examples, positives = days.agg(F.count("*"), F.sum("made_purchase")).first()
     return ranked_by_f1(comparison).select(
         "model",
@@ -91,12 +97,72 @@ def campaign_scoring_job(
     )
 
 
+def train_campaign_forest(sessions: DataFrame, path: str) -> Predictor:
+    """Fit the forest to all campaign days, and store it with the moments behind its z-scores."""
+    days, sizes = measured_campaign_days(sessions)
+    training = CAMPAIGN_PURCHASE.training_set(campaign_day_features(days, sizes))
+    forest = LEARNERS[classifiers.FOREST].fit(training)
+    forest.save(path)
+    write_note(forest.spark, f"{path}/sizes.json", {name: asdict(sizes[name]) for name in sizes})
+    return forest
+
+
+def stored_campaign_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AFTER_FIRST_QUARTER,
+    trained: bool = False,
+    planned_day: Mapping[str, str | float] = SPRING_SALE,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Score later campaign days with the stored forest, on the scale of its training days.
+
+    With ``trained``, the workspace already holds ``campaign_forest`` and only ``period`` is read.
+    Otherwise it is first trained on the standard quarter. Stores ``campaign_day_scores``, their
+    ``campaign_forest_evaluation`` and ``planned_day_score``.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    path = workspace.model_path(STORED_FOREST)
+    if not trained:
+        train_campaign_forest(read_sessions(spark, data_dir, FIRST_QUARTER), path)
+    forest = Predictor.load(spark, path)
+    sizes = {name: Moments(**kept) for name, kept in read_note(spark, f"{path}/sizes.json").items()}
+
+    days = campaign_day_features(campaign_days(read_sessions(spark, data_dir, period)), sizes)
+    called = forest.classify(days).drop("normalized_revenue", "day_of_week", "month")
+    scored = workspace.save_table("campaign_day_scores", called)
+    scores = scored.select(F.lit(classifiers.FOREST), "made_purchase", "probability")
+    evaluation = classification_metrics(scores.toDF("model", "actual", "score"))
+    workspace.save_table(f"{STORED_FOREST}_evaluation", evaluation)
+    _score_planned_day(forest, planned_day, workspace)
+    return scored
+
+
+def _score_planned_day(
+    forest: Predictor, planned_day: Mapping[str, str | float], workspace: Workspace
+) -> None:
+    plan = workspace.spark.createDataFrame(pa.Table.from_pylist([planned_day]))
+    workspace.save_table("planned_day_score", forest.classify(plan))
+
+
 def campaign_scenario_scores(
-    spark: SparkSession, data_dir: str, *, period: Period = FIRST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FIRST_QUARTER,
+    trained: bool = False,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """The chance of a purchase on each planned campaign day, and whether the campaign is known."""
-    days = campaign_day_features(read_sessions(spark, data_dir, period))
-    forest = LEARNERS[classifiers.FOREST].fit(CAMPAIGN_PURCHASE.training_set(days))
+    """The chance of a purchase on each planned campaign day, and whether the campaign is known.
+
+    The model ``campaign_forest`` is first trained on ``period``, unless it is already ``trained``.
+    """
+    path = (workspace or Workspace.scratch(spark)).model_path(STORED_FOREST)
+    if trained:
+        forest = Predictor.load(spark, path)
+    else:
+        forest = train_campaign_forest(read_sessions(spark, data_dir, period), path)
     campaigns = forest.encoder.codes.lookup("campaign", F.col("row_count").alias("past_days"))
     scenarios = campaigns.attach_to(read_table(spark, data_dir, "campaign_scenarios"))
     return forest.classify(scenarios).select(

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.features.sessions import flat_sessions
 from visitloom.features.visitors import hit_summary
+from visitloom.functions.sessions import session_day
+from visitloom.operators.discovery import flatten_discovered, leaves_as_rows
 from visitloom.operators.nested import hit_table
 from visitloom.sources.tables import read_sessions, read_table
+from visitloom.sources.workspace import Workspace
 
 
 def flatten_session_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +19,19 @@ def flatten_session_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_sessions(exports).drop("session_id", "visitorId", "hits")
 
 
+def flatten_discovered_fields_job(
+    spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None
+) -> DataFrame:
+    """Every field that any JSON record holds, at any depth, as text for every session.
+
+    Stores ``flat_exports`` with a column per field, and returns it as a row per session and field.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    flat = flatten_discovered(read_table(spark, data_dir, "session_exports"))
+    stored = workspace.save_table("flat_exports", flat)
+    return leaves_as_rows(stored, ["fullVisitorId", "visitId", session_day()])
+
+
 def hit_level_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of every session as a flat row."""
     return hit_table(read_sessions(spark, data_dir))

@@ -8,7 +8,8 @@ from visitloom.features.engineered import CALENDAR, FLAGS, with_session_features
 from visitloom.features.sessions import flat_sessions, with_zero_counters
 from visitloom.operators.columns import profile_columns
 from visitloom.operators.correlation import HIGH_CORRELATION, correlated_pairs
-from visitloom.operators.nested import discover_fields, flatten_records
+from visitloom.operators.discovery import discover_fields
+from visitloom.operators.nested import flatten_records
 from visitloom.periods import TRAINING_YEAR, Period
 from visitloom.reports.audits import shared_session_keys
 from visitloom.runtime import small_table

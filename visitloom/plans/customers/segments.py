@@ -1,38 +1,65 @@
-"""Segments of customers that are learned from their spending and the length of their visits."""
+"""Segments of customers that are learned from their spending and the length of their visits.
+
+A customer is a session, unless ``customer`` names another column, such as ``fullVisitorId``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitloom.evaluation.clusters import silhouette
 from visitloom.features.customers import SEGMENT_KEY, SEGMENT_MEASURES, segment_features
-from visitloom.models.clustering import CLUSTERS, centres_in_input_units, fit_clusters
+from visitloom.functions.arithmetic import mapped
+from visitloom.models.clustering import (
+    CLUSTERS,
+    centres_in_input_units,
+    fit_clusters,
+    with_distances,
+)
 from visitloom.models.components import PrincipalComponents
 from visitloom.models.inputs import Features
-from visitloom.periods import TRAINING_YEAR, Period
+from visitloom.models.predictor import Predictor
+from visitloom.periods import AFTER_TRAINING_YEAR, TRAINING_YEAR, Period
 from visitloom.runtime import materialize, run_together
+from visitloom.sources.folders import read_note, write_note
 from visitloom.sources.tables import read_sessions
 from visitloom.sources.workspace import Workspace
 
+MEASURES = Features(SEGMENT_MEASURES, standardize=True)
+
+# The names under which a segment's centre is reported beside its members.
+_CENTRE_COLUMNS = {
+    "total_revenue": "centre_total_revenue",
+    "avg_transaction_value": "centre_avg_value",
+    "transaction_count": "centre_transaction_count",
+    "avg_session_duration": "centre_duration",
+}
+
 
 def segmentation_features(
     spark: SparkSession,
     data_dir: str,
     *,
     period: Period = TRAINING_YEAR,
+    customer: str | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Spending and duration per customer, device and country, stored as ``segment_features``."""
     workspace = workspace or Workspace.scratch(spark)
     sessions = read_sessions(spark, data_dir, period)
-    return workspace.save_table("segment_features", segment_features(sessions))
+    return workspace.save_table("segment_features", segment_features(sessions, customer))
 
 
 def _segment(
     name: str, points: DataFrame, features: Features, clusters: int, workspace: Workspace
 ) -> DataFrame:
+    """Without points there is nothing to learn: the table is empty, and no model is stored."""
+    points = points.select(*SEGMENT_KEY, *features.names)
+    if points.isEmpty():
+        return workspace.save_table(name, points.withColumn("cluster_id", F.lit(None).cast("int")))
     spark, clustering = workspace.spark, fit_clusters(points, features, clusters)
-    assigned = clustering.score(points.select(*SEGMENT_KEY, *features.names), "cluster_id")
+    assigned = clustering.score(points, "cluster_id")
     stored, _ = run_together(
         spark,
         lambda: workspace.save_table(name, assigned),
@@ -52,6 +79,7 @@ def customer_segmentation_job(
     data_dir: str,
     *,
     period: Period = TRAINING_YEAR,
+    customer: str | None = None,
     clusters: int = CLUSTERS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
@@ -61,16 +89,66 @@ def customer_segmentation_job(
     ``segments_profiles`` and ``segments_silhouette``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    customers = segmentation_features(spark, data_dir, period=period, workspace=workspace)
-    features = Features(SEGMENT_MEASURES, standardize=True)
-    return _segment("segments", customers, features, clusters, workspace)
+    customers = segmentation_features(
+        spark, data_dir, period=period, customer=customer, workspace=workspace
+    )
+    segments = _segment("segments", customers, MEASURES, clusters, workspace)
+    if not segments.isEmpty():
+        write_note(spark, _key_path(workspace), {"customer": customer})
+    return segments
+
+
+def stored_segment_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AFTER_TRAINING_YEAR,
+    trained: bool = False,
+    customer: str | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Place later customers in the stored segments, with each one's centre and distance from it.
+
+    With ``trained``, the workspace already holds the model of ``customer_segmentation_job``, whose
+    customer key applies, and only ``period`` is read. Otherwise that job first runs on the standard
+    year. Stores ``segment_assignments``.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    if not trained:
+        customer_segmentation_job(spark, data_dir, customer=customer, workspace=workspace)
+    clustering = Predictor.load(spark, workspace.model_path("segments"))
+    key = read_note(spark, _key_path(workspace))["customer"]
+    if customer not in (None, key):
+        raise ValueError(f"The segments were not learned with the customer key {customer}")
+
+    customers = segment_features(read_sessions(spark, data_dir, period), key)
+    centres = centres_in_input_units(clustering).positions
+    coordinates = [
+        mapped("cluster_id", {n: at[SEGMENT_MEASURES.index(measure)] for n, at in centres.items()})
+        for measure in _CENTRE_COLUMNS
+    ]
+    placed = with_distances(clustering, customers).select(
+        *SEGMENT_KEY,
+        "cluster_id",
+        *[value.alias(name) for value, name in zip(coordinates, _CENTRE_COLUMNS.values())],
+        "distance",
+    )
+    return workspace.save_table("segment_assignments", placed)
+
+
+def _key_path(workspace: Workspace) -> str:
+    return f"{workspace.model_path('segments')}/key.json"
 
 
 def customer_principal_components(
-    spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = TRAINING_YEAR,
+    customer: str | None = None,
 ) -> DataFrame:
     """The three directions in which customers differ most, and what each is made of."""
-    customers = segment_features(read_sessions(spark, data_dir, period))
+    customers = segment_features(read_sessions(spark, data_dir, period), customer)
     measures = materialize(customers.select(*SEGMENT_MEASURES))
     return PrincipalComponents.fit(measures, SEGMENT_MEASURES).loadings()
 
@@ -80,6 +158,7 @@ def pca_segmentation_job(
     data_dir: str,
     *,
     period: Period = TRAINING_YEAR,
+    customer: str | None = None,
     clusters: int = CLUSTERS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
@@ -89,7 +168,9 @@ def pca_segmentation_job(
     ``component_segments``, and the segments' profiles and silhouette.
     """
     workspace = workspace or Workspace.scratch(spark)
-    customers = segmentation_features(spark, data_dir, period=period, workspace=workspace)
+    customers = segmentation_features(
+        spark, data_dir, period=period, customer=customer, workspace=workspace
+    )
     components = PrincipalComponents.fit(customers, SEGMENT_MEASURES)
     components.save(workspace.model_path("components"))
     projected = components.project(customers).select(*SEGMENT_KEY, *components.columns)

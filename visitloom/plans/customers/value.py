@@ -162,11 +162,12 @@ def high_value_customer_job(
 def _classify(examples: DataFrame, workspace: Workspace) -> DataFrame:
     learners = {LOGISTIC: Logistic(), FOREST: ForestClassifier()}
     models = HIGH_VALUE.train(learners, examples, workspace)
+    scores = HIGH_VALUE.scores(models, examples)
     workspace.save_tables(
-        high_value_roc=roc_points(HIGH_VALUE.scores(models, examples)),
+        high_value_roc=roc_points(scores),
         high_value_importances=importance_report({FOREST: models[FOREST]}),
     )
-    return HIGH_VALUE.judge(models, examples, classification_metrics, workspace)
+    return HIGH_VALUE.judge(models, scores, classification_metrics, workspace)
 
 
 def _cluster(examples: DataFrame, workspace: Workspace) -> None:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.evaluation.ranking import ranking_metrics
+from visitloom.evaluation.ranking import catalogue_metrics
 from visitloom.features.interactions import PAIR, interactions, of_known_items
 from visitloom.models.recommender import Recommender
-from visitloom.periods import PURCHASE_MONTH, Period
+from visitloom.periods import AFTER_PURCHASE_MONTH, PURCHASE_MONTH, Period
 from visitloom.reports.recommendations import LIST_LENGTH, as_ordered_lists
-from visitloom.runtime import materialize
+from visitloom.runtime import materialize, run_together
 from visitloom.sources.tables import read_sessions, read_table
 from visitloom.sources.workspace import Workspace
 
@@ -28,6 +28,13 @@ def user_item_interactions(
     return workspace.save_table("interactions", interactions(sessions))
 
 
+def train_recommender(bought: DataFrame, workspace: Workspace) -> Recommender:
+    """Factorise the interactions, and store the model ``recommender`` under their text ids."""
+    recommender = Recommender.fit(bought)
+    recommender.save(workspace.model_path("recommender"))
+    return recommender
+
+
 def product_recommendation_job(
     spark: SparkSession,
     data_dir: str,
@@ -39,37 +46,87 @@ def product_recommendation_job(
     """The five products that suit each buyer best, by what similar buyers chose.
 
     Stores ``interactions``, the model ``recommender``, ``recommendations``, the same as one row
-    per buyer in ``recommendation_lists``, and ``recommender_evaluation`` for these lists.
+    per buyer in ``recommendation_lists``, and ``recommender_evaluation``, which ranks every
+    interaction against the whole catalogue.
     """
     workspace = workspace or Workspace.scratch(spark)
     pairs = user_item_interactions(spark, data_dir, period=period, workspace=workspace)
     bought = of_known_items(pairs)
-    recommender = Recommender.fit(bought)
-    recommender.save(workspace.model_path("recommender"))
-    best = workspace.save_table("recommendations", recommender.recommend(count))
-    candidates = best.withColumnRenamed("user_id", "fullVisitorId")
-    workspace.save_tables(
-        recommendation_lists=as_ordered_lists(best),
-        recommender_evaluation=ranking_metrics(candidates, bought),
-    )
+    recommender = train_recommender(bought, workspace)
+
+    def deliver() -> DataFrame:
+        best = workspace.save_table("recommendations", recommender.recommend(count))
+        workspace.save_table("recommendation_lists", as_ordered_lists(best))
+        return best
+
+    def judge() -> None:
+        workspace.save_table("recommender_evaluation", catalogue_metrics(recommender.rank(bought)))
+
+    best, _ = run_together(spark, deliver, judge)
     buyers = bought.groupBy(F.col("fullVisitorId").alias("user_id"))
     return best.join(buyers.agg(F.count("*").alias("items_bought")), "user_id")
 
 
+def stored_recommender_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AFTER_PURCHASE_MONTH,
+    trained: bool = False,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Rank the purchases of the standard month and of a later period with the stored recommender.
+
+    The model is first trained on that month, unless it is already ``trained``. Stores
+    ``ranked_interactions`` and each period's ``ranking_quality``.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    month = materialize(_bought(spark, data_dir, PURCHASE_MONTH))
+    if not trained:
+        train_recommender(month, workspace)
+    recommender = Recommender.load(spark, workspace.model_path("recommender"))
+    later = _bought(spark, data_dir, period).withColumn("period", F.lit("later"))
+    bought = materialize(month.withColumn("period", F.lit("training")).union(later))
+
+    joined = bought.join(recommender.rank(bought), list(PAIR), "left")
+    ranked = workspace.save_table("ranked_interactions", joined)
+    workspace.save_table("ranking_quality", catalogue_metrics(ranked, ["period"]))
+    return ranked.select(
+        "period",
+        *PAIR,
+        "interaction_count",
+        F.col("score").isNotNull().alias("known"),
+        F.col("score").alias("predicted_confidence"),
+        "percentile_rank",
+    )
+
+
 def visitor_item_pair_scores(
-    spark: SparkSession, data_dir: str, *, period: Period = PURCHASE_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = PURCHASE_MONTH,
+    trained: bool = False,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """A fresh recommender's score for each logged pair, or null where it has never seen a side."""
-    bought = materialize(of_known_items(interactions(read_sessions(spark, data_dir, period))))
+    """The recommender's score for each logged pair, or null where it has never seen a side.
+
+    The model is first trained on ``period``, unless it is already ``trained``.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    bought = materialize(_bought(spark, data_dir, period))
+    if not trained:
+        train_recommender(bought, workspace)
+    recommender = Recommender.load(spark, workspace.model_path("recommender"))
     logged = read_table(spark, data_dir, "item_score_log").select(*PAIR).distinct()
     pairs = logged.join(bought, list(PAIR), "left")
-    return (
-        Recommender.fit(bought)
-        .score(pairs, "predicted_confidence")
-        .select(
-            *PAIR,
-            F.col("predicted_confidence").isNotNull().alias("known"),
-            F.col("interaction_count").isNotNull().alias("bought"),
-            "predicted_confidence",
-        )
+    return recommender.score(pairs, "predicted_confidence").select(
+        *PAIR,
+        F.col("predicted_confidence").isNotNull().alias("known"),
+        F.col("interaction_count").isNotNull().alias("bought"),
+        "predicted_confidence",
     )
+
+
+def _bought(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return of_known_items(interactions(read_sessions(spark, data_dir, period)))

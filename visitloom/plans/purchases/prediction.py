@@ -1,7 +1,9 @@
-"""Models of purchases. Transactions, revenue and ids are never among their inputs."""
+"""Models of purchases. By default, transactions, revenue and ids are not among their inputs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,18 @@ from visitloom.evaluation.classification import classification_metrics
 from visitloom.evaluation.regression import actual_against_predicted, error_summary
 from visitloom.features.engineered import CALENDAR, FLAGS
 from visitloom.features.sessions import CATEGORIES, sales_sessions, with_purchase_label
+from visitloom.functions.scores import predicted_class
 from visitloom.models import classifiers
 from visitloom.models.inputs import Features
 from visitloom.models.inspection import importance_report
+from visitloom.models.predictor import Predictor
 from visitloom.models.regressors import Forest
 from visitloom.operators.ordering import top_rows
 from visitloom.operators.sampling import train_and_test, with_holdout
-from visitloom.periods import TRAINING_YEAR, Period
+from visitloom.periods import AFTER_TRAINING_YEAR, TRAINING_YEAR, Period
 from visitloom.plans.cleaning.exports import FEATURE_EXPORT, feature_export_job
 from visitloom.plans.purchases.inputs import purchase_dataset
-from visitloom.plans.targets import CLASSIFIER_RESULTS, Target
+from visitloom.plans.targets import CLASSIFIER_RESULTS, Target, input_names
 from visitloom.runtime import materialize
 from visitloom.sources.csv_files import read_csv_columns
 from visitloom.sources.tables import read_sessions
@@ -45,29 +49,74 @@ PURCHASE_LEARNERS = {
 }
 
 
+def train_purchase_models(
+    examples: DataFrame, workspace: Workspace, features: str | Sequence[str] | None = None
+) -> dict[str, Predictor]:
+    """Fit and store the four classifiers. ``features`` names other inputs than the usual five."""
+    return PURCHASE.with_inputs(features, examples).train(PURCHASE_LEARNERS, examples, workspace)
+
+
 def purchase_prediction_job(
     spark: SparkSession,
     data_dir: str,
     *,
     period: Period = TRAINING_YEAR,
+    features: str | Sequence[str] | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Train four kinds of purchase classifier and compare their fit to the sessions.
 
-    Stores ``purchase_features``, the models, their evaluations and ``purchase_comparison``.
+    ``features`` names other columns of ``purchase_features`` as inputs. Stores that table, the
+    models, their evaluations and ``purchase_comparison``.
     """
     workspace = workspace or Workspace.scratch(spark)
     examples = purchase_dataset(spark, data_dir, period=period, workspace=workspace)
-    models = PURCHASE.train(PURCHASE_LEARNERS, examples, workspace)
-    comparison = PURCHASE.judge(models, examples, classification_metrics, workspace)
+    models = train_purchase_models(examples, workspace, features)
+    scores = PURCHASE.scores(models, examples)
+    comparison = PURCHASE.judge(models, scores, classification_metrics, workspace)
     return comparison.select("model", "examples", "positives", *CLASSIFIER_RESULTS)
 
 
+def stored_purchase_models_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AFTER_TRAINING_YEAR,
+    trained: bool = False,
+    features: str | Sequence[str] | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Score later sessions with the four stored purchase classifiers, and compare them there.
+
+    With ``trained``, the workspace already holds the models and only ``period`` is read. Otherwise
+    they are first trained on the standard year, from the columns ``features`` of the sales table.
+    Replaces the models' evaluations and ``purchase_comparison`` with those of the period.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    if not trained:
+        train_purchase_models(_labelled(spark, data_dir, TRAINING_YEAR), workspace, features)
+    models = PURCHASE.load(PURCHASE_LEARNERS, workspace)
+    scores = PURCHASE.scores(models, _labelled(spark, data_dir, period), ["session_id"])
+    comparison = PURCHASE.judge(models, scores, classification_metrics, workspace)
+    return scores.join(F.broadcast(comparison), "model").select(
+        "model",
+        "session_id",
+        F.col("actual").alias("made_purchase"),
+        F.col("score").alias("probability"),
+        predicted_class("score").alias("predicted_made_purchase"),
+        "roc_auc",
+    )
+
+
+def _labelled(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return with_purchase_label(sales_sessions(read_sessions(spark, data_dir, period)))
+
+
 def balanced_neural_purchase_scores(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
 ) -> DataFrame:
     """Each session's purchase score from a network that does not overlook the rare buyers."""
-    examples = with_purchase_label(sales_sessions(read_sessions(spark, data_dir, period)))
+    examples = _labelled(spark, data_dir, period)
     network = PURCHASE_LEARNERS[classifiers.NEURAL].fit(PURCHASE.training_set(examples))
     scored = network.classify(examples)
     return scored.select("session_id", "made_purchase", "probability", "predicted_made_purchase")
@@ -79,25 +128,28 @@ def sales_count_prediction_job(
     *,
     period: Period = TRAINING_YEAR,
     export: str | None = None,
+    features: str | Sequence[str] | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Each session's number of transactions beside a forest's estimate of it.
 
-    Learns from the CSV in ``export``, or else first runs ``feature_export_job``. Stores the
-    model, ``sales_count_predictions``, ``sales_count_importances`` and, from the held-out
-    sessions, ``sales_count_errors`` and ``sales_count_grid``.
+    Learns from the CSV in ``export``, or else first runs ``feature_export_job``. ``features``
+    names other numeric columns of it as inputs. Stores the model, ``sales_count_predictions``,
+    ``sales_count_importances`` and, from the held-out sessions, ``sales_count_errors`` and
+    ``sales_count_grid``.
     """
     workspace = workspace or Workspace.scratch(spark)
     if export is None:
         feature_export_job(spark, data_dir, period=period, workspace=workspace)
         export = workspace.export_path(FEATURE_EXPORT)
     types = {"session_id": "string", SALES_COUNT.label: "bigint"}
-    types |= dict.fromkeys(SALES_COUNT.features.names, "double")
+    types |= dict.fromkeys(input_names(features or SALES_COUNT.features.names), "double")
     exported = read_csv_columns(spark, export, types).fillna(0, [SALES_COUNT.label])
     examples = materialize(with_holdout(exported, ["session_id"]))
 
     train, _ = train_and_test(examples)
-    models = SALES_COUNT.train({classifiers.FOREST: Forest(trees=100)}, train, workspace)
+    target = SALES_COUNT.with_inputs(features, examples)
+    models = target.train({classifiers.FOREST: Forest(trees=100)}, train, workspace)
     actual = F.col(SALES_COUNT.label).alias("actual")
     scored = models[classifiers.FOREST].score(examples, "predicted")
     predictions = workspace.save_table(

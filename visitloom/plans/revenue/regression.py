@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from visitloom.evaluation.regression import regression_metrics
 from visitloom.features.sessions import revenue_features, sales_sessions
 from visitloom.models.inspection import importance_report, penalised_fits
+from visitloom.models.predictor import Predictor
 from visitloom.models.regressors import ElasticNet, Forest
-from visitloom.periods import TRAINING_YEAR, Period
+from visitloom.periods import AFTER_TRAINING_YEAR, TRAINING_YEAR, Period
 from visitloom.plans.purchases.prediction import PURCHASE
 from visitloom.sources.tables import read_sessions
 from visitloom.sources.workspace import Workspace
@@ -25,6 +27,7 @@ LINEAR_LEARNERS = {
     "Lasso Regression": ElasticNet(alpha=0.1, l1_ratio=1.0),
 }
 FOREST = "Random Forest"
+LEARNERS = {**LINEAR_LEARNERS, FOREST: Forest()}
 
 
 def revenue_dataset(
@@ -40,28 +43,69 @@ def revenue_dataset(
     return workspace.save_table("revenue_features", revenue_features(sessions))
 
 
+def train_revenue_models(
+    examples: DataFrame, workspace: Workspace, features: str | Sequence[str] | None = None
+) -> dict[str, Predictor]:
+    """Fit and store the four regressors. ``features`` names other inputs than the usual five."""
+    return REVENUE.with_inputs(features, examples).train(LEARNERS, examples, workspace)
+
+
 def revenue_regression_job(
     spark: SparkSession,
     data_dir: str,
     *,
     period: Period = TRAINING_YEAR,
+    features: str | Sequence[str] | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Train three linear models and a forest on session revenue, and compare their errors.
 
-    Stores ``revenue_features``, the models, their evaluations, ``revenue_comparison`` and
-    ``revenue_importances``.
+    ``features`` names other columns of ``revenue_features`` as inputs. Stores that table, the
+    models, their evaluations, ``revenue_comparison`` and ``revenue_importances``.
     """
     workspace = workspace or Workspace.scratch(spark)
     examples = revenue_dataset(spark, data_dir, period=period, workspace=workspace)
-    models = REVENUE.train({**LINEAR_LEARNERS, FOREST: Forest()}, examples, workspace)
+    models = train_revenue_models(examples, workspace, features)
     workspace.save_table("revenue_importances", importance_report({FOREST: models[FOREST]}))
     metrics = partial(regression_metrics, exact_median=False)
-    comparison = REVENUE.judge(models, examples, metrics, workspace)
+    comparison = REVENUE.judge(models, REVENUE.scores(models, examples), metrics, workspace)
     variance = F.lit(models[FOREST].encoder.label_moments.variance).alias("label_variance")
     return comparison.select("model", "examples", variance, *comparison.columns[2:])
 
 
+def stored_revenue_models_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AFTER_TRAINING_YEAR,
+    trained: bool = False,
+    features: str | Sequence[str] | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Estimate later sessions' revenue with the four stored models, and compare their errors there.
+
+    With ``trained``, the workspace already holds the models and only ``period`` is read. Otherwise
+    they are first trained on the standard year, from the columns ``features`` of the sales table.
+    Replaces the models' evaluations and ``revenue_comparison`` with those of the period.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    if not trained:
+        year = sales_sessions(read_sessions(spark, data_dir, TRAINING_YEAR))
+        train_revenue_models(year, workspace, features)
+    models = REVENUE.load(LEARNERS, workspace)
+    later = sales_sessions(read_sessions(spark, data_dir, period))
+    scores = REVENUE.scores(models, later, ["session_id"])
+    comparison = REVENUE.judge(models, scores, regression_metrics, workspace)
+    return scores.join(F.broadcast(comparison), "model").select(
+        "model",
+        "session_id",
+        "actual",
+        F.col("score").alias("predicted"),
+        "mean_absolute_error",
+        "root_mean_squared_error",
+    )
+
+
 def revenue_linear_weights(
     spark: SparkSession, data_dir: str, *, period: Period = TRAINING_YEAR
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,18 @@ from visitloom.evaluation.classification import CELLS, RATES
 from visitloom.models.inputs import Features
 from visitloom.models.predictor import Predictor, scores_by_model
 from visitloom.models.training import Learner, TrainingSet
-from visitloom.runtime import map_together
+from visitloom.operators.columns import require_columns
+from visitloom.runtime import map_together, materialize
 from visitloom.sources.workspace import Workspace
 
 CLASSIFIER_RESULTS = (*CELLS, *RATES, "roc_auc")
 
 
+def input_names(features: str | Sequence[str]) -> list[str]:
+    """Column names given as a list or, as on the command line, joined by commas."""
+    return features.split(",") if isinstance(features, str) else list(features)
+
+
 @dataclass(frozen=True)
 class Target:
     """A label to predict, the features to predict it from, and a name for what is stored."""
@@ -26,6 +33,21 @@ class Target:
     label: str
     features: Features
 
+    def with_inputs(self, features: str | Sequence[str] | None, examples: DataFrame) -> Target:
+        """The same target from other columns of the examples.
+
+        Text columns are categories and all others numbers. None keeps the usual inputs.
+        """
+        if features is None:
+            return self
+        names = input_names(features)
+        require_columns(examples, names)
+        if not names or self.label in names:
+            raise ValueError(f"Name at least one input, and not the label {self.label}")
+        texts = [name for name in names if dict(examples.dtypes)[name] == "string"]
+        numbers = [name for name in names if name not in texts]
+        return replace(self, features=replace(self.features, numeric=numbers, categorical=texts))
+
     def training_set(self, examples: DataFrame) -> TrainingSet:
         return TrainingSet.of(examples, self.features, self.label)
 
@@ -46,23 +68,30 @@ class Target:
 
         return dict(zip(learners, map_together(workspace.spark, fit_and_save, learners)))
 
-    def scores(self, models: Mapping[str, Predictor], examples: DataFrame) -> DataFrame:
-        return scores_by_model(models, examples, self.label)
+    def load(self, titles: Iterable[str], workspace: Workspace) -> dict[str, Predictor]:
+        """The models that ``train`` stored, each with its own inputs, statistics and encodings."""
+        paths = {title: workspace.model_path(self.model_name(title)) for title in titles}
+        load = partial(Predictor.load, workspace.spark)
+        return dict(zip(paths, map_together(workspace.spark, load, paths.values())))
+
+    def scores(
+        self, models: Mapping[str, Predictor], examples: DataFrame, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Every model's ``score`` beside the ``actual`` label, computed once for all reports."""
+        return materialize(scores_by_model(models, examples, self.label, keep))
 
     def judge(
         self,
-        models: Mapping[str, Predictor],
-        examples: DataFrame,
+        titles: Iterable[str],
+        scores: DataFrame,
         metrics: Callable[[DataFrame], DataFrame],
         workspace: Workspace,
     ) -> DataFrame:
         """Store and return ``<name>_comparison``, and store a ``<model>_evaluation`` per model."""
-        comparison = workspace.save_table(
-            f"{self.name}_comparison", metrics(self.scores(models, examples))
-        )
+        comparison = workspace.save_table(f"{self.name}_comparison", metrics(scores))
         evaluations = {
             f"{self.model_name(title)}_evaluation": comparison.where(F.col("model") == title)
-            for title in models
+            for title in titles
         }
         workspace.save_tables(**evaluations)
         return comparison
