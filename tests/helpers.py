@@ -57,11 +57,10 @@ def add_file(data_dir: Path, name: str, rows: Sequence[dict]) -> str:
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in statement:
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
     return database.sql(statement)
 
 

@@ -9,6 +9,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,12 @@ from visitloom.runtime import build_session
 from visitloom.sources.workspace import Workspace
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: ModuleType = plans) -> argparse.ArgumentParser:
+    """A parser with one command for each job that the module exports."""
     parser = argparse.ArgumentParser(prog="visitloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in plans.__all__:
-        job = getattr(plans, name)
+    for name in jobs.__all__:
+        job = getattr(jobs, name)
         summary = job.__doc__.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=job.__doc__), job)
     return parser
@@ -49,11 +50,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(flag, type=read, default=default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = plans) -> None:
     """Run one job, and store its result or show its first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job = getattr(plans, options.pop("job"))
+    job = getattr(jobs, options.pop("job"))
     result_folder, database = options.pop("result"), options.pop("database", None)
     if database and not options["workspace"]:
         parser.error("--database needs a --workspace")
