@@ -30,7 +30,7 @@ BLOCK_ROWS = 4
 # The longest cycle, which allows weights in hundredths of a percent and bounds all broadcasts.
 MAX_CYCLE = 10_000
 
-_ROWS_PER_CELL = 1_000
+_ROWS_PER_CELL = 100
 
 
 def mix_sources(
@@ -66,8 +66,9 @@ def mix_sources(
     length = first_gap.agg(F.min(F.expr(f"blocks div share * {period} + step"))).first()[0] or 0
 
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    cell_bits = max((max(sizes.values(), default=0) // _ROWS_PER_CELL).bit_length(), 1)
-    cell = F.shiftright(draw, 64 - cell_bits)
+    # The larger a lane, the more of the draw's leading bits name a cell.
+    bits = [max(sizes.get(n, 0) // _ROWS_PER_CELL, 1).bit_length() for n in range(-1, len(names))]
+    cell = F.call_function("shiftright", draw, 64 - F.get(F.lit(bits), F.col(lane) + 1))
     numbered = with_row_numbers(in_lanes, number, [lane], cell, [draw, F.col("doc_id")])
 
     steps = cycle.groupBy(F.col("lane").alias(lane)).agg(
