@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import gzip
 import io
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
 from itertools import chain
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +25,14 @@ from visitloom.llm.common.files import (
     require_unused,
     write_manifest,
 )
-from visitloom.llm.warc.records import by_name, digest_matches, split_message
+from visitloom.llm.warc.records import by_name, declared_length, digest_matches, split_message
 
 FILE_BYTES = 2**30
 
 _BATCH_BYTES = 4 * 2**20
-_LONGEST_LINE = 2**20
+_INFLATED_AT_ONCE = 2**14
+_LONGEST_HEAD = 2**20
+_HEAD = re.compile(rb"[\r\n]*+(WARC/(?:[^\r\n][^\n]*+\n)++\r?\n)")
 _READ = pa.schema(
     {
         "file": pa.string(),
@@ -125,31 +126,46 @@ def _write_files(
 
 def _read_file(uri: str) -> Iterator[dict]:
     with open_file(uri) as source:
-        zipped = source.read(2) == b"\x1f\x8b"
-        source.seek(0)
-        stream = io.BufferedReader(source, 2**20)
         try:
-            for head, fields, block in _read_records(gzip.open(stream) if zipped else stream):
+            for head, fields, block in _read_records(_content(io.BufferedReader(source, 2**20))):
                 sound = digest_matches(fields.get("warc-block-digest"), block)
                 yield dict(file=uri, headers=fields, digest_matches=sound, head=head, block=block)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+        except (EOFError, zlib.error):
             yield {"file": uri, "block": None}
 
 
-def _read_records(stream: BinaryIO) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
-    lines = []
-    while line := stream.readline(_LONGEST_LINE):
-        if line.strip(b"\r\n"):
-            lines.append(line)
-            if not lines[0].startswith(b"WARC/"):
-                break
-        elif lines:
-            head = b"".join([*lines, line])
+def _content(stream: io.BufferedReader) -> Iterator[bytes]:
+    """A file's bytes piece by piece, inflated if it consists of gzip members."""
+    pieces = iter(partial(stream.read, _INFLATED_AT_ONCE), b"")
+    if not stream.peek().startswith(b"\x1f\x8b"):
+        yield from pieces
+        return
+    member = zlib.decompressobj(wbits=31)
+    for piece in pieces:
+        while piece:
+            if member.eof:
+                member = zlib.decompressobj(wbits=31)
+            yield member.decompress(piece)
+            piece = member.unused_data
+    if not member.eof:
+        raise EOFError("The last gzip member is cut off")
+
+
+def _read_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
+    held, wanted = bytearray(), 0
+    for piece in pieces:
+        held += piece
+        while len(held) >= wanted and (found := _HEAD.match(held)):
+            head = bytes(found[1])
             fields = by_name(split_message(head)[1])
-            length = fields.get("content-length", "")
-            if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-                break
-            yield head, fields, block
-            lines = []
-    if lines:
-        raise EOFError("No complete record follows")
+            if (length := declared_length(fields)) is None:
+                raise EOFError("A record does not say where it ends")
+            wanted = found.end() + length
+            if len(held) >= wanted:
+                yield head, fields, bytes(held[found.end() : wanted])
+                del held[:wanted]
+                wanted = 0
+        if not wanted and len(held) > _LONGEST_HEAD:
+            raise EOFError("No record starts here")
+    if held.strip():
+        raise EOFError("The last record is cut off")

@@ -7,6 +7,7 @@ import html
 import re
 import zlib
 from collections.abc import Mapping
+from itertools import chain, compress, repeat
 from typing import NamedTuple
 
 # A body that inflates beyond this is taken for a compression bomb.
@@ -18,6 +19,7 @@ _LINE_TAGS = frozenset(
     figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table
     tr ul""".split()
 )
+_BREAKS = {slash + tag: "\0" for tag in _LINE_TAGS for slash in ("", "/")} | {"td": " ", "th": " "}
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src"}
 
 _INSIDE_TAG = r"""(?:[^=>]+|=\s*+(?:"[^"]*"|'[^']*')?)*+"""
@@ -50,22 +52,18 @@ class Page(NamedTuple):
 def read_page(markup: str) -> Page:
     """Read HTML, however broken. Scripts, styles, templates and comments are not text."""
     first, *parts = _MARKUP.split(markup.replace("\0", ""))
-    pieces, title, metas, links = [first], None, [], []
-    for hidden, content, tag, inside, following in zip(*(parts[n::5] for n in range(5))):
-        if tag:
-            tag = tag.lower()
-            if tag.lstrip("/") in _LINE_TAGS:
-                pieces.append("\0")
-            elif tag in ("td", "th"):
-                pieces.append(" ")
-            elif tag == "meta":
-                metas.append(_attributes(inside))
-            elif (name := _LINK_ATTRIBUTES.get(tag)) and (url := _attributes(inside).get(name)):
-                links.append({"path": f"{tag.upper()}@/{name}", "url": url})
-        elif hidden and title is None and hidden.lower() == "title":
-            title = _one_line(content)
-        pieces.append(following)
-    lines = [title, *map(_one_line, filter(None, "".join(pieces).split("\0")))]
+    hidden, contents, tags, insides, following = (parts[n::5] for n in range(5))
+    tags = [tag and tag.lower() for tag in tags]
+    metas, links = [], []
+    for tag, inside in compress(zip(tags, insides), insides):
+        if tag == "meta":
+            metas.append(_attributes(inside))
+        elif (name := _LINK_ATTRIBUTES.get(tag)) and (url := _attributes(inside).get(name)):
+            links.append({"path": f"{tag.upper()}@/{name}", "url": url})
+    elements = compress(zip(hidden, contents), hidden)
+    title = next((_one_line(text) for tag, text in elements if tag.lower() == "title"), None)
+    body = "".join(chain([first], *zip(map(_BREAKS.get, tags, repeat("")), following)))
+    lines = [title, *map(_one_line, filter(None, body.split("\0")))]
     return Page("\n".join(filter(None, lines)), title, metas, links)
 
 
@@ -122,4 +120,6 @@ def _attributes(inside: str) -> dict[str, str]:
 
 
 def _one_line(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    text = html.unescape(text)
+    # The space is the only printable white space, so most lines need not be split into words.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 Headers = list[tuple[str, str]]
 
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
@@ -25,10 +25,10 @@ class Record(NamedTuple):
     def parse(cls, raw: bytes | None) -> Record | None:
         """The record, or None if these bytes are not one or are shorter than they declare."""
         version, headers, rest = split_message(raw or b"")
-        length = by_name(headers).get("content-length", "")
-        if not (version.startswith("WARC/") and re.fullmatch("[0-9]{1,18}", length)):
+        length = declared_length(by_name(headers))
+        if not version.startswith("WARC/") or length is None or length > len(rest):
             return None
-        return cls(headers, rest[: int(length)]) if int(length) <= len(rest) else None
+        return cls(headers, rest[:length])
 
     def to_bytes(self) -> bytes:
         """The record with the digest and the length of its block added to the headers."""
@@ -53,6 +53,11 @@ def by_name(headers: Headers) -> dict[str, str]:
     return {name.lower(): value for name, value in reversed(headers)}
 
 
+def declared_length(fields: dict[str, str]) -> int | None:
+    length = fields.get("content-length", "")
+    return int(length) if length.isdecimal() and len(length) < 19 else None
+
+
 def digest(content: bytes) -> str:
     """The customary labelled digest: SHA-1 in base 32."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
