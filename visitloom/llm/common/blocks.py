@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from visitloom.llm.common.arrays import bounds_of_equal, from_binary, places_in, to_binary
@@ -52,23 +52,30 @@ class TextBlocks:
     def census(self, fingerprints: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Messages on which of each block's ``fingerprints`` repeat; see ``occurrences``."""
         report = partial(_report, fingerprints=fingerprints, buckets=self.count)
-        return (
-            self.rows.groupBy("block")
-            .applyInArrow(
-                lambda block: report(block), "bucket long, block long, marks binary, counts binary"
-            )
-            .groupBy("bucket")
-            .applyInArrow(_tally, "block long, bucket long, marks binary, counts binary")
+        reports = in_turn(self.rows, "block").applyInArrow(
+            lambda block: report(block), "bucket long, block long, marks binary, counts binary"
         )
+        replies = "block long, bucket long, marks binary, counts binary"
+        return in_turn(reports, "bucket").applyInArrow(_tally, replies)
 
     def deliver(
         self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``work`` with each block and the messages whose ``block`` names it."""
-        paired = self.rows.groupBy("block").cogroup(messages.groupBy("block"))
+        paired = in_turn(self.rows, "block").cogroup(in_turn(messages, "block"))
         return paired.applyInArrow(lambda block, mail: work(block, mail), schema)
 
 
+def in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a block or bucket number, dealing the numbers round the shuffle partitions.
+
+    A hash would give some tasks three times their share of these few, large groups.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rows.withColumn("turn", F.col(number).cast("int"))
+    return keyed.repartitionById(partitions, "turn").groupBy("turn")
+
+
 def occurrences(fingerprints: np.ndarray, census: pa.Table, buckets: int) -> np.ndarray:
     """How often each of a block's fingerprints occurs in the corpus, up to 2^32 - 1.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.llm.common.arrays import bounds_of, from_binary, to_binary
-from visitloom.llm.common.blocks import TextBlocks
+from visitloom.llm.common.blocks import TextBlocks, in_turn
 from visitloom.llm.suffixes.anchors import BlockText, Shape
 from visitloom.llm.suffixes.exchange import FOUND, RUNS, SPAN, find_repeats, send_runs
 
@@ -50,7 +50,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> D
     census = blocks.census(partial(_heads, shape=shape))
     send = partial(send_runs, shape=shape, buckets=blocks.count, hot_head=HOT_HEAD)
     runs = blocks.deliver(census, send, RUNS)
-    repeats = runs.groupBy("bucket").applyInArrow(lambda some: find_repeats(some, shape), FOUND)
+    repeats = in_turn(runs, "bucket").applyInArrow(lambda some: find_repeats(some, shape), FOUND)
     cut = blocks.deliver(repeats, partial(_cut, shape=shape), _RESULT)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
