@@ -17,6 +17,7 @@ from visitloom.llm.quality.classifier import (
     score_quality,
 )
 from visitloom.llm.quality.label_model import LabelModel
+from visitloom.llm.quality.scorer import PENALTY, SparseRows, fit_logistic
 from visitloom.runtime import small_table
 
 KINDS = {
@@ -57,6 +58,16 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean((fitted.posterior(votes) > 0.5) == good) > np.mean((votes.sum(1) >= 0) == good)
 
 
+def test_the_scorer_reaches_the_minimum_of_its_loss():
+    chance = np.random.default_rng(1)
+    inputs, labels = chance.random((300, 8)), chance.random(300)
+    rows = SparseRows(np.arange(301) * 8, np.tile(np.arange(8), 300), inputs.ravel())
+    weights, intercept = fit_logistic([(rows, labels)] * 2, 8)
+    errors = 1 / (1 + np.exp(-inputs @ weights - intercept)) - labels
+    assert errors.mean() == pytest.approx(0, abs=1e-5)
+    assert inputs.T @ errors / 300 == pytest.approx(-PENALTY * weights, abs=1e-5)
+
+
 def test_held_out_texts_are_told_apart_by_a_stored_model(spark, model, tmp_path):
     save_quality_model(spark, model, str(tmp_path / "model.json"))
     stored = load_quality_model(spark, str(tmp_path / "model.json"))

@@ -11,32 +11,32 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from visitloom.llm.common.arrays import owners
-from visitloom.llm.common.frames import ids_and_texts, settle, spare_names
+from visitloom.functions.draws import uniform_draw
+from visitloom.llm.common.arrays import from_binary, to_binary
+from visitloom.llm.common.frames import ids_and_texts, spare_names
 from visitloom.llm.common.words import text_slices
 from visitloom.llm.quality.abuse import abusive_shares, learn_abusive_words
 from visitloom.llm.quality.label_model import LabelModel, logistic
-from visitloom.llm.quality.signals import FEATURE_BITS, LABELLERS, Signals
-from visitloom.runtime import run_together, task_count
+from visitloom.llm.quality.scorer import SparseRows, fit_logistic
+from visitloom.llm.quality.signals import FEATURE_BITS, LABELLERS, MIN_WORDS_TO_CONDEMN, Signals
+from visitloom.runtime import run_together
 from visitloom.sources.folders import read_note, write_note
 
 TRAINING_ROWS = 10_000
 MIN_SCORE = 0.5
 MIN_ABUSIVE_SHARE = 0.003
 
-_PENALTY = 1e-4
+_EXAMPLES_AT_ONCE = 256
 _VERDICT = "quality_score double, good boolean, abusive boolean, keep boolean"
-_EXAMPLES = T.StructType().add("features", VectorUDT()).add("posterior", T.DoubleType())
+_EXAMPLES = "draw double, features binary, values binary, posterior double"
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,11 @@ class QualityModel:
     def judge(self, texts: pa.Array, min_score: float) -> pa.StructArray:
         """The verdict on each of a few megabytes of texts."""
         signals = Signals(texts)
-        bounds, features, values = signals.features()
-        sums = np.bincount(owners(bounds), self.weights[features] * values, len(texts))
-        scores = logistic(sums + self.intercept) * (signals.n_words > 0)
+        margins = signals.features().times(self.weights) + self.intercept
+        # A handful of words says little, so their score leans toward the share of good texts.
+        trust = np.minimum(signals.n_words / MIN_WORDS_TO_CONDEMN, 1)
+        scores = trust * logistic(margins) + (1 - trust) * self.label_model.good_share
+        scores *= signals.n_words > 0
         good = scores >= min_score
         abusive = abusive_shares(texts, self.abusive_words) >= MIN_ABUSIVE_SHARE
         names = ["quality_score", "good", "abusive", "keep"]
@@ -63,7 +65,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame | None = None, training_rows: int = TRAINING_ROWS
 ) -> QualityModel:
-    """Fit the label model to all documents, and the scorer to about ``training_rows`` of them.
+    """Fit the label model to all documents, and the scorer to at most ``training_rows`` of them.
 
     The sample is drawn by a hash of id and text. ``labels`` (``doc_id, toxic``), if given, teach
     only which words are abusive, again from at most ``training_rows`` rows. If no labeller votes on
@@ -71,18 +73,19 @@ def fit_quality_model(
     """
     texts = ids_and_texts(docs)
 
-    def fit_scorer() -> tuple[LabelModel, np.ndarray, float]:
+    def learn_quality() -> tuple[LabelModel, np.ndarray, float]:
         patterns, counts = _count_votes(texts)
         label_model = LabelModel.fit(patterns, counts)
-        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(int(counts.sum()), 1)))
-        return label_model, *_fit_logistic(texts.where(draw < training_rows), label_model)
+        drawn = texts.withColumn("draw", uniform_draw("quality", ["doc_id", "text"]))
+        sample = drawn.where(F.col("draw") * float(counts.sum()) < training_rows)
+        return label_model, *_fit_scorer(sample, label_model, training_rows)
 
     def learn_words() -> np.ndarray:
         if labels is None:
             return np.empty(0, np.uint64)
         return learn_abusive_words(texts, labels, training_rows)
 
-    scorer, abusive_words = run_together(docs.sparkSession, fit_scorer, learn_words)
+    scorer, abusive_words = run_together(docs.sparkSession, learn_quality, learn_words)
     return QualityModel(*scorer, abusive_words)
 
 
@@ -146,37 +149,33 @@ def _count_votes(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return patterns.reshape(-1, len(LABELLERS)), np.array([count for _, count in counted], float)
 
 
-def _fit_logistic(sample: DataFrame, label_model: LabelModel) -> tuple[np.ndarray, float]:
-    """A soft label is two examples, a good and a bad one, weighted by their probabilities."""
-    examples = settle(sample.mapInArrow(partial(_examples, label_model=label_model), _EXAMPLES))
-    count = examples.count()
-    if not count:
-        return np.zeros(2**FEATURE_BITS), 0.0
-    both = F.posexplode(F.array(1 - F.col("posterior"), "posterior")).alias("label", "weight")
-    rows = examples.coalesce(task_count(sample.sparkSession, 2 * count)).select("features", both)
-    solver = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY, standardization=False, tol=1e-4
-    )
-    fitted = solver.fit(rows)
-    return fitted.coefficients.toArray(), fitted.intercept
+def _fit_scorer(
+    sample: DataFrame, label_model: LabelModel, most_rows: int
+) -> tuple[np.ndarray, float]:
+    """Tasks turn the sample into labelled features, of about 2 KB a text, and those are fetched."""
+    examples = sample.mapInArrow(partial(_examples, label_model=label_model), _EXAMPLES)
+    fetched = examples.orderBy("draw").limit(most_rows).collect()
+    batches = []
+    for some in batched(fetched, _EXAMPLES_AT_ONCE):
+        _, features, values, posteriors = map(pa.array, zip(*some))
+        features, bounds = from_binary(features, np.uint16)
+        rows = SparseRows(bounds, features, from_binary(values, np.float32)[0])
+        batches.append((rows, posteriors.to_numpy()))
+    return fit_logistic(batches, 2**FEATURE_BITS)
 
 
 def _examples(
     batches: Iterator[pa.RecordBatch], label_model: LabelModel
 ) -> Iterator[pa.RecordBatch]:
-    """The sparse feature vector and the posterior of each text on which some labeller votes."""
-    vector = to_arrow_type(VectorUDT())
+    """The packed features and the posterior of each text on which some labeller votes."""
     for batch in batches:
         for rows in text_slices(batch):
             signals = Signals(rows["text"])
-            bounds, features, values = signals.features()
-            bounds, votes = bounds.astype(np.int32), signals.votes()
-            parts = [
-                pa.repeat(pa.scalar(0, pa.int8()), len(rows)),
-                pa.repeat(pa.scalar(2**FEATURE_BITS, pa.int32()), len(rows)),
-                pa.ListArray.from_arrays(bounds, features.astype(np.int32), vector["indices"].type),
-                pa.ListArray.from_arrays(bounds, values, vector["values"].type),
-            ]
-            vectors = pa.StructArray.from_arrays(parts, fields=list(vector))
-            examples = {"features": vectors, "posterior": label_model.posterior(votes)}
+            (bounds, features, values), votes = signals.features(), signals.votes()
+            examples = {
+                "draw": rows["draw"],
+                "features": to_binary(features, bounds),
+                "values": to_binary(values, bounds),
+                "posterior": label_model.posterior(votes),
+            }
             yield pa.record_batch(examples).filter(votes.any(axis=1))

@@ -17,7 +17,9 @@ from visitloom.llm.common.arrays import (
     scramble,
 )
 from visitloom.llm.common.words import phrase_hashes, spaced_words
+from visitloom.llm.quality.scorer import SparseRows
 
+# Words are hashed into the lower half of the features, and pairs of shapes into the upper half.
 FEATURE_BITS = 16
 
 # Shares of fewer words than this say too little to call a text junk.
@@ -92,8 +94,8 @@ class Signals:
             column[(shares[measure] * side <= junk * side) & long_enough] = -1
         return votes
 
-    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows as (bounds, features, values); a value is the root of a share of the words.
+    def features(self) -> SparseRows:
+        """A sparse row per text, in which a value is the root of a share of its words.
 
         Each word counts as itself and as the pair of its shape and the next word's. A shape is the
         classes of the outer characters and whether the word or its phrase repeats.
@@ -103,13 +105,15 @@ class Signals:
         following[self._bounds] = 0
         pairs = scramble((shapes << 8 | following[1:]).astype(np.uint64))
         cells = self._owners << FEATURE_BITS
-        hashed = [(kind >> (64 - FEATURE_BITS)).view(np.int64) for kind in (self._hashes, pairs)]
+        halves = self._hashes >> 1, pairs | 2**63
+        hashed = [(kind >> (64 - FEATURE_BITS)).view(np.int64) for kind in halves]
         cells = np.sort(np.concatenate([cells | features for features in hashed]))
         equal = bounds_of_equal(cells)
         cells = cells[equal[:-1]]
         texts = cells >> FEATURE_BITS
         bounds = np.searchsorted(texts, np.arange(len(self._bounds)))
-        return bounds, cells % 2**FEATURE_BITS, np.sqrt(np.diff(equal) / self.n_words[texts])
+        values = np.sqrt(np.diff(equal) / self.n_words[texts]).astype(np.float32)
+        return SparseRows(bounds, (cells % 2**FEATURE_BITS).astype(np.uint16), values)
 
     def _shares(self) -> dict[str, np.ndarray]:
         first, last = self._first, self._last
