@@ -6,9 +6,11 @@ The junk and the stand-ins for insults are made up for the test.
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
+from visitloom.llm.quality.abuse import is_abusive, learn_abusive_words
 from visitloom.llm.quality.classifier import (
     drop_rejected,
     fit_quality_model,
@@ -79,6 +81,31 @@ def test_held_out_texts_are_told_apart_by_a_stored_model(spark, model, tmp_path)
     assert rates.good["abuse"] == rates.abusive["abuse"] == 1
 
 
+def words_learned(spark, toxic, clean):
+    flags = enumerate([1] * len(toxic) + [0] * len(clean))
+    labels = small_table(spark, flags, "doc_id long, toxic int")
+    return learn_abusive_words(documents(spark, enumerate([*toxic, *clean])), labels, 10_000)
+
+
+def test_a_rare_insult_is_learned_but_nothing_from_copies_of_a_mislabelled_text(spark):
+    chance = random.Random(12)
+
+    def texts(count, insult=""):
+        return [f"{prose(chance, 30)} {insult} {prose(chance, 30)}" for _ in range(count)]
+
+    (mislabelled,) = texts(1, "harmless")
+    toxic = [*texts(80, "blockhead"), *texts(5, "nincompoop"), *[mislabelled] * 40, *ODD_TEXTS]
+    learned = words_learned(spark, toxic, texts(600))
+    assert is_abusive(pa.array(texts(50, "blockhead") + texts(50, "Nincompoop!")), learned).all()
+    assert not is_abusive(pa.array(["harmless", mislabelled, *ODD_TEXTS]), learned).any()
+    assert is_abusive(pa.array(texts(500)), learned).mean() < 0.01
+
+
+@pytest.mark.parametrize(("toxic", "clean"), [([], ["fine words"]), (["a lone text", None], [])])
+def test_a_few_labels_of_one_kind_teach_no_words(spark, toxic, clean):
+    assert not len(words_learned(spark, toxic, clean))
+
+
 def test_whole_texts_count_and_odd_rows_get_a_verdict(spark, model):
     chance = random.Random(10)
     good = prose(chance, 300)

@@ -1,58 +1,129 @@
-"""The words that mark abuse, which no heuristic of form can see: it reads like any other prose."""
+"""The words that mark abuse, which no heuristic of form can see: it reads like any other prose.
+
+Words are learned by sequential covering. The common ones stand out among all toxic texts. Rarer
+ones, as in a language with few labels, stand out only among the toxic texts that the words so far
+leave unexplained, so those texts are searched again until they teach nothing new.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.functions.arithmetic import or_zero
 from visitloom.llm.common.arrays import count_per_run, owners, places_in
-from visitloom.llm.common.frames import ids_and_texts
+from visitloom.llm.common.frames import ids_and_texts, settle
 from visitloom.llm.common.words import phrase_hashes, plain_words, text_slices
 
+# A text is abusive if this share of its words is.
+MIN_ABUSIVE_SHARE = 0.003
+
 # A word is abusive if toxic texts use it in this many different phrases, which keeps the words of
 # one much-copied text out, and this many times as often as all other texts do.
 MIN_PHRASES = 8
 MIN_ODDS = 20
 
+# A rarer word needs this many times as many contexts in unexplained toxic texts as in clean ones.
+MIN_CONTEXT_ODDS = 8
+
+NO_WORDS = np.empty(0, np.uint64)
+
 
 def learn_abusive_words(docs: DataFrame, labels: DataFrame, sample_rows: int) -> np.ndarray:
-    """Hashes of such words, from at most ``sample_rows`` documents with a ``toxic`` label."""
+    """Hashes of such words, from at most ``sample_rows`` documents with a ``toxic`` label.
+
+    Labels without an id or a value are ignored, and an id with several labels is toxic if any says
+    so. Without toxic texts there are no words.
+    """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     drawn = known.agg((F.max("toxic") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = ids_and_texts(docs).join(F.broadcast(drawn.limit(sample_rows)), "doc_id")
-    uses = sample.mapInArrow(_count_uses, "word long, toxic long, clean long, phrases long")
-    varied = F.bit_count(F.bit_or("phrases")) >= MIN_PHRASES
-    telling = F.sum("toxic") >= MIN_ODDS * F.sum("clean")
-    words = uses.groupBy("word").agg((varied & telling).alias("abusive")).where("abusive")
-    return np.sort(words.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+    sample = settle(ids_and_texts(docs).join(F.broadcast(drawn.limit(sample_rows)), "doc_id"))
+    toxic, clean = sample.where("toxic"), _word_uses(sample.where("NOT toxic"), NO_WORDS)
 
+    words = _common_words(_word_uses(toxic, NO_WORDS), clean)
+    while len(rarer := np.setdiff1d(_rarer_words(_word_uses(toxic, words), clean), words)):
+        words = np.union1d(words, rarer)
+    return words
 
-def abusive_shares(texts: pa.Array, abusive_words: np.ndarray) -> np.ndarray:
-    """The share of each text's words that are abusive."""
+
+def is_abusive(texts: pa.Array, abusive_words: np.ndarray) -> np.ndarray:
+    """Whether abusive words make up ``MIN_ABUSIVE_SHARE`` of each text; never if it has none."""
     words = plain_words(texts)
     hits = count_per_run(places_in(words.hashes, abusive_words) > 0, words.bounds)
-    return hits / np.maximum(np.diff(words.bounds), 1)
+    return hits / np.maximum(np.diff(words.bounds), 1) >= MIN_ABUSIVE_SHARE
+
+
+def _common_words(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
+    telling = F.col("toxic.uses") >= MIN_ODDS * or_zero("clean.uses")
+    return _words_where(toxic, clean, telling & (F.col("toxic.phrases") >= MIN_PHRASES))
+
+
+def _rarer_words(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
+    """The words that lean so far toward toxic texts that chance would give at most about one such.
 
+    The chance is bounded by the likelihood ratio of a word's own share of toxic contexts against
+    the share of all words.
+    """
+    candidates, toxic_total = toxic.agg(F.count("*"), F.sum("contexts")).first()
+    if not candidates or not (clean_total := clean.agg(F.sum("contexts")).first()[0]):
+        return NO_WORDS
+    in_toxic, in_clean = F.col("toxic.contexts"), or_zero("clean.contexts")
 
-def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each toxic phrase that a word starts sets one of the 64 bits of ``phrases``."""
+    def surprise(contexts: Column, total: int) -> Column:
+        expected = (in_toxic + in_clean) * (total / (toxic_total + clean_total))
+        return or_zero(contexts * F.log(contexts / expected))
+
+    evidence = surprise(in_toxic, toxic_total) + surprise(in_clean, clean_total)
+    telling = (in_toxic > 1) & (in_toxic >= MIN_CONTEXT_ODDS * in_clean)
+    return _words_where(toxic, clean, telling & (evidence >= math.log(candidates)))
+
+
+def _words_where(toxic: DataFrame, clean: DataFrame, condition: Column) -> np.ndarray:
+    chosen = toxic.alias("toxic").join(clean.alias("clean"), "word", "left").where(condition)
+    return np.sort(chosen.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def _word_uses(texts: DataFrame, known: np.ndarray) -> DataFrame:
+    """How the texts that the ``known`` words do not make abusive use each ``word``.
+
+    ``uses`` counts all occurrences, and ``phrases`` the different words that follow. ``contexts``
+    is the smaller of that and the number of different texts. Both count the bits set among 64, and
+    so err on the low side.
+    """
+    keyed = texts.select("text", F.xxhash64("text").alias("text_key"))
+    schema = "word long, uses long, phrases long, texts long"
+    counted = keyed.mapInArrow(partial(_count_uses, known=known), schema)
+    phrases, different = (F.bit_count(F.bit_or(name)) for name in ("phrases", "texts"))
+    summed = counted.groupBy("word").agg(F.sum("uses"), phrases, F.least(phrases, different))
+    return settle(summed.toDF("word", "uses", "phrases", "contexts"))
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch):
+            if len(known):
+                rows = rows.filter(~is_abusive(rows["text"], known))
             words = plain_words(rows["text"])
-            toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners(words.bounds)]
             distinct, which = np.unique(words.hashes, return_inverse=True)
-            phrases = np.zeros(len(distinct), np.uint64)
-            bits = np.uint64(1) << (phrase_hashes(words.hashes, 2)[toxic] >> 58)
-            np.bitwise_or.at(phrases, which[toxic], bits)
+            text_keys = rows["text_key"].to_numpy().view(np.uint64)[owners(words.bounds)]
             yield pa.record_batch(
                 {
                     "word": distinct.view(np.int64),
-                    "toxic": np.bincount(which[toxic], minlength=len(distinct)),
-                    "clean": np.bincount(which[~toxic], minlength=len(distinct)),
-                    "phrases": phrases.view(np.int64),
+                    "uses": np.bincount(which),
+                    "phrases": _bit_sets(phrase_hashes(words.hashes, 2), which, len(distinct)),
+                    "texts": _bit_sets(text_keys, which, len(distinct)),
                 }
             )
+
+
+def _bit_sets(hashes: np.ndarray, which: np.ndarray, count: int) -> np.ndarray:
+    """``count`` sets of 64 bits; each hash sets one bit of the set that ``which`` names."""
+    sets = np.zeros(count, np.uint64)
+    np.bitwise_or.at(sets, which, np.uint64(1) << (hashes >> 58))
+    return sets.view(np.int64)

@@ -23,7 +23,7 @@ from visitloom.functions.draws import uniform_draw
 from visitloom.llm.common.arrays import from_binary, to_binary
 from visitloom.llm.common.frames import ids_and_texts, spare_names
 from visitloom.llm.common.words import text_slices
-from visitloom.llm.quality.abuse import abusive_shares, learn_abusive_words
+from visitloom.llm.quality.abuse import NO_WORDS, is_abusive, learn_abusive_words
 from visitloom.llm.quality.label_model import LabelModel, logistic
 from visitloom.llm.quality.scorer import SparseRows, fit_logistic
 from visitloom.llm.quality.signals import FEATURE_BITS, LABELLERS, MIN_WORDS_TO_CONDEMN, Signals
@@ -32,7 +32,6 @@ from visitloom.sources.folders import read_note, write_note
 
 TRAINING_ROWS = 10_000
 MIN_SCORE = 0.5
-MIN_ABUSIVE_SHARE = 0.003
 
 _EXAMPLES_AT_ONCE = 256
 _VERDICT = "quality_score double, good boolean, abusive boolean, keep boolean"
@@ -57,7 +56,7 @@ class QualityModel:
         scores = trust * logistic(margins) + (1 - trust) * self.label_model.good_share
         scores *= signals.n_words > 0
         good = scores >= min_score
-        abusive = abusive_shares(texts, self.abusive_words) >= MIN_ABUSIVE_SHARE
+        abusive = is_abusive(texts, self.abusive_words)
         names = ["quality_score", "good", "abusive", "keep"]
         return pa.StructArray.from_arrays([scores, good, abusive, good & ~abusive], names)
 
@@ -81,9 +80,7 @@ def fit_quality_model(
         return label_model, *_fit_scorer(sample, label_model, training_rows)
 
     def learn_words() -> np.ndarray:
-        if labels is None:
-            return np.empty(0, np.uint64)
-        return learn_abusive_words(texts, labels, training_rows)
+        return NO_WORDS if labels is None else learn_abusive_words(texts, labels, training_rows)
 
     scorer, abusive_words = run_together(docs.sparkSession, learn_quality, learn_words)
     return QualityModel(*scorer, abusive_words)
