@@ -14,7 +14,7 @@ from visitloom.models.predictor import Predictor
 from visitloom.plans.equivalents import equivalent_sql
 from visitloom.runtime import small_table
 from visitloom.sources.tables import read_sessions
-from visitloom.streaming.tables import UpsertTable
+from visitloom.streaming.tables import MergedTable, UpsertTable
 
 
 def forget_the_last_commit(workspace):
@@ -83,6 +83,18 @@ def test_an_upsert_table_equals_a_dictionary_through_snapshots_and_replays(spark
     assert len(list(tmp_path.glob("snapshots/batch=*"))) == 2
 
 
+def test_appended_batches_are_merged_through_replays_and_a_torn_merge(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), spark.range(0).schema, folders_per_merge=2)
+    assert table.read().isEmpty()
+    spark.range(-5, 0).write.parquet(str(tmp_path / "_merged/1/batch=3"))
+    for batch in range(7):
+        for _ in range(2):
+            table.append(spark.range(3 * batch, 3 * batch + 3, numPartitions=1), batch)
+        stored = table.read()
+        assert sorted(row.id for row in stored.collect()) == list(range(3 * batch + 3))
+        assert len({Path(file).parent for file in stored.inputFiles()}) == (batch + 1).bit_count()
+
+
 def test_a_half_written_batch_is_invisible_and_later_replaced(spark, tmp_path):
     rows = small_table(spark, [("a", 1)], "key string, value int")
     table = UpsertTable(spark, str(tmp_path), rows.schema, ["key"])

@@ -12,7 +12,7 @@ from visitloom.models.predictor import Predictor
 from visitloom.operators.nested import decode_json_columns, flatten_records
 from visitloom.runtime import small_table
 from visitloom.sources.schemas import SESSION_RECORDS
-from visitloom.streaming.tables import AppendTable
+from visitloom.streaming.tables import MergedTable
 
 
 def decode_deliveries(exports: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def append_by_day(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 def keep_scores(
     rows: DataFrame, classifier: Predictor, folder: str
-) -> tuple[DataStreamWriter, AppendTable]:
+) -> tuple[DataStreamWriter, MergedTable]:
     """A writer that classifies arriving rows, and the table to which it appends them."""
     spark = rows.sparkSession
     schema = classifier.classify(small_table(spark, [], rows.schema)).schema
-    table = AppendTable(spark, folder, schema)
+    table = MergedTable(spark, folder, schema)
 
     def store(arrived: DataFrame, batch: int) -> None:
         table.append(classifier.classify(arrived), batch)

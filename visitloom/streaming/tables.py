@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from visitloom.sources.folders import exists, list_names, write_note
 
 _BATCH = "batch"
 
+# The most times that a row of a ``MergedTable`` is written again.
+_MERGES = 3
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -37,9 +41,6 @@ class AppendTable:
     def batches(self) -> list[int]:
         return sorted(map(int, list_names(self.spark, f"{self.folder}/_complete")))
 
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batches()).drop(_BATCH)
-
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of these batches, each with its ``batch``."""
         schema = T.StructType([*self.schema, T.StructField(_BATCH, T.LongType())])
@@ -52,6 +53,48 @@ class AppendTable:
         return f"{self.folder}/{_BATCH}={batch}"
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """All rows ever appended, read from few folders however long the stream has run.
+
+    Level 0 has a folder per batch. Once a level has ``folders_per_merge`` of them, they are merged
+    into one folder of the next, named after its last batch. A merge counts only when it is
+    complete; what it merged is then no longer read and may be expired.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: T.StructType
+    folders_per_merge: int = 24
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch once. Batches must come in ascending order, as those of a stream do."""
+        self._level(0).append(rows, batch)
+        for level in range(_MERGES):
+            live = self._live_batches(level)
+            if len(live) >= self.folders_per_merge:
+                merged = self._level(level).read_batches(live).drop(_BATCH)
+                self._level(level + 1).append(merged.hint("rebalance"), live[-1])
+
+    def read(self) -> DataFrame:
+        parts, merged_up_to = [], -1
+        for level in map(self._level, range(_MERGES, -1, -1)):
+            # Each level is listed once, so a merge that ends meanwhile neither hides nor doubles.
+            live = [batch for batch in level.batches() if batch > merged_up_to]
+            merged_up_to = max(live, default=merged_up_to)
+            parts.append(level.read_batches(live))
+        return reduce(DataFrame.union, parts).drop(_BATCH)
+
+    def _live_batches(self, level: int) -> list[int]:
+        above = map(self._level, range(level + 1, _MERGES + 1))
+        merged_up_to = max((batch for higher in above for batch in higher.batches()), default=-1)
+        return [batch for batch in self._level(level).batches() if batch > merged_up_to]
+
+    def _level(self, level: int) -> AppendTable:
+        folder = f"{self.folder}/_merged/{level}" if level else self.folder
+        return AppendTable(self.spark, folder, self.schema)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """One current row per key.
