@@ -1,6 +1,7 @@
 """Learners against closed forms, optimality conditions and signals planted in the data."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -272,6 +273,26 @@ class TestSelection:
         assert [step.dropped for step in steps] == ["noise", "z", "kind", None]
         assert {"x", "z", "kind"} <= set(best_step(steps).features)
 
+    def test_deep_forests_take_turns_and_every_setting_gets_its_own_score(
+        self, examples, monkeypatch
+    ):
+        running, deep_at_once = [], set()
+
+        def error_by_settings(learner, fold):
+            running.append(learner)
+            time.sleep(0.02)
+            deep_at_once.add(sum(other.is_deep for other in list(running)))
+            running.remove(learner)
+            return fold[1].labels.variance / (learner.trees * (learner.max_depth or 100))
+
+        monkeypatch.setattr("visitloom.models.selection._held_out_error", error_by_settings)
+        space = SearchSpace(regressors.Forest, {"trees": (1, 2), "max_depth": (2, 5, None)})
+        trials = random_search(TrainingSet.of(examples, FEATURES, "y", ["id"]), space)
+        sizes = [trial.learner.trees * (trial.learner.max_depth or 100) for trial in trials]
+        assert sizes == [200, 100, 10, 5, 4, 2]
+        assert [trial.cv_r2 for trial in trials] == pytest.approx([1 - 1 / n for n in sizes])
+        assert max(deep_at_once) == 1
+
     def test_the_search_ranks_settings_by_their_held_out_fit(self, examples):
         space = SearchSpace(regressors.ElasticNet, {"alpha": (100.0, 0.0, 1.0)})
         trials = random_search(TrainingSet.of(examples, FEATURES, "y", ["id"]), space)

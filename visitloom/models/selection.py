@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import random
-import threading
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, product
@@ -37,6 +35,7 @@ def eliminate_features(
     """Drop the least important feature again and again (Guyon et al., 2002), scoring each size.
 
     A round's features are ranked by a forest on all its examples, and scored by one per fold.
+    Only the ranking decides the next round, so the folds are fitted while the rounds go on.
     """
 
     def weakest(examples: TrainingSet) -> str | None:
@@ -45,15 +44,23 @@ def eliminate_features(
         shares = importance_shares(forest.fit(examples))
         return min(shares, key=shares.get)
 
-    steps = []
-    while True:
-        features = training.encoder.features.names
-        scoring = [partial(_held_out_error, forest, fold) for fold in training.folds(folds)]
-        dropped, *errors = run_together(training.spark, partial(weakest, training), *scoring)
-        steps.append(EliminationStep(features, fmean(errors), dropped))
-        if dropped is None:
-            return steps
-        training = training.keeping(set(features) - {dropped})
+    rounds = []
+
+    def folds_of_each_round(examples: TrainingSet) -> Iterator[Fold]:
+        while True:
+            yield from examples.folds(folds)
+            features, dropped = examples.encoder.features.names, weakest(examples)
+            rounds.append((features, dropped))
+            if dropped is None:
+                return
+            examples = examples.keeping(set(features) - {dropped})
+
+    score = partial(_held_out_error, forest)
+    errors = map_together(training.spark, score, folds_of_each_round(training))
+    return [
+        EliminationStep(features, fmean(by_fold), dropped)
+        for (features, dropped), by_fold in zip(rounds, batched(errors, folds), strict=True)
+    ]
 
 
 def best_step(steps: Sequence[EliminationStep]) -> EliminationStep:
@@ -92,23 +99,33 @@ def random_search(
 ) -> list[Trial]:
     """Cross-validate randomly drawn settings, and return them by falling mean R2.
 
-    Deep forests grow with the examples, so only one of them is in memory at a time.
+    Deep forests grow with the examples, so they are fitted one after another, beside the rest.
     """
-    splits, one_at_a_time = training.folds(folds), threading.Lock()
-    labels = [test.labels for _, test in splits]
-
-    def held_out_error(task: tuple[Learner, Fold]) -> float:
-        learner, fold = task
-        with one_at_a_time if isinstance(learner, Forest) and learner.is_deep else nullcontext():
-            return _held_out_error(learner, fold)
-
+    spark, splits = training.spark, training.folds(folds)
     drawn = space.draw(trials)
     learners = [space.learner(**settings) for settings in drawn]
-    errors = map_together(training.spark, held_out_error, product(learners, splits))
-    scores = [fmean(map(_r2, by_fold, labels)) for by_fold in batched(errors, len(splits))]
+
+    def held_out_r2(fit: tuple[int, int]) -> float:
+        learner, (train, test) = learners[fit[0]], splits[fit[1]]
+        return _r2(_held_out_error(learner, (train, test)), test.labels)
+
+    fits = list(product(range(len(learners)), range(folds)))
+    deep = [fit for fit in fits if _grows_with_examples(learners[fit[0]])]
+    bounded = [fit for fit in fits if fit not in deep]
+    in_turn, at_once = run_together(
+        spark,
+        lambda: list(map(held_out_r2, deep)),
+        lambda: map_together(spark, held_out_r2, bounded),
+    )
+    r2 = dict(zip(deep + bounded, in_turn + at_once, strict=True))
+    scores = [fmean(map(r2.get, by_fold)) for by_fold in batched(fits, folds)]
     return sorted(map(Trial, drawn, learners, scores), key=lambda trial: -trial.cv_r2)
 
 
+def _grows_with_examples(learner: Learner) -> bool:
+    return isinstance(learner, Forest) and learner.is_deep
+
+
 def _held_out_error(learner: Learner, fold: Fold) -> float:
     train, test = fold
     return test.mean_squared_error(learner.fit(train))

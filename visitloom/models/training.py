@@ -42,12 +42,13 @@ class TrainingSet:
     Many sessions have the same inputs, so each pass of a solver reads far fewer rows than there
     are examples. Where some are to be held out, examples are dealt into lots by a hash of their
     ``keys`` before they are merged. Folds and validation shares are then sets of lots, which keeps
-    copies of an example on one side.
+    copies of an example on one side. ``side_by_side`` such sets are fitted at the same time.
     """
 
     encoder: InputEncoder
     table: DataFrame
     labels_by_lot: Mapping[int, Moments]
+    side_by_side: int = 1
     _derived: dict[Hashable, Any] = field(default_factory=dict, init=False, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
@@ -96,7 +97,9 @@ class TrainingSet:
             raise ValueError("There are too few examples to hold some out")
         held = lots[part::parts]
         sides = set(lots).difference(held), held
-        return self._once(("held out", part, parts), lambda: tuple(map(self._of_lots, sides)))
+        return self._once(
+            ("held out", part, parts), lambda: tuple(self._of_lots(side, parts) for side in sides)
+        )
 
     def folds(self, count: int) -> list[tuple[TrainingSet, TrainingSet]]:
         """The training and the test side of each fold."""
@@ -104,9 +107,10 @@ class TrainingSet:
             raise ValueError(f"There are too few examples for {count} folds")
         return [self.hold_out(part, count) for part in range(count)]
 
-    def _of_lots(self, lots: Collection[int]) -> TrainingSet:
+    def _of_lots(self, lots: Collection[int], side_by_side: int) -> TrainingSet:
         table = self.table.where(F.col(_LOT).isin(sorted(lots)))
-        return TrainingSet(self.encoder, table, {lot: self.labels_by_lot[lot] for lot in lots})
+        labels_by_lot = {lot: self.labels_by_lot[lot] for lot in lots}
+        return TrainingSet(self.encoder, table, labels_by_lot, side_by_side)
 
     def keeping(self, names: Collection[str]) -> TrainingSet:
         """The same examples with fewer features, and hence in fewer rows."""
@@ -127,8 +131,8 @@ class TrainingSet:
         """A row for every single example, since a forest draws its bootstrap from rows."""
 
         def expand() -> DataFrame:
-            vectors = self.vectors(Layout.EFFECTS)
-            copies = repeat_rows(vectors, F.col(WEIGHT), task_count(self.spark, self.size))
+            tasks = task_count(self.spark, self.size, self.side_by_side)
+            copies = repeat_rows(self.vectors(Layout.EFFECTS), F.col(WEIGHT), tasks)
             return materialize(copies.drop(WEIGHT))
 
         return self._once("example vectors", expand)

@@ -68,9 +68,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """A solver spends far longer on a row than a scan does, so its tasks are sized by rows."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_SOLVER_ROWS_PER_TASK)
+def task_count(spark: SparkSession, rows: int, fits: int = 1) -> int:
+    """A solver spends far longer on a row than a scan does, so its tasks are sized by rows.
+
+    Several ``fits`` side by side fill the cores together, so each can do with fewer, larger tasks.
+    """
+    least_rows = MIN_SOLVER_ROWS_PER_TASK * fits
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // least_rows)
     return max(worthwhile, math.ceil(rows / MAX_SOLVER_ROWS_PER_TASK), 1)
 
 
@@ -99,7 +103,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def map_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark action per item concurrently, so that short stages fill the cluster."""
+    """Run one Spark action per item concurrently, so that short stages fill the cluster.
+
+    An action starts as soon as its item is known, while a generator works out the later ones.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
