@@ -64,6 +64,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
     A row's part follows from its input partition. That separates exact copies, which a hash of
     the row would not, and a retried task repeats it, which a random number would not.
+    The list of split keys is broadcast and hence bounded. A key that misses it is joined whole,
+    and holds less than one in ``MAX_SALTED_KEYS`` of the rows.
     """
     frequent = materialize(
         rows.groupBy(*keys)
