@@ -29,7 +29,9 @@ MIN_ABUSIVE_SHARE = 0.003
 MIN_PHRASES = 8
 MIN_ODDS = 20
 
-# A rarer word needs this many times as many contexts in unexplained toxic texts as in clean ones.
+# A rarer word needs this many contexts in unexplained toxic texts, since any two texts share some
+# word by chance, and this many times as many as in clean ones.
+MIN_CONTEXTS = 3
 MIN_CONTEXT_ODDS = 8
 
 NO_WORDS = np.empty(0, np.uint64)
@@ -65,10 +67,10 @@ def _common_words(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
 
 
 def _rarer_words(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
-    """The words that lean so far toward toxic texts that chance would give at most about one such.
+    """The words that lean so far toward toxic texts that chance hardly accounts for it.
 
-    The chance is bounded by the likelihood ratio of a word's own share of toxic contexts against
-    the share of all words.
+    The likelihood ratio of a word's own share of toxic contexts against the share of all words
+    must reach the number of words tried.
     """
     candidates, toxic_total = toxic.agg(F.count("*"), F.sum("contexts")).first()
     if not candidates or not (clean_total := clean.agg(F.sum("contexts")).first()[0]):
@@ -80,7 +82,7 @@ def _rarer_words(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
         return or_zero(contexts * F.log(contexts / expected))
 
     evidence = surprise(in_toxic, toxic_total) + surprise(in_clean, clean_total)
-    telling = (in_toxic > 1) & (in_toxic >= MIN_CONTEXT_ODDS * in_clean)
+    telling = (in_toxic >= MIN_CONTEXTS) & (in_toxic >= MIN_CONTEXT_ODDS * in_clean)
     return _words_where(toxic, clean, telling & (evidence >= math.log(candidates)))
 
 
