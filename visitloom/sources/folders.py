@@ -34,6 +34,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name, which must still be free."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    if not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"{draft} could not be renamed to {path}")
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create or replace a small JSON file."""
     system, location = _resolve(spark, path)
