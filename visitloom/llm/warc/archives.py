@@ -25,6 +25,7 @@ from visitloom.llm.common.files import (
     require_unused,
     write_manifest,
 )
+from visitloom.llm.warc.payloads import GZIP_MARK
 from visitloom.llm.warc.records import by_name, declared_length, digest_matches, split_message
 
 FILE_BYTES = 2**30
@@ -137,7 +138,7 @@ def _read_file(uri: str) -> Iterator[dict]:
 def _content(stream: io.BufferedReader) -> Iterator[bytes]:
     """A file's bytes piece by piece, inflated if it consists of gzip members."""
     pieces = iter(partial(stream.read, _INFLATED_AT_ONCE), b"")
-    if not stream.peek().startswith(b"\x1f\x8b"):
+    if not stream.peek().startswith(GZIP_MARK):
         yield from pieces
         return
     member = zlib.decompressobj(wbits=31)

@@ -1,8 +1,8 @@
 """Turning archived responses into linked metadata records and plain-text conversion records.
 
 Both derivatives name their response in ``WARC-Refers-To`` and each other in ``WARC-Concurrent-To``.
-They repeat its target, date and digests, and the metadata record holds all its WARC and HTTP
-headers. Their ids and dates follow from the response, so a rerun gives the same bytes.
+They repeat its target, date, digests and any mark of truncation, and the metadata record holds all
+its WARC and HTTP headers. Ids and dates follow from the response, so a rerun gives the same bytes.
 """
 
 from __future__ import annotations
@@ -76,6 +76,7 @@ def _derivatives(raw: bytes | None) -> Iterator[dict]:
             ("WARC-Record-ID", ids[kind]),
             ("WARC-Date", fields.get("warc-date") or "1970-01-01T00:00:00Z"),
             ("WARC-Target-URI", fields.get("warc-target-uri")),
+            ("WARC-Truncated", fields.get("warc-truncated")),
             ("WARC-Refers-To", source_id),
             *(("WARC-Concurrent-To", ids[other]) for other in blocks if other != kind),
             ("WARC-Source-Block-Digest", envelope["Block-Digest"]),

@@ -13,6 +13,8 @@ from typing import NamedTuple
 # A body that inflates beyond this is taken for a compression bomb.
 MAX_INFLATED_BYTES = 256 * 2**20
 
+GZIP_MARK = b"\x1f\x8b"
+
 # The elements that start a new line of text.
 _LINE_TAGS = frozenset(
     """address article aside blockquote body br caption dd details div dl dt fieldset figcaption
@@ -81,7 +83,7 @@ def without_chunks(body: bytes, headers: Mapping[str, str]) -> bytes:
 
 
 def decode_text(payload: bytes, headers: Mapping[str, str]) -> str | None:
-    """The payload as text, or None if its content coding is unknown or damaged.
+    """The payload as text, or None if its content coding is unknown, damaged or cut off.
 
     The character set comes from a byte order mark, the header or the start of the document, in that
     order, and is otherwise UTF-8. Bytes that do not fit it become U+FFFD.
@@ -100,20 +102,30 @@ def decode_text(payload: bytes, headers: Mapping[str, str]) -> str | None:
 
 
 def _inflated(payload: bytes, coding: str) -> bytes | None:
-    if coding in ("", "identity"):
+    if coding in ("", "identity") or not payload:
         return payload
     if coding in ("gzip", "x-gzip", "deflate"):
         # First with a gzip or zlib header, then bare, as some servers send it.
         for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-            inflater = zlib.decompressobj(window)
             try:
-                content = inflater.decompress(payload, MAX_INFLATED_BYTES)
+                return _all_members(payload, window)
             except zlib.error:
                 continue
-            return content if len(content) < MAX_INFLATED_BYTES else None
     return None
 
 
+def _all_members(payload: bytes, window: int) -> bytes | None:
+    """A stream's content and that of any gzip members after it; None if cut off or too large."""
+    members, room = [], MAX_INFLATED_BYTES
+    while not members or payload.startswith(GZIP_MARK):
+        inflater = zlib.decompressobj(window)
+        members.append(inflater.decompress(payload, room))
+        payload, room = inflater.unused_data, room - len(members[-1])
+        if not (inflater.eof and room):
+            return None
+    return b"".join(members)
+
+
 def _attributes(inside: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(inside))
     return {name.lower(): html.unescape("".join(values)) for name, *values in found}
