@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom import Workspace
+from visitloom.llm.common.files import is_finished
 from visitloom.llm.common.frames import stored_order
 from visitloom.llm.common.tables import read_corpus_table
 from visitloom.llm.decontamination.search import drop_contaminated
@@ -65,7 +66,7 @@ def encode(
     finished export in ``workspace`` is read as it is.
     """
     folder = (workspace or Workspace.scratch(spark)).export_path("tokens")
-    if not exists(spark, f"{folder}/manifest/_SUCCESS"):
+    if not is_finished(spark, folder):
         write_token_files(docs, folder, order=stored_order(docs))
     return token_digests(spark, folder)
 

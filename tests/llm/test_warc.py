@@ -7,10 +7,13 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from visitloom.llm.warc import payloads
 from visitloom.llm.warc.archives import (
     find_archives,
     read_archives,
@@ -18,7 +21,7 @@ from visitloom.llm.warc.archives import (
     written_archives,
 )
 from visitloom.llm.warc.derivatives import derive_records
-from visitloom.llm.warc.payloads import read_page
+from visitloom.llm.warc.payloads import decode_text, read_page
 from visitloom.llm.warc.records import Record
 from visitloom.runtime import small_table
 
@@ -120,3 +123,42 @@ def test_a_cut_off_archive_gives_its_sound_records_and_says_so(spark, tmp_path):
     (tmp_path / "c.warc.gz").write_bytes(gzip.compress(one) + gzip.compress(two)[:-30])
     found = read_archives(find_archives(spark, f"{tmp_path}/*.warc*")).collect()
     assert Counter(row.record and bytes(row.record) for row in found) == {one: 2, None: 2}
+
+
+def test_a_failed_run_leaves_the_folder_open_for_the_next(spark, tmp_path):
+    raws, folder = [response(str(n), b"body") for n in range(6)], str(tmp_path / "archives")
+    rows = small_table(spark, zip(raws), "record binary").withColumn("warc_type", F.lit("response"))
+    failing = spark.range(1).select(F.raise_error(F.col("id")).cast("binary"), F.lit("response"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        write_archives(rows.union(failing), folder)
+    write_archives(rows, folder)
+    stored = read_archives(written_archives(spark, folder)).collect()
+    assert sorted(bytes(row.record) for row in stored) == sorted(raws)
+
+
+@pytest.mark.parametrize(
+    ("coding", "payload", "text"),
+    [
+        ("gzip", gzip.compress(b"one ") + gzip.compress(b"two"), "one two"),
+        ("gzip", gzip.compress(b"padded") + b"\r\n", "padded"),
+        ("gzip", gzip.compress(PAGE.encode())[:-20], None),
+        ("gzip", gzip.compress(b"one") + gzip.compress(b"two")[:-3], None),
+        ("gzip", gzip.compress(b"x" * 600) * 2, None),
+        ("gzip", b"", ""),
+        ("deflate", zlib.compress(b"wrapped"), "wrapped"),
+        ("deflate", zlib.compress(b"bare", wbits=-15), "bare"),
+        ("unheard-of", b"text", None),
+    ],
+    ids=range(9),
+)
+def test_a_compressed_payload_is_read_whole_or_not_at_all(monkeypatch, coding, payload, text):
+    monkeypatch.setattr(payloads, "MAX_INFLATED_BYTES", 1000)
+    assert decode_text(payload, {"content-encoding": coding}) == text
+
+
+def test_derivatives_of_a_response_that_the_crawler_cut_short_say_so(spark):
+    headers = [("WARC-Type", "response"), ("WARC-Truncated", "length")]
+    raw = Record(headers, b"HTTP/1.1 200 OK\r\n\r\n<p>The start of").to_bytes()
+    derived = derive_records(small_table(spark, [(raw,)], "record binary")).collect()
+    marks = [dict(Record.parse(bytes(row.record)).headers).get("WARC-Truncated") for row in derived]
+    assert marks == ["length", "length"]

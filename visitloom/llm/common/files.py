@@ -2,7 +2,8 @@
 
 Every task attempt writes under names of its own, and only the names returned by successful attempts
 reach the manifest. So a lost or repeated task can leave a stray file, but never a damaged or
-doubled one among those that readers see. Tasks open the folder through Arrow's file systems.
+doubled one among those that readers see. The manifest gets its name only once it is complete, so a
+run that failed can be repeated in the same folder. Tasks open it through Arrow's file systems.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from visitloom.sources.folders import exists, qualified
+from visitloom.sources.folders import exists, publish, qualified
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
@@ -22,15 +23,22 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return quote(qualified(spark, folder), safe=":/@")
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a run has published its manifest in the folder."""
+    return exists(spark, f"{folder}/manifest")
+
+
 def require_unused(spark: SparkSession, folder: str) -> None:
     """Refuse, before any work is done, a folder that holds a finished output."""
-    if exists(spark, f"{folder}/manifest"):
+    if is_finished(spark, folder):
         raise FileExistsError(f"{folder} already has a manifest; choose a new folder")
 
 
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
     """Publish the list of written files, and return it as stored."""
-    files.write.parquet(f"{folder}/manifest")
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    files.write.parquet(draft)
+    publish(files.sparkSession, draft, f"{folder}/manifest")
     return read_manifest(files.sparkSession, folder)
 
 
