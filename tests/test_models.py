@@ -20,7 +20,7 @@ from visitloom.models.inputs import VECTOR, Features, InputEncoder, Layout
 from visitloom.models.inspection import importance_shares, leaf_sizes, linear_weights
 from visitloom.models.predictor import Ensemble, Predictor, scores_by_model
 from visitloom.models.selection import SearchSpace, best_step, eliminate_features, random_search
-from visitloom.models.training import WEIGHT, TrainingSet, fit_all
+from visitloom.models.training import LABEL, WEIGHT, TrainingSet, fit_all
 from visitloom.operators.sampling import train_and_test, with_holdout
 from visitloom.runtime import small_table
 
@@ -268,6 +268,27 @@ class TestRegressors:
 
 
 class TestSelection:
+    def test_folds_share_one_encoding_and_see_only_their_own_examples(self, examples, monkeypatch):
+        layouts, encode = [], InputEncoder.with_vectors
+
+        def watched(encoder, rows, layout):
+            layouts.append(layout)
+            return encode(encoder, rows, layout)
+
+        monkeypatch.setattr(InputEncoder, "with_vectors", watched)
+        training = TrainingSet.of(examples.union(examples.where("id < 500")), FEATURES, "y", ["id"])
+        for train, test in training.folds(3):
+            for side in (train, test):
+                labels = Counter(row[LABEL] for row in side.example_vectors().collect())
+                assert labels == dict(side.table.select(LABEL, WEIGHT).collect())
+        forest = regressors.Forest(trees=2).fit(train)
+        error = test.mean_squared_error(forest)
+        assert layouts == [Layout.EFFECTS]
+
+        scored = forest.score(test.table).toPandas()
+        squares = (scored[LABEL] - scored.score) ** 2
+        assert error == pytest.approx(np.average(squares, weights=scored[WEIGHT]))
+
     def test_noise_is_eliminated_first_and_the_signal_kept(self, examples):
         steps = eliminate_features(TrainingSet.of(examples, FEATURES, "y", ["id"]))
         assert [step.dropped for step in steps] == ["noise", "z", "kind", None]

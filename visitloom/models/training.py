@@ -42,13 +42,15 @@ class TrainingSet:
     Many sessions have the same inputs, so each pass of a solver reads far fewer rows than there
     are examples. Where some are to be held out, examples are dealt into lots by a hash of their
     ``keys`` before they are merged. Folds and validation shares are then sets of lots, which keeps
-    copies of an example on one side. ``side_by_side`` such sets are fitted at the same time.
+    copies of an example on one side. They read their vectors from the ``whole`` set, which works
+    them out once for all, and ``side_by_side`` of them are fitted at the same time.
     """
 
     encoder: InputEncoder
     table: DataFrame
     labels_by_lot: Mapping[int, Moments]
     side_by_side: int = 1
+    whole: TrainingSet | None = field(default=None, repr=False, compare=False)
     _derived: dict[Hashable, Any] = field(default_factory=dict, init=False, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False)
 
@@ -110,7 +112,7 @@ class TrainingSet:
     def _of_lots(self, lots: Collection[int], side_by_side: int) -> TrainingSet:
         table = self.table.where(F.col(_LOT).isin(sorted(lots)))
         labels_by_lot = {lot: self.labels_by_lot[lot] for lot in lots}
-        return TrainingSet(self.encoder, table, labels_by_lot, side_by_side)
+        return TrainingSet(self.encoder, table, labels_by_lot, side_by_side, self._source)
 
     def keeping(self, names: Collection[str]) -> TrainingSet:
         """The same examples with fewer features, and hence in fewer rows."""
@@ -130,29 +132,50 @@ class TrainingSet:
     def example_vectors(self) -> DataFrame:
         """A row for every single example, since a forest draws its bootstrap from rows."""
 
-        def expand() -> DataFrame:
-            tasks = task_count(self.spark, self.size, self.side_by_side)
-            copies = repeat_rows(self.vectors(Layout.EFFECTS), F.col(WEIGHT), tasks)
-            return materialize(copies.drop(WEIGHT))
+        def expand(whole: TrainingSet) -> DataFrame:
+            tasks = task_count(self.spark, whole.size)
+            copies = repeat_rows(whole._stored_vectors(Layout.EFFECTS), F.col(WEIGHT), tasks)
+            return copies.drop(WEIGHT)
 
-        return self._once("example vectors", expand)
+        examples = self._share_of("example vectors", expand).drop(_LOT)
+        return examples.coalesce(task_count(self.spark, self.size, self.side_by_side))
 
     def bin_edges(self) -> list[list[float]]:
         """Where boosted trees may split each feature."""
-        width = self.encoder.width(Layout.EFFECTS)
-        return self._once("bin edges", lambda: bin_edges(self.vectors(Layout.EFFECTS), width))
+        vectors, width = self._stored_vectors(Layout.EFFECTS), self.encoder.width(Layout.EFFECTS)
+        return self._once("bin edges", lambda: bin_edges(vectors, width))
 
     def residuals(self, train: TrainingSet) -> Residuals:
         """These examples in the bins of ``train``, less its mean label."""
 
         def merge() -> Residuals:
             edges, weight = train.bin_edges(), F.col(WEIGHT)
-            in_bins = self.vectors(Layout.EFFECTS).withColumn("bins", binned(edges))
+            in_bins = self._stored_vectors(Layout.EFFECTS).withColumn("bins", binned(edges))
             cells = in_bins.groupBy("bins").agg(F.sum(weight), F.sum(weight * F.col(LABEL)))
             return Residuals(materialize(cells), train.labels.mean)
 
         return self._once(("residuals", *sorted(train.labels_by_lot)), merge)
 
+    @property
+    def _source(self) -> TrainingSet:
+        """The largest set that holds these examples and encodes them alike."""
+        return self.whole if self.whole and self.whole.encoder is self.encoder else self
+
+    def _stored_vectors(self, layout: Layout) -> DataFrame:
+        def encode(whole: TrainingSet) -> DataFrame:
+            encoded = whole.encoder.with_vectors(whole.table, layout)
+            return encoded.select(VECTOR, LABEL, WEIGHT, _LOT)
+
+        return self._share_of(layout, encode)
+
+    def _share_of(self, name: Hashable, derive: Callable[[TrainingSet], DataFrame]) -> DataFrame:
+        """This set's lots of a table that is derived and stored once for all folds."""
+        source = self._source
+        rows = source._once(name, lambda: materialize(derive(source)))
+        if source is self:
+            return rows
+        return self._once(name, lambda: rows.where(F.col(_LOT).isin(sorted(self.labels_by_lot))))
+
     def _once(self, name: Hashable, derive: Callable[[], Derived]) -> Derived:
         """Fits that run side by side wait for the first of them to derive what they all read."""
         with self._lock:
@@ -167,7 +190,11 @@ class TrainingSet:
     def mean_squared_error(self, predictor: Predictor) -> float:
         """A regressor's error on these examples."""
         squares = F.col(WEIGHT) * (F.col(LABEL) - F.col("score")) ** 2
-        return predictor.score(self.table).agg(F.sum(squares)).first()[0] / self.size
+        if predictor.encoder is self.encoder:
+            scored = predictor.score_vectors(self._stored_vectors(predictor.layout), "score")
+        else:
+            scored = predictor.score(self.table)
+        return scored.agg(F.sum(squares)).first()[0] / self.size
 
 
 def tree_limits(max_depth: int, min_leaf: int = 1) -> dict[str, float]:

@@ -6,6 +6,7 @@ A fifth of the sessions is held out of filling, selection and tuning, and judges
 from __future__ import annotations
 
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from visitloom.plans.revenue.log_models import (
     listed,
     training_set,
 )
-from visitloom.runtime import small_table
+from visitloom.runtime import map_together, small_table
 from visitloom.sources.chunks import ChunkFolder
 from visitloom.sources.tables import read_sessions
 from visitloom.sources.workspace import Workspace
@@ -136,10 +137,9 @@ def ensemble_revenue_job(
     workspace = workspace or Workspace.scratch(spark)
     frame = _staged_frame(read_sessions(spark, data_dir, period), period, medians, workspace)
     training, test = _selected_training_and_test(frame)
-    best = {
-        name: random_search(training, space, trials, folds)[0]
-        for name, space in SEARCH_SPACES.items()
-    }
+    search = partial(random_search, training, trials=trials, folds=folds)
+    rankings = map_together(spark, search, SEARCH_SPACES.values())
+    best = {name: ranking[0] for name, ranking in zip(SEARCH_SPACES, rankings, strict=True)}
     tuned = {name: trial.learner for name, trial in best.items()}
     models = fit_all(tuned | UNTUNED_LEARNERS, training)
     for name in tuned:
