@@ -1,5 +1,6 @@
 """The mix against a slot-by-slot earliest-deadline-first schedule."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -73,6 +74,28 @@ def test_capped_weights_cut_the_dominant_source_and_pool_tiny_ones(spark):
     assert weights == {"hot": 60, "b": 20, "c": 20, "d": 20, None: 3}
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"hot": 40_000, "b": 9_001, "c": 7_003, "small": 23, "tiny": 2, None: 1},
+        {None: 40_000, "b": 9_001, "c": 7_003, **{f"tiny {n}": 2 for n in range(30)}},
+    ],
+    ids=["a named source dominates", "null dominates"],
+)
+def test_a_corpus_longer_than_a_cycle_loses_only_rows_beyond_the_cap(spark, sizes):
+    docs = sourced(spark, sizes)
+    rows = mix_sources(docs, capped_weights(docs)).collect()
+    kept = Counter(row.source for row in rows if row.in_mix)
+    dominant, *others = sizes
+    assert {source: kept[source] for source in others} == {s: sizes[s] for s in others}
+
+    blocks = [-(-size // 4) for size in sizes.values()]
+    cap = round(math.exp(sum(count * math.log(count) for count in blocks) / sum(blocks)))
+    assert cap * 4 <= kept[dominant] <= (cap + 1) * 4
+    assert len({(row.slot, row.place) for row in rows}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_weights_without_a_short_cycle_are_refused(spark):
     with pytest.raises(ValueError, match="Round the weights"):
         mix_sources(sourced(spark, {"a": 1, "b": 1}), {"a": 1 / 3, "b": 0.5})

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from enum import Enum
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,14 @@ from visitloom.llm.common.frames import settle, spare_names
 from visitloom.llm.common.numbering import with_row_numbers
 from visitloom.runtime import small_table
 
-Weights = Mapping[str | None, int | float]
+
+class Source(Enum):
+    """A key among weights for the rows whose source is null, to set them apart from None."""
+
+    NULL = "null"
+
+
+Weights = Mapping[str | Source | None, int | float]
 
 BLOCK_ROWS = 4
 
@@ -33,13 +41,22 @@ MAX_CYCLE = 10_000
 _ROWS_PER_CELL = 100
 
 
+class CappedWeights(dict):
+    """Weights under which the mix owes each source all its rows, up to ``cap_rows``."""
+
+    def __init__(self, weights: Weights, cap_rows: int) -> None:
+        super().__init__(weights)
+        self.cap_rows = cap_rows
+
+
 def mix_sources(
     docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = 42
 ) -> DataFrame:
     """Give every document its place in a stream that holds the sources at their ``weights``.
 
     ``weights`` maps ``source`` values to relative shares. The key None stands for all rows whose
-    source is null or not named. Named sources without documents are left out of the shares.
+    source is not named, or null unless there is a key ``Source.NULL``. Named sources without
+    documents are left out of the shares.
 
     These columns are added, replacing any of the same name: ``target_weight`` (the share, out of
     1), ``block``, its ``release`` and ``deadline``, its ``slot`` in the stream, the document's
@@ -47,6 +64,9 @@ def mix_sources(
     left; later blocks are surplus and have ``in_mix`` false. No document is dropped or repeated,
     and a source's last block may be short.
 
+    With ``CappedWeights`` the mix goes on until every source is used up or has reached the cap, and
+    all rows under None are in it. The slots of a source that is used up sooner stay empty.
+
     Rows without a positive weight get nulls and are not in the mix. Rows that share an id or have
     none are each placed, next to each other. Texts are not read. An empty table gives no rows.
     """
@@ -54,7 +74,7 @@ def mix_sources(
         raise ValueError("A block holds at least one document")
     spark = docs.sparkSession
     lane, number, turn, plan = spare_names(docs, "lane", "number", "turn", "plan")
-    names = sorted(weights, key=lambda name: (name is None, name))
+    names = sorted(weights, key=lambda name: (name is None, name is Source.NULL, name))
     in_lanes = _with_lanes(docs, names, lane)
     sizes = dict(in_lanes.groupBy(lane).count().collect())
     shares = _whole_numbers({n: weights[name] for n, name in enumerate(names) if n in sizes})
@@ -64,6 +84,9 @@ def mix_sources(
     cycle = settle(_pfair_cycle(spark, lanes))
     first_gap = cycle.where(F.col("turn") == F.col("blocks") % F.col("share"))
     length = first_gap.agg(F.min(F.expr(f"blocks div share * {period} + step"))).first()[0] or 0
+    if isinstance(weights, CappedWeights) and lanes:
+        cap = -(-weights.cap_rows // block_rows)
+        length = max(length, _slots_owed(cycle, period, cap, _lane_of(None, names, -1)))
 
     draw = F.xxhash64(F.lit(seed), "doc_id")
     # The larger a lane, the more of the draw's leading bits name a cell.
@@ -94,11 +117,14 @@ def mix_sources(
 
 
 def capped_weights(docs: DataFrame, block_rows: int = BLOCK_ROWS, cycle: int = 4096) -> Weights:
-    """Weights under which no source dominates, and hardly anything of the others is surplus.
+    """Weights under which no source dominates, and nothing of the others is surplus.
 
     A source weighs as much as it has blocks, but no more than the source of a typical block (the
-    geometric mean over all blocks). Weights are rounded down to add up to at most ``cycle``, and
-    sources too small for a weight of their own share the one under None.
+    geometric mean over all blocks). That cap is exact, and only blocks beyond it can be surplus.
+
+    Weights are scaled to add up to at most ``cycle`` and then rounded to whole numbers of at least
+    1, so that no source below the cap outlasts those that reach it. Sources too small for a weight
+    of their own share the one under None. Null counts as a source like any other.
     """
     counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
     sizes = settle(counts.withColumn("blocks", F.expr(f"(count - 1) div {block_rows} + 1")))
@@ -109,18 +135,39 @@ def capped_weights(docs: DataFrame, block_rows: int = BLOCK_ROWS, cycle: int = 4
     cap = round(typical)
     usable = F.least(blocks, F.lit(cap))
     cycles = math.ceil(sizes.agg(F.sum(usable)).first()[0] / cycle)
-    name = F.when(usable >= cycles, F.col("source"))
-    rows = sizes.groupBy(name).agg(F.sum(F.least("count", F.lit(cap * block_rows)))).collect()
-    return {source: -(-count // block_rows) // cycles for source, count in rows}
+    apart = usable >= cycles
+    keyed = sizes.select(apart.alias("apart"), F.when(apart, sizes.source).alias("source"), "count")
+    weights = {}
+    for is_apart, source, count in keyed.groupBy("apart", "source").sum("count").collect():
+        weight = -(-count // (block_rows * cycles))
+        if is_apart:
+            weights[Source.NULL if source is None else source] = min(weight, cap // cycles)
+        else:
+            weights[None] = weight
+    return CappedWeights(weights, cap * block_rows)
+
+
+def _slots_owed(cycle: DataFrame, period: int, cap: int, pool: int) -> int:
+    """The slots it takes to serve the lane ``pool`` whole, and the others up to ``cap`` blocks."""
+    blocks, share = F.col("blocks"), F.col("share")
+    last = F.when(F.col("lane") == pool, blocks).otherwise(F.least(blocks, F.lit(cap))) - 1
+    ends = cycle.where(F.col("turn") == last % share)
+    return ends.agg(F.max(_div(last, share) * period + F.col("step"))).first()[0] + 1
+
+
+def _lane_of(name: Source | None, names: Sequence[str | Source | None], otherwise: int) -> int:
+    return names.index(name) if name in names else otherwise
 
 
-def _with_lanes(docs: DataFrame, names: Sequence[str | None], lane: str) -> DataFrame:
+def _with_lanes(docs: DataFrame, names: Sequence[str | Source | None], lane: str) -> DataFrame:
     """Add the place in ``names`` of each row's source, else that of None, else -1."""
     (name,) = spare_names(docs, "lane_name")
-    known = small_table(docs.sparkSession, enumerate(names), f"{lane} int, {name} string")
-    rest = names.index(None) if None in names else -1
+    named = [(n, source) for n, source in enumerate(names) if source not in (None, Source.NULL)]
+    known = small_table(docs.sparkSession, named, f"{lane} int, {name} string")
+    pool = _lane_of(None, names, -1)
+    rest = F.when(F.isnull("source"), _lane_of(Source.NULL, names, pool)).otherwise(pool)
     joined = docs.join(F.broadcast(known), F.col("source").cast("string") == F.col(name), "left")
-    return joined.withColumn(lane, F.coalesce(lane, F.lit(rest))).drop(name)
+    return joined.withColumn(lane, F.coalesce(lane, rest)).drop(name)
 
 
 def _whole_numbers(weights: Mapping[int, int | float]) -> dict[int, int]:
