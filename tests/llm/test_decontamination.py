@@ -85,6 +85,33 @@ def test_copies_excerpts_and_rewordings_are_found_and_clean_texts_are_not(spark)
     assert len(expected - found) <= 4
 
 
+@pytest.mark.parametrize("common", [False, True], ids=["rare", "in a third of the documents"])
+def test_the_shortest_verbatim_excerpts_are_found_at_every_offset(spark, common):
+    chance = random.Random(14)
+    items = [words(chance, 60) for _ in range(300)] + [words(chance, n) for n in range(5, 13)]
+    items.append(items[0][20:40] + words(chance, 30))
+    excerpts = [
+        items[0][20 : 20 + size] if common else chance.choice(items[:300])[at : at + size]
+        for size in range(13, 17)
+        for at in range(61 - size)
+    ] + items[300:308] * 3
+    texts = [words(chance, n % 48) + part + words(chance, 40) for n, part in enumerate(excerpts)]
+    texts += [words(chance, 80) for _ in range(2 * len(texts))]
+    texts += [items[1][:12], items[1][12:24], items[1][-13:]]
+
+    def runs(flow, size):
+        return {tuple(flow[at : at + size]) for at in range(len(flow) - size + 1)}
+
+    wanted = [runs(item, min(len(item), 13)) for item in items]
+    held = [set().union(*(runs(text, size) for size in range(5, 14))) for text in texts]
+    expected = {(n, m) for n, own in enumerate(held) for m, run in enumerate(wanted) if own & run}
+    table = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    leaks = find_leaks(documents(spark, enumerate(map(" ".join, texts))), table)
+    found = set(leaks.where("verdict = 'verbatim'").select("doc_id", "item_id").collect())
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_odd_documents_and_items_get_a_defined_answer(spark):
     item = prose(random.Random(13), 9)
     items = [(7, item), (7, item), (None, "a b c d e f"), (1, None), (2, ""), (3, "x")]

@@ -3,7 +3,8 @@
 1. Every document and every benchmark item is cut into overlapping passages.
 2. A distributed randomised SVD of the passages' TF-IDF rows gives a latent space.
 3. Every passage of the corpus is compared by cosine with the benchmark's passages in that space.
-4. Around each candidate, the whole item is checked by longest common subsequence and its answer.
+4. Every run of words long enough for a verbatim leak is a candidate too, whatever its cosine.
+5. Around each candidate, the whole item is checked by longest common subsequence and its answer.
 
 The benchmark is the query set. It is taken in batches of bounded size, each with a space of its
 own, so that what tasks are sent does not grow with the corpus or the benchmark. No text is
@@ -13,7 +14,7 @@ shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -35,12 +36,15 @@ from visitloom.llm.decontamination.passages import (
     from_bundles,
     to_bundles,
 )
+from visitloom.llm.decontamination.runs import RunIndex, index_runs
 from visitloom.operators.joins import Lookup
 from visitloom.runtime import small_table
 
 # Without an answer column, an item's answer is taken to be the rarest of its last few words.
 CLOSING_WORDS = 5
 
+_NO_COSINE = -math.inf
+
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -100,7 +104,8 @@ def find_leaks(
     ignored, and texts are searched whole at any length. A row names the document by ``doc_id`` and
     a hash of its text, ``text_key``, so ids may be null or repeat; repeated rows and items count
     once. Null and empty texts match nothing, other columns are ignored, and if either table is
-    empty there are no rows. ``LeakRules`` explains the ``verdict``.
+    empty there are no rows. ``LeakRules`` explains the ``verdict``. No verbatim leak is missed;
+    ``cosine`` is null for one that only the exact search for runs found.
     """
     texts = ids_and_texts(docs).withColumn("text_key", _text_key())
     found = [small_table(docs.sparkSession, [], from_arrow_schema(_LEAK))]
@@ -109,7 +114,8 @@ def find_leaks(
         queries = items.texts.passages().term_sets()
         idf, mass = inverse_frequencies(bundles, queries, len(items.vocabulary) + 1)
         space = fit_latent_space(bundles, queries, idf, mass, settings.rank, settings.seed)
-        search = partial(_search, items=items, idf=idf, space=space, settings=settings)
+        runs = list(index_runs(items.texts, settings.rules.run_words))
+        search = partial(_search, items=items, idf=idf, space=space, runs=runs, settings=settings)
         found.append(settle(bundles.mapInArrow(search, from_arrow_schema(_LEAK))))
     return reduce(DataFrame.union, found).dropDuplicates(["doc_id", "text_key", "item_id"])
 
@@ -171,11 +177,12 @@ def _search(
     items: _Items,
     idf: np.ndarray,
     space: LatentSpace,
+    runs: Sequence[RunIndex],
     settings: SearchSettings,
 ) -> Iterator[pa.RecordBatch]:
     queries = items.texts.passages()
     for names, texts in from_bundles(batches):
-        leaks, places = {}, _sightings(texts.passages(), queries, space, settings)
+        leaks, places = {}, _sightings(texts, queries, space, runs, settings)
         for text, item, first, last, cosine in places:
             words = items.texts.text(item)
             slack = PASSAGE_WORDS + len(words) // 4
@@ -187,7 +194,7 @@ def _search(
                 leaks[text, item] = names.slice(text, 1).to_pylist()[0] | {
                     "item_id": items.ids[item],
                     "verdict": verdict,
-                    "cosine": cosine,
+                    "cosine": None if cosine == _NO_COSINE else cosine,
                     "item_words": len(words),
                     "answer_found": answered,
                     **overlap._asdict(),
@@ -196,14 +203,20 @@ def _search(
 
 
 def _sightings(
-    passages: Passages, queries: Passages, space: LatentSpace, settings: SearchSettings
+    texts: TermTexts,
+    queries: Passages,
+    space: LatentSpace,
+    runs: Sequence[RunIndex],
+    settings: SearchSettings,
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Places worth a full check: text, item, the range of the item's likely start, best cosine.
 
-    A candidate passage must also have a few words of its benchmark passage in order.
+    A candidate passage must also have a few words of its benchmark passage in order. A hit in
+    ``runs`` needs nothing more.
     """
     enough = np.minimum(settings.rules.min_lcs_words, (queries.terms > 0).sum(axis=1) // 2 + 1)
-    found = []
+    passages = texts.passages()
+    found = [(*hit, _NO_COSINE) for index in runs for hit in index.hits(texts).tolist()]
     for own, asked, cosines in space.candidates(passages.term_sets(), settings.min_cosine):
         ordered = passage_lcs(passages.terms[own], queries.terms[asked]) >= enough[asked]
         starts = passages.starts[own] - queries.starts[asked]
