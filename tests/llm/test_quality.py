@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
+from visitloom.llm.common.words import plain_words
 from visitloom.llm.quality.abuse import is_abusive, learn_abusive_words
 from visitloom.llm.quality.classifier import (
     drop_rejected,
@@ -101,6 +102,19 @@ def test_a_rare_insult_is_learned_but_nothing_from_copies_of_a_mislabelled_text(
     assert is_abusive(pa.array(texts(500)), learned).mean() < 0.01
 
 
+def test_an_abusive_passage_is_found_anywhere_in_a_very_long_text():
+    clean = words(random.Random(13), 20_000)
+    insults = plain_words(pa.array(["blockhead"])).hashes
+
+    def insulting(*places):
+        return " ".join("blockhead" if at in places else word for at, word in enumerate(clean))
+
+    passages = [insulting(at, at + gap) for at in (0, 499, 7_777, 19_500) for gap in (1, 499)]
+    assert is_abusive(pa.array(passages), insults).all()
+    strays = [insulting(), insulting(19_999), None, insulting(0), insulting(100, 600)]
+    assert not is_abusive(pa.array(strays), insults).any()
+
+
 @pytest.mark.parametrize(("toxic", "clean"), [([], ["fine words"]), (["a lone text", None], [])])
 def test_a_few_labels_of_one_kind_teach_no_words(spark, toxic, clean):
     assert not len(words_learned(spark, toxic, clean))

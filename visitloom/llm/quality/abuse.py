@@ -21,8 +21,10 @@ from visitloom.llm.common.arrays import count_per_run, owners, places_in
 from visitloom.llm.common.frames import ids_and_texts, settle
 from visitloom.llm.common.words import phrase_hashes, plain_words, text_slices
 
-# A text is abusive if this share of its words is.
+# A text is abusive if this share of its words is, or of any window of so many words in it. A window
+# takes two abusive words, so that one stray word does not condemn a long text.
 MIN_ABUSIVE_SHARE = 0.003
+WINDOW_WORDS = 500
 
 # A word is abusive if toxic texts use it in this many different phrases, which keeps the words of
 # one much-copied text out, and this many times as often as all other texts do.
@@ -55,10 +57,31 @@ def learn_abusive_words(docs: DataFrame, labels: DataFrame, sample_rows: int) ->
 
 
 def is_abusive(texts: pa.Array, abusive_words: np.ndarray) -> np.ndarray:
-    """Whether abusive words make up ``MIN_ABUSIVE_SHARE`` of each text; never if it has none."""
+    """Whether abusive words make up ``MIN_ABUSIVE_SHARE`` of each text, or of a window of it.
+
+    Windows of ``WINDOW_WORDS`` start at every word. A text without words is never abusive.
+    """
+    hits, bounds = _hits(texts, abusive_words)
+    return _abusive_as_a_whole(hits, bounds) | _abusive_in_a_window(hits, bounds)
+
+
+def _hits(texts: pa.Array, abusive_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word is abusive, and each text's bounds among the words."""
     words = plain_words(texts)
-    hits = count_per_run(places_in(words.hashes, abusive_words) > 0, words.bounds)
-    return hits / np.maximum(np.diff(words.bounds), 1) >= MIN_ABUSIVE_SHARE
+    return places_in(words.hashes, abusive_words) > 0, words.bounds
+
+
+def _abusive_as_a_whole(hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return count_per_run(hits, bounds) / np.maximum(np.diff(bounds), 1) >= MIN_ABUSIVE_SHARE
+
+
+def _abusive_in_a_window(hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(hits)
+    lasts = places[math.ceil(MIN_ABUSIVE_SHARE * WINDOW_WORDS) - 1 :]
+    firsts = places[: len(lasts)]
+    own = np.searchsorted(bounds, firsts, "right") - 1
+    close = lasts < np.minimum(firsts + WINDOW_WORDS, bounds[own + 1])
+    return np.bincount(own[close], minlength=len(bounds) - 1) > 0
 
 
 def _common_words(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
@@ -92,7 +115,7 @@ def _words_where(toxic: DataFrame, clean: DataFrame, condition: Column) -> np.nd
 
 
 def _word_uses(texts: DataFrame, known: np.ndarray) -> DataFrame:
-    """How the texts that the ``known`` words do not make abusive use each ``word``.
+    """How the texts that the ``known`` words do not make abusive as a whole use each ``word``.
 
     ``uses`` counts all occurrences, and ``phrases`` the different words that follow. ``contexts``
     is the smaller of that and the number of different texts. Both count the bits set among 64, and
@@ -110,7 +133,8 @@ def _count_uses(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterato
     for batch in batches:
         for rows in text_slices(batch):
             if len(known):
-                rows = rows.filter(~is_abusive(rows["text"], known))
+                # A text that is abusive only in a window may hold more words than are known yet.
+                rows = rows.filter(~_abusive_as_a_whole(*_hits(rows["text"], known)))
             words = plain_words(rows["text"])
             distinct, which = np.unique(words.hashes, return_inverse=True)
             text_keys = rows["text_key"].to_numpy().view(np.uint64)[owners(words.bounds)]
