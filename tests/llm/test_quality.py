@@ -3,7 +3,9 @@
 The junk and the stand-ins for insults are made up for the test.
 """
 
+import base64
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from visitloom.llm.quality.classifier import (
 )
 from visitloom.llm.quality.label_model import LabelModel
 from visitloom.llm.quality.scorer import PENALTY, SparseRows, fit_logistic
+from visitloom.llm.quality.signals import Signals
 from visitloom.runtime import small_table
 
 KINDS = {
@@ -130,3 +133,20 @@ def test_whole_texts_count_and_odd_rows_get_a_verdict(spark, model):
     scored = score_quality(documents(spark, enumerate(ODD_TEXTS), "good"), model).collect()
     assert [row.quality_score for row in scored[:3]] == [0, 0, 0]
     assert all(0 <= row.quality_score <= 1 and row.good in (True, False) for row in scored)
+
+
+def test_texts_of_few_words_are_judged_by_their_bytes_and_symbols(model):
+    chance = random.Random(11)
+    # The encoded data, the junk and the sentences are made up for the test.
+    blob = base64.b64encode(chance.randbytes(750_000)).decode()
+    long_junk = [blob, "#$%" * 300_000, "█" * 1_000, f"See {blob}", f"{prose(chance, 300)} {blob}"]
+    linked = f"{prose(chance, 100)} https://example.org/{'kalo' * 30}"
+    fine = ["Kalo.", "The mine of suta.", linked, "今天天气很好，我们去公园散步。" * 20]
+    lenient = replace(model, label_model=replace(model.label_model, good_share=0.86))
+
+    def good(texts):
+        return lenient.judge(pa.array(texts), 0.5).field("good").to_pylist()
+
+    assert good([*long_junk, "kalo$$$ mine$$$ suta$$$"]) == [False] * 6
+    assert all(good(fine))
+    assert (Signals(pa.array(long_junk)).votes() < 0).any(axis=1).all()

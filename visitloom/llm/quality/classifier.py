@@ -51,9 +51,11 @@ class QualityModel:
         """The verdict on each of a few megabytes of texts."""
         signals = Signals(texts)
         margins = signals.features().times(self.weights) + self.intercept
-        # A handful of words says little, so their score leans toward the share of good texts.
-        trust = np.minimum(signals.n_words / MIN_WORDS_TO_CONDEMN, 1)
+        # A few short words say little, so their score leans toward the share of good texts.
+        trust = np.minimum(signals.evidence / MIN_WORDS_TO_CONDEMN, 1)
         scores = trust * logistic(margins) + (1 - trust) * self.label_model.good_share
+        # To the scorer an overlong word is one word among others, however much of the text it is.
+        scores = np.minimum(scores, 1 - signals.overlong_share)
         scores *= signals.n_words > 0
         good = scores >= min_score
         abusive = is_abusive(texts, self.abusive_words)

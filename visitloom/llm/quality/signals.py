@@ -16,7 +16,7 @@ from visitloom.llm.common.arrays import (
     places_in,
     scramble,
 )
-from visitloom.llm.common.words import phrase_hashes, spaced_words
+from visitloom.llm.common.words import Words, phrase_hashes, spaced_words
 from visitloom.llm.quality.scorer import SparseRows
 
 # Words are hashed into the lower half of the features, and pairs of shapes into the upper half.
@@ -25,6 +25,12 @@ FEATURE_BITS = 16
 # Shares of fewer words than this say too little to call a text junk.
 MIN_WORDS_TO_CONDEMN = 12
 
+# So many bytes say as much as a word, with or without spaces between them.
+BYTES_PER_WORD = 8
+
+# A run of this many bytes without a space is longer than any word, and than most links.
+OVERLONG_BYTES = 100
+
 
 class Labeller(NamedTuple):
     """Votes good at or beyond ``good``, junk at or beyond ``junk``, and abstains in between."""
@@ -34,7 +40,8 @@ class Labeller(NamedTuple):
     junk: float
 
 
-# Each measure is a share of a text's words. They overlap, so that they can vouch for each other.
+# Each measure is a share of a text's words, and the last of its bytes. They overlap, so that they
+# can vouch for each other.
 LABELLERS = (
     Labeller("fresh_and_plain", good=0.7, junk=0.45),
     Labeller("in_flowing_phrases", good=0.4, junk=0.25),
@@ -45,6 +52,7 @@ LABELLERS = (
     Labeller("with_runs_of_marks", good=-np.inf, junk=0.3),
     Labeller("stuttered", good=-np.inf, junk=0.3),
     Labeller("in_repeated_phrases", good=-np.inf, junk=0.6),
+    Labeller("in_overlong_words", good=-np.inf, junk=0.5),
 )
 
 # The commonest function words of English, German, French and Spanish.
@@ -66,15 +74,28 @@ _CLASSES[list(b"!?")] = _BANG
 _CLASSES[0x80:] = _FOREIGN
 _IS_LETTER = np.isin(np.arange(8), [_LOWER, _UPPER, _FOREIGN])
 _IS_LOUD = np.isin(np.arange(8), [_BANG, _SYMBOL])
+# First bytes of the three-byte letters, among which are the scripts that are written without spaces.
+_STARTS_WIDE_LETTER = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA)])
 
 
 class Signals:
-    """The words of some texts, with the character classes at their ends and their repetitions."""
+    """The words of some texts, with the character classes at their ends and their repetitions.
+
+    ``evidence`` is how many words a text is worth to a judge: by its words, its bytes or its
+    symbols, whichever gives most. ``overlong_share`` is the share of its bytes in overlong words.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         words = spaced_words(texts)
         self._hashes, self._bounds, self._owners = words.hashes, words.bounds, owners(words.bounds)
         self.n_words = np.diff(words.bounds)
+        lengths = _word_lengths(words)
+        size = np.bincount(self._owners, lengths, len(texts))
+        overlong = np.bincount(self._owners, lengths * (lengths >= OVERLONG_BYTES), len(texts))
+        self.overlong_share = overlong / np.maximum(size, 1)
+        byte_bounds = np.append(words.starts, len(words.letters))[words.bounds]
+        symbols = count_per_run(_CLASSES[words.letters] == _SYMBOL, byte_bounds)
+        self.evidence = np.max([self.n_words, size / BYTES_PER_WORD, symbols], axis=0)
         self._first, self._before_last, self._last = (
             _CLASSES[words.letters[places]]
             for places in (words.starts, words.ends - 2, words.ends - 1)
@@ -86,7 +107,7 @@ class Signals:
 
     def votes(self) -> np.ndarray:
         """A row per text and a column per labeller: 1 for good, -1 for junk, 0 for no opinion."""
-        shares, long_enough = self._shares(), self.n_words >= MIN_WORDS_TO_CONDEMN
+        shares, long_enough = self._shares(), self.evidence >= MIN_WORDS_TO_CONDEMN
         votes = np.zeros((len(self.n_words), len(LABELLERS)), np.int8)
         for column, (measure, good, junk) in zip(votes.T, LABELLERS):
             side = np.sign(good - junk)
@@ -136,7 +157,16 @@ class Signals:
             "in_repeated_phrases": self._repeated,
         }
         words = np.maximum(self.n_words, 1)
-        return {name: count_per_run(flag, self._bounds) / words for name, flag in flags.items()}
+        shares = {name: count_per_run(flag, self._bounds) / words for name, flag in flags.items()}
+        return shares | {"in_overlong_words": self.overlong_share}
+
+
+def _word_lengths(words: Words) -> np.ndarray:
+    """Each word's bytes. A run of a script that needs no spaces counts as one ordinary word."""
+    lengths = words.ends - words.starts
+    wide = np.flatnonzero(_STARTS_WIDE_LETTER[words.letters])
+    counts = np.bincount(np.searchsorted(words.ends, wide, "right"), minlength=len(lengths))
+    return np.where(3 * counts > lengths / 2, np.minimum(lengths, BYTES_PER_WORD), lengths)
 
 
 def _seen_before(hashes: np.ndarray) -> np.ndarray:
