@@ -74,7 +74,7 @@ _CLASSES[list(b"!?")] = _BANG
 _CLASSES[0x80:] = _FOREIGN
 _IS_LETTER = np.isin(np.arange(8), [_LOWER, _UPPER, _FOREIGN])
 _IS_LOUD = np.isin(np.arange(8), [_BANG, _SYMBOL])
-# First bytes of the three-byte letters, among which are the scripts that are written without spaces.
+# First bytes of the three-byte letters, among which are the scripts written without spaces.
 _STARTS_WIDE_LETTER = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA)])
 
 
