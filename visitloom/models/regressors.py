@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count
 
 from pyspark.ml import regression as mllib
 from pyspark.ml.functions import array_to_vector
@@ -142,8 +142,21 @@ class LeafLimitedBoosting:
 
     def learning_curve(self, training: TrainingSet) -> LearningCurve:
         """Fit, and also report the error after each tree."""
-        limits = Limits(self.max_depth or math.inf, self.leaves, 2, self.min_leaf)
-        return _curve(training, list(islice(_rounds(limits, self.rate, training), self.trees)))
+        return self.learning_curves([self], training)[0]
+
+    @staticmethod
+    def learning_curves(
+        learners: Sequence[LeafLimitedBoosting], training: TrainingSet
+    ) -> list[LearningCurve]:
+        """Fit several settings in the same passes."""
+        return _curves(learners, training)
+
+    @property
+    def limits(self) -> Limits:
+        return Limits(self.max_depth or math.inf, self.leaves, 2, self.min_leaf)
+
+    def ends_after(self, rounds: Sequence[tuple]) -> bool:
+        return len(rounds) >= self.trees
 
 
 @dataclass(frozen=True)
@@ -163,12 +176,19 @@ class Boosting:
 
     def learning_curve(self, training: TrainingSet) -> LearningCurve:
         """Fit, and also report the errors on the way to the last tree."""
-        train, validation = training.hold_out(0, _VALIDATION_PARTS)
-        limits = Limits(self.max_depth, math.inf, self.min_split, self.min_leaf)
-        coming, rounds = _rounds(limits, self.rate, train, validation), []
-        while not self.last_tree([validation_error for *_, validation_error in rounds]):
-            rounds.append(next(coming))
-        return _curve(train, rounds)
+        return self.learning_curves([self], training)[0]
+
+    @staticmethod
+    def learning_curves(learners: Sequence[Boosting], training: TrainingSet) -> list[LearningCurve]:
+        """Fit several settings in the same passes. Each stops on its own."""
+        return _curves(learners, *training.hold_out(0, _VALIDATION_PARTS))
+
+    @property
+    def limits(self) -> Limits:
+        return Limits(self.max_depth, math.inf, self.min_split, self.min_leaf)
+
+    def ends_after(self, rounds: Sequence[tuple]) -> bool:
+        return bool(self.last_tree([validation_error for *_, validation_error in rounds]))
 
     def last_tree(self, validation_errors: Sequence[float]) -> int | None:
         """The number of the tree that ends the training, if these errors reach that far."""
@@ -182,25 +202,38 @@ class Boosting:
         return None
 
 
-def _rounds(
-    limits: Limits, rate: float, train: TrainingSet, *watched: TrainingSet
-) -> Iterator[tuple]:
+Booster = Boosting | LeafLimitedBoosting
+
+
+def _curves(
+    learners: Sequence[Booster], train: TrainingSet, *watched: TrainingSet
+) -> list[LearningCurve]:
     """Tree after tree, each with the mean squared error that it leaves in each set of examples."""
     sets = [train, *watched]
-    residuals = [examples.residuals(train) for examples in sets]
+    residuals = [examples.residuals(train).for_fits(len(learners)) for examples in sets]
     # The part of the error that lies inside cells, which no tree can change.
     fixed = [
         examples.labels.variance
         + (examples.labels.mean - train.labels.mean) ** 2
-        - left.squared_means() / examples.size
+        - left.squared_means()[0] / examples.size
         for examples, left in zip(sets, residuals)
     ]
-    sizes = [examples.size for examples in sets]
+    sizes, rounds = [examples.size for examples in sets], [[] for _ in learners]
     for number in count(1):
-        tree = residuals[0].next_tree(limits, rate)
-        residuals = [left.after(tree, number) for left in residuals]
-        errors = (part + left.squared_means() / n for part, left, n in zip(fixed, residuals, sizes))
-        yield tree, *(max(error, 0.0) for error in errors)
+        growing = {
+            fit: (learner.limits, learner.rate)
+            for fit, learner in enumerate(learners)
+            if not learner.ends_after(rounds[fit])
+        }
+        if not growing:
+            break
+        grown = residuals[0].next_trees(growing)
+        residuals = [left.after(grown, number) for left in residuals]
+        squares = [left.squared_means() for left in residuals]
+        for fit, tree in grown.items():
+            errors = (part + left[fit] / n for part, left, n in zip(fixed, squares, sizes))
+            rounds[fit].append((tree, *(max(error, 0.0) for error in errors)))
+    return [_curve(train, own) for own in rounds]
 
 
 def _curve(train: TrainingSet, rounds: Sequence[tuple]) -> LearningCurve:

@@ -10,9 +10,11 @@ from itertools import batched, product
 from statistics import fmean
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from visitloom.functions.draws import SEED
 from visitloom.models.inspection import importance_shares
-from visitloom.models.regressors import Forest
+from visitloom.models.regressors import Booster, Forest
 from visitloom.models.training import Learner, TrainingSet
 from visitloom.operators.scaling import Moments
 from visitloom.runtime import map_together, run_together
@@ -97,29 +99,48 @@ class Trial:
 def random_search(
     training: TrainingSet, space: SearchSpace, trials: int = 10, folds: int = 5
 ) -> list[Trial]:
-    """Cross-validate randomly drawn settings, and return them by falling mean R2.
+    """Cross-validate randomly drawn settings, and return them by falling mean R2."""
+    splits, drawn = training.folds(folds), space.draw(trials)
+    learners = [space.learner(**settings) for settings in drawn]
+    share_passes = len(set(map(type, learners))) == 1 and isinstance(learners[0], Booster)
+    errors = (_errors_by_fold if share_passes else _errors_by_fit)(training.spark, learners, splits)
+    labels = [test.labels for _, test in splits]
+    scores = [fmean(map(_r2, by_fold, labels)) for by_fold in errors]
+    return sorted(map(Trial, drawn, learners, scores), key=lambda trial: -trial.cv_r2)
+
+
+def _errors_by_fold(
+    spark: SparkSession, boosters: Sequence[Booster], folds: Sequence[Fold]
+) -> list[Sequence[float]]:
+    """Each booster's error on each fold. All settings are fitted in the same passes over a fold."""
+
+    def errors(fold: Fold) -> list[float]:
+        train, test = fold
+        curves = boosters[0].learning_curves(boosters, train)
+        return test.boosted_errors([curve.predictor.model for curve in curves])
+
+    return list(zip(*map_together(spark, errors, folds), strict=True))
+
+
+def _errors_by_fit(
+    spark: SparkSession, learners: Sequence[Learner], folds: Sequence[Fold]
+) -> list[Sequence[float]]:
+    """Each learner's error on each fold.
 
     Deep forests grow with the examples, so they are fitted one after another, beside the rest.
     """
-    spark, splits = training.spark, training.folds(folds)
-    drawn = space.draw(trials)
-    learners = [space.learner(**settings) for settings in drawn]
 
-    def held_out_r2(fit: tuple[int, int]) -> float:
-        learner, (train, test) = learners[fit[0]], splits[fit[1]]
-        return _r2(_held_out_error(learner, (train, test)), test.labels)
+    def error(fit: tuple[int, int]) -> float:
+        return _held_out_error(learners[fit[0]], folds[fit[1]])
 
-    fits = list(product(range(len(learners)), range(folds)))
+    fits = list(product(range(len(learners)), range(len(folds))))
     deep = [fit for fit in fits if _grows_with_examples(learners[fit[0]])]
     bounded = [fit for fit in fits if fit not in deep]
     in_turn, at_once = run_together(
-        spark,
-        lambda: list(map(held_out_r2, deep)),
-        lambda: map_together(spark, held_out_r2, bounded),
+        spark, lambda: list(map(error, deep)), lambda: map_together(spark, error, bounded)
     )
-    r2 = dict(zip(deep + bounded, in_turn + at_once, strict=True))
-    scores = [fmean(map(r2.get, by_fold)) for by_fold in batched(fits, folds)]
-    return sorted(map(Trial, drawn, learners, scores), key=lambda trial: -trial.cv_r2)
+    errors = dict(zip(deep + bounded, in_turn + at_once, strict=True))
+    return list(batched(map(errors.get, fits), len(folds)))
 
 
 def _grows_with_examples(learner: Learner) -> bool:
