@@ -3,11 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
-from visitloom.models import boosting, regressors
-from visitloom.models.inputs import Features
+from visitloom.models import blocks, boosting, forests, regressors
+from visitloom.models.inputs import Features, Layout
+from visitloom.models.inspection import importance_shares
+from visitloom.models.predictor import Predictor
 from visitloom.models.selection import SearchSpace, random_search
-from visitloom.models.training import TrainingSet
+from visitloom.models.training import COLUMNS, LABEL, TrainingSet
 
 FEATURES = Features(("x", "z", "noise"))
 
@@ -22,6 +26,24 @@ def examples(spark):
     return spark.createDataFrame(pd.concat([table, table[:512]])).coalesce(2).localCheckpoint()
 
 
+@pytest.fixture
+def merged_only(monkeypatch):
+    """Small sets count as large and fill several blocks, and none may get a row per example."""
+    monkeypatch.setattr("visitloom.models.training.MAX_SINGLE_EXAMPLES", 0)
+    monkeypatch.setattr("visitloom.runtime.MIN_SOLVER_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 300)
+    monkeypatch.delattr(TrainingSet, "example_vectors")
+
+
+def single_vectors(training, examples, layout=Layout.EFFECTS):
+    labelled = examples.withColumn(LABEL, F.col(training.encoder.label).cast("double"))
+    return training.encoder.with_vectors(labelled, layout)
+
+
+def scores(predictor, examples):
+    return predictor.score(examples).toPandas().score.to_numpy()
+
+
 def calls_of(monkeypatch, owner, name):
     """A list that gains the arguments of every further call."""
     calls, original = [], getattr(owner, name)
@@ -56,3 +78,36 @@ def test_fits_over_spread_cells_end_at_their_own_trees(examples, monkeypatch):
     monkeypatch.setattr(boosting, "MAX_FETCHED_CELLS", 0)
     curves = learners[0].learning_curves(learners, TrainingSet.of(examples, FEATURES, "y"))
     assert [curve.train_errors for curve in curves] == list(map(pytest.approx, alone))
+
+
+@pytest.mark.parametrize("depth", [4, None])
+def test_without_a_bootstrap_a_merged_forest_is_mllibs_tree(
+    examples, merged_only, monkeypatch, depth
+):
+    monkeypatch.setattr(forests, "draw_bootstrap", lambda copies, n, _: np.tile(copies, (n, 1)))
+    monkeypatch.setattr(forests, "MAX_BRANCH_EXAMPLES", 250)
+    training = TrainingSet.of(examples, FEATURES, "y")
+    ours = regressors.Forest(trees=2, max_depth=depth, min_leaf=12).fit(training)
+    tree = DecisionTreeRegressor(maxDepth=depth or 30, minInstancesPerNode=12, **COLUMNS)
+    plain = Predictor(ours.encoder, ours.layout, tree.fit(single_vectors(training, examples)))
+    assert scores(ours, examples) == pytest.approx(scores(plain, examples))
+    assert importance_shares(ours) == pytest.approx(importance_shares(plain))
+
+
+def test_a_merged_forest_repeats_its_held_out_error_after_storage(examples, merged_only, tmp_path):
+    train, test = TrainingSet.of(examples, FEATURES, "y", ["id"]).hold_out(0, 5)
+    forest = regressors.Forest(max_depth=None).fit(train)
+    error = test.mean_squared_error(forest)
+    assert 0.3**2 < error < 0.05 * test.labels.variance
+    forest.save(str(tmp_path))
+    loaded = Predictor.load(train.spark, str(tmp_path))
+    assert test.mean_squared_error(loaded) == pytest.approx(error)
+    assert importance_shares(loaded) == importance_shares(forest)
+
+
+def test_a_frequent_value_among_many_rare_ones_has_its_own_bin(spark, merged_only):
+    rows = spark.range(10_000).selectExpr("greatest(id - 4999, 0) AS x", "int(id >= 5000) AS y")
+    training = TrainingSet.of(rows, Features(["x"]), "y")
+    forest = regressors.Forest(trees=2).fit(training)
+    assert forest.model.edges["x"][0] == 0.5
+    assert training.mean_squared_error(forest) == 0

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from visitloom.functions.draws import SEED
 from visitloom.models.boosting import BoostedTrees
+from visitloom.models.forests import SHALLOW, BinnedExamples, RandomForest
+from visitloom.models.groves import Rules
 from visitloom.models.inputs import Layout
 from visitloom.models.predictor import Predictor
 from visitloom.models.training import COLUMNS, LABEL, WEIGHT, TrainingSet, tree_limits
@@ -23,9 +25,6 @@ from visitloom.models.trees import Limits
 # The deepest tree that MLlib grows stands for "unlimited".
 _DEEPEST = 30
 
-# Beyond this depth it is cheaper to remember each row's node than to walk the trees again.
-_SHALLOW = 10
-
 # Early stopping watches one of this many parts of the examples.
 _VALIDATION_PARTS = 10
 
@@ -103,9 +102,17 @@ class Forest:
     @property
     def is_deep(self) -> bool:
         """Whether the model can grow with the examples instead of being bounded by its depth."""
-        return (self.max_depth or _DEEPEST) > _SHALLOW
+        return (self.max_depth or _DEEPEST) > SHALLOW
+
+    def grow(self, examples: BinnedExamples) -> RandomForest:
+        """Fit to merged examples, with the limits that MLlib's forest is given."""
+        rules = Rules(self.max_depth or _DEEPEST, self.fitted_min_leaf, len(examples.edges))
+        return examples.grow_forest(self.trees, rules)
 
     def fit(self, training: TrainingSet) -> Predictor:
+        if training.is_large:
+            forest = self.grow(training.binned_examples())
+            return Predictor(training.encoder, Layout.EFFECTS, forest)
         estimator = mllib.RandomForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy="all",
