@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from visitloom.models import blocks, boosting, forests, regressors
+from visitloom.models import blocks, boosting, classifiers, forests, network, regressors
 from visitloom.models.inputs import Features, Layout
 from visitloom.models.inspection import importance_shares
 from visitloom.models.predictor import Predictor
@@ -111,3 +112,26 @@ def test_a_frequent_value_among_many_rare_ones_has_its_own_bin(spark, merged_onl
     forest = regressors.Forest(trees=2).fit(training)
     assert forest.model.edges["x"][0] == 0.5
     assert training.mean_squared_error(forest) == 0
+
+
+def test_a_weighted_network_steps_as_mllib_does_on_single_examples(
+    examples, merged_only, monkeypatch, tmp_path
+):
+    monkeypatch.delattr(classifiers, "repeat_rows")
+    training = TrainingSet.of(examples, Features(FEATURES.numeric, standardize=True), "rare")
+    ours = classifiers.NeuralClassifier((5, 4), iterations=3).fit(training)
+    plain = MultilayerPerceptronClassifier(layers=[3, 5, 4, 2], maxIter=3, seed=42, **COLUMNS)
+    expected = plain.fit(single_vectors(training, examples, Layout.HASHED).coalesce(1)).weights
+    assert ours.model.weights.toArray() == pytest.approx(expected.toArray(), abs=1e-4)
+    ours.save(str(tmp_path))
+    loaded = Predictor.load(training.spark, str(tmp_path))
+    assert list(scores(loaded, examples)) == list(scores(ours, examples))
+
+
+def test_the_networks_solver_follows_a_curved_valley_to_its_end():
+    def rosenbrock(point):
+        x, y = point
+        slopes = [2 * (x - 1) - 400 * x * (y - x * x), 200 * (y - x * x)]
+        return (1 - x) ** 2 + 100 * (y - x * x) ** 2, np.array(slopes)
+
+    assert network._minimise(rosenbrock, np.array([-1.2, 1.0]), 100) == pytest.approx([1, 1])
