@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from visitloom.models.inputs import Features, Layout
 from visitloom.models.inspection import importance_shares
 from visitloom.models.predictor import Predictor
 from visitloom.models.selection import SearchSpace, random_search
-from visitloom.models.training import COLUMNS, LABEL, TrainingSet
+from visitloom.models.training import COLUMNS, LABEL, WEIGHT, TrainingSet
 
 FEATURES = Features(("x", "z", "noise"))
 
@@ -135,3 +135,29 @@ def test_the_networks_solver_follows_a_curved_valley_to_its_end():
         return (1 - x) ** 2 + 100 * (y - x * x) ** 2, np.array(slopes)
 
     assert network._minimise(rosenbrock, np.array([-1.2, 1.0]), 100) == pytest.approx([1, 1])
+
+
+def test_a_merged_forest_gives_probabilities_from_some_features_per_split(examples, merged_only):
+    forest = classifiers.ForestClassifier(trees=40).fit(TrainingSet.of(examples, FEATURES, "rare"))
+    scored = forest.score(examples).toPandas()
+    assert scored.score.between(0, 1).all()
+    assert scored.score.mean() == pytest.approx(scored.rare.mean(), abs=0.01)
+    others, rare = scored.groupby("rare").score.mean()
+    assert rare > others + 0.4
+    assert 0.4 < np.mean(forest.model.nodes.features[:40] == 0) < 0.85
+
+
+def test_boosting_weighted_rows_equals_boosting_single_examples(examples, merged_only):
+    training = TrainingSet.of(examples, FEATURES, "rare")
+    ours = classifiers.BoostedClassifier(trees=2, max_depth=2).fit(training)
+    plain = GBTClassifier(maxIter=2, maxDepth=2, **COLUMNS).fit(single_vectors(training, examples))
+    expected = scores(Predictor(ours.encoder, ours.layout, plain), examples)
+    assert scores(ours, examples) == pytest.approx(expected)
+
+
+def test_a_heavy_row_is_cut_into_pieces_that_keep_its_weight(spark):
+    training = TrainingSet.of(spark.range(1000).selectExpr("least(id, 99) AS x"), Features(["x"]))
+    weights = [row[WEIGHT] for row in training.evenly_weighted_vectors().collect()]
+    assert sum(weights) == pytest.approx(1000)
+    assert max(weights) <= 10
+    assert len(weights) <= 200
