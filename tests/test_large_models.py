@@ -161,3 +161,14 @@ def test_a_heavy_row_is_cut_into_pieces_that_keep_its_weight(spark):
     assert sum(weights) == pytest.approx(1000)
     assert max(weights) <= 10
     assert len(weights) <= 200
+
+
+def test_balancing_a_large_set_adds_no_rows_and_evens_out_the_classes(spark, monkeypatch):
+    rows = spark.range(100_000).selectExpr("id % 2 AS x", "int(id % 100 IN (0, 1, 3, 5)) AS y")
+    read = calls_of(monkeypatch, network, "to_blocks")
+    learner = classifiers.NeuralClassifier((4,), balanced=True, iterations=12)
+    fitted = learner.fit(TrainingSet.of(rows, Features(["x"]), "y"))
+    assert [table.count() for (table,) in read] == [4]
+    ones, zeros = np.array([1, 3]) / 4, np.array([49, 47]) / 96
+    both = spark.range(2).selectExpr("id AS x")
+    assert scores(fitted, both) == pytest.approx(ones / (ones + zeros), abs=1e-3)
