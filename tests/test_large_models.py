@@ -172,3 +172,14 @@ def test_balancing_a_large_set_adds_no_rows_and_evens_out_the_classes(spark, mon
     ones, zeros = np.array([1, 3]) / 4, np.array([49, 47]) / 96
     both = spark.range(2).selectExpr("id AS x")
     assert scores(fitted, both) == pytest.approx(ones / (ones + zeros), abs=1e-3)
+
+
+def test_a_large_forest_keeps_its_draws_per_merged_row_but_draws_per_example(spark, monkeypatch):
+    rows = spark.range(70_000).selectExpr("id % 2 AS x", "10 * (id % 2) + id % 7 AS y")
+    passes = calls_of(monkeypatch, forests, "add_over")
+    forest = regressors.Forest(trees=100).fit(TrainingSet.of(rows, Features(["x"]), "y")).model
+    ((_, _, draws),) = passes[0][0].collect()
+    assert (draws.shape, draws.itemsize) == ((100, 14), 2)
+    estimates = [forest.nodes.predict(np.zeros((1, 1), np.uint8), root) for root in range(100)]
+    assert np.mean(estimates) == pytest.approx(3, abs=0.01)
+    assert np.std(estimates) == pytest.approx(np.std(range(7)) / 35_000**0.5, rel=0.25)
