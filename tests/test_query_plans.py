@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, session, sessions_frame
 from visitloom import plans
 from visitloom.features.sessions import session_extract
+from visitloom.features.visitors import hit_summary
 from visitloom.operators.sampling import sample_exact_share
 from visitloom.reports.recommendations import top_items
 from visitloom.sources.tables import read_sessions, read_table
@@ -62,6 +63,18 @@ def test_the_hit_summary_skips_the_fields_it_does_not_use(spark, small_dir):
     assert read.isdisjoint({"pagePath", "pageTitle", "eventLabel", "productSKU", "date"})
 
 
+def test_the_hit_summary_counts_names_without_multiplying_or_listing_rows(spark):
+    order = {"time": 30, "transaction": {"transactionId": "a", "transactionRevenue": 5}}
+    events = [{"eventInfo": {"eventCategory": name}, "isExit": True} for name in ("a", "A", "a")]
+    rows = [session(hits=[order, *events])] * 2 + [session("2", hits=[{}]), session("3", hits=[])]
+    summary = hit_summary(sessions_frame(spark, rows))
+    assert not re.search("Expand|collect_", physical_plan(summary))
+    assert sorted(summary.collect()) == [
+        ("1", 2, 30.0, 30, 0, 6, 2, 1, 10, 0),
+        ("2", 0, None, None, 0, 0, 0, 0, 0, 0),
+    ]
+
+
 def test_candidates_are_cut_short_before_they_are_gathered_by_visitor(spark, small_dir):
     plan = physical_plan(top_items(read_table(spark, small_dir, "item_score_log")))
     assert re.search(r"row_number\(\), 5, Partial", plan)
