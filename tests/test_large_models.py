@@ -8,10 +8,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from visitloom.models import blocks, boosting, classifiers, forests, network, regressors
-from visitloom.models.inputs import Features, Layout
+from visitloom.models.inputs import Features, InputEncoder, Layout
 from visitloom.models.inspection import importance_shares
 from visitloom.models.predictor import Predictor
-from visitloom.models.selection import SearchSpace, random_search
+from visitloom.models.selection import SearchSpace, eliminate_features, random_search
 from visitloom.models.training import COLUMNS, LABEL, WEIGHT, TrainingSet
 
 FEATURES = Features(("x", "z", "noise"))
@@ -183,3 +183,23 @@ def test_a_large_forest_keeps_its_draws_per_merged_row_but_draws_per_example(spa
     estimates = [forest.nodes.predict(np.zeros((1, 1), np.uint8), root) for root in range(100)]
     assert np.mean(estimates) == pytest.approx(3, abs=0.01)
     assert np.std(estimates) == pytest.approx(np.std(range(7)) / 35_000**0.5, rel=0.25)
+
+
+def test_elimination_encodes_once_and_judges_on_held_out_examples(
+    examples, merged_only, monkeypatch
+):
+    encodings = calls_of(monkeypatch, InputEncoder, "with_vectors")
+    judged = calls_of(monkeypatch, forests.BinnedExamples, "mean_squared_error")
+    grown = calls_of(monkeypatch, forests.BinnedExamples, "grow_forest")
+    training = TrainingSet.of(examples, Features(("z", "noise", "x")), "y", ["id"])
+    steps = eliminate_features(training, regressors.Forest(trees=5, max_depth=3), folds=2)
+    assert [step.dropped for step in steps] == ["noise", "z", None]
+    assert steps[1].cv_mse < steps[2].cv_mse == pytest.approx(2**2 + 0.3**2, rel=0.2)
+    assert len(encodings) == 1
+
+    def last_sizes(calls):
+        last = [side for side, *_ in calls if len(side.edges) == 1]
+        return sorted(side.blocks.map(lambda block: int(block[0].sum())).sum() for side in last)
+
+    sizes = sorted(test.size for _, test in training.folds(2))
+    assert last_sizes(judged) == last_sizes(grown) == sizes

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched, product
 from statistics import fmean
 from typing import Any
@@ -13,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from visitloom.functions.draws import SEED
+from visitloom.models.forests import BinnedExamples, RandomForest
 from visitloom.models.inspection import importance_shares
 from visitloom.models.regressors import Booster, Forest
 from visitloom.models.training import Learner, TrainingSet
@@ -38,27 +38,31 @@ def eliminate_features(
 
     A round's features are ranked by a forest on all its examples, and scored by one per fold.
     Only the ranking decides the next round, so the folds are fitted while the rounds go on.
+    A large set is encoded and binned once, and each round merges what the one before has left.
     """
-
-    def weakest(examples: TrainingSet) -> str | None:
-        if len(examples.encoder.features.names) == 1:
-            return None
-        shares = importance_shares(forest.fit(examples))
-        return min(shares, key=shares.get)
-
+    if training.is_large:
+        start, fit, rank = training.binned_folds(folds), forest.grow, RandomForest.importance_shares
+    else:
+        start, fit, rank = training, forest.fit, importance_shares
     rounds = []
 
-    def folds_of_each_round(examples: TrainingSet) -> Iterator[Fold]:
-        while True:
-            yield from examples.folds(folds)
-            features, dropped = examples.encoder.features.names, weakest(examples)
+    def folds_of_each_round(examples: TrainingSet | BinnedExamples) -> Iterator[tuple]:
+        features = training.encoder.features.names
+        yield from examples.folds(folds)
+        while len(features) > 1:
+            shares = rank(fit(examples))
+            dropped = min(shares, key=shares.get)
             rounds.append((features, dropped))
-            if dropped is None:
-                return
-            examples = examples.keeping(set(features) - {dropped})
+            features = [name for name in features if name != dropped]
+            examples = examples.keeping(features)
+            yield from examples.folds(folds)
+        rounds.append((features, None))
+
+    def score(fold: tuple) -> float:
+        train, test = fold
+        return test.mean_squared_error(fit(train))
 
-    score = partial(_held_out_error, forest)
-    errors = map_together(training.spark, score, folds_of_each_round(training))
+    errors = map_together(training.spark, score, folds_of_each_round(start))
     return [
         EliminationStep(features, fmean(by_fold), dropped)
         for (features, dropped), by_fold in zip(rounds, batched(errors, folds), strict=True)
