@@ -128,6 +128,31 @@ def test_a_weighted_network_steps_as_mllib_does_on_single_examples(
     assert list(scores(loaded, examples)) == list(scores(ours, examples))
 
 
+def test_blocks_of_mostly_zeros_travel_small_and_arrive_unchanged(spark, monkeypatch):
+    slots = "transform(sequence(0, 31), slot -> float(slot = id % 32))"
+    rows = spark.range(4096).selectExpr(f"array_prepend({slots}, float(id / 7)) AS x", "id")
+    stored = calls_of(monkeypatch, blocks, "materialize")
+    ((inputs, ids),) = blocks.to_blocks(rows).collect()
+    assert list(ids) == list(range(4096))
+    assert inputs.dtype == np.float32
+    assert np.array_equal(inputs, np.column_stack([ids / 7, np.eye(32)[ids % 32]]).astype("f4"))
+    ((packed,),) = stored
+    assert len(packed.first().block) < inputs.nbytes / 4
+
+
+def test_the_networks_gradient_is_the_slope_of_its_loss_over_uneven_runs_of_rows():
+    chance, layers, size = np.random.default_rng(0), [3, 4, 4, 2], 2500
+    inputs = chance.normal(size=(size, 3)).astype(np.float32)
+    block = inputs, chance.integers(0, 2, size).astype(float), chance.random(size) / size
+    weights = chance.normal(size=4 * 4 + 5 * 4 + 5 * 2)
+
+    def loss(point):
+        return network._loss_and_gradient(block, layers, point)[0]
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 0.02 for step in np.eye(46) * 0.01]
+    assert network._loss_and_gradient(block, layers, weights)[1:] == pytest.approx(slopes, abs=1e-4)
+
+
 def test_the_networks_solver_follows_a_curved_valley_to_its_end():
     def rosenbrock(point):
         x, y = point

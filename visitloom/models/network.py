@@ -55,29 +55,48 @@ def fit_weights(
 
 
 def _loss_and_gradient(block: tuple, layers: Sequence[int], weights: np.ndarray) -> np.ndarray:
-    """The summed loss, then its gradient in MLlib's order: each layer's matrix, then its biases."""
-    ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(layers)])
-    parts = np.split(weights.astype(np.float32), ends[:-1])
-    affine = [part.reshape(-1, outputs) for part, outputs in zip(parts, layers[1:])]
-    totals = np.zeros(1 + len(weights))
+    """The summed loss, then its gradient in MLlib's order: each layer's matrix, then its biases.
+
+    The hidden layers work in place, since new arrays for every step would nearly double the time.
+    """
+    affine, totals = _by_layer(weights.astype(np.float32), layers), np.zeros(1 + len(weights))
+    gradients = _by_layer(totals[1:], layers)
+    # The sigmoid of x is (1 + tanh(x / 2)) / 2, which cannot overflow.
+    halved = [(layer[:-1] / 2, np.tile(layer[-1] / 2, (_ROWS_AT_ONCE, 1))) for layer in affine[:-1]]
+    output_room, slope_room = ([np.empty_like(biases) for _, biases in halved] for _ in range(2))
     for start in range(0, len(block[0]), _ROWS_AT_ONCE):
         inputs, labels, copies = (column[start : start + _ROWS_AT_ONCE] for column in block)
-        outputs = [inputs]
-        for layer in affine[:-1]:
-            outputs.append(0.5 + 0.5 * np.tanh(0.5 * (outputs[-1] @ layer[:-1] + layer[-1])))
+        outputs, rows = [inputs], len(inputs)
+        for (matrix, biases), room in zip(halved, output_room):
+            hidden = np.matmul(outputs[-1], matrix, out=room[:rows])
+            hidden += biases[:rows]
+            np.tanh(hidden, out=hidden)
+            hidden *= 0.5
+            hidden += 0.5
+            outputs.append(hidden)
         margins, signs = outputs[-1] @ affine[-1][:-1] + affine[-1][-1], 2 * labels - 1
         odds_against = signs * (margins[:, 0] - margins[:, 1])
         losses = np.logaddexp(0, odds_against)
+        totals[0] += copies @ losses
         pull = copies * signs * np.exp((odds_against - losses).clip(_LEAST_LOG_PROBABILITY))
-        slopes, backwards = np.column_stack([pull, -pull]).astype(np.float32), []
-        for layer, below in zip(reversed(affine), reversed(outputs)):
-            backwards += slopes.sum(axis=0), (below.T @ slopes).ravel()
+        slopes = np.column_stack([pull, -pull]).astype(np.float32)
+        for at, below in reversed(list(enumerate(outputs))):
+            gradients[at][:-1] += below.T @ slopes
+            gradients[at][-1] += np.einsum("ij->j", slopes)
             if below is not inputs:
-                slopes = (slopes @ layer[:-1].T) * below * (1 - below)
-        totals += np.concatenate([[copies @ losses], *reversed(backwards)])
+                slopes = np.matmul(slopes, affine[at][:-1].T, out=slope_room[at - 1][:rows])
+                slopes *= below
+                slopes *= np.subtract(1, below, out=below)
     return totals
 
 
+def _by_layer(entries: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
+    """A view per layer: its matrix, with its biases as one more row."""
+    ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(layers)])
+    parts = np.split(entries, ends[:-1])
+    return [part.reshape(-1, outputs) for part, outputs in zip(parts, layers[1:])]
+
+
 def _minimise(objective: Objective, point: np.ndarray, iterations: int) -> np.ndarray:
     """L-BFGS (Nocedal and Wright, 2006, algorithm 7.5)."""
     loss, gradient = objective(point)
