@@ -54,6 +54,20 @@ class TestCsv:
         workspace.save_export("rows", spark.range(9))
         assert_same_rows(workspace.save_export("rows", rows).collect(), rows.collect())
 
+    def test_wide_rows_are_cut_into_files_that_fit_a_task(self, spark, workspace):
+        rows = spark.range(0, 800, 1, 1).withColumn("text", F.lit("x" * 100_000 + "\ny"))
+        stored = workspace.save_export("rows", rows)
+        sizes = [file.stat().st_size for file in Path(workspace.export_path("rows")).glob("*.csv")]
+        assert max(sizes) <= 64 * 2**20
+        assert len(sizes) == 2
+        lengths = stored.select("id", F.length("text")).collect()
+        assert_same_rows(lengths, [(number, 100_002) for number in range(800)])
+
+    def test_an_export_without_rows_keeps_its_header(self, spark, workspace):
+        rows = spark.range(0).withColumn("device.browser", F.lit("Firefox"))
+        assert workspace.save_export("rows", rows).count() == 0
+        assert read_csv(spark, workspace.export_path("rows")).columns == ["id", "device.browser"]
+
     def test_types_are_guessed_or_given_by_column_name(self, spark, tmp_path):
         (tmp_path / "rows.csv").write_text("id,x,y\n007,1.5,n/a\n")
         guessed = read_csv(spark, str(tmp_path))
